@@ -253,7 +253,7 @@ def _block_count(size: int, fits: int) -> int:
 
 
 def _single_block_size(fits: int) -> int:
-    return min(MIN_BLOCK_SIZE, MAX_BLOCK_SIZE) if WANTED_BLOCKS // fits > 1 else MAX_BLOCK_SIZE
+    return min(MIN_BLOCK_SIZE, MAX_BLOCK_SIZE) if 2 * fits <= WANTED_BLOCKS else MAX_BLOCK_SIZE
 
 
 def _add_up(summaries: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:

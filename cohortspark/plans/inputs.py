@@ -1,4 +1,4 @@
-"""What every study starts from: a screened cohort and the configurations to compare."""
+"""What jobs start from: a screened cohort, the configurations to compare, and the models to score with."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,7 +11,8 @@ from cohortspark.models.validation import ModelSpec
 from cohortspark.operators.labels import screen_labels
 from cohortspark.plans.build import load_cohort
 from cohortspark.sources.files import Files
-from cohortspark.sources.tables import read_table, table_path
+from cohortspark.sources.outputs import Output
+from cohortspark.sources.tables import SCHEMAS, read_table, table_path
 
 
 class Screened(NamedTuple):
@@ -32,3 +33,10 @@ def load_specs(spark: SparkSession, input_folder: str) -> Sequence[ModelSpec]:
     if Files(spark, input_folder).exists(table_path(input_folder, "model_specs")):
         return specs_from_table(read_table(spark, input_folder, "model_specs"))
     return DEFAULT_SPECS
+
+
+def load_saved_models(spark: SparkSession, input_folder: str, study_output: str | None = None) -> DataFrame:
+    """The models in one of a study's outputs, if one is named, or else the input's `saved_models`."""
+    if study_output:
+        return Output(spark, study_output).read_parquet(SCHEMAS["saved_models"])
+    return read_table(spark, input_folder, "saved_models")

@@ -7,6 +7,7 @@ Nothing is ever deleted: expiring old versions is left to the storage's retentio
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from cohortspark.functions.csv_text import split_records
 from cohortspark.runtime import map_concurrently
 from cohortspark.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_COMPLETE"
 DOCUMENT = "document.json"
 
@@ -68,6 +71,7 @@ class Output:
         path = self._version_path(max(self._numbers(), default=0) + 1)
         write(path)
         self._files.create_text(f"{path}/{MARKER}", "")
+        logger.info("Wrote %s", path)
 
     def write_parquet(self, rows: DataFrame) -> None:
         """Replace the output with `rows` as Parquet."""

@@ -21,5 +21,5 @@ def set_aside(rows: DataFrame, output_folder: str, reason: str) -> int:
     output = Output(rows.sparkSession, quarantine_folder(output_folder, reason))
     output.write_parquet(rows.observe(written, F.count("*").alias("rows")))
     count = written.get["rows"]
-    logger.info("Set aside %d rows (%s) in %s", count, reason, output.folder)
+    logger.info("Set aside %d rows: %s", count, reason)
     return count
