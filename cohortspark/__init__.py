@@ -1,10 +1,3 @@
 """Cohort assembly, profiling and binary-outcome modelling on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task code travels with its job, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

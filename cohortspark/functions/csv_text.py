@@ -19,9 +19,15 @@ VALUE_TYPES = ("empty", "integer", "decimal", "text")
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if the line breaks the grammar."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(raw_fields, _unquote))
+    """The fields of a line, still quoted, or null if the line breaks the grammar."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), matched)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a well-formed field stands for."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_records(text: Column) -> Column:
@@ -32,8 +38,3 @@ def split_records(text: Column) -> Column:
 def value_type(value: Column) -> Column:
     """The position in `VALUE_TYPES` of the narrowest type that holds the text."""
     return F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -14,8 +14,8 @@ import numpy as np
 
 from cohortspark.models.training import Block
 
-# A replica takes at least this many steps per epoch, if the block has that many batches.
-STEPS_PER_REPLICA = 40
+# More replicas would hardly speed up an epoch, and each would learn less in it.
+MAX_REPLICAS = 16
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
@@ -26,6 +26,7 @@ class Descent:
 
     A batch's summed loss gains `batch_l2` / 2 times all squared weights, and its mean loss gains
     `hidden_l2` times those of the hidden layers. `dropout` holds a rate for each hidden layer.
+    A block uses only as many replicas as leave each `min_steps` batches per epoch.
     Parameters are flat float32 vectors.
     """
 
@@ -37,6 +38,11 @@ class Descent:
     learning_rate: float = 0.001
     epsilon: float = 1e-8
     random_bias: bool = True
+    min_steps: int = 40
+
+    def __post_init__(self):
+        if self.dropout and len(self.dropout) != len(self.hidden):
+            raise ValueError("Give a dropout rate for every hidden layer, or for none.")
 
     def initial_parameters(self, inputs: int, random: np.random.Generator) -> np.ndarray:
         """Uniform values scaled to each layer's width (Glorot and Bengio 2010)."""
@@ -87,31 +93,32 @@ class Descent:
     def run_epoch(self, adam: np.ndarray, steps: float, block: Block, random: np.random.Generator) -> tuple:
         """Return the new `adam` (parameters, mean gradient, mean squared gradient) and number of steps."""
         x, inputs = block.x, block.x.shape[1]
-        rows, shares, sizes = self._batches(block, random)
+        rows, shares, sizes = self.batches(block, random)
         parameters, mean, square = stacked = np.repeat(adam[:, None], rows.shape[1], axis=1)
         slope = np.empty_like(parameters)
         layers, slopes = self.layers(parameters, inputs), self.layers(slope, inputs)
         decay = {size: 2 * self.penalty_rates(inputs, size) for size in set(sizes)}
+        dropped = list(zip(self.hidden, self.dropout))
         for batch, share, size in zip(rows, shares, sizes):
-            masks = [_dropout_mask(random, (*batch.shape, units), rate) for units, rate in zip(self.hidden, self.dropout)]
+            masks = [_dropout_mask(random, (*batch.shape, units), rate) for units, rate in dropped]
             self.gradient(layers, slopes, x.take(batch, axis=0), share, masks)
             if self.batch_l2 or self.hidden_l2:
                 slope += decay[size] * parameters
             steps += 1
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope * slope - square)
-            rate = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
-            parameters -= rate * mean / (np.sqrt(square) + self.epsilon)
+            step_size = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
+            parameters -= step_size * mean / (np.sqrt(square) + self.epsilon)
         return stacked.mean(axis=1), steps
 
-    def _batches(self, block: Block, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    def batches(self, block: Block, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, list[int]]:
         """Shuffle every case into a batch.
 
         Returns `rows[step][replica][slot]` into `block.x`, `shares[step][label][replica][slot][0]`, and
         each step's batch size. Without dropout, the cases of a batch that have equal inputs share a slot.
         """
         examples = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
-        replicas = max(1, len(examples) // (self.batch_size * STEPS_PER_REPLICA))
+        replicas = min(max(1, len(examples) // (self.batch_size * self.min_steps)), MAX_REPLICAS)
         steps = math.ceil(len(examples) / (self.batch_size * replicas))
         # The last step is padded with one more example, of weight 0.
         padded = np.full(steps * self.batch_size * replicas, len(block.cases), dtype=np.int32)

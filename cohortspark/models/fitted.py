@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.models.encoding import Encoder, Features
-from cohortspark.runtime import collect_bounded
+from cohortspark.runtime import collect_bounded, ship_package
 from cohortspark.sources.tables import MODEL_PARAMETERS
 
 HISTORY_SCHEMA = (
@@ -104,6 +104,8 @@ class Model:
 class Fitted(Protocol):
     """What a learner returns: one model for each value of `fit` in its examples."""
 
+    features: Features
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the chance of outcome 1 under the model that the row's `fit` names."""
 
@@ -131,6 +133,7 @@ class FittedModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`. Rows stay where they are, so this needs no shuffle and works on streams."""
+        ship_package(rows.sparkSession)
         models = self.models
 
         @F.arrow_udf("double")
@@ -143,6 +146,19 @@ class FittedModels:
 
         return rows.withColumn("score", chance(F.struct("fit", *self.features.readable(rows))))
 
+    def score_with_all(self, rows: DataFrame) -> DataFrame:
+        """Add the array `scores`, with one entry per model in order. Each row goes to Python only once."""
+        ship_package(rows.sparkSession)
+        models = list(self.models.values())
+
+        @F.arrow_udf("array<double>")
+        def chances(cases: pa.Array) -> pa.Array:
+            distinct, place = _distinct_rows(pa.Table.from_struct_array(cases))
+            scores = np.column_stack([model.score(distinct) for model in models])[place]
+            return pa.ListArray.from_arrays(np.arange(len(place) + 1, dtype=np.int32) * len(models), scores.ravel())
+
+        return rows.withColumn("scores", chances(F.struct(*self.features.readable(rows))))
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """1 / (1 + e^-x), which correctly gives 0 where the power overflows."""

@@ -21,6 +21,7 @@ _RATE = "round(sum(cases * weight * label) / sum(cases * weight), 12)"
 class FittedRates:
     """The `score` of each fit and feature combination, and each fit's `fallback` for other combinations."""
 
+    features: Features
     combinations: Lookup
     fallbacks: Lookup
 
@@ -47,6 +48,7 @@ class GroupRate:
         key, uses = ["fit", *features.columns], F.expr("sum(cases) AS uses")
         fallback = F.expr(_RATE) if self.unseen_score is None else F.lit(self.unseen_score)
         return FittedRates(
+            features,
             Lookup.store(training.groupBy(*key).agg(F.expr(f"{_RATE} AS score"), uses), key),
             Lookup.store(training.groupBy("fit").agg(fallback.alias("fallback"), uses), ["fit"]),
         )

@@ -5,7 +5,7 @@ need hundreds of passes over the data. Newton's method needs under ten, and the
 that it uses are plain sums over blocks.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import Layer, Model, sigmoid
 from cohortspark.models.learner import balance_classes
-from cohortspark.models.training import Block, SummingLearner, Sums
+from cohortspark.models.training import Block, SummingLearner, Sums, TrainingSets
 
 # Objectives closer than this, relative to their size, differ by rounding only.
 _ROUNDING = 1e-13
@@ -43,8 +43,9 @@ class LogisticRegression(SummingLearner):
     max_iterations: int = 1_000
     tolerance: float = 1e-6
 
-    def fit_table(self, examples: DataFrame, features: Features) -> DataFrame:
-        return super().fit_table(balance_classes(examples) if self.balanced else examples, features)
+    def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
+        sets = TrainingSets.prepare(examples, features)
+        return replace(sets, examples=balance_classes(sets.examples)) if self.balanced else sets
 
     def start(self, inputs: int) -> NewtonState:
         return NewtonState(np.zeros(inputs + 1), np.inf, np.zeros(inputs + 1))
@@ -80,7 +81,8 @@ class LogisticRegression(SummingLearner):
 
 def coefficient_table(models: DataFrame) -> DataFrame:
     """One row per `fit` and `feature` of a table of logistic models, with its coefficient and odds ratio."""
-    names = "concat(array('intercept'), numeric_inputs.name, transform(category_inputs, i -> i.name || '=' || i.category))"
+    indicators = "transform(category_inputs, input -> input.name || '=' || input.category)"
+    names = f"concat(array('intercept'), numeric_inputs.name, {indicators})"
     values = "concat(layers[0].bias, layers[0].weights[0])"
     terms = models.selectExpr("fit", f"inline(arrays_zip({names}, {values})) AS (feature, coefficient)")
     return terms.withColumn("odds_ratio", F.exp("coefficient"))

@@ -100,7 +100,7 @@ class Network(SummingLearner):
 
     def advance(self, state: NetworkState, sums: Sums) -> NetworkState:
         for offset, (parameters, tallies) in enumerate(zip(state.unmeasured, sums["tallies"]), start=1):
-            state = self._judge(state, state.epochs - len(state.unmeasured) + offset, parameters, tallies)
+            state = self._record(state, state.epochs - len(state.unmeasured) + offset, parameters, tallies)
         adam, trail = ((sums[name] / sums["cases"]).astype(np.float32) for name in ("adam", "trail"))
         return replace(
             state,
@@ -137,7 +137,7 @@ class Network(SummingLearner):
                 tally[:, label, _HISTOGRAM:] = [np.bincount(bins, split, AUC_BINS) for split in cases[:, label]]
         return tallies
 
-    def _judge(self, state: NetworkState, epoch: int, parameters: np.ndarray, tallies: np.ndarray) -> NetworkState:
+    def _record(self, state: NetworkState, epoch: int, parameters: np.ndarray, tallies: np.ndarray) -> NetworkState:
         """Record one measured epoch and apply the stopping rule to it."""
         train, val = tallies
         train_cases, val_cases = tallies[..., _CASES].sum(axis=1)

@@ -1,5 +1,7 @@
 """The feature sets and learners of the cohort's studies."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from cohortspark.domain import INTERACTIONS, MARKERS, NUMBERS
@@ -29,7 +31,7 @@ L2_NETWORK = Network(
 )
 FIXED_EPOCHS_NETWORK = Network(Descent(hidden=(16,), batch_size=32, epsilon=1e-7, random_bias=False), max_epochs=200)
 DROPOUT_NETWORK = Network(
-    Descent(hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001, batch_size=32, epsilon=1e-7, random_bias=False),
+    replace(FIXED_EPOCHS_NETWORK.descent, hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001, min_steps=200),
     max_epochs=400,
     stopping=Stopping("val_loss", patience=20),
 )

@@ -34,6 +34,7 @@ def score_with_saved_models(rows: DataFrame, saved_models: DataFrame, flags: Seq
         numeric=tuple(sorted({entry.name for encoder in encoders for entry in encoder.numeric_inputs})),
         flags=tuple(flag for flag in flags if flag.name in categorical),
     )
-    names = F.lit([record["model_name"] for record in records])
-    copies = rows.select("*", F.posexplode(names).alias("fit", "model_name"))
-    return FittedModels(features, models).score(copies).drop("fit")
+    name = F.lit([record["model_name"] for record in records])[F.col("number")].alias("model_name")
+    scored = FittedModels(features, models).score_with_all(rows)
+    copies = scored.select(*rows.columns, F.posexplode("scores").alias("number", "score"))
+    return copies.select(*rows.columns, name, "score")

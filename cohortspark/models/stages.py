@@ -67,7 +67,8 @@ class MedianImputer(ColumnEstimator):
         self.approximate = approximate
 
     def _fit(self, dataset: DataFrame) -> ExpressionModel:
-        fills = self._fetch((approximate_medians if self.approximate else exact_medians)(dataset, self.columns), "median")
+        medians = approximate_medians if self.approximate else exact_medians
+        fills = self._fetch(medians(dataset, self.columns), "median")
         filled = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in fills.items()}
         return ExpressionModel(fills, filled | {f"{name}_filled": finite(name).isNull() for name in fills})
 
@@ -78,8 +79,8 @@ class StandardScaler(ColumnEstimator):
     def _fit(self, dataset: DataFrame) -> ExpressionModel:
         encoder = Preprocessor(Features(numeric=self.columns)).fit(dataset).encoder
         inputs = {entry.name: entry for entry in encoder.numeric_inputs}
-        unknown = F.lit(None).cast("double")
-        return ExpressionModel(inputs, {name: inputs[name].column() if name in inputs else unknown for name in self.columns})
+        unknown = dict.fromkeys(self.columns, F.lit(None).cast("double"))
+        return ExpressionModel(inputs, unknown | {name: entry.column() for name, entry in inputs.items()})
 
 
 class OneHotEncoder(ColumnEstimator):

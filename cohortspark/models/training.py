@@ -23,7 +23,14 @@ from pyspark.sql.types import StructType
 
 from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import MAX_SCORING_MODELS, MODEL_SCHEMA, FittedModels, Model
-from cohortspark.runtime import collect_bounded, local_frame, materialize, parallelism
+from cohortspark.runtime import (
+    collect_bounded,
+    local_frame,
+    materialize,
+    materialize_columnar,
+    parallelism,
+    ship_package,
+)
 
 MAX_BLOCK_SIZE = 262_144
 
@@ -83,7 +90,8 @@ class TrainingSets:
     @classmethod
     def prepare(cls, examples: DataFrame, features: Features) -> Self:
         """Learn the preprocessing of each fit from its training cases alone."""
-        examples = materialize(examples)
+        ship_package(examples.sparkSession)
+        examples = materialize_columnar(examples) if features.numeric else materialize(examples)
         return cls(examples, features, features.statistics(examples.where("cases > 0"), ["fit"], "cases"))
 
     def measure(self, size: str) -> FitSizes:
@@ -114,7 +122,9 @@ class TrainingSets:
             learned[row["fit"]].append(row)
         return {fit: Encoder.from_statistics(self.features, rows) for fit, rows in learned.items()}
 
-    def train_in_tasks(self, train: Callable[[Block, Encoder], Model], fits: int, skip: Iterable[int] = ()) -> DataFrame:
+    def train_in_tasks(
+        self, train: Callable[[Block, Encoder], Model], fits: int, skip: Iterable[int] = ()
+    ) -> DataFrame:
         """A table of the models of all fits but those to `skip`. Each must have been measured as one block at most."""
         features, schema = self.features, to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
 
@@ -167,6 +177,10 @@ class SummingLearner(ABC):
     # The SQL aggregate of a fit's examples that the work and memory of a pass grow with.
     size = "count(*)"
 
+    def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
+        """Store the examples and learn their preprocessing."""
+        return TrainingSets.prepare(examples, features)
+
     def prepare(self, block: Block) -> Block:
         """Change a block once, before training starts."""
         return block
@@ -193,7 +207,7 @@ class SummingLearner(ABC):
 
     def fit_table(self, examples: DataFrame, features: Features) -> DataFrame:
         """Train one model per fit and leave them in a table of `MODEL_SCHEMA`, for any number of fits."""
-        sets = TrainingSets.prepare(examples, features)
+        sets = self.training_sets(examples, features)
         sizes = sets.measure(self.size)
         if sizes.largest <= _single_block_size(sizes.fits):
             return sets.train_in_tasks(self._train_block, sizes.fits)
@@ -218,7 +232,11 @@ class SummingLearner(ABC):
 
     def deal(self, sets: TrainingSets, block_counts: Mapping[int, int], encoders: Mapping[int, Encoder]) -> DataFrame:
         """The stored blocks that `run_pass` reads."""
-        return sets.deal(block_counts, lambda fit, number, rows: self.prepare(Block.encode(number, rows, encoders[fit])))
+
+        def encode(fit: int, number: int, examples: pa.Table) -> Block:
+            return self.prepare(Block.encode(number, examples, encoders[fit]))
+
+        return sets.deal(block_counts, encode)
 
     def run_pass(self, blocks: DataFrame, states: Mapping[int, Any]) -> dict[int, Any]:
         """Advance every unfinished fit with one Spark job."""
@@ -248,12 +266,15 @@ class SummingLearner(ABC):
 
 
 def _block_count(size: int, fits: int) -> int:
-    spread = min(math.ceil(size / MIN_BLOCK_SIZE), WANTED_BLOCKS // fits)
-    return max(spread, math.ceil(size / MAX_BLOCK_SIZE), 1)
+    """Halve a fit's blocks while that adds useful parallelism, then add as many as keep each within the limit."""
+    blocks = 1
+    while size > 2 * blocks * MIN_BLOCK_SIZE and 2 * blocks * fits <= WANTED_BLOCKS:
+        blocks *= 2
+    return max(blocks, math.ceil(size / MAX_BLOCK_SIZE))
 
 
 def _single_block_size(fits: int) -> int:
-    return min(MIN_BLOCK_SIZE, MAX_BLOCK_SIZE) if 2 * fits <= WANTED_BLOCKS else MAX_BLOCK_SIZE
+    return min(2 * MIN_BLOCK_SIZE, MAX_BLOCK_SIZE) if 2 * fits <= WANTED_BLOCKS else MAX_BLOCK_SIZE
 
 
 def _add_up(summaries: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:

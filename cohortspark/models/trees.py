@@ -81,10 +81,10 @@ def _grow(goes_right: np.ndarray, weight: np.ndarray, residual: np.ndarray, dept
         in_node = node == np.arange(2**level)[:, None]
         amounts = np.stack([in_node * weight, in_node * residual])
         right = amounts @ goes_right
-        left = amounts.sum(axis=2, keepdims=True) - right
+        weights, residuals = np.stack([amounts.sum(axis=2, keepdims=True) - right, right], axis=1)
         # Subtraction leaves rounding residue on an empty side, which must not count as explained error.
         floor = _TINY * weight.sum()
-        explained = sum(np.where(side[0] > floor, side[1] ** 2 / np.maximum(side[0], floor), 0) for side in (left, right))
+        explained = np.where(weights > floor, residuals**2 / np.maximum(weights, floor), 0).sum(axis=0)
         best = explained.argmax(axis=1)
         splits += list(best)
         node = 2 * node + goes_right[rows, best[node]].astype(int)

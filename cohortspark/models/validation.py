@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.metrics import DEFAULT_THRESHOLD, above, at_or_above
@@ -18,9 +18,10 @@ from cohortspark.models.fitted import Fitted
 from cohortspark.models.learner import ONLY_FIT, Learner, balance_classes, examples_of
 from cohortspark.operators import splits
 from cohortspark.operators.labels import require_columns
+from cohortspark.operators.lookup import attach
 from cohortspark.operators.profile import patterns
 from cohortspark.operators.thresholds import cutoff_metrics, evaluate_cutoffs, tune_threshold
-from cohortspark.runtime import local_frame, map_concurrently, materialize
+from cohortspark.runtime import collect_bounded, local_frame, map_concurrently, materialize
 
 
 class Recipe(NamedTuple):
@@ -87,6 +88,10 @@ class Holdout:
         """Train several configurations side by side."""
         return dict(zip((spec.name for spec in specs), map_concurrently(self.cases.sparkSession, self.fit, specs)))
 
+    def case_scores(self, fitted: Fitted) -> DataFrame:
+        """Every case with its `score`."""
+        return _score_cases(fitted, self.cases, self.counts)
+
     def held_out_scores(self, models: Mapping[str, Fitted]) -> DataFrame:
         """The number of val and test `cases` by `model`, `split`, `label` and `score`."""
         held_out = self.counts.where("split != 'train'")
@@ -129,23 +134,19 @@ class CrossValidation:
     def scores(self) -> DataFrame:
         """`assigned` with a struct per configuration: the case's out-of-fold `score`, `threshold` and `prediction`."""
         rows = self.assigned.withColumn("fit", F.expr(f"repeat_no * {self.folds} + fold_no"))
+        tested = self._counts.where("tested > 0").withColumnsRenamed({"fold": "fit", "tested": "cases"})
         for spec in self.specs:
             number = self._recipes.index(spec.recipe)
-            scored = self._fitted[number].score(rows)
-            if spec.tune_threshold:
-                tuning = materialize(self._scored_counts(number, "is_tuning"))
-                thresholds = tune_threshold(tuning, ["fold"], count="cases").selectExpr("fold AS fit", "threshold")
-                scored, predicted = scored.join(F.broadcast(thresholds), "fit", "left"), at_or_above(F.col("threshold"))
-            else:
-                scored, predicted = scored.withColumn("threshold", F.lit(DEFAULT_THRESHOLD)), above()
-            outcome = F.struct("score", "threshold", predicted.cast("int").alias("prediction"))
-            rows = scored.withColumn(spec.name, outcome).drop("score", "threshold")
+            threshold = self._tuned_threshold(number) if spec.tune_threshold else F.lit(DEFAULT_THRESHOLD)
+            predicted = at_or_above(threshold) if spec.tune_threshold else above(threshold)
+            outcome = F.struct("score", threshold.alias("threshold"), predicted.cast("int").alias("prediction"))
+            scored = _score_cases(self._fitted[number], rows, tested)
+            rows = scored.withColumn(spec.name, outcome).drop("score")
         return rows.drop("fit")
 
     def fold_metrics(self) -> DataFrame:
         """The threshold, confusion counts and metrics of every `model`, `repeat_no` and `fold_no`."""
-        scored = (self._scored_counts(number).withColumn("recipe", F.lit(number)) for number in range(len(self._recipes)))
-        scored = materialize(reduce(DataFrame.unionByName, scored))
+        scored = materialize(reduce(DataFrame.union, map(self._scored_counts, range(len(self._recipes)))))
         models = local_frame(
             scored.sparkSession,
             [(spec.name, self._recipes.index(spec.recipe), spec.tune_threshold) for spec in self.specs],
@@ -180,7 +181,8 @@ class CrossValidation:
         """The counts for each fold's final fit, numbered like the fold, and for its tuning fit, numbered after all."""
         fits = [f"struct(fold AS fit, false AS is_tuning, {final_cases} AS cases)"]
         if self._tunes(recipe):
-            fits.append(f"struct(fold + {self.folds * self.repeats} AS fit, true AS is_tuning, {tuning_cases} AS cases)")
+            first = self.folds * self.repeats
+            fits.append(f"struct({first} + fold AS fit, true AS is_tuning, {tuning_cases} AS cases)")
         return self._counts.selectExpr("*", f"inline(array({', '.join(fits)}))").where("cases > 0")
 
     def _fit(self, recipe: Recipe) -> Fitted:
@@ -189,4 +191,20 @@ class CrossValidation:
 
     def _scored_counts(self, number: int, condition: str = "true") -> DataFrame:
         held_out = self._per_fit(self._recipes[number], "tested", "tuning").where(condition)
-        return self._fitted[number].score(held_out).select("fold", "is_tuning", "label", "score", "cases")
+        scored = self._fitted[number].score(held_out)
+        return scored.select(F.lit(number).alias("recipe"), "fold", "is_tuning", "label", "score", "cases")
+
+    def _tuned_threshold(self, number: int) -> Column:
+        """The threshold of the fold that a row's `fit` names."""
+        tuned = tune_threshold(materialize(self._scored_counts(number, "is_tuning")), ["fold"], count="cases")
+        folds = range(self.folds * self.repeats)
+        thresholds = {row["fold"]: row["threshold"] for row in collect_bounded(tuned, len(folds), "thresholds")}
+        return F.lit([thresholds.get(fold) for fold in folds]).cast("array<double>")[F.col("fit")]
+
+
+def _score_cases(fitted: Fitted, cases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score `cases`. Without numbers they repeat, so only the distinct ones in their `counts` need the model."""
+    if fitted.features.numeric:
+        return fitted.score(cases)
+    key = ["fit", *fitted.features.columns]
+    return attach(cases, fitted.score(counts.groupBy(*key).agg(F.sum("cases").alias("uses"))), key)

@@ -42,7 +42,7 @@ def sketched_curve(scores: DataFrame, by: Sequence[str], steps: int, among: Colu
     cuts = cuts.select(*by, "uses", F.expr("array_distinct(array_prepend(nvl(quantiles, array()), lowest)) AS _cuts"))
     levels = (
         with_position(attach(scores, cuts, by), "score", steps + 2)
-        .groupBy(*by, F.expr("_cuts[_range - 1] AS score"))
+        .groupBy(*by, F.expr("_cuts[_position - 1] AS score"))
         .agg(*(F.sum(amount).alias(name) for name, amount in class_counts().items()))
     )
     return small_running_totals(levels, by, F.desc("score"), ["pos", "neg"])

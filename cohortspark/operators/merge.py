@@ -18,7 +18,7 @@ from cohortspark.operators.ranking import row_numbers
 def append_files(lines: DataFrame) -> DataFrame:
     """Every line once, numbered from 0 within its attribute in reading order."""
     once = lines.drop("file_name").distinct()
-    numbered = row_numbers(once, ["attribute"], ["file_rank", "line_no"], "row_no", like=lines)
+    numbered = row_numbers(once, ["attribute"], F.struct("file_rank", "line_no"), "row_no", like=lines)
     return numbered.select("attribute", "row_no", "case_id", "value")
 
 

@@ -63,7 +63,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per column and value, null included, ranked by falling count and then by value with null last."""
     values = _stack(rows, {name: F.col(name).cast("string") for name in columns}, "column_name")
     counts = materialize(values.groupBy("column_name", "value").agg(F.count("*").alias("n")))
-    order = [F.expr("-n AS rarity"), F.expr("value IS NULL AS is_null"), F.expr("coalesce(value, '') AS text")]
+    order = F.expr("struct(-n AS rarity, value IS NULL AS is_null, coalesce(value, '') AS text)")
     ranked = row_numbers(counts, ["column_name"], order, "rank_no", start=1)
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 

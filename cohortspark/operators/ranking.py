@@ -13,15 +13,14 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cohortspark.operators.lookup import attach, join_null_safe
 from cohortspark.runtime import collect_bounded, local_frame, parallelism
 
 MIN_RANGE_ROWS = 1_000
-MAX_RANGE_ROWS = 2_000_000
-MAX_RANGES = 20_000
-SAMPLES_PER_RANGE = 25
+MAX_RANGE_ROWS = 250_000
+MAX_RANGES = 50_000
+SAMPLES_PER_RANGE = 20
 
 
 def small_running_totals(rows: DataFrame, by: Sequence[str], order: str | Column, amounts: Sequence[str]) -> DataFrame:
@@ -35,103 +34,100 @@ def small_running_totals(rows: DataFrame, by: Sequence[str], order: str | Column
 
 
 def with_position(rows: DataFrame, key: str, longest: int) -> DataFrame:
-    """Add `_range`: how many entries of the sorted array `_cuts`, at most `longest`, are at or below `key`.
+    """Add `_position`: how many entries of the sorted array `_cuts`, at most `longest`, are at or below `key`.
 
-    The binary search is unrolled, so that it stays inside generated code.
+    The binary search is unrolled, so that it stays inside generated code. Do not filter on the result
+    before the next aggregate or join: pushing that filter down would double its size at every step.
     """
-    rows = rows.withColumn("_range", F.expr("IF(_cuts IS NULL, NULL, 0)"))
+    rows = rows.withColumn("_position", F.lit(0))
     for bit in reversed(range(longest.bit_length())):
-        passed = f"get(_cuts, _range + {2**bit - 1}) <= `{key}`"
-        rows = rows.withColumn("_range", F.expr(f"_range + IF({passed}, {2**bit}, 0)"))
+        passed = f"get(_cuts, _position + {2**bit - 1}) <= `{key}`"
+        rows = rows.withColumn("_position", F.expr(f"_position + IF({passed}, {2**bit}, 0)"))
     return rows
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Where to cut the large groups of a table. There are about `MAX_RANGES` cuts at most."""
+    """Where to cut the large groups of a table.
+
+    `table` has a row for each such group, if there is any, and about `MAX_RANGES` cuts at most in all.
+    """
 
     by: tuple[str, ...]
     order: str
-    cuts: dict[tuple, list]
+    table: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
-    def sample(cls, rows: DataFrame, by: Sequence[str], order: str) -> Self:
-        """Choose cuts that leave each range a task's share of `rows`. `order` must hold no nulls."""
+    def sample(cls, rows: DataFrame, by: Sequence[str], order: str, per_core: int = 2) -> Self:
+        """Choose cuts as if dividing `rows` into at least `per_core` ranges per core. `order` must hold no nulls."""
         total = rows.count()
-        wanted = max(2 * parallelism(rows.sparkSession), math.ceil(total / MAX_RANGE_ROWS))
-        ranges = min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES)
+        wanted = max(per_core * parallelism(rows.sparkSession), math.ceil(total / MAX_RANGE_ROWS))
+        size = min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES) * SAMPLES_PER_RANGE
         sampled = defaultdict(list)
-        if ranges > 1:
-            size = ranges * SAMPLES_PER_RANGE
+        if size > SAMPLES_PER_RANGE:
             sample = rows.select(*by, order).sample(min(1.0, size / total), seed=0)
             for row in collect_bounded(sample, 2 * size + 100, "sampled sort keys"):
                 key = tuple(row[order].values()) if isinstance(row[order], dict) else row[order]
                 sampled[tuple(row[name] for name in by)].append(key)
-        cuts = {
-            group: sorted(keys)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-            for group, keys in sampled.items()
-            if len(keys) > SAMPLES_PER_RANGE
-        }
-        return cls(tuple(by), order, cuts)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_range`, the number of the group's cuts at or below the sort key; null in an uncut group."""
-        if not self.cuts:
-            return rows.withColumn("_range", F.lit(None).cast("int"))
-        return with_position(self._with_cuts(rows), self.order, max(map(len, self.cuts.values()))).drop("_cuts")
-
-    def running_totals(self, rows: DataFrame, amounts: Sequence[str], descending: bool = False) -> DataFrame:
+
+        cuts = {group: sorted(keys)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE] for group, keys in sampled.items()}
+        records = [(*group, number, keys) for number, (group, keys) in enumerate(cuts.items()) if keys]
+        if not records:
+            return cls(tuple(by), order)
+        schema = rows.select(*by, F.expr("0L AS _group"), F.array(order).alias("_cuts")).schema
+        return cls(tuple(by), order, local_frame(rows.sparkSession, records, schema), max(map(len, cuts.values())))
+
+    def assign(self, rows: DataFrame, cut_groups_only: bool = False) -> DataFrame:
+        """Add `_range`, which rises with the sort key and differs between groups. It is null in an uncut group."""
+        if self.table is None:
+            return rows.withColumn("_range", F.lit(None).cast("long"))
+        if self.by:
+            joined = join_null_safe(rows, F.broadcast(self.table), self.by, "inner" if cut_groups_only else "left")
+        else:
+            joined = rows.withColumns({"_group": F.expr("0L"), "_cuts": self.table.select("_cuts").scalar()})
+        placed = with_position(joined, self.order, self.most_cuts)
+        return placed.select(*rows.columns, F.expr(f"_group * {self.most_cuts + 1} + _position AS _range"))
+
+    def running_totals(
+        self, rows: DataFrame, amounts: Sequence[str], descending: bool = False, unreduced: DataFrame | None = None
+    ) -> DataFrame:
         """Add, for each amount, `<amount>_running` up to and including the row, and the group's `<amount>_total`.
 
-        `rows` are the sampled rows or an aggregate of them, with no sort key twice in a group.
+        `rows` hold no sort key twice in a group. If they are sums of other rows, passing those as
+        `unreduced` lets the totals of the ranges come from a scan rather than from a second shuffle.
         """
         direction = F.desc if descending else F.asc
-        if not self.cuts:
+        if self.table is None:
             return small_running_totals(rows, self.by, direction(self.order), amounts)
 
-        rows = self.assign(rows)
+        before = F.struct(*(F.expr(f"{name}_running - {name} AS {name}") for name in amounts))
+        overall = F.struct(*(F.expr(f"{name}_total AS {name}") for name in amounts))
         offsets = (
-            rows.where("_range IS NOT NULL")
+            self.assign(rows if unreduced is None else unreduced, cut_groups_only=True)
             .groupBy(*self.by, "_range")
             .agg(*(F.sum(name).alias(name) for name in amounts))
             .transform(small_running_totals, self.by, direction("_range"), amounts)
-            .select(
-                *self.by,
-                "_range",
-                F.struct(*(F.expr(f"{name}_running - {name} AS {name}") for name in amounts)).alias("_before"),
-                F.struct(*(F.expr(f"{name}_total AS {name}") for name in amounts)).alias("_overall"),
-            )
+            .select("_range", before.alias("_before"), overall.alias("_overall"))
         )
-        within = small_running_totals(rows, [*self.by, "_range"], direction(self.order), amounts)
+        within = small_running_totals(self.assign(rows), [*self.by, "_range"], direction(self.order), amounts)
         corrected = {}
         for name in amounts:
             corrected[f"{name}_running"] = F.expr(f"{name}_running + coalesce(_before.{name}, 0)")
             corrected[f"{name}_total"] = F.expr(f"coalesce(_overall.{name}, {name}_total)")
-        # One offset row per range of a cut group: at most twice the number of cuts.
-        joined = join_null_safe(within, F.broadcast(offsets), [*self.by, "_range"])
+        # There is one offset row per range of a cut group: at most twice the number of cuts.
+        joined = join_null_safe(within, F.broadcast(offsets), ["_range"])
         return joined.withColumns(corrected).drop("_range", "_before", "_overall")
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        schema = rows.select(*self.by).schema.add("_cuts", ArrayType(rows.schema[self.order].dataType))
-        cuts = local_frame(rows.sparkSession, [(*group, keys) for group, keys in self.cuts.items()], schema)
-        if self.by:
-            return join_null_safe(rows, F.broadcast(cuts), self.by)
-        return rows.withColumn("_cuts", cuts.scalar())
-
 
 def row_numbers(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    name: str,
-    start: int = 0,
-    like: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], order: Column, name: str, start: int = 0, like: DataFrame | None = None
 ) -> DataFrame:
     """Number each group's rows without gaps, ascending by `order`, which must be unique and hold no nulls.
 
     `like` is sampled in place of `rows`, if the same keys can be read there more cheaply.
     """
-    added = {"_order": F.struct(*order), "_rows": F.lit(1)}
+    added = {"_order": order, "_rows": F.lit(1)}
     ranges = Ranges.sample((rows if like is None else like).withColumns(added), by, "_order")
     counted = ranges.running_totals(rows.withColumns(added), ["_rows"])
     return counted.select(*rows.columns, (F.col("_rows_running") + (start - 1)).alias(name))
@@ -145,7 +141,7 @@ def medians(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     holds_middle = "before <= observed DIV 2 AND before + cases >= (observed + 1) DIV 2"
     place = [*by, "_range"]
-    ranged = Ranges.sample(rows, by, "value").assign(rows)
+    ranged = Ranges.sample(rows, by, "value", per_core=16).assign(rows)
     middle_ranges = (
         ranged.groupBy(*place)
         .agg(F.sum("cases").alias("cases"), F.count("*").alias("uses"))

@@ -109,7 +109,9 @@ def repeated_stratified_kfold(
     return assigned if tuning is None else _with_roles(assigned, key, parts, repeats, tuning, seed)
 
 
-def _with_roles(assigned: DataFrame, key: str, fold_sizes: Parts, repeats: int, share: Fraction, seed: int) -> DataFrame:
+def _with_roles(
+    assigned: DataFrame, key: str, fold_sizes: Parts, repeats: int, share: Fraction, seed: int
+) -> DataFrame:
     folds = len(fold_sizes[0])
     parts = [_holdout_parts([sum(sizes) - sizes[fold] for sizes in fold_sizes], share) for fold in range(folds)]
     other_folds = ", ".join(f"repeat_no * {folds} + (fold_no + {step}) % {folds}" for step in range(1, folds))

@@ -73,7 +73,10 @@ def operating_points(scores: DataFrame, by: Sequence[str], count: str | None = N
     nearest = F.min_by(point, F.expr(f"struct(abs(score - {DEFAULT_THRESHOLD}D), score)"))
     points = ", ".join(
         f"struct('{name}' AS point, {requested} AS requested, {found}.threshold, {found}.precision, {found}.recall)"
-        for name, requested, found in [("default", f"{DEFAULT_THRESHOLD}D", "nearest"), ("tuned", "best.threshold", "best")]
+        for name, requested, found in [
+            ("default", f"{DEFAULT_THRESHOLD}D", "nearest"),
+            ("tuned", "best.threshold", "best"),
+        ]
     )
     return (
         score_curve(scores, by, class_counts(count))

@@ -20,7 +20,8 @@ def with_class_weight(
     rows: DataFrame, by: Sequence[str] = (), amount: Column | None = None, name: str = "weight"
 ) -> DataFrame:
     """Give every row the weight of its class within its group."""
-    return attach(rows, _class_weights(rows, by, amount).drop("n_class").withColumnRenamed("weight", name), [*by, "label"])
+    weights = _class_weights(rows, by, amount).drop("n_class").withColumnRenamed("weight", name)
+    return attach(rows, weights, [*by, "label"])
 
 
 def _class_weights(rows: DataFrame, by: Sequence[str], amount: Column | None) -> DataFrame:

@@ -25,11 +25,11 @@ def run_dropout_study(spark: SparkSession, input_folder: str, output_folder: str
     models = {name: result.model for name, result in fitted.items()}
     weights = train_class_weights(holdout)
 
-    training = local_frame(
-        spark,
-        [(spec.name, *(weights if spec.use_class_weight else (1.0, 1.0)), models[spec.name].iterations) for spec in NETWORKS],
-        "model string, weight_0 double, weight_1 double, epochs int",
-    )
+    facts = [
+        (spec.name, *(weights if spec.use_class_weight else (1.0, 1.0)), models[spec.name].iterations)
+        for spec in NETWORKS
+    ]
+    training = local_frame(spark, facts, "model string, weight_0 double, weight_1 double, epochs int")
     blocks = metric_block(holdout.held_out_scores(fitted).where("split = 'test'"), ["model"], at_or_above(), "cases")
     blocks = blocks.select("model", "n", F.expr("tp + fn AS positives"), *CELLS, *METRICS)
     metrics = materialize(blocks.join(F.broadcast(training), "model"))

@@ -78,8 +78,12 @@ def _model_sections(study: HoldoutStudy) -> dict:
     rows = {(row["model"], row["split"]): row for row in collect_bounded(study.metrics, groups, "metric blocks")}
     blocks = {group: metric_entry(row) | {"report": {"accuracy": row["accuracy"]}} for group, row in rows.items()}
     for row in collect_bounded(classification_report(study.metrics, ["model", "split"]), 4 * groups, "report entries"):
-        entry = {"precision": row["precision"], "recall": row["recall"], "f1-score": row["f1"], "support": row["support"]}
-        blocks[row["model"], row["split"]]["report"][row["entry"]] = entry
+        blocks[row["model"], row["split"]]["report"][row["entry"]] = {
+            "precision": row["precision"],
+            "recall": row["recall"],
+            "f1-score": row["f1"],
+            "support": row["support"],
+        }
 
     sections = {}
     for model in presets.COMPARISON_ORDER:

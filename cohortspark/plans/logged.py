@@ -87,8 +87,10 @@ def read_study_figures(output: Output) -> DataFrame:
 
 
 def _figures(rows: DataFrame, items: list[tuple[str, str, str]]) -> DataFrame:
-    entries = (f"struct({section} AS section, {item} AS item, double({value}) AS value)" for section, item, value in items)
-    return rows.selectExpr(*MODEL, f"inline(array({', '.join(entries)}))").where("value IS NOT NULL")
+    entries = ", ".join(
+        f"struct({section} AS section, {item} AS item, double({value}) AS value)" for section, item, value in items
+    )
+    return rows.selectExpr(*MODEL, f"inline(array({entries}))").where("value IS NOT NULL")
 
 
 def _nest(key: str, value: str) -> Column:

@@ -34,8 +34,8 @@ def _scaled_sql(name: str) -> str:
     return f"({filled} - (SELECT avg({filled}) FROM cohort_cases)) / ({spread})"
 
 
-_CATEGORIES = f"""(
-    SELECT {", ".join(f"list_sort(list_distinct(list({name}))) AS known_{name}" for name in MARKERS)} FROM cohort_cases)"""
+_KNOWN = ", ".join(f"list_sort(list_distinct(list({name}))) AS known_{name}" for name in MARKERS)
+_CATEGORIES = f"(SELECT {_KNOWN} FROM cohort_cases)"
 _INDICATORS = " || ".join(f"[(value IS NOT DISTINCT FROM {name})::INT FOR value IN known_{name}]" for name in MARKERS)
 _FILLED_MARKERS = ", ".join(f"{_mode_filled_sql(name)} AS {name}" for name in MARKERS)
 
@@ -85,11 +85,13 @@ FROM {_INTAKE}, {_CATEGORIES}"""
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Fill, centre and scale the numbers with the cohort's median, mean and population standard deviation."""
-    return _fit_and_apply(spark, folder, StandardScaler(NUMBERS), NUMBERS).toDF("intake_id", "age_scaled", "nodes_scaled")
+    scaled = _fit_and_apply(spark, folder, StandardScaler(NUMBERS), NUMBERS)
+    return scaled.toDF("intake_id", "age_scaled", "nodes_scaled")
 
 
 STANDARD_SCALE_SQL = f"""
-SELECT intake_id, {_scaled_sql("age_years")} AS age_scaled, {_scaled_sql("node_count")} AS nodes_scaled FROM {_INTAKE}"""
+SELECT intake_id, {_scaled_sql("age_years")} AS age_scaled, {_scaled_sql("node_count")} AS nodes_scaled
+FROM {_INTAKE}"""
 
 
 def preprocess(spark: SparkSession, folder: str) -> DataFrame:

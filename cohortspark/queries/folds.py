@@ -47,9 +47,11 @@ def cv_tuned_fold_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return tuned.withColumnRenamed("tuning_f1", "inner_f1").drop("roc_auc")
 
 
-CV_TUNED_FOLD_METRICS_SQL = f"""
-SELECT * EXCLUDE (roc_auc) FROM (
-    {metric_block_sql(f"{_TEST} JOIN {_TUNED} USING ({_FOLD})", f"{_FOLD}, threshold, inner_f1", "score >= threshold")})"""
+_AT_TUNED_THRESHOLD = metric_block_sql(
+    f"{_TEST} JOIN {_TUNED} USING ({_FOLD})", f"{_FOLD}, threshold, inner_f1", "score >= threshold"
+)
+
+CV_TUNED_FOLD_METRICS_SQL = f"SELECT * EXCLUDE (roc_auc) FROM ({_AT_TUNED_THRESHOLD})"
 
 
 def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +62,8 @@ def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
 CV_SUMMARY_SQL = f"""
 SELECT {_MODEL}, metric, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS std,
     mean - 1.96 * std / sqrt(n) AS ci_low, mean + 1.96 * std / sqrt(n) AS ci_high
-FROM (SELECT {_MODEL}, unnest({list(METRICS)}) AS metric, unnest([{", ".join(METRICS)}]) AS value FROM ({_FOLD_METRICS}))
+FROM (SELECT {_MODEL}, unnest({list(METRICS)}) AS metric, unnest([{", ".join(METRICS)}]) AS value
+      FROM ({_FOLD_METRICS}))
 WHERE value IS NOT NULL GROUP BY {_MODEL}, metric"""
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.domain import ALLOWED_LABELS, ATTRIBUTES, BINARY_ATTRIBUTES, KEY, OUTCOME, WIDE_COLUMNS
-from cohortspark.functions.csv_text import split_fields
+from cohortspark.functions.csv_text import split_fields, unquote
 from cohortspark.functions.values import NULL_WORDS
 from cohortspark.operators import merge
 from cohortspark.operators.ranking import row_numbers
@@ -125,7 +125,8 @@ def shard_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 SHARD_CONFLICTS_SQL = f"""
 WITH {_LINES},
 compared AS (
-    SELECT *, CASE WHEN attribute IN {BINARY_ATTRIBUTES} AND value IN ('0.0', '1.0') THEN value[1] ELSE value END AS own,
+    SELECT *,
+        CASE WHEN attribute IN {BINARY_ATTRIBUTES} AND value IN ('0.0', '1.0') THEN value[1] ELSE value END AS own,
         first_value(own) OVER (PARTITION BY attribute, case_id ORDER BY file_rank, line_no) AS kept_value
     FROM lines WHERE case_id IS NOT NULL)
 SELECT attribute, case_id, kept_value, count(*) AS n_lines,
@@ -196,10 +197,11 @@ FROM cohort_cases AS old FULL JOIN new USING (case_id)"""
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Number the cohort's rows in the order of their keys, compared as text by Unicode code point."""
     cohort = read_table(spark, folder, "cohort_cases").select(*WIDE_COLUMNS)
-    return row_numbers(cohort, [], [KEY], "row_no").select("row_no", *WIDE_COLUMNS)
+    return row_numbers(cohort, [], F.col(KEY), "row_no").select("row_no", *WIDE_COLUMNS)
 
 
-SORT_BY_KEY_SQL = f"SELECT row_number() OVER (ORDER BY {KEY}) - 1 AS row_no, {', '.join(WIDE_COLUMNS)} FROM cohort_cases"
+SORT_BY_KEY_SQL = f"""
+SELECT row_number() OVER (ORDER BY {KEY}) - 1 AS row_no, {", ".join(WIDE_COLUMNS)} FROM cohort_cases"""
 
 
 def head(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +216,8 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cohort as headed CSV, and return each case's record as it stands in the files."""
     output = Output(spark, work_folder(spark, "csv"))
     output.write_csv(read_table(spark, folder, "cohort_cases").select(*WIDE_COLUMNS))
-    return output.read_csv_records().select(split_fields(F.col("record"))[0].alias(KEY), "record")
+    records = output.read_csv_records().select(split_fields(F.col("record"))[0].alias(KEY), "record")
+    return records.withColumn(KEY, unquote(F.col(KEY)))
 
 
 CSV_SINK_SQL = f"""

@@ -26,7 +26,7 @@ from cohortspark.plans.profile import kras_by_braf, marker_outcome_rates, run_pr
 from cohortspark.runtime import local_frame, work_folder
 from cohortspark.sources.tables import read_table
 
-_LABELLED = f"(SELECT *, {OUTCOME} AS label FROM cohort_cases WHERE {OUTCOME} IN (0, 1))"
+LABELLED_CASES_SQL = f"(SELECT *, {OUTCOME} AS label FROM cohort_cases WHERE {OUTCOME} IN (0, 1))"
 _POSITIVE = {name: f"{name} = {calls[1]!r}" for name, calls in MARKER_CALLS.items()}
 
 
@@ -120,7 +120,8 @@ def positive_mask(spark: SparkSession, folder: str) -> DataFrame:
     return _cohort(spark, folder).select(KEY, *masks)
 
 
-POSITIVE_MASK_SQL = f"SELECT case_id, {', '.join(f'{test} AS {name}' for name, test in _POSITIVE.items())} FROM cohort_cases"
+POSITIVE_MASK_SQL = f"""
+SELECT case_id, {", ".join(f"{test} AS {name}" for name, test in _POSITIVE.items())} FROM cohort_cases"""
 
 
 def null_as_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +138,9 @@ def outcome_rate_by_marker(spark: SparkSession, folder: str) -> DataFrame:
     return marker_outcome_rates(_cohort(spark, folder))
 
 
-OUTCOME_RATE_BY_MARKER_SQL = _rates_sql("marker", {MARKER_TITLES[name]: _POSITIVE[name] for name in MARKERS}, _LABELLED)
+OUTCOME_RATE_BY_MARKER_SQL = _rates_sql(
+    "marker", {MARKER_TITLES[name]: _POSITIVE[name] for name in MARKERS}, LABELLED_CASES_SQL
+)
 
 
 def rate_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +154,7 @@ SELECT kras_status,
     nullif(count(*) FILTER (braf_status = 'WT'), 0) AS braf_wt_n,
     100 * avg(label) FILTER (braf_status = 'M') AS braf_m_rate_pct,
     100 * avg(label) FILTER (braf_status = 'WT') AS braf_wt_rate_pct
-FROM {_LABELLED} WHERE kras_status IS NOT NULL AND braf_status IN ('M', 'WT') GROUP BY ALL"""
+FROM {LABELLED_CASES_SQL} WHERE kras_status IS NOT NULL AND braf_status IN ('M', 'WT') GROUP BY ALL"""
 
 
 def count_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +173,7 @@ def outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 OUTCOME_CROSSTAB_SQL = " UNION ALL ".join(
     f"""SELECT '{title}' AS marker, coalesce({name}::VARCHAR, 'missing') AS value,
         count(*) FILTER (label = 0) AS survived, count(*) FILTER (label = 1) AS died
-    FROM {_LABELLED} GROUP BY value"""
+    FROM {LABELLED_CASES_SQL} GROUP BY value"""
     for name, title in MARKER_TITLES.items()
 )
 
@@ -183,7 +186,7 @@ def marker_pair_rates(spark: SparkSession, folder: str) -> DataFrame:
 MARKER_PAIR_RATES_SQL = " UNION ALL ".join(
     f"""SELECT '{a}' AS marker_a, '{b}' AS marker_b, {a}::VARCHAR AS value_a, {b}::VARCHAR AS value_b,
         count(*) AS n, sum(label)::BIGINT AS died, 100 * avg(label) AS rate_pct
-    FROM {_LABELLED} WHERE {a} IN {MARKER_CALLS[a]} AND {b} IN {MARKER_CALLS[b]} GROUP BY {a}, {b}"""
+    FROM {LABELLED_CASES_SQL} WHERE {a} IN {MARKER_CALLS[a]} AND {b} IN {MARKER_CALLS[b]} GROUP BY {a}, {b}"""
     for a, b in combinations(MARKERS, 2)
 )
 
@@ -239,7 +242,7 @@ def interaction_outcome_rates(spark: SparkSession, folder: str) -> DataFrame:
 INTERACTION_OUTCOME_RATES_SQL = _rates_sql(
     "flag",
     {name: f"{name} = 1" for name in INTERACTION_NAMES},
-    f"{_LABELLED} JOIN ({INTERACTION_FLAGS_SQL}) USING (case_id)",
+    f"{LABELLED_CASES_SQL} JOIN ({INTERACTION_FLAGS_SQL}) USING (case_id)",
 )
 
 

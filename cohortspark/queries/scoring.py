@@ -10,7 +10,8 @@ from cohortspark.operators.metrics import metric_block
 from cohortspark.operators.profile import patterns
 from cohortspark.plans.intake import score_submissions
 from cohortspark.queries.evaluation import metric_block_sql
-from cohortspark.runtime import materialize
+from cohortspark.queries.profile import LABELLED_CASES_SQL
+from cohortspark.runtime import materialize_columnar
 from cohortspark.sources.tables import read_table
 
 
@@ -58,11 +59,12 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Score the labelled cohort with each saved model, and report its confusion counts, F1 and ROC area."""
     cases = labelled(read_table(spark, folder, "cohort_cases"), OUTCOME)
     scored = score_with_saved_models(cases, read_table(spark, folder, "saved_models"), INTERACTIONS)
-    counts = materialize(patterns(scored, ["model_name", "label", "score"]))
-    return metric_block(counts, ["model_name"], at_or_above(), "cases").select("model_name", "n", *CELLS, "f1", "roc_auc")
+    counts = materialize_columnar(patterns(scored, ["model_name", "label", "score"]))
+    blocks = metric_block(counts, ["model_name"], at_or_above(), "cases")
+    return blocks.select("model_name", "n", *CELLS, "f1", "roc_auc")
 
 
-_SCORED_COHORT = _scored_sql(f"(SELECT *, {OUTCOME} AS label FROM cohort_cases WHERE label IN (0, 1))", "case_id, label")
+_SCORED_COHORT = _scored_sql(LABELLED_CASES_SQL, "case_id, label")
 
 EVALUATE_SAVED_MODELS_SQL = f"""
 SELECT * EXCLUDE (accuracy, precision, recall)

@@ -37,7 +37,8 @@ def _fit_on_train(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple[Ho
 
 
 def _scored_cases(holdout: Holdout, fitted: Fitted, predicted: Column) -> DataFrame:
-    return fitted.score(holdout.cases).select(KEY, "split", "label", "score", predicted.cast("int").alias("prediction"))
+    prediction = predicted.cast("int").alias("prediction")
+    return holdout.case_scores(fitted).select(KEY, "split", "label", "score", prediction)
 
 
 def _network_scores(spark: SparkSession, folder: str, spec: ModelSpec, predicted: Column) -> DataFrame:
@@ -65,7 +66,8 @@ def build_and_fit_logreg(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_and_score_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Fit preprocessing and a balanced logistic regression on numbers and markers, then score the new cases."""
-    model = Classifier(presets.BALANCED_LOGISTIC, presets.CLINICAL_FEATURES).fit(labelled(_screened(spark, folder), OUTCOME))
+    cases = labelled(_screened(spark, folder), OUTCOME)
+    model = Classifier(presets.BALANCED_LOGISTIC, presets.CLINICAL_FEATURES).fit(cases)
     intake = submissions(read_table(spark, folder, "intake_cases"), [KEY, *MARKERS, *NUMBERS])
     return model.transform(intake).select("intake_id", KEY, "score", "prediction")
 

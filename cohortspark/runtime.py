@@ -1,10 +1,14 @@
 """Sessions, shared storage, and the few ways in which data moves between Python and the cluster."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortspark.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_ARCHIVE = "cohortspark-tasks.zip"
+_setup = threading.RLock()
+
 
 def build_session(name: str = "cohortspark", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size and memory are left to `spark-submit`."""
@@ -34,11 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortspark-"))
+    with _setup:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortspark-"))
     return context.getCheckpointDir()
 
 
@@ -53,6 +63,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columnar(frame: DataFrame) -> DataFrame:
+    """`materialize` as Parquet: a little slower to write, and much faster for a large table that is read often."""
+    folder = work_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, once per application, so that executors need not install it."""
+    package = Path(__file__).parent
+    with _setup:
+        # A package that is not a folder came from an archive, which `--py-files` has already shipped.
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
+        Files(spark, path).create(path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that it takes to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, 2)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortspark.functions.csv_text import VALUE_TYPES, split_fields, value_type
+from cohortspark.functions.csv_text import VALUE_TYPES, split_fields, unquote, value_type
 from cohortspark.functions.values import NULL_WORDS, binary_code
 from cohortspark.operators.lookup import attach
 from cohortspark.operators.ranking import row_numbers
@@ -24,7 +24,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS position",
     )
-    numbered = row_numbers(lines, ["file_name"], ["block", "position"], "line_no", start=1)
+    numbered = row_numbers(lines, ["file_name"], F.struct("block", "position"), "line_no", start=1)
     return numbered.select("file_name", "line_no", "line_text")
 
 
@@ -36,11 +36,11 @@ class Exports:
 
     def __init__(self, lines: DataFrame, null_words: Sequence[str] = NULL_WORDS):
         self._null_words = list(null_words)
-        headers = (
-            lines.groupBy("file_name")
-            .agg(F.min("line_no").alias("header_no"), F.expr("min_by(line_text, line_no) AS text"), F.expr("count(*) AS uses"))
-            .select("file_name", "header_no", split_fields(F.col("text")).alias("header"), "uses")
+        firsts = lines.groupBy("file_name").agg(
+            F.expr("min(struct(line_no, line_text)) AS first"), F.expr("count(*) AS uses")
         )
+        names = F.transform(split_fields(F.col("first.line_text")), unquote)
+        headers = firsts.select("file_name", F.expr("first.line_no AS header_no"), names.alias("header"), "uses")
         self._lines = (
             attach(lines, headers, ["file_name"])
             .where("line_text != '' OR line_no = header_no")
@@ -56,15 +56,19 @@ class Exports:
         Absent fields, missing-value words, values of the wrong type and all columns of a `malformed`
         line are null. The `binary` columns accept only the spellings of 0 and 1.
         """
-        fields = StructType.fromDDL(schema).fields
-        place = ["file_name", "line_no", "malformed"]
-        texts = self._lines.where("is_data").select(*place, *(_field(field.name) for field in fields))
-        values = []
-        for field in fields:
-            text = self._present(F.col(field.name))
-            value = binary_code(F.col(field.name)) if field.name in binary else text.try_cast(field.dataType)
-            values.append(value.alias(field.name))
-        return texts.select(*place, *values)
+        columns = StructType.fromDDL(schema)
+        typed = {
+            field.name: binary_code(F.col(field.name))
+            if field.name in binary
+            else self._present(F.col(field.name)).try_cast(field.dataType)
+            for field in columns
+        }
+        return (
+            self._lines.where("is_data")
+            .select("file_name", "line_no", "malformed", *map(_field, columns.names))
+            .withColumns({name: unquote(F.col(name)) for name in columns.names})
+            .withColumns(typed)
+        )
 
     def malformed_lines(self) -> DataFrame:
         """The file, number and raw text of every malformed data line."""
@@ -76,7 +80,8 @@ class Exports:
         cells = (
             self._lines.where("NOT malformed")
             .select("file_name", "is_data", "fields", F.posexplode("header").alias("column_no", "column_name"))
-            .withColumn("value", self._present(F.expr("IF(is_data, get(fields, column_no), NULL)")))
+            .withColumn("value", unquote(F.expr("IF(is_data, get(fields, column_no), NULL)")))
+            .withColumn("value", self._present(F.col("value")))
         )
         return cells.groupBy("file_name", "column_no", "column_name").agg(
             F.get(F.lit(list(VALUE_TYPES)), F.max(value_type(F.col("value")))).alias("inferred_type"),

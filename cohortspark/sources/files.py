@@ -31,22 +31,22 @@ class Files:
         stream = self._system.open(self._path(path))
         try:
             reader = self._java.io.BufferedReader(self._java.io.InputStreamReader(stream, "UTF-8"))
-            return (reader.readLine() or "").removeprefix("﻿")
+            return (reader.readLine() or "").removeprefix("\ufeff")
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        """The whole of a small UTF-8 file."""
+    def read(self, path: str) -> bytes:
+        """The whole of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new UTF-8 file; fail if it exists."""
+    def create(self, path: str, content: bytes = b"") -> None:
+        """Write a new, small file; fail if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()

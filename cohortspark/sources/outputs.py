@@ -8,6 +8,7 @@ Nothing is ever deleted: expiring old versions is left to the storage's retentio
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,14 @@ logger = logging.getLogger(__name__)
 MARKER = "_COMPLETE"
 DOCUMENT = "document.json"
 
+_VERSION = re.compile("v[0-9]{6,}")
+
 # CSV whose fields may hold line breaks is read one file per task, so files are kept small.
 CSV_RECORDS_PER_FILE = 500_000
 
 # Spark reads the text given as `nullValue` as null. Naming a Unicode non-character there keeps
 # a quoted empty field apart from an unquoted one, which is always null.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "￿", "enforceSchema": False}
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -49,10 +52,11 @@ class Output:
         self.spark = spark
         self.folder = folder
         self._files = Files(spark, folder)
+        self._known: list[int] = []
 
     def versions(self) -> Iterator[str]:
         """The paths of the complete versions, newest first."""
-        paths = (self._version_path(number) for number in sorted(self._numbers(), reverse=True))
+        paths = (self._version_path(number) for number in reversed(self._numbers()))
         return (path for path in paths if self._files.exists(f"{path}/{MARKER}"))
 
     def exists(self) -> bool:
@@ -70,7 +74,7 @@ class Output:
         """Let `write` fill a new folder, then make that the current version."""
         path = self._version_path(max(self._numbers(), default=0) + 1)
         write(path)
-        self._files.create_text(f"{path}/{MARKER}", "")
+        self._files.create(f"{path}/{MARKER}")
         logger.info("Wrote %s", path)
 
     def write_parquet(self, rows: DataFrame) -> None:
@@ -111,14 +115,19 @@ class Output:
     def write_document(self, document: Mapping, indent: int | None = 2) -> None:
         """Replace the output with one small JSON file."""
         text = json.dumps(document, indent=indent, allow_nan=False)
-        self.publish(lambda path: self._files.create_text(f"{path}/{DOCUMENT}", text))
+        self.publish(lambda path: self._files.create(f"{path}/{DOCUMENT}", text.encode()))
 
     def read_document(self) -> dict:
         """Read the current JSON file."""
-        return json.loads(self._files.read_text(f"{self.path()}/{DOCUMENT}"))
+        return json.loads(self._files.read(f"{self.path()}/{DOCUMENT}"))
 
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._files.names(self.folder) if name[0] == "v" and name[1:].isdigit()]
+        """All version numbers, complete or not. Streams ask after every batch, so the folder is listed only once."""
+        if not self._known or not self._files.exists(self._version_path(self._known[-1])):
+            self._known = sorted(int(name[1:]) for name in self._files.names(self.folder) if _VERSION.fullmatch(name))
+        while self._known and self._files.exists(self._version_path(self._known[-1] + 1)):
+            self._known = [*self._known, self._known[-1] + 1]
+        return self._known
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/v{number:06d}"

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.domain import KEY, MARKERS
-from cohortspark.functions.metrics import CELLS, RATIOS, above, case_loss, class_counts, confusion_counts, confusion_ratios
+from cohortspark.functions.metrics import (
+    CELLS,
+    RATIOS,
+    above,
+    case_loss,
+    class_counts,
+    confusion_counts,
+    confusion_ratios,
+)
 from cohortspark.operators.profile import null_counts
 from cohortspark.plans.build import MISSING_KEYS, merge_release
 from cohortspark.plans.intake import score_submissions

@@ -47,7 +47,9 @@ class UpsertTable:
         reader, parts = self._spark.read.schema(self._schema), self._live_parts()
         if len(parts) <= 1:
             return reader.parquet(*parts)
-        aged = (reader.parquet(path).select(F.struct("*").alias("row"), F.lit(age).alias("age")) for age, path in enumerate(parts))
+        aged = (
+            reader.parquet(path).selectExpr("struct(*) AS row", f"{age} AS age") for age, path in enumerate(parts)
+        )
         keys = (F.col("row")[name] for name in self._keys)
         return reduce(DataFrame.union, aged).groupBy(*keys).agg(F.min_by("row", "age").alias("row")).select("row.*")
 

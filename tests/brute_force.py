@@ -56,7 +56,8 @@ def best_threshold(labels, scores) -> float:
 
 def fill_markers(train: pd.DataFrame, cases: pd.DataFrame) -> pd.DataFrame:
     modes = {name: min(train[name].mode()) for name in MARKERS if train[name].notna().any()}
-    return cases.assign(**{name: [mode if value is None else value for value in cases[name]] for name, mode in modes.items()})
+    filled = {name: [mode if value is None else value for value in cases[name]] for name, mode in modes.items()}
+    return cases.assign(**filled)
 
 
 def rate_scores(train: pd.DataFrame, cases: pd.DataFrame) -> np.ndarray:

@@ -61,6 +61,7 @@ EXPORTS = {
 def write_odd_tables(folder: Path) -> None:
     draw = random.Random(7)
     manifest = _manifest()
+    folds = [{"repeat_no": repeat, "fold_no": fold} for repeat in (0, 1) for fold in (0, 1)]
     tables = {
         "shard_manifest": manifest,
         "shard_rows": _shard_rows(draw, manifest),
@@ -77,7 +78,7 @@ def write_odd_tables(folder: Path) -> None:
         "model_specs": [_spec("baseline", 1, "mlp_baseline"), _spec("trees", 5, "gbt", tune_threshold=True)],
         "saved_models": _saved_models(),
         "holdout_scores": _scores(draw, ["val", "test", "train"], [{"scored_at": START}]),
-        "fold_scores": _scores(draw, ["inner", "test"], [{"repeat_no": r, "fold_no": f} for r in (0, 1) for f in (0, 1)]),
+        "fold_scores": _scores(draw, ["inner", "test"], folds),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -121,7 +122,8 @@ def _features(draw: random.Random, unseen: tuple[str, ...] = ()) -> dict:
 
 
 def _intake(draw: random.Random) -> list[dict]:
-    moments = [None, START, START - timedelta(microseconds=1), START + timedelta(days=30), datetime(1969, 12, 31, 12, tzinfo=UTC)]
+    before_1970 = datetime(1969, 12, 31, 12, tzinfo=UTC)
+    moments = [None, START, START - timedelta(microseconds=1), START + timedelta(days=30), before_1970]
     rows = []
     for number in range(80):
         row = {"intake_id": number, "case_id": draw.choice([None, *ODD_KEYS]), **_features(draw, ("PENDING",))}
@@ -135,7 +137,10 @@ def _spec(model: str, rank: int, learner: str, **flags: bool) -> dict:
 
 
 def _saved_models() -> list[dict]:
-    categories = [{"name": "msi_status", "fill": "1", "category": "1"}, {"name": "kras_status", "fill": "WT", "category": ""}]
+    categories = [
+        {"name": "msi_status", "fill": "1", "category": "1"},
+        {"name": "kras_status", "fill": "WT", "category": ""},
+    ]
     age = {"name": "age_years", "fill": 60.0, "mean": 55.0, "sd": 10.0}
     hidden = {"weights": [[0.7, -1.1, 0.3], [-0.4, 0.9, 1.3]], "bias": [0.1, -0.2]}
     models = {

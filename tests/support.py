@@ -50,7 +50,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = (kind.value_type if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _ordered(table: pa.Table) -> list[tuple]:

@@ -90,7 +90,8 @@ def test_tuning_fits_then_tunes_then_refits(spark, folder):
 
 
 def test_fold_metrics_agree_with_the_out_of_fold_scores(cases):
-    tree = ModelSpec("tree", EstimatorLearner(DecisionTreeClassifier(maxDepth=3)), MARKER_FEATURES, use_class_weight=True)
+    learner = EstimatorLearner(DecisionTreeClassifier(maxDepth=3))
+    tree = ModelSpec("tree", learner, MARKER_FEATURES, use_class_weight=True)
     validation = CrossValidation(cases, "case_id", [LOGISTIC, LOGISTIC.tuned("tuned"), tree], folds=3, repeats=2)
     metrics = validation.fold_metrics().toPandas().set_index(["model", "repeat_no", "fold_no"])
     scores = validation.scores()

@@ -30,7 +30,8 @@ def assert_optimal(table: pd.DataFrame, cases: pd.DataFrame):
 
 
 def assert_optimal_per_site(table: pd.DataFrame, folder: str):
-    sites = {site: rows for site, rows in brute_force.labelled_cases(folder).groupby("site_id") if rows.label.nunique() == 2}
+    cases = brute_force.labelled_cases(folder)
+    sites = {site: rows for site, rows in cases.groupby("site_id") if rows.label.nunique() == 2}
     assert set(table.site_id) == set(sites)
     for site, rows in sites.items():
         assert_optimal(table[table.site_id == site], rows)

@@ -60,7 +60,7 @@ def test_the_document_holds_matrices_reports_and_base_models(tables, cases, expe
     assert {model: document[model]["applied_to"] for model in TUNED_VARIANTS} == TUNED_VARIANTS
     for model in COMPARISON_ORDER:
         block = document[model]["test"]
-        assert np.sum(block["confusion_matrix"], axis=1).tolist() == np.bincount(cases.label[cases.split == "test"]).tolist()
+        assert list(map(sum, block["confusion_matrix"])) == list(np.bincount(cases.label[cases.split == "test"]))
         assert block["report"].keys() == {"0", "1", "accuracy", "macro avg", "weighted avg"}
         assert block["report"]["1"]["f1-score"] == block["f1"]
 
@@ -87,7 +87,8 @@ def test_the_holdout_study(spark, tables, cases, experiment):
 def test_the_holdout_tables_agree_with_the_document(experiment):
     figures, output = experiment
     comparison, losses, curve, points = (
-        output(name).read_parquet().toPandas() for name in ("model_comparison", "loss_curve", "pr_curve", "operating_points")
+        output(name).read_parquet().toPandas()
+        for name in ("model_comparison", "loss_curve", "pr_curve", "operating_points")
     )
     for model in COMPARISON_ORDER:
         assert list(comparison[model]) == [figures[f"{model}/test/{metric}"] for metric in comparison.metric]
@@ -115,7 +116,8 @@ def test_cross_validation_of_all_configurations(spark, tables, cases, experiment
     assert areas.mean().min() >= np.mean(by_rate) - 0.04
     for tuned, base in (TUNED_VARIANTS | {"interact_thr": "interact_cw"}).items():
         assert (areas[tuned] == areas[base]).all()
-    assert [experiment[1](name).read_parquet().count() for name in ("cv_summary", "cv_intervals", "cv_leaderboard")] == [45, 27, 9]
+    for name, rows in {"cv_summary": 45, "cv_intervals": 27, "cv_leaderboard": 9}.items():
+        assert experiment[1](name).read_parquet().count() == rows
 
 
 def test_the_dropout_study(spark, tables, cases, tmp_path):

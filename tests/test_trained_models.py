@@ -36,7 +36,9 @@ def _scored(spark, tables, cases, query) -> pd.DataFrame:
         (training.mlp_dropout_weighted, 0.02, range(21, 401), "balanced"),
     ],
 )
-def test_marker_models_rank_about_as_well_as_the_death_rates(spark, tables, cases, query, auc_margin, epochs, calibration):
+def test_marker_models_rank_about_as_well_as_the_death_rates(
+    spark, tables, cases, query, auc_margin, epochs, calibration
+):
     scored = _scored(spark, tables, cases, query)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
 
@@ -66,7 +68,8 @@ def test_the_numeric_network_uses_the_numbers(spark, tables, cases):
 
 def test_a_pipeline_is_fitted_on_the_train_split_only(spark, tables, cases):
     scored = _scored(spark, tables, cases, training.fit_pipeline)
-    np.testing.assert_allclose(scored.score, brute_force.logistic_scores(scored[scored.split == "train"], scored), rtol=1e-7)
+    expected = brute_force.logistic_scores(scored[scored.split == "train"], scored)
+    np.testing.assert_allclose(scored.score, expected, rtol=1e-7)
 
 
 def test_the_loss_curve_ends_where_the_stopping_rule_says(spark, tables, cases):
