@@ -8,7 +8,7 @@ single epoch although the data is read far less often. No epoch is run unless th
 
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
-from typing import Literal
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 
@@ -22,9 +22,6 @@ from cohortspark.operators.splits import SEED, quotas
 # Independent random streams of a seed.
 _INITIAL, _HOLDOUT, _EPOCH = range(3)
 
-# What is summed per epoch, split and class. The histogram of scores follows these entries.
-_CASES, _PREDICTED, _LOSS, _WEIGHT, _WEIGHT_PREDICTED, _WEIGHT_LOSS, _HISTOGRAM = range(7)
-
 
 @dataclass(frozen=True)
 class Stopping:
@@ -41,6 +38,48 @@ class Stopping:
     holdout: Fraction = Fraction(3, 20)
 
 
+class Tally(NamedTuple):
+    """Sums over the cases of one split under one epoch's parameters. The first index of each is the label.
+
+    `counted` holds the cases, those of them predicted 1, and their loss; `weighted` the same by weight;
+    and `bins` a histogram of the scores.
+    """
+
+    counted: np.ndarray
+    weighted: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: np.ndarray) -> Self:
+        """Split the single array in which the three travel and are added up."""
+        return cls(*np.split(packed, [3, 6], axis=1))
+
+    @property
+    def cases(self) -> float:
+        """The size of the split."""
+        return self.counted[:, 0].sum()
+
+    def loss(self, weighted: bool) -> float:
+        """The log loss per case."""
+        return float((self.weighted if weighted else self.counted)[:, 2].sum() / self.cases)
+
+    def accuracy(self, weighted: bool) -> float:
+        """The share of right predictions."""
+        (negatives, false_alarms, _), (positives, hits, _) = self.weighted if weighted else self.counted
+        return float((negatives - false_alarms + hits) / (negatives + positives))
+
+    def metrics(self) -> dict[str, float]:
+        """The unweighted accuracy, precision, recall and binned ROC area, each 0 if undefined."""
+        (negatives, false_alarms, _), (positives, hits, _) = self.counted
+        ordered_pairs = self.bins[1] @ (self.bins[0].cumsum() - self.bins[0] / 2)
+        return {
+            "accuracy": self.accuracy(weighted=False),
+            "precision": float(hits / max(hits + false_alarms, 1)),
+            "recall": float(hits / max(positives, 1)),
+            "auc": float(ordered_pairs / max(positives * negatives, 1)),
+        }
+
+
 @dataclass(frozen=True)
 class NetworkState:
     """Everything needed to continue a fit. `unmeasured` holds the parameters of the latest `epochs`."""
@@ -122,30 +161,29 @@ class Network(SummingLearner):
         return min(epochs, self.stopping.patience - state.stale - len(state.unmeasured)) if self.stopping else epochs
 
     def _tally(self, trail: np.ndarray, block: Block) -> np.ndarray:
-        """Sums over the block by `[epoch][train or val][label][quantity]`."""
-        cases = np.stack([block.by_class(counts) for counts in (block.cases, block.val_cases)])
-        weights = np.stack([block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)])
-        tallies = np.zeros((len(trail), 2, 2, _HISTOGRAM + AUC_BINS))
-        for tally, parameters in zip(tallies, trail):
+        """The block's packed `Tally` by `[epoch][train or val]`."""
+        cases = [block.by_class(counts) for counts in (block.cases, block.val_cases)]
+        weights = [block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)]
+        tallies = []
+        for parameters in trail:
             chance = sigmoid(self.descent.logits(parameters, block.x).astype(float))
             bins = np.maximum(np.ceil(AUC_BINS * chance).astype(int), 1) - 1
-            for label, likelihood in enumerate([1 - chance, chance]):
-                loss = -np.log(likelihood.clip(LOSS_CLIP, 1 - LOSS_CLIP))
-                per_case = np.column_stack([np.ones_like(chance), chance > 0.5, loss])
-                tally[:, label, :_WEIGHT] = cases[:, label] @ per_case
-                tally[:, label, _WEIGHT:_HISTOGRAM] = weights[:, label] @ per_case
-                tally[:, label, _HISTOGRAM:] = [np.bincount(bins, split, AUC_BINS) for split in cases[:, label]]
-        return tallies
+            loss = -np.log(np.stack([1 - chance, chance]).clip(LOSS_CLIP, 1 - LOSS_CLIP))
+            per_case = np.stack(np.broadcast_arrays(1.0, chance > 0.5, loss), axis=1)
+            splits = []
+            for amounts in zip(cases, weights):
+                sums = [np.vecdot(per_case, amount[:, None]) for amount in amounts]
+                splits.append(np.hstack([*sums, [np.bincount(bins, counts, AUC_BINS) for counts in amounts[0]]]))
+            tallies.append(splits)
+        return np.array(tallies)
 
     def _record(self, state: NetworkState, epoch: int, parameters: np.ndarray, tallies: np.ndarray) -> NetworkState:
-        """Record one measured epoch and apply the stopping rule to it."""
-        train, val = tallies
-        train_cases, val_cases = tallies[..., _CASES].sum(axis=1)
-        rates = self.descent.penalty_rates(state.inputs, min(self.descent.batch_size, train_cases))
+        """Add one measured epoch to the history and apply the stopping rule to it."""
+        train, val = map(Tally.unpack, tallies)
+        rates = self.descent.penalty_rates(state.inputs, min(self.descent.batch_size, train.cases))
         penalty = float(rates @ parameters.astype(float) ** 2)
-        losses = {"train": train[:, _WEIGHT_LOSS].sum() / train_cases + penalty}
-        if val_cases:
-            losses["val"] = val[:, _LOSS].sum() / val_cases + penalty
+        splits = {"train": train, "val": val} if val.cases else {"train": train}
+        losses = {split: tally.loss(weighted=split == "train") + penalty for split, tally in splits.items()}
 
         best, stale, kept = None, 0, parameters
         if self.stopping:
@@ -153,32 +191,15 @@ class Network(SummingLearner):
             value = {
                 "train_loss": losses["train"],
                 "val_loss": losses.get("val", losses["train"]),
-                "holdout_accuracy": -_accuracy((val if val_cases else train)[:, _WEIGHT:]),
+                "holdout_accuracy": -splits.get("val", train).accuracy(weighted=True),
             }[self.stopping.monitor]
             is_best = state.best is None or value < state.best
             gained = is_best and (state.best is None or value <= state.best - self.stopping.min_gain)
-            best, stale = float(value) if is_best else state.best, 0 if gained else state.stale + 1
+            best, stale = value if is_best else state.best, 0 if gained else state.stale + 1
             kept = parameters if is_best or not self.stopping.keep_best else state.kept
 
         entries = [
-            {"epoch": epoch, "split": split, "loss": float(loss), **_metrics(tally), "stale": stale}
-            for (split, loss), tally in zip(losses.items(), tallies)
+            {"epoch": epoch, "split": split, "loss": losses[split], **tally.metrics(), "stale": stale}
+            for split, tally in splits.items()
         ]
         return replace(state, best=best, stale=stale, kept=kept, history=[*state.history, *entries])
-
-
-def _accuracy(tally: np.ndarray) -> float:
-    (negatives, false_alarms), (positives, hits) = tally[:, [_CASES, _PREDICTED]]
-    return float((negatives - false_alarms + hits) / (negatives + positives))
-
-
-def _metrics(tally: np.ndarray) -> dict[str, float]:
-    (negatives, false_alarms), (positives, hits) = tally[:, [_CASES, _PREDICTED]]
-    negative_bins, positive_bins = tally[:, _HISTOGRAM:]
-    ordered_pairs = positive_bins @ (negative_bins.cumsum() - negative_bins / 2)
-    return {
-        "accuracy": _accuracy(tally),
-        "precision": float(hits / max(hits + false_alarms, 1)),
-        "recall": float(hits / max(positives, 1)),
-        "auc": float(ordered_pairs / max(positives * negatives, 1)),
-    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortspark.domain import KEY, MARKERS, NUMBERS, OUTCOME
 from cohortspark.functions.metrics import above, at_or_above
 from cohortspark.models import presets
-from cohortspark.models.fitted import Fitted
+from cohortspark.models.fitted import Fitted, FittedModels
 from cohortspark.models.resumable import fit_resumably
 from cohortspark.models.stages import Classifier, ModeImputer
 from cohortspark.models.validation import Holdout, ModelSpec
@@ -21,6 +21,7 @@ from cohortspark.plans.inputs import screened_cohort
 from cohortspark.plans.intake import submissions
 from cohortspark.plans.regression import cohort_coefficients, site_coefficients
 from cohortspark.runtime import run_concurrently, work_folder
+from cohortspark.sources.outputs import Output
 from cohortspark.sources.shards import read_release
 from cohortspark.sources.tables import read_table
 
@@ -41,8 +42,7 @@ def _scored_cases(holdout: Holdout, fitted: Fitted, predicted: Column) -> DataFr
     return holdout.case_scores(fitted).select(KEY, "split", "label", "score", prediction)
 
 
-def _network_scores(spark: SparkSession, folder: str, spec: ModelSpec, predicted: Column) -> DataFrame:
-    holdout, fitted = _fit_on_train(spark, folder, spec)
+def _network_scores(holdout: Holdout, fitted: FittedModels, predicted: Column) -> DataFrame:
     return _scored_cases(holdout, fitted, predicted).withColumn("epochs", F.lit(fitted.model.iterations))
 
 
@@ -87,44 +87,45 @@ def gbt(spark: SparkSession, folder: str) -> DataFrame:
 
 def mlp_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Train the network with one hidden layer until its training loss flattens, and score every case."""
-    return _network_scores(spark, folder, presets.BASELINE, above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.BASELINE), above())
 
 
 def mlp_l2_early_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Train the deeper network with an L2 penalty and early stopping on an inner hold-out, and score every case."""
-    return _network_scores(spark, folder, presets.REGULARISED, above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.REGULARISED), above())
 
 
 def mlp_class_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Train the deeper network with balanced class weights, and score every case."""
-    return _network_scores(spark, folder, presets.CLASS_WEIGHTED, above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.CLASS_WEIGHTED), above())
 
 
 def mlp_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Train the class-weighted network on the markers and the five interaction flags, and score every case."""
     holdout, fitted = _fit_on_train(spark, folder, presets.WITH_INTERACTIONS)
-    facts = {"epochs": F.lit(fitted.model.iterations), "n_features": F.lit(len(fitted.model.encoder.names))}
-    return _scored_cases(holdout, fitted, above()).withColumns(facts)
+    return _network_scores(holdout, fitted, above()).withColumn("n_features", F.lit(len(fitted.model.encoder.names)))
 
 
 def mlp_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Train the baseline network on age and node count as well as the markers, and score every case."""
-    return _network_scores(spark, folder, presets.WITH_NUMBERS, above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.WITH_NUMBERS), above())
 
 
 def mlp_fixed_epochs(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the plain network for exactly 200 epochs, recording its losses, and score every case."""
-    return _network_scores(spark, folder, presets.FIXED_EPOCHS, at_or_above())
+    """Train the plain network for exactly 200 epochs, store each epoch's train and val loss, and score every case."""
+    holdout, fitted = _fit_on_train(spark, folder, presets.FIXED_EPOCHS)
+    Output(spark, work_folder(spark, "training-history")).write_parquet(holdout_plan.history_table(spark, fitted.model))
+    return _network_scores(holdout, fitted, at_or_above())
 
 
 def mlp_dropout(spark: SparkSession, folder: str) -> DataFrame:
     """Train the deeper network with dropout and early stopping on the val loss, and score every case."""
-    return _network_scores(spark, folder, presets.DROPOUT, at_or_above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.DROPOUT), at_or_above())
 
 
 def mlp_dropout_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Train the dropout network with balanced class weights, and score every case."""
-    return _network_scores(spark, folder, presets.DROPOUT_WEIGHTED, at_or_above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.DROPOUT_WEIGHTED), at_or_above())
 
 
 def loss_curve(spark: SparkSession, folder: str) -> DataFrame:
