@@ -9,10 +9,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from cohortspark.models.training import Block
+from cohortspark.models.blocks import Block
 
 # More replicas would hardly speed up an epoch, and each would learn less in it.
 MAX_REPLICAS = 16
@@ -20,6 +21,29 @@ MAX_REPLICAS = 16
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 
+class Batches(NamedTuple):
+    """One epoch's batches.
+
+    `rows[step][replica][slot]` is a row of the block's inputs, `shares[step][label][replica][slot][0]` the
+    weight of the cases there over the size of their batch, and `sizes[step]` that size.
+    """
+
+    rows: np.ndarray
+    shares: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def gather(cls, slot: np.ndarray, row: np.ndarray, label: np.ndarray, weight: np.ndarray, size: np.ndarray) -> Self:
+        """Add up cases, given by `[step][replica][case]`, in their slots."""
+        shape = (*size.shape, slot.max() + 1)
+        places = (np.arange(size.size).reshape(*size.shape, 1) * shape[2] + slot).ravel()
+        rows = np.zeros(math.prod(shape), dtype=np.intp)
+        rows[places] = row.ravel()
+        weights = np.bincount(label.ravel() * len(rows) + places, weight.ravel(), 2 * len(rows)).reshape(2, *shape)
+        shares = (weights / size[..., None]).astype(np.float32)
+        return cls(rows.reshape(shape), shares.swapaxes(0, 1)[..., None], size[:, 0].tolist())
+
+
 @dataclass(frozen=True)
 class Descent:
     """A ReLU network with one sigmoid output, its penalised log loss, and the step that lowers it.
@@ -90,18 +114,19 @@ class Descent:
                 if masks:
                     error *= masks[number - 1]
 
-    def run_epoch(self, adam: np.ndarray, steps: float, block: Block, random: np.random.Generator) -> tuple:
+    def run_epoch(
+        self, adam: np.ndarray, steps: float, block: Block, random: np.random.Generator
+    ) -> tuple[np.ndarray, float]:
         """Return the new `adam` (parameters, mean gradient, mean squared gradient) and number of steps."""
-        x, inputs = block.x, block.x.shape[1]
-        rows, shares, sizes = self.batches(block, random)
-        parameters, mean, square = stacked = np.repeat(adam[:, None], rows.shape[1], axis=1)
+        inputs, batches = block.x.shape[1], self.batches(block, random)
+        parameters, mean, square = replicas = np.repeat(adam[:, None], batches.rows.shape[1], axis=1)
         slope = np.empty_like(parameters)
         layers, slopes = self.layers(parameters, inputs), self.layers(slope, inputs)
-        decay = {size: 2 * self.penalty_rates(inputs, size) for size in set(sizes)}
+        decay = {size: 2 * self.penalty_rates(inputs, size) for size in set(batches.sizes)}
         dropped = list(zip(self.hidden, self.dropout))
-        for batch, share, size in zip(rows, shares, sizes):
-            masks = [_dropout_mask(random, (*batch.shape, units), rate) for units, rate in dropped]
-            self.gradient(layers, slopes, x.take(batch, axis=0), share, masks)
+        for rows, shares, size in zip(*batches):
+            masks = [_dropout_mask(random, (*rows.shape, units), rate) for units, rate in dropped]
+            self.gradient(layers, slopes, block.x.take(rows, axis=0), shares, masks)
             if self.batch_l2 or self.hidden_l2:
                 slope += decay[size] * parameters
             steps += 1
@@ -109,35 +134,24 @@ class Descent:
             square += (1 - _SQUARE_DECAY) * (slope * slope - square)
             step_size = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
             parameters -= step_size * mean / (np.sqrt(square) + self.epsilon)
-        return stacked.mean(axis=1), steps
-
-    def batches(self, block: Block, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        """Shuffle every case into a batch.
-
-        Returns `rows[step][replica][slot]` into `block.x`, `shares[step][label][replica][slot][0]`, and
-        each step's batch size. Without dropout, the cases of a batch that have equal inputs share a slot.
-        """
-        examples = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
-        replicas = min(max(1, len(examples) // (self.batch_size * self.min_steps)), MAX_REPLICAS)
-        steps = math.ceil(len(examples) / (self.batch_size * replicas))
-        # The last step is padded with one more example, of weight 0.
-        padded = np.full(steps * self.batch_size * replicas, len(block.cases), dtype=np.int32)
-        padded[: len(examples)] = examples
-        padded = np.ascontiguousarray(padded.reshape(steps, self.batch_size, replicas).mT)
-        sizes = np.maximum((padded < len(block.cases)).sum(axis=2), 1)
-        slots = np.broadcast_to(np.arange(self.batch_size), padded.shape)
-        if not self.dropout:
-            padded.sort(axis=2)
-        row, label, weight = (np.append(values, 0)[padded] for values in (block.row, block.label, block.weight))
+        return replicas.mean(axis=1), steps
+
+    def batches(self, block: Block, random: np.random.Generator) -> Batches:
+        """Shuffle every training case of the block into one batch."""
+        shuffled = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
+        replicas = min(max(1, len(shuffled) // (self.batch_size * self.min_steps)), MAX_REPLICAS)
+        # The last step is filled up with an extra example of weight 0.
+        filler = len(block.cases)
+        padded = np.pad(shuffled, (0, -len(shuffled) % (self.batch_size * replicas)), constant_values=filler)
+        examples = np.ascontiguousarray(padded.reshape(-1, self.batch_size, replicas).mT, dtype=np.int32)
+        examples.sort(axis=2)
+        row, label, weight = (np.append(values, 0).take(examples) for values in (block.row, block.label, block.weight))
+        # Cases with equal inputs share a slot of the batch, unless dropout has to treat them differently.
+        takes_slot = np.ones(examples.shape, dtype=bool)
         if not self.dropout:
-            slots = (np.diff(row, axis=2, prepend=row[..., :1]) != 0).cumsum(axis=2)
-        shape = (steps, replicas, slots.max() + 1)
-        places = (np.arange(steps * replicas).reshape(steps, replicas, 1) * shape[2] + slots).ravel()
-        rows = np.zeros(math.prod(shape), dtype=np.intp)
-        rows[places] = row.ravel()
-        shares = np.bincount(label.ravel() * len(rows) + places, weight.ravel(), 2 * len(rows)).reshape(2, *shape)
-        shares = (shares / sizes[..., None]).astype(np.float32)
-        return rows.reshape(shape), shares.swapaxes(0, 1)[..., None], sizes[:, 0].tolist()
+            takes_slot[..., 1:] = row[..., 1:] != row[..., :-1]
+        sizes = np.maximum(np.count_nonzero(examples != filler, axis=2), 1)
+        return Batches.gather(takes_slot.cumsum(axis=2) - 1, row, label, weight, sizes)
 
 
 def _forward(layers: Sequence, x: np.ndarray, masks: Sequence) -> list[np.ndarray]:

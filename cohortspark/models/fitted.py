@@ -36,7 +36,7 @@ class Layer(NamedTuple):
     def apply(self, values: np.ndarray) -> np.ndarray:
         """The units' sums for `values[input][case]`.
 
-        A matrix product would round a case differently depending on its place in the batch. Adding
+        The last bits of a matrix product depend on the place of a case in its batch. Adding
         one input at a time gives equal cases exactly equal scores, which ranking metrics rely on.
         """
         sums = np.repeat(self.bias[:, None], values.shape[1], axis=1)

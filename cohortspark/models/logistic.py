@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.models.blocks import Block, Sums
 from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import Layer, Model, sigmoid
 from cohortspark.models.learner import balance_classes
-from cohortspark.models.training import Block, SummingLearner, Sums, TrainingSets
+from cohortspark.models.training import SummingLearner, TrainingSets
 
 # Objectives closer than this, relative to their size, differ by rounding only.
 _ROUNDING = 1e-13
@@ -32,7 +33,7 @@ class NewtonState(NamedTuple):
 
 
 @dataclass(frozen=True)
-class LogisticRegression(SummingLearner):
+class LogisticRegression(SummingLearner[NewtonState]):
     """Minimises the weighted sum of log losses plus `l2` / 2 times the squared coefficients, intercept excepted.
 
     If `balanced`, it weighs both classes equally by itself.

@@ -13,10 +13,11 @@ from typing import Literal, NamedTuple, Self
 import numpy as np
 
 from cohortspark.functions.metrics import AUC_BINS, LOSS_CLIP
+from cohortspark.models.blocks import Block, Sums
 from cohortspark.models.descent import Descent
 from cohortspark.models.encoding import Encoder
 from cohortspark.models.fitted import Layer, Model, sigmoid
-from cohortspark.models.training import Block, SummingLearner, Sums
+from cohortspark.models.training import SummingLearner
 from cohortspark.operators.splits import SEED, quotas
 
 # Independent random streams of a seed.
@@ -97,7 +98,7 @@ class NetworkState:
 
 
 @dataclass(frozen=True)
-class Network(SummingLearner):
+class Network(SummingLearner[NetworkState]):
     """A learner that runs `descent` for `max_epochs`, or until `stopping` says so."""
 
     descent: Descent = Descent()
@@ -108,10 +109,12 @@ class Network(SummingLearner):
 
     size = "sum(greatest(cases, 1))"
 
+    @property
+    def min_block_size(self) -> int:
+        return max(super().min_block_size, self.descent.batch_size * self.descent.min_steps)
+
     def prepare(self, block: Block) -> Block:
-        # Equal inputs are made neighbours, so that they can share a place in a batch.
-        order = np.argsort(block.row, kind="stable")
-        block = Block(block.number, block.x.astype(np.float32), *(values[order] for values in block[2:]))
+        block = block._replace(x=block.x.astype(np.float32))
         if not self.stopping or self.stopping.monitor != "holdout_accuracy":
             return block
         random = np.random.default_rng([self.seed, _HOLDOUT, block.number])

@@ -30,8 +30,9 @@ L2_NETWORK = Network(
     stopping=Stopping("holdout_accuracy", patience=21, min_gain=0.0001),
 )
 FIXED_EPOCHS_NETWORK = Network(Descent(hidden=(16,), batch_size=32, epsilon=1e-7, random_bias=False), max_epochs=200)
+# Any gain at all resets this one's patience, so it needs many steps per epoch to settle in few epochs.
 DROPOUT_NETWORK = Network(
-    replace(FIXED_EPOCHS_NETWORK.descent, hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001, min_steps=200),
+    replace(FIXED_EPOCHS_NETWORK.descent, hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001, min_steps=1_000),
     max_epochs=400,
     stopping=Stopping("val_loss", patience=20),
 )

@@ -16,7 +16,7 @@ _ARRAYS = ("adam", "kept", "unmeasured")
 
 
 @dataclass(frozen=True)
-class Session:
+class TrainingRun:
     """One run of a resumable fit: the first epoch that it trained, and the models if it reached the end."""
 
     first_epoch: int
@@ -25,7 +25,7 @@ class Session:
 
 def fit_resumably(
     network: Network, examples: DataFrame, features: Features, state_folder: str, stop_after: int | None = None
-) -> Session:
+) -> TrainingRun:
     """Train, storing the whole state in `state_folder` after every pass, or continue from what is stored there.
 
     Shuffling and dropout are seeded by epoch, so a continued fit ends exactly where an unbroken one does.
@@ -42,7 +42,7 @@ def fit_resumably(
         encoders = {entry["fit"]: Encoder.from_record(entry["encoder"]) for entry in document["fits"]}
         states = {entry["fit"]: _read_state(entry["state"]) for entry in document["fits"]}
     else:
-        block_counts = network.plan_blocks(sets, sets.measure(network.size).fits)
+        block_counts = network.plan_blocks(sets, sets.measure(network.size))
         encoders = sets.encoders(block_counts)
         states = {fit: network.start(len(encoder.names)) for fit, encoder in encoders.items()}
 
@@ -50,7 +50,7 @@ def fit_resumably(
     blocks = network.deal(sets, block_counts, encoders)
     while not all(state.finished for state in states.values()):
         if stop_after is not None and max(state.epochs for state in states.values()) >= stop_after:
-            return Session(first_epoch, None)
+            return TrainingRun(first_epoch, None)
         states = network.run_pass(blocks, states)
         fits = [
             {"fit": fit, "blocks": block_counts[fit], "encoder": encoders[fit].to_record(), "state": _plain(state)}
@@ -58,7 +58,7 @@ def fit_resumably(
         ]
         saved.write_document({"identity": identity, "fits": fits}, indent=None)
     models = {fit: network.model(state, encoders[fit]) for fit, state in states.items()}
-    return Session(first_epoch, FittedModels(features, models))
+    return TrainingRun(first_epoch, FittedModels(features, models))
 
 
 def _fingerprint(examples: DataFrame) -> int:

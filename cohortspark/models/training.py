@@ -1,75 +1,36 @@
 """Spreading the training of many models over the cluster.
 
 No task ever holds more than one block of bounded size. A fit that is no larger than a block runs to its
-end inside a task, next to the other small fits. A larger one is dealt at random into blocks and trained
-in passes: every block summarises itself under the current parameters, Spark adds the summaries up, and
-the parameters are updated from the sums. All large fits share each pass.
+end inside a task, next to the other small fits. A larger one is dealt into blocks and trained in passes:
+every block summarises itself under the current parameters, Spark adds the summaries up, and the
+parameters are updated from the sums. All large fits share each pass.
 """
 
 import math
-import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import Any, NamedTuple, Self
+from typing import Generic, NamedTuple, Self, TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortspark import runtime
+from cohortspark.models.blocks import COUNTS, Block, StoredBlocks, Sums
 from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import MAX_SCORING_MODELS, MODEL_SCHEMA, FittedModels, Model
-from cohortspark.runtime import (
-    collect_bounded,
-    local_frame,
-    materialize,
-    materialize_columnar,
-    parallelism,
-    ship_package,
-)
 
 MAX_BLOCK_SIZE = 262_144
 
-# A few fits are cut into blocks down to this size, until there are about `WANTED_BLOCKS` in all.
-MIN_BLOCK_SIZE = 8_192
+# To keep several cores busy, blocks are made smaller than the limit until there are this many.
 WANTED_BLOCKS = 16
 
-# At most this many partial sums per fit come back from a pass; more are first added up on the executors.
-MAX_PARTIAL_SUMS = 16
+MAX_FITS_PER_TASK = 2_000
 
-Sums = dict[str, np.ndarray]
-
-_COUNTS = ("cases", "val_cases")
-_PAYLOAD_SCHEMA = "fit bigint, payload binary"
-
-
-class Block(NamedTuple):
-    """Some examples of one fit, encoded. `x` holds the distinct inputs, and example i has those of `x[row[i]]`."""
-
-    number: int
-    x: np.ndarray
-    row: np.ndarray
-    label: np.ndarray
-    weight: np.ndarray
-    cases: np.ndarray
-    val_cases: np.ndarray
-
-    @classmethod
-    def encode(cls, number: int, examples: pa.Table, encoder: Encoder) -> Self:
-        """Encode examples in a fixed order, so that a repeated task trains exactly as the lost one did."""
-        examples = examples.sort_by([(name, "ascending") for name in examples.column_names])
-        x = np.ascontiguousarray(encoder.matrix(examples))
-        keys = x.view(f"V{x.itemsize * x.shape[1]}").ravel() if x.size else np.zeros(len(x))
-        _, first, row = np.unique(keys, return_index=True, return_inverse=True)
-        return cls(number, x[first], row, *(examples[name].to_numpy() for name in ("label", "weight", *_COUNTS)))
-
-    def by_class(self, amounts: np.ndarray) -> np.ndarray:
-        """Add up one amount per example into `[label][row of x]`."""
-        return np.bincount(self.label * len(self.x) + self.row, amounts, 2 * len(self.x)).reshape(2, -1)
+State = TypeVar("State")
 
 
 class FitSizes(NamedTuple):
@@ -90,8 +51,8 @@ class TrainingSets:
     @classmethod
     def prepare(cls, examples: DataFrame, features: Features) -> Self:
         """Learn the preprocessing of each fit from its training cases alone."""
-        ship_package(examples.sparkSession)
-        examples = materialize_columnar(examples) if features.numeric else materialize(examples)
+        runtime.ship_package(examples.sparkSession)
+        examples = runtime.materialize_columnar(examples) if features.numeric else runtime.materialize(examples)
         return cls(examples, features, features.statistics(examples.where("cases > 0"), ["fit"], "cases"))
 
     def measure(self, size: str) -> FitSizes:
@@ -112,20 +73,20 @@ class TrainingSets:
 
     def readable(self) -> DataFrame:
         """The examples as `Block.encode` reads them."""
-        return self.examples.select("fit", *self.features.readable(self.examples), "label", "weight", *_COUNTS)
+        return self.examples.select("fit", *self.features.readable(self.examples), "label", "weight", *COUNTS)
 
     def encoders(self, fits: Iterable[int]) -> dict[int, Encoder]:
         """Fetch the encoders of a few fits."""
         learned = {fit: [] for fit in fits}
         wanted = self.statistics.where(F.col("fit").isin(*learned))
-        for row in collect_bounded(wanted, len(learned) * len(self.features.columns), "column statistics"):
+        for row in runtime.collect_bounded(wanted, len(learned) * len(self.features.columns), "column statistics"):
             learned[row["fit"]].append(row)
         return {fit: Encoder.from_statistics(self.features, rows) for fit, rows in learned.items()}
 
     def train_in_tasks(
-        self, train: Callable[[Block, Encoder], Model], fits: int, skip: Iterable[int] = ()
+        self, train: Callable[[Block, Encoder], Model], fits: int, skip: Collection[int] = ()
     ) -> DataFrame:
-        """A table of the models of all fits but those to `skip`. Each must have been measured as one block at most."""
+        """A table of the models of all `fits` but those to `skip`. Each must have been measured to fit one block."""
         features, schema = self.features, to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
 
         def fit_one(key: tuple, examples: pa.Table, statistics: pa.Table) -> pa.Table:
@@ -134,49 +95,25 @@ class TrainingSets:
             return pa.Table.from_pylist([{"fit": key[0].as_py(), **model.to_record()}], schema)
 
         # Examples are small but slow to train on, so Spark must not merge their partitions by size.
-        tasks = max(1, min(fits, 2 * parallelism(self.examples.sparkSession)))
+        tasks = max(min(fits, 2 * runtime.parallelism(self.examples.sparkSession)), fits // MAX_FITS_PER_TASK + 1)
         examples, statistics = (
             table.where(~F.col("fit").isin(list(skip))).toDF(*table.columns).repartition(tasks, "fit").groupBy("fit")
             for table in (self.readable(), self.statistics)
         )
         return examples.cogroup(statistics).applyInArrow(fit_one, MODEL_SCHEMA)
 
-    def deal(self, block_counts: Mapping[int, int], encode: Callable[[int, int, pa.Table], Block]) -> DataFrame:
-        """Deal each fit's cases evenly into its number of blocks, and store them as `encode(fit, number, rows)`."""
-        spark = self.examples.sparkSession
-        tasks = min(sum(block_counts.values()), 2 * parallelism(spark))
-        firsts = accumulate(block_counts.values(), initial=0)
-        plan = local_frame(
-            spark,
-            [(fit, blocks, first) for (fit, blocks), first in zip(block_counts.items(), firsts)],
-            "fit bigint, _blocks int, _first bigint",
-        )
-        readable = self.readable()
-        identity = [name for name in readable.columns if name not in _COUNTS]
-        pieces = (
-            readable.repartition(tasks, *identity)
-            .join(F.broadcast(plan), "fit")
-            .withColumn("_start", F.pmod(F.xxhash64(*identity), "_blocks"))
-            .withColumn("_piece", F.expr("explode(sequence(0, int(least(greatest(cases, val_cases), _blocks)) - 1))"))
-            .withColumns({name: F.expr(f"{name} DIV _blocks + int(_piece < {name} % _blocks)") for name in _COUNTS})
-            .withColumn("_block", F.expr("(_start + _piece) % _blocks"))
-            .select(F.expr(f"int((_first + _block) % {tasks}) AS _task"), "_block", *readable.columns)
-        )
-
-        def pack(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
-            _, fit, number = (part.as_py() for part in key)
-            return pa.table({"fit": [fit], "payload": [pickle.dumps(tuple(encode(fit, number, examples)))]})
-
-        blocks = pieces.repartitionById(tasks, "_task").groupBy("_task", "fit", "_block")
-        return materialize(blocks.applyInArrow(pack, _PAYLOAD_SCHEMA))
 
-
-class SummingLearner(ABC):
+class SummingLearner(ABC, Generic[State]):
     """A learner whose every step needs only sums over blocks. Its states have a boolean `finished`."""
 
     # The SQL aggregate of a fit's examples that the work and memory of a pass grow with.
     size = "count(*)"
 
+    @property
+    def min_block_size(self) -> int:
+        """The size below which a block is not worth a task."""
+        return 8_192
+
     def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
         """Store the examples and learn their preprocessing."""
         return TrainingSets.prepare(examples, features)
@@ -186,19 +123,19 @@ class SummingLearner(ABC):
         return block
 
     @abstractmethod
-    def start(self, inputs: int) -> Any:
+    def start(self, inputs: int) -> State:
         """The state before the first pass."""
 
     @abstractmethod
-    def summarise(self, state: Any, block: Block) -> Sums:
+    def summarise(self, state: State, block: Block) -> Sums:
         """What one block adds to a pass."""
 
     @abstractmethod
-    def advance(self, state: Any, sums: Sums) -> Any:
+    def advance(self, state: State, sums: Sums) -> State:
         """The state after a pass."""
 
     @abstractmethod
-    def model(self, state: Any, encoder: Encoder) -> Model:
+    def model(self, state: State, encoder: Encoder) -> Model:
         """The model of a finished state."""
 
     def fit(self, examples: DataFrame, features: Features) -> FittedModels:
@@ -209,87 +146,49 @@ class SummingLearner(ABC):
         """Train one model per fit and leave them in a table of `MODEL_SCHEMA`, for any number of fits."""
         sets = self.training_sets(examples, features)
         sizes = sets.measure(self.size)
-        if sizes.largest <= _single_block_size(sizes.fits):
+        if sizes.largest <= self._block_size(sizes):
             return sets.train_in_tasks(self._train_block, sizes.fits)
 
-        block_counts = self.plan_blocks(sets, sizes.fits, larger_than=_single_block_size(sizes.fits))
+        block_counts = self.plan_blocks(sets, sizes, at_least=2)
         encoders = sets.encoders(block_counts)
         blocks = self.deal(sets, block_counts, encoders)
         states = {fit: self.start(len(encoder.names)) for fit, encoder in encoders.items()}
         while not all(state.finished for state in states.values()):
             states = self.run_pass(blocks, states)
         records = [{"fit": fit, **self.model(state, encoders[fit]).to_record()} for fit, state in states.items()]
-        models = local_frame(examples.sparkSession, records, MODEL_SCHEMA)
+        models = runtime.local_frame(examples.sparkSession, records, MODEL_SCHEMA)
         if len(states) == sizes.fits:
             return models
-        return models.unionByName(sets.train_in_tasks(self._train_block, sizes.fits - len(states), skip=states))
+        return models.unionByName(sets.train_in_tasks(self._train_block, sizes.fits, skip=states))
 
-    def plan_blocks(self, sets: TrainingSets, fits: int, larger_than: int = 0) -> dict[int, int]:
-        """The number of blocks for each fit above a size. It depends on the data only, not on the cluster."""
-        sizes = sets.examples.groupBy("fit").agg(F.expr(f"{self.size} AS size")).where(F.col("size") > larger_than)
-        rows = collect_bounded(sizes, MAX_SCORING_MODELS, "fits that train in passes")
-        return dict(sorted((row["fit"], _block_count(row["size"], fits)) for row in rows))
+    def plan_blocks(self, sets: TrainingSets, sizes: FitSizes, at_least: int = 1) -> dict[int, int]:
+        """The number of blocks of each fit that needs `at_least` some. It depends on the data, not on the cluster."""
+        counts = sets.examples.groupBy("fit").agg(F.expr(f"ceil({self.size} / {self._block_size(sizes)}) AS blocks"))
+        rows = runtime.collect_bounded(counts.where(F.col("blocks") >= at_least), MAX_SCORING_MODELS, "large fits")
+        return dict(sorted((row["fit"], row["blocks"]) for row in rows))
 
-    def deal(self, sets: TrainingSets, block_counts: Mapping[int, int], encoders: Mapping[int, Encoder]) -> DataFrame:
-        """The stored blocks that `run_pass` reads."""
+    def deal(self, sets: TrainingSets, counts: Mapping[int, int], encoders: Mapping[int, Encoder]) -> StoredBlocks:
+        """Deal, encode and store the given number of blocks of each fit."""
 
         def encode(fit: int, number: int, examples: pa.Table) -> Block:
             return self.prepare(Block.encode(number, examples, encoders[fit]))
 
-        return sets.deal(block_counts, encode)
+        return StoredBlocks.deal(sets.readable(), counts, encode)
 
-    def run_pass(self, blocks: DataFrame, states: Mapping[int, Any]) -> dict[int, Any]:
+    def run_pass(self, blocks: StoredBlocks, states: Mapping[int, State]) -> dict[int, State]:
         """Advance every unfinished fit with one Spark job."""
         active = {fit: state for fit, state in states.items() if not state.finished}
-
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = ((fit, self.summarise(active[fit], Block(*block))) for fit, block in _unpack(batches))
-            yield from _pack(_add_up(summaries)).to_batches()
-
-        def combine(partial_sums: pa.Table) -> pa.Table:
-            return _pack(_add_up(_unpack(partial_sums.sort_by("task").to_batches())))
-
-        partial = blocks.where(F.col("fit").isin(*active)).mapInArrow(summarise, _PAYLOAD_SCHEMA)
-        if 2 * parallelism(blocks.sparkSession) > MAX_PARTIAL_SUMS:
-            partial = partial.withColumn("task", F.spark_partition_id()).withColumn(
-                "branch", F.col("task") % MAX_PARTIAL_SUMS
-            )
-            partial = partial.groupBy("fit", "branch").applyInArrow(combine, _PAYLOAD_SCHEMA)
-        totals = _add_up(_unpack(partial.toArrow().to_batches()))
+        totals = blocks.sum_by_fit(active, lambda fit, block: self.summarise(active[fit], block))
         return {**states, **{fit: self.advance(state, totals[fit]) for fit, state in active.items()}}
 
+    def _block_size(self, sizes: FitSizes) -> int:
+        parts = 1
+        while 2 * parts * self.min_block_size <= sizes.largest and 2 * parts * sizes.fits <= WANTED_BLOCKS:
+            parts *= 2
+        return min(math.ceil(sizes.largest / parts), MAX_BLOCK_SIZE)
+
     def _train_block(self, block: Block, encoder: Encoder) -> Model:
         block, state = self.prepare(block), self.start(len(encoder.names))
         while not state.finished:
             state = self.advance(state, self.summarise(state, block))
         return self.model(state, encoder)
-
-
-def _block_count(size: int, fits: int) -> int:
-    """Halve a fit's blocks while that adds useful parallelism, then add as many as keep each within the limit."""
-    blocks = 1
-    while size > 2 * blocks * MIN_BLOCK_SIZE and 2 * blocks * fits <= WANTED_BLOCKS:
-        blocks *= 2
-    return max(blocks, math.ceil(size / MAX_BLOCK_SIZE))
-
-
-def _single_block_size(fits: int) -> int:
-    return min(2 * MIN_BLOCK_SIZE, MAX_BLOCK_SIZE) if 2 * fits <= WANTED_BLOCKS else MAX_BLOCK_SIZE
-
-
-def _add_up(summaries: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
-    totals = {}
-    for fit, sums in summaries:
-        totals[fit] = {name: totals[fit][name] + value for name, value in sums.items()} if fit in totals else sums
-    return totals
-
-
-def _pack(totals: Mapping[int, Sums]) -> pa.Table:
-    payloads = pa.array([pickle.dumps(sums) for sums in totals.values()], pa.binary())
-    return pa.table({"fit": pa.array(list(totals), pa.int64()), "payload": payloads})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    for batch in batches:
-        for fit, payload in zip(batch["fit"], batch["payload"]):
-            yield fit.as_py(), pickle.loads(payload.as_buffer())

@@ -11,10 +11,11 @@ import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
+from cohortspark.models.blocks import Block
 from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import Fitted, FittedModels, Model, Tree, sigmoid
 from cohortspark.models.mllib import EstimatorLearner
-from cohortspark.models.training import Block, TrainingSets
+from cohortspark.models.training import TrainingSets
 from cohortspark.operators.splits import SEED
 
 MAX_EXAMPLES_PER_TASK = 100_000

@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.metrics import DEFAULT_THRESHOLD, above, at_or_above
+from cohortspark.functions.metrics import CELLS, DEFAULT_THRESHOLD, METRICS, above, at_or_above
 from cohortspark.models.encoding import Features
 from cohortspark.models.fitted import Fitted
 from cohortspark.models.learner import ONLY_FIT, Learner, balance_classes, examples_of
@@ -157,8 +157,9 @@ class CrossValidation:
             .join(F.broadcast(models), "recipe")
             .selectExpr("*", f"int(fold DIV {self.folds}) AS repeat_no", f"fold % {self.folds} AS fold_no")
         )
-        cutoff = F.expr("IF(is_tuned, tuned, untuned)")
-        return cutoff_metrics(evaluated, ["model", "repeat_no", "fold_no"], cutoff).drop("tuning_f1")
+        place = ["model", "repeat_no", "fold_no"]
+        metrics = cutoff_metrics(evaluated, place, F.expr("IF(is_tuned, tuned, untuned)"))
+        return metrics.select(*place, "n", "threshold", *CELLS, *METRICS)
 
     def _count_roles(self, columns: Sequence[str]) -> DataFrame:
         """Per `fold` (numbered across repeats), features and label: the cases tested, tuned on and fitted on."""

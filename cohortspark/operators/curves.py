@@ -22,8 +22,9 @@ def score_curve(scores: DataFrame, by: Sequence[str], amounts: Mapping[str, Colu
     `<amount>_running` sums the amount at or above the score, and `<amount>_total` over the group.
     """
     amounts = amounts or class_counts()
-    levels = scores.groupBy(*by, "score").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    return Ranges.sample(scores, by, "score").running_totals(levels, list(amounts), descending=True)
+    rows = scores.withColumns(dict(amounts))
+    levels = rows.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in amounts))
+    return Ranges.sample(scores, by, "score").running_totals(levels, list(amounts), descending=True, unreduced=rows)
 
 
 def sketched_curve(scores: DataFrame, by: Sequence[str], steps: int, among: Column | None = None) -> DataFrame:

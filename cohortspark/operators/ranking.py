@@ -18,7 +18,7 @@ from cohortspark.operators.lookup import attach, join_null_safe
 from cohortspark.runtime import collect_bounded, local_frame, parallelism
 
 MIN_RANGE_ROWS = 1_000
-MAX_RANGE_ROWS = 250_000
+MAX_RANGE_ROWS = 100_000
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 
@@ -105,9 +105,10 @@ class Ranges:
         overall = F.struct(*(F.expr(f"{name}_total AS {name}") for name in amounts))
         offsets = (
             self.assign(rows if unreduced is None else unreduced, cut_groups_only=True)
-            .groupBy(*self.by, "_range")
+            .groupBy("_range")
             .agg(*(F.sum(name).alias(name) for name in amounts))
-            .transform(small_running_totals, self.by, direction("_range"), amounts)
+            .withColumn("_group", F.expr(f"_range DIV {self.most_cuts + 1}"))
+            .transform(small_running_totals, ["_group"], direction("_range"), amounts)
             .select("_range", before.alias("_before"), overall.alias("_overall"))
         )
         within = small_running_totals(self.assign(rows), [*self.by, "_range"], direction(self.order), amounts)

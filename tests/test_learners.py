@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.models import training, trees
+from cohortspark.models import blocks, training, trees
+from cohortspark.models.blocks import Block
 from cohortspark.models.descent import Descent
 from cohortspark.models.encoding import Features
 from cohortspark.models.learner import balance_classes, examples_of
@@ -16,7 +17,7 @@ from cohortspark.models.mllib import FittedEstimators
 from cohortspark.models.network import Network, Stopping
 from cohortspark.models.resumable import fit_resumably
 from cohortspark.models.saved import saved_models_table, score_with_saved_models
-from cohortspark.models.training import Block, TrainingSets
+from cohortspark.models.training import TrainingSets
 from cohortspark.models.trees import BoostedTrees
 from cohortspark.runtime import local_frame
 from tests import brute_force
@@ -41,7 +42,7 @@ def examples(xor):
 @pytest.fixture
 def small_blocks(monkeypatch):
     monkeypatch.setattr(training, "MAX_BLOCK_SIZE", 300)
-    monkeypatch.setattr(training, "MAX_PARTIAL_SUMS", 2)
+    monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 2)
 
 
 def assert_learned_xor(fitted, xor):
@@ -83,11 +84,12 @@ def test_an_epoch_puts_every_case_into_one_batch_of_the_configured_size(dropout)
 
 def test_dealing_shares_out_every_case_evenly(examples):
     sets = TrainingSets.prepare(examples, FEATURES)
-    blocks = [Block(*pickle.loads(row.payload)) for row in Network().deal(sets, {0: 7}, sets.encoders([0])).collect()]
-    sizes = [block.cases.sum() for block in blocks]
+    stored = Network().deal(sets, {0: 7}, sets.encoders([0]))
+    dealt = [pickle.loads(row.payload) for row in stored.table.collect()]
+    sizes = [block.cases.sum() for block in dealt]
 
-    assert sorted(block.number for block in blocks) == list(range(7))
-    assert (sum(sizes), sum(block.val_cases.sum() for block in blocks)) == (2_000, 44)
+    assert sorted(block.number for block in dealt) == list(range(7))
+    assert (sum(sizes), sum(block.val_cases.sum() for block in dealt)) == (2_000, 44)
     assert max(sizes) - min(sizes) <= 8
 
 

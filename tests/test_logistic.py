@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.domain import NUMBERS, OUTCOME
+from cohortspark.models import blocks
 from cohortspark.models import training as block_training
 from cohortspark.models.encoding import Features
 from cohortspark.models.learner import examples_of
@@ -47,7 +48,7 @@ def test_every_site_with_both_classes_gets_its_own_optimum(spark, folder):
 
 def test_sites_too_large_for_one_task_get_the_same_optimum(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(block_training, "MAX_BLOCK_SIZE", 12)
-    monkeypatch.setattr(block_training, "MAX_PARTIAL_SUMS", 2)
+    monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 2)
     assert_optimal_per_site(training.logreg_per_site(spark, odd_tables).toPandas(), odd_tables)
 
 
