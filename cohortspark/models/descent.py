@@ -6,7 +6,7 @@ stacked array, and are averaged at the end of the epoch.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
 from typing import NamedTuple, Self
@@ -19,6 +19,7 @@ from cohortspark.models.blocks import Block
 MAX_REPLICAS = 16
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+_MASKS_PER_DRAW = 16
 
 
 class Batches(NamedTuple):
@@ -104,9 +105,10 @@ class Descent:
         values = _forward(layers, x, masks)
         chance = 0.5 + 0.5 * np.tanh(0.5 * values.pop())
         error = chance * (shares[0] + shares[1]) - shares[1]
+        ones = np.ones((1, x.shape[-2]), x.dtype)
         for number in reversed(range(len(layers))):
             np.matmul(values[number].mT, error, out=slopes[number][0])
-            np.matmul(np.ones((1, error.shape[-2]), error.dtype), error, out=slopes[number][1])
+            np.matmul(ones, error, out=slopes[number][1])
             if number:
                 weights = layers[number][0].mT
                 error = error * weights if weights.shape[-2] == 1 else error @ weights
@@ -123,9 +125,9 @@ class Descent:
         slope = np.empty_like(parameters)
         layers, slopes = self.layers(parameters, inputs), self.layers(slope, inputs)
         decay = {size: 2 * self.penalty_rates(inputs, size) for size in set(batches.sizes)}
-        dropped = list(zip(self.hidden, self.dropout))
-        for rows, shares, size in zip(*batches):
-            masks = [_dropout_mask(random, (*rows.shape, units), rate) for units, rate in dropped]
+        batch_shape = batches.rows.shape[1:]
+        dropped = [_masks(random, (*batch_shape, units), rate) for units, rate in zip(self.hidden, self.dropout)]
+        for rows, shares, size, *masks in zip(*batches, *dropped):
             self.gradient(layers, slopes, block.x.take(rows, axis=0), shares, masks)
             if self.batch_l2 or self.hidden_l2:
                 slope += decay[size] * parameters
@@ -168,5 +170,8 @@ def _forward(layers: Sequence, x: np.ndarray, masks: Sequence) -> list[np.ndarra
     return values
 
 
-def _dropout_mask(random: np.random.Generator, shape: tuple[int, ...], rate: float) -> np.ndarray:
-    return (random.random(shape, dtype=np.float32) >= rate) * np.float32(1 / (1 - rate))
+def _masks(random: np.random.Generator, shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:
+    """Endless dropout masks, drawn several at a time. Kept units are scaled up, so scoring needs no correction."""
+    while True:
+        kept = random.random((_MASKS_PER_DRAW, *shape), dtype=np.float32) >= rate
+        yield from kept * np.float32(1 / (1 - rate))

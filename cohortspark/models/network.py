@@ -109,10 +109,6 @@ class Network(SummingLearner[NetworkState]):
 
     size = "sum(greatest(cases, 1))"
 
-    @property
-    def min_block_size(self) -> int:
-        return max(super().min_block_size, self.descent.batch_size * self.descent.min_steps)
-
     def prepare(self, block: Block) -> Block:
         block = block._replace(x=block.x.astype(np.float32))
         if not self.stopping or self.stopping.monitor != "holdout_accuracy":

@@ -26,6 +26,8 @@ def score_with_saved_models(rows: DataFrame, saved_models: DataFrame, flags: Seq
     `flags` defines the interaction flags that any of the models has among its inputs.
     """
     records = collect_bounded(saved_models, MAX_SCORING_MODELS, "saved models")
+    if not records:
+        raise ValueError("There is no saved model to score with.")
     models = dict(enumerate(map(Model.from_record, records)))
     encoders = [model.encoder for model in models.values()]
     categorical = {entry.name for encoder in encoders for entry in encoder.category_inputs}

@@ -25,7 +25,8 @@ from cohortspark.models.fitted import MAX_SCORING_MODELS, MODEL_SCHEMA, FittedMo
 
 MAX_BLOCK_SIZE = 262_144
 
-# To keep several cores busy, blocks are made smaller than the limit until there are this many.
+# To keep several cores busy, a few fits are cut into smaller blocks, down to this size or up to this number.
+MIN_BLOCK_SIZE = 8_192
 WANTED_BLOCKS = 16
 
 MAX_FITS_PER_TASK = 2_000
@@ -39,6 +40,14 @@ class FitSizes(NamedTuple):
     fits: int
     largest: int
 
+    @property
+    def block_size(self) -> int:
+        """The size of the blocks to train these fits in."""
+        parts = 1
+        while 2 * parts * MIN_BLOCK_SIZE <= self.largest and 2 * parts * self.fits <= WANTED_BLOCKS:
+            parts *= 2
+        return min(math.ceil(self.largest / parts), MAX_BLOCK_SIZE)
+
 
 @dataclass(frozen=True)
 class TrainingSets:
@@ -109,11 +118,6 @@ class SummingLearner(ABC, Generic[State]):
     # The SQL aggregate of a fit's examples that the work and memory of a pass grow with.
     size = "count(*)"
 
-    @property
-    def min_block_size(self) -> int:
-        """The size below which a block is not worth a task."""
-        return 8_192
-
     def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
         """Store the examples and learn their preprocessing."""
         return TrainingSets.prepare(examples, features)
@@ -146,7 +150,7 @@ class SummingLearner(ABC, Generic[State]):
         """Train one model per fit and leave them in a table of `MODEL_SCHEMA`, for any number of fits."""
         sets = self.training_sets(examples, features)
         sizes = sets.measure(self.size)
-        if sizes.largest <= self._block_size(sizes):
+        if sizes.largest <= sizes.block_size:
             return sets.train_in_tasks(self._train_block, sizes.fits)
 
         block_counts = self.plan_blocks(sets, sizes, at_least=2)
@@ -163,7 +167,7 @@ class SummingLearner(ABC, Generic[State]):
 
     def plan_blocks(self, sets: TrainingSets, sizes: FitSizes, at_least: int = 1) -> dict[int, int]:
         """The number of blocks of each fit that needs `at_least` some. It depends on the data, not on the cluster."""
-        counts = sets.examples.groupBy("fit").agg(F.expr(f"ceil({self.size} / {self._block_size(sizes)}) AS blocks"))
+        counts = sets.examples.groupBy("fit").agg(F.expr(f"ceil({self.size} / {sizes.block_size}) AS blocks"))
         rows = runtime.collect_bounded(counts.where(F.col("blocks") >= at_least), MAX_SCORING_MODELS, "large fits")
         return dict(sorted((row["fit"], row["blocks"]) for row in rows))
 
@@ -181,12 +185,6 @@ class SummingLearner(ABC, Generic[State]):
         totals = blocks.sum_by_fit(active, lambda fit, block: self.summarise(active[fit], block))
         return {**states, **{fit: self.advance(state, totals[fit]) for fit, state in active.items()}}
 
-    def _block_size(self, sizes: FitSizes) -> int:
-        parts = 1
-        while 2 * parts * self.min_block_size <= sizes.largest and 2 * parts * sizes.fits <= WANTED_BLOCKS:
-            parts *= 2
-        return min(math.ceil(sizes.largest / parts), MAX_BLOCK_SIZE)
-
     def _train_block(self, block: Block, encoder: Encoder) -> Model:
         block, state = self.prepare(block), self.start(len(encoder.names))
         while not state.finished:

@@ -64,10 +64,16 @@ def scan_exports(lines: DataFrame, output_folder: str) -> DataFrame:
 
 
 def load_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """The cohort for a study: the input's `cohort_cases` as Parquet or CSV, or else the one built from its shards."""
-    files, as_csv = Files(spark, input_folder), f"{input_folder}/cohort_cases.csv"
-    if files.exists(table_path(input_folder, "cohort_cases")):
-        return read_table(spark, input_folder, "cohort_cases")
+    """The cohort for a study: the input's `cohort_cases`, or else the table that is built once from its shards.
+
+    `cohort_cases` may be the output of `apply_release`, a Parquet table or a wide CSV file.
+    """
+    files, as_csv = Files(spark, input_folder), f"{input_folder}/{STORED_CASES}.csv"
+    maintained = Output(spark, f"{input_folder}/{STORED_CASES}")
+    if maintained.exists():
+        return maintained.read_parquet()
+    if files.exists(table_path(input_folder, STORED_CASES)):
+        return read_table(spark, input_folder, STORED_CASES)
     if files.exists(as_csv):
         rows = materialize(scan_exports(read_export_lines(spark, as_csv), output_folder).where("NOT malformed"))
         set_aside(rows.where(F.isnull(KEY)), output_folder, MISSING_KEYS)

@@ -7,9 +7,9 @@ class Files:
     """The Hadoop file system behind a folder, for listings, markers, header lines and small documents."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._java = spark._jvm.java
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java, self._hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+        self._settings, self._path = spark._jsc.hadoopConfiguration(), self._hadoop.fs.Path
+        self._system = self._path(folder).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -27,9 +27,12 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, without a byte order mark; empty for an empty file."""
+        """The first line of a UTF-8 file, which may be compressed, without a byte order mark; empty if it has none."""
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(self._path(path))
         stream = self._system.open(self._path(path))
         try:
+            if codec:
+                stream = codec.createInputStream(stream)
             reader = self._java.io.BufferedReader(self._java.io.InputStreamReader(stream, "UTF-8"))
             return (reader.readLine() or "").removeprefix("\ufeff")
         finally:

@@ -31,7 +31,7 @@ CSV_RECORDS_PER_FILE = 500_000
 
 # Spark reads the text given as `nullValue` as null. Naming a Unicode non-character there keeps
 # a quoted empty field apart from an unquoted one, which is always null.
-CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -95,8 +95,8 @@ class Output:
 
     def read_csv(self, schema: StructType | str) -> DataFrame:
         """Read the current CSV files, failing on a header or a value that does not fit `schema`."""
-        reader = self.spark.read.options(**CSV_READ_OPTIONS, multiLine=True, lineSep="\n", mode="FAILFAST")
-        return reader.csv(self.path(), schema)
+        reader = self.spark.read.options(**CSV_READ_OPTIONS, multiLine=True, lineSep="\n")
+        return reader.csv(self.path(), schema, enforceSchema=False, mode="FAILFAST")
 
     def read_csv_records(self) -> DataFrame:
         """The raw text of every `record` in the current CSV files, without the headers."""

@@ -98,8 +98,11 @@ def read_shard_files(
 
     def scan(shard: ShardFile) -> DataFrame:
         path = f"{folder}/{shard.file_name}"
-        reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline)
-        return reader.csv(path, _shard_schema(files, path)).select(
+        header = _shard_header(files, path)
+        # Spark needs distinct names, and can check the headers of further parts only against the true ones.
+        names = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
+        reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline, enforceSchema=names != header)
+        return reader.csv(path, StructType([StructField(name, StringType()) for name in names])).select(
             F.lit(shard.file_name).alias("file_name"),
             F.expr(
                 "struct(_metadata.file_name AS part, _metadata.file_block_start AS block, "
@@ -112,7 +115,7 @@ def read_shard_files(
     return Release(manifest, reduce(DataFrame.union, map_concurrently(spark, scan, manifest)))
 
 
-def _shard_schema(files: Files, path: str) -> StructType:
+def _shard_header(files: Files, path: str) -> list[str]:
     parts = [f"{path}/{name}" for name in files.names(path)] if files.is_folder(path) else [path]
     if not parts or not files.exists(parts[0]):
         raise FileNotFoundError(f"The manifest lists {path}, which is absent.")
@@ -120,4 +123,4 @@ def _shard_schema(files: Files, path: str) -> StructType:
     absent = [name for name in ("case_id", "label") if name not in header]
     if absent:
         raise ValueError(f"{path} lacks the column {' and '.join(absent)}.")
-    return StructType([StructField(name, StringType()) for name in header])
+    return header

@@ -2,14 +2,14 @@ import pytest
 
 from cohortspark.operators import ranking
 from cohortspark.runtime import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_learnable_cohort, write_odd_tables
 from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*, 2]",  # A failed task is tried once more, as on a cluster.
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -22,7 +22,6 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables():
-    """Generated tables with 10,000 cases: enough for a model's quality to be measured."""
     return data_folder("sf0.01")
 
 
@@ -38,6 +37,14 @@ def odd_tables(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable(tmp_path_factory):
+    """A folder with enough cases for a model's quality to be measured."""
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_cohort(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def tiny_ranges(monkeypatch):
     """Cut groups into ranges of a few rows, as happens to the large groups of a large table."""

@@ -86,6 +86,22 @@ def write_odd_tables(folder: Path) -> None:
             write_table(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::2])
 
 
+def write_learnable_cohort(folder: Path, size: int = 9_000) -> None:
+    """A cohort whose outcome depends on pairs of markers and on both numbers, with one odd case in fifty."""
+    draw, rows = random.Random(3), []
+    for key in ODD_KEYS + [f"PT-{number}" for number in range(size)]:
+        msi, kras, ras, nras, braf = (draw.random() < share for share in (0.3, 0.4, 0.45, 0.1, 0.25))
+        age, nodes = draw.gauss(63, 12), int(draw.expovariate(0.3))
+        logit = -2 + 1.6 * (kras != msi) + 1.2 * (braf and not msi) + 0.05 * (age - 63) + 0.12 * nodes
+        calls = ["M" if mutant else "WT" for mutant in (kras, ras, nras, braf)]
+        row = dict(zip(ATTRIBUTES, [int(draw.random() < 1 / (1 + math.exp(-logit))), int(msi), *calls]))
+        row |= {"case_id": key, "age_years": age, "node_count": nodes, "site_id": draw.randrange(5)}
+        if draw.random() < 0.02:
+            row |= {"died_within_5_years": draw.choice([0, 1, None, 9]), **_features(draw)}
+        rows.append(row)
+    write_table(folder / "cohort_cases.parquet", "cohort_cases", rows)
+
+
 def _manifest() -> list[dict]:
     # File names sort against their ranks, and the last file of each attribute reads no text as missing.
     return [

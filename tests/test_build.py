@@ -1,5 +1,6 @@
 """Building and updating the stored cohort. The files here, broken lines included, are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,18 @@ def test_line_order_holds_when_a_file_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_compressed_files_and_unnamed_or_repeated_columns_can_be_read(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b",case_id,label,label\n0,A,M,WT\n"))
+    release = read_shard_files(spark, str(tmp_path), [ShardFile("a.csv.gz", "kras_status", 1)])
+    assert kras_calls(build.merge_release(release)) == {"A": "M"}
+
+
+def test_a_later_part_with_another_header_is_an_error(spark, tmp_path):
+    release = release_of(spark, tmp_path, {"parts/1.csv": "case_id,label\nA,M\n", "parts/2.csv": "case_id,x\nB,M\n"})
+    with pytest.raises(Exception, match="2.csv"):
+        build.merge_release(release).collect()
+
+
 def test_quoted_line_breaks_can_be_read(spark, tmp_path):
     release = release_of(spark, tmp_path, {"a.csv": 'case_id,remark,label\nA,"two\nlines",M\n'}, multiline=True)
     assert kras_calls(build.merge_release(release)) == {"A": "M"}
@@ -84,7 +97,7 @@ def test_a_stored_cohort_is_reused_unless_it_is_half_written(spark, tmp_path):
 
 def test_an_upsert_keeps_other_columns_and_is_idempotent(spark, odd_tables, tmp_path):
     cohort, release = read_table(spark, odd_tables, "cohort_cases"), read_release(spark, odd_tables)
-    table = Output(spark, f"{tmp_path}/cases")
+    table = Output(spark, f"{tmp_path}/{build.STORED_CASES}")
     table.write_parquet(cohort)
 
     first = build.apply_release(release, table, str(tmp_path))
@@ -94,7 +107,7 @@ def test_an_upsert_keeps_other_columns_and_is_idempotent(spark, odd_tables, tmp_
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
     assert cohort.drop(*ATTRIBUTES).exceptAll(stored.drop(*ATTRIBUTES)).isEmpty()
     assert {row.action for row in second.collect()} == {"unchanged"}
-    assert repr(rows_of(table.read_parquet())) == repr(rows_of(stored))
+    assert repr(rows_of(build.load_cohort(spark, str(tmp_path), str(tmp_path)))) == repr(rows_of(stored))
     assert rows_of(quarantined(spark, tmp_path, build.MISSING_KEYS)) == rows_of(release.keyless_lines())
 
 

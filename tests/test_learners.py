@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortspark.models import blocks, training, trees
@@ -106,6 +107,19 @@ def test_validation_cases_and_row_order_do_not_change_the_weights(xor, examples)
     assert rows_of(network.fit(examples, FEATURES).score(xor)) == rows_of(network.fit(other, FEATURES).score(xor))
 
 
+def test_lost_tasks_do_not_change_the_weights(xor, examples, small_blocks):
+    class LosesTasks(Network):
+        def summarise(self, state, block):
+            sums = super().summarise(state, block)
+            if block.number % 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("This task is lost on purpose.")
+            return sums
+
+    settings = {"descent": replace(QUICK, dropout=(0.2,)), "max_epochs": 4, "epochs_per_pass": 2}
+    steady, shaken = (kind(**settings).fit(examples, FEATURES).score(xor) for kind in (Network, LosesTasks))
+    assert rows_of(shaken) == rows_of(steady)
+
+
 @pytest.mark.parametrize("epochs_per_pass", [1, 3, 25])
 def test_early_stopping_keeps_the_best_epoch(xor, examples, epochs_per_pass):
     fitted = Network(QUICK, 200, Stopping("val_loss", patience=4), epochs_per_pass).fit(examples, FEATURES)

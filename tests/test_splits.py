@@ -92,6 +92,21 @@ def test_every_fold_sets_aside_its_own_stratified_fifth(spark, tables):
             assert (second[(first == "V") & (second != "T")] == "V").mean() == pytest.approx(0.2, abs=0.05)
 
 
+def test_the_queries_split_odd_rows_exactly(spark, odd_tables):
+    cases = brute_force.labelled_cases(odd_tables)
+    held = sampling.stratified_holdout(spark, odd_tables).toPandas()
+    split = sampling.train_val_test_split(spark, odd_tables).toPandas()
+    rest = split[split.split != "test"]
+
+    assert sorted(held.case_id) == sorted(split.case_id) == sorted(cases.case_id)
+    for drawn, pool, share in [
+        (held[held.held_out], cases, Fraction(1, 5)),
+        (split[split.split == "test"], cases, Fraction(3, 20)),
+        (rest[rest.split == "val"], rest, Fraction(3, 17)),
+    ]:
+        assert class_sizes(drawn) == brute_force.held_out_sizes(*class_sizes(pool), share)
+
+
 def test_a_cut_outside_its_band_leads_to_another_exact_draw(spark, monkeypatch):
     monkeypatch.setattr(splits, "_BAND_WIDTH", 0.3)
     monkeypatch.setattr(splits, "_ATTEMPTS", 30)

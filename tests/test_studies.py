@@ -14,28 +14,28 @@ from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
-def cases(spark, tables):
-    split = sampling.train_val_test_split(spark, tables).toPandas()
-    cases = brute_force.labelled_cases(tables).merge(split, on=["case_id", "label"])
+def cases(spark, learnable):
+    split = sampling.train_val_test_split(spark, learnable).toPandas()
+    cases = brute_force.labelled_cases(learnable).merge(split, on=["case_id", "label"])
     return cases.assign(rate=brute_force.rate_scores(cases[cases.split == "train"], cases))
 
 
 @pytest.fixture(scope="module")
-def experiment(spark, tables, tmp_path_factory):
+def experiment(spark, learnable, tmp_path_factory):
     """The figures that one experiment returned, and a function that opens its outputs."""
     folder = tmp_path_factory.mktemp("experiment")
-    figures = dict(run_experiment(spark, tables, str(folder)).collect())
+    figures = dict(run_experiment(spark, learnable, str(folder)).collect())
     return figures, lambda name: Output(spark, f"{folder}/{name}")
 
 
-def test_the_experiment_returns_exactly_its_headline_figures(tables, experiment):
+def test_the_experiment_returns_exactly_its_headline_figures(learnable, experiment):
     figures, _ = experiment
     exact = {"cv_summary/_meta/n_splits": 5, "cv_summary/_meta/n_repeats": 5, "cv_summary/_meta/n_folds_total": 25}
-    for row in run_sql(sampling.SPLIT_SUMMARY_SQL, tables).to_pylist():
+    for row in run_sql(sampling.SPLIT_SUMMARY_SQL, learnable).to_pylist():
         exact |= {f"split_sizes/{row['split']}": row["n"], f"split_sizes/{row['split']}_pos_frac": row["pos_frac"]}
-    for row in run_sql(profile.PROFILE_STUDY_SQL, tables).to_pylist():
+    for row in run_sql(profile.PROFILE_STUDY_SQL, learnable).to_pylist():
         exact[f"eda_summary/{row['section']}/{row['item']}".replace("shape/", "")] = row["n"]
-    for row in run_sql(sampling.CLASS_WEIGHTS_SQL, tables).to_pylist():
+    for row in run_sql(sampling.CLASS_WEIGHTS_SQL, learnable).to_pylist():
         exact[f"imp2_cw/class_weights/{row['label']}"] = row["weight"]
     learned = {f"{model}/n_iter" for model in COMPARISON_ORDER if model not in TUNED_VARIANTS}
     learned |= {f"{model}/{item}" for model in TUNED_VARIANTS for item in ("best_threshold", "best_f1_on_val")}
@@ -51,9 +51,9 @@ def test_the_experiment_returns_exactly_its_headline_figures(tables, experiment)
     assert {path: figures[path] for path in exact} == pytest.approx(exact)
 
 
-def test_the_document_holds_matrices_reports_and_base_models(tables, cases, experiment):
+def test_the_document_holds_matrices_reports_and_base_models(learnable, cases, experiment):
     document = experiment[1]("results").read_document()
-    invalid = len(brute_force.read_cases(tables)) - len(cases)
+    invalid = len(brute_force.read_cases(learnable)) - len(cases)
 
     assert document["set_aside"] == {"invalid_labels": invalid}
     assert experiment[1]("quarantine/invalid_labels").read_parquet().count() == invalid
@@ -66,12 +66,12 @@ def test_the_document_holds_matrices_reports_and_base_models(tables, cases, expe
 
 
 @pytest.mark.parametrize("name", ["outcome_rate_by_marker", "rate_pivot", "outcome_crosstab", "missingness_ranking"])
-def test_profile_tables_equal_their_queries(tables, experiment, name):
-    assert_same_rows(experiment[1](name).read_parquet(), run_sql(getattr(profile, f"{name.upper()}_SQL"), tables))
+def test_profile_tables_equal_their_queries(learnable, experiment, name):
+    assert_same_rows(experiment[1](name).read_parquet(), run_sql(getattr(profile, f"{name.upper()}_SQL"), learnable))
 
 
-def test_the_holdout_study(spark, tables, cases, experiment):
-    result = studies.holdout_study(spark, tables)
+def test_the_holdout_study(spark, learnable, cases, experiment):
+    result = studies.holdout_study(spark, learnable)
     assert_same_rows(result, experiment[1]("holdout_metrics").read_parquet().toArrow())
     metrics, test = result.toPandas().set_index(["model", "split"]), cases[cases.split == "test"]
 
@@ -99,9 +99,9 @@ def test_the_holdout_tables_agree_with_the_document(experiment):
     assert best_f1 == pytest.approx(figures["imp3_thr_tuned_l2/best_f1_on_val"])
 
 
-def test_cross_validation_of_all_configurations(spark, tables, cases, experiment):
+def test_cross_validation_of_all_configurations(spark, learnable, cases, experiment):
     folds = experiment[1]("cv_folds").read_parquet().toPandas()
-    assigned = cases.merge(sampling.repeated_stratified_kfold(spark, tables).toPandas(), on=["case_id", "label"])
+    assigned = cases.merge(sampling.repeated_stratified_kfold(spark, learnable).toPandas(), on=["case_id", "label"])
     by_rate, by_logistic = [], []
     for (repeat_no, fold_no), tested in assigned.groupby(["repeat_no", "fold_no"]):
         train = assigned[(assigned.repeat_no == repeat_no) & (assigned.fold_no != fold_no)]
@@ -120,8 +120,8 @@ def test_cross_validation_of_all_configurations(spark, tables, cases, experiment
         assert experiment[1](name).read_parquet().count() == rows
 
 
-def test_the_dropout_study(spark, tables, cases, tmp_path):
-    metrics = run_dropout_study(spark, tables, str(tmp_path)).toPandas().set_index("model")
+def test_the_dropout_study(spark, learnable, cases, tmp_path):
+    metrics = run_dropout_study(spark, learnable, str(tmp_path)).toPandas().set_index("model")
     document = Output(spark, f"{tmp_path}/dropout_results").read_document()
     train, test = cases[cases.split == "train"], cases[cases.split == "test"]
     weights = (len(train) / (2 * np.bincount(train.label))).tolist()

@@ -1,4 +1,4 @@
-"""The single-model queries, judged on held-out cases against the best that the features allow."""
+"""The single-model queries, measured on held-out cases against the best that the features allow."""
 
 import numpy as np
 import pandas as pd
@@ -10,14 +10,14 @@ from tests import brute_force
 
 
 @pytest.fixture(scope="module")
-def cases(spark, tables):
-    split = sampling.train_val_test_split(spark, tables).toPandas()
-    cases = brute_force.labelled_cases(tables).merge(split, on=["case_id", "label"])
+def cases(spark, learnable):
+    split = sampling.train_val_test_split(spark, learnable).toPandas()
+    cases = brute_force.labelled_cases(learnable).merge(split, on=["case_id", "label"])
     return cases.assign(rate=brute_force.rate_scores(cases[cases.split == "train"], cases))
 
 
-def _scored(spark, tables, cases, query) -> pd.DataFrame:
-    result = query(spark, tables).toPandas()
+def _scored(spark, learnable, cases, query) -> pd.DataFrame:
+    result = query(spark, learnable).toPandas()
     scored = cases.merge(result, on=["case_id", "split", "label"], validate="1:1")
     assert len(scored) == len(cases) == len(result)
     return scored
@@ -37,9 +37,9 @@ def _scored(spark, tables, cases, query) -> pd.DataFrame:
     ],
 )
 def test_marker_models_rank_about_as_well_as_the_death_rates(
-    spark, tables, cases, query, auc_margin, epochs, calibration
+    spark, learnable, cases, query, auc_margin, epochs, calibration
 ):
-    scored = _scored(spark, tables, cases, query)
+    scored = _scored(spark, learnable, cases, query)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
 
     assert brute_force.auc(test.label, test.score) >= brute_force.auc(test.label, test.rate) - auc_margin
@@ -55,8 +55,8 @@ def test_marker_models_rank_about_as_well_as_the_death_rates(
         assert set(scored.n_features) == {sum(train[name].nunique() for name in MARKERS) + 5}
 
 
-def test_the_numeric_network_uses_the_numbers(spark, tables, cases):
-    scored = _scored(spark, tables, cases, training.mlp_numeric)
+def test_the_numeric_network_uses_the_numbers(spark, learnable, cases):
+    scored = _scored(spark, learnable, cases, training.mlp_numeric)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     area = brute_force.auc(test.label, test.score)
 
@@ -66,14 +66,14 @@ def test_the_numeric_network_uses_the_numbers(spark, tables, cases):
     assert scored.epochs.between(12, 400).all()
 
 
-def test_a_pipeline_is_fitted_on_the_train_split_only(spark, tables, cases):
-    scored = _scored(spark, tables, cases, training.fit_pipeline)
+def test_a_pipeline_is_fitted_on_the_train_split_only(spark, learnable, cases):
+    scored = _scored(spark, learnable, cases, training.fit_pipeline)
     expected = brute_force.logistic_scores(scored[scored.split == "train"], scored)
     np.testing.assert_allclose(scored.score, expected, rtol=1e-7)
 
 
-def test_the_loss_curve_ends_where_the_stopping_rule_says(spark, tables, cases):
-    curve = training.loss_curve(spark, tables).toPandas().sort_values("epoch")
+def test_the_loss_curve_ends_where_the_stopping_rule_says(spark, learnable, cases):
+    curve = training.loss_curve(spark, learnable).toPandas().sort_values("epoch")
     stale = [0]
     for epoch in range(1, len(curve)):
         stale.append(0 if curve.train_loss[epoch] <= curve.train_loss[:epoch].min() - 0.0001 else stale[-1] + 1)
@@ -85,9 +85,9 @@ def test_the_loss_curve_ends_where_the_stopping_rule_says(spark, tables, cases):
     assert curve.train_loss.iloc[-1] == pytest.approx(brute_force.log_loss(train.label, train.rate), abs=0.02)
 
 
-def test_the_history_ends_with_the_metrics_of_the_final_network(spark, tables, cases):
-    history = training.training_history(spark, tables).toPandas().set_index(["epoch", "split"])
-    scored = _scored(spark, tables, cases, training.mlp_fixed_epochs)
+def test_the_history_ends_with_the_metrics_of_the_final_network(spark, learnable, cases):
+    history = training.training_history(spark, learnable).toPandas().set_index(["epoch", "split"])
+    scored = _scored(spark, learnable, cases, training.mlp_fixed_epochs)
 
     assert sorted(history.index) == [(epoch, split) for epoch in range(1, 201) for split in ("train", "val")]
     for split in ("train", "val"):
@@ -102,8 +102,8 @@ def test_the_history_ends_with_the_metrics_of_the_final_network(spark, tables, c
         assert history.loc[200, split].to_dict() == pytest.approx(expected, abs=1e-5)
 
 
-def test_a_restarted_fit_ends_exactly_like_an_unbroken_one(spark, tables, cases):
-    scored = _scored(spark, tables, cases, training.resume_training)
+def test_a_restarted_fit_ends_exactly_like_an_unbroken_one(spark, learnable, cases):
+    scored = _scored(spark, learnable, cases, training.resume_training)
     test = scored[scored.split == "test"]
 
     assert (scored.score_straight == scored.score_resumed).all()
