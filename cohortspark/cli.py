@@ -172,7 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _show(table: DataFrame) -> None:
-    table.show(SHOWN_ROWS, truncate=False)
+    table.orderBy(*table.columns[:2]).show(SHOWN_ROWS, truncate=False)
 
 
 def _show_stored(spark: SparkSession, options: argparse.Namespace, name: str) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.runtime import materialize
@@ -37,13 +37,11 @@ class Lookup:
     @classmethod
     def store(cls, table: DataFrame, on: Sequence[str]) -> Self:
         """Compute `table`, whose column `uses` says about how many rows will ask for each key."""
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        measured = Observation()
-        table = materialize(table.observe(measured, F.sum(row_bytes).alias("total"), F.max(row_bytes).alias("widest")))
-        size = measured.get
-        if (size["total"] or 0) <= MAX_BROADCAST_BYTES:
+        table, row_bytes = materialize(table), F.octet_length(F.to_json(F.struct("*")))
+        total, widest = table.agg(F.sum(row_bytes), F.max(row_bytes)).first()
+        if total is None or total <= MAX_BROADCAST_BYTES:
             return cls(on, table.drop("uses"), None)
-        room = min(MAX_HOT_KEYS, MAX_BROADCAST_BYTES // size["widest"])
+        room = min(MAX_HOT_KEYS, MAX_BROADCAST_BYTES // widest)
         return cls(on, materialize(table.orderBy(F.desc("uses"), *on).limit(room).drop("uses")), table.drop("uses"))
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:

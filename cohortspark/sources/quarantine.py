@@ -2,24 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortspark.sources.outputs import Output
 
 logger = logging.getLogger(__name__)
 
 
-def quarantine_folder(output_folder: str, reason: str) -> str:
-    """Where a job that writes to `output_folder` keeps the rows set aside for `reason`."""
-    return f"{output_folder}/quarantine/{reason}"
-
-
 def set_aside(rows: DataFrame, output_folder: str, reason: str) -> int:
-    """Store `rows` in the job's quarantine, then log and return their number."""
-    written = Observation()
-    output = Output(rows.sparkSession, quarantine_folder(output_folder, reason))
-    output.write_parquet(rows.observe(written, F.count("*").alias("rows")))
-    count = written.get["rows"]
+    """Store `rows` as the job's output `quarantine/<reason>`, then log and return their number."""
+    output = Output(rows.sparkSession, f"{output_folder}/quarantine/{reason}")
+    output.write_parquet(rows)
+    count = output.read_parquet(rows.schema).count()
     logger.info("Set aside %d rows: %s", count, reason)
     return count

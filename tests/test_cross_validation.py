@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cohortspark.domain import OUTCOME
@@ -90,15 +90,16 @@ def test_tuning_fits_then_tunes_then_refits(spark, folder):
 
 
 def test_fold_metrics_agree_with_the_out_of_fold_scores(cases):
-    learner = EstimatorLearner(DecisionTreeClassifier(maxDepth=3))
-    tree = ModelSpec("tree", learner, MARKER_FEATURES, use_class_weight=True)
-    validation = CrossValidation(cases, "case_id", [LOGISTIC, LOGISTIC.tuned("tuned"), tree], folds=3, repeats=2)
+    learner = EstimatorLearner(RandomForestClassifier(numTrees=3, maxDepth=3, seed=1))
+    forest = ModelSpec("forest", learner, MARKER_FEATURES, use_class_weight=True)
+    specs = [LOGISTIC, LOGISTIC.tuned("tuned"), forest]
+    validation = CrossValidation(cases, "case_id", specs, folds=3, repeats=2)
     metrics = validation.fold_metrics().toPandas().set_index(["model", "repeat_no", "fold_no"])
     scores = validation.scores()
 
     assert len(metrics) == 18
     brute_force.assert_metrics_follow_from_counts(metrics)
-    for model in (LOGISTIC.name, "tuned", "tree"):
+    for model in (LOGISTIC.name, "tuned", "forest"):
         rows = scores.select("repeat_no", "fold_no", "label", f"{model}.*").toPandas()
         for place, fold in rows.groupby(["repeat_no", "fold_no"]):
             block = metrics.loc[(model, *place)]
