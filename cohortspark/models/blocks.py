@@ -76,6 +76,7 @@ class StoredBlocks:
         spark, total = examples.sparkSession, sum(block_counts.values())
         tasks = max(min(total, 2 * parallelism(spark)), math.ceil(total / MAX_BLOCKS_PER_TASK))
         firsts = accumulate(block_counts.values(), initial=0)
+        # The broadcast plan has one row per fit.
         plan = [(fit, blocks, first) for (fit, blocks), first in zip(block_counts.items(), firsts)]
         identity = [name for name in examples.columns if name not in COUNTS]
         pieces = (

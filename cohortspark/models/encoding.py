@@ -15,6 +15,12 @@ from cohortspark.functions.values import finite, is_missing
 from cohortspark.operators.labels import require_columns
 from cohortspark.operators.statistics import MAX_CATEGORIES, category_statistics, numeric_statistics
 
+# Columns that training and validation put next to the features.
+RESERVED_NAMES = frozenset(
+    {"label", "weight", "cases", "val_cases", "fit", "score", "uses", "split", "repeat_no", "fold_no", "fold"}
+    | {"roles", "role", "tested", "tuning", "fitting", "is_tuning"}
+)
+
 
 @dataclass(frozen=True)
 class Features:
@@ -28,6 +34,9 @@ class Features:
     def __post_init__(self):
         if not self.categorical and not self.numeric:
             raise ValueError("Name at least one categorical or numeric column.")
+        clashes = RESERVED_NAMES.intersection([*self.columns, *(flag.name for flag in self.flags)])
+        if clashes:
+            raise ValueError(f"Rename {', '.join(sorted(clashes))}: training uses such a column itself.")
 
     @property
     def columns(self) -> list[str]:

@@ -4,7 +4,7 @@ Both scan the cases once to count them by features, label and role. All fits, th
 then come from those counts; the cases are read again only if their individual scores are wanted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple, Self
@@ -90,7 +90,9 @@ class Holdout:
 
     def case_scores(self, fitted: Fitted) -> DataFrame:
         """Every case with its `score`."""
-        return _score_cases(fitted, self.cases, self.counts)
+        if fitted.features.numeric:
+            return fitted.score(self.cases)
+        return _once_per_combination(fitted.score, self.cases, self.counts, fitted.features.columns)
 
     def held_out_scores(self, models: Mapping[str, Fitted]) -> DataFrame:
         """The number of val and test `cases` by `model`, `split`, `label` and `score`."""
@@ -121,11 +123,11 @@ class CrossValidation:
         columns = list(dict.fromkeys(name for spec in specs for name in spec.features.columns))
         require_columns(cases, [key, *columns, "label"])
         tuning = splits.TUNING_SHARE if any(spec.tune_threshold for spec in specs) else None
-        self.specs, self.folds, self.repeats = list(specs), folds, repeats
+        self.specs, self.folds, self.repeats, self._columns = list(specs), folds, repeats, columns
         self.assigned = splits.repeated_stratified_kfold(
             cases.select(key, *columns, "label"), key, folds, repeats, seed, tuning
         )
-        self._counts = materialize(self._count_roles(columns))
+        self._counts = materialize(self._count_roles())
         # Learners need not be hashable, so equal recipes are found by comparison.
         recipes = [spec.recipe for spec in specs]
         self._recipes = [recipe for place, recipe in enumerate(recipes) if recipe not in recipes[:place]]
@@ -133,16 +135,11 @@ class CrossValidation:
 
     def scores(self) -> DataFrame:
         """`assigned` with a struct per configuration: the case's out-of-fold `score`, `threshold` and `prediction`."""
-        rows = self.assigned.withColumn("fit", F.expr(f"repeat_no * {self.folds} + fold_no"))
+        cases = self.assigned.withColumn("fit", F.expr(f"repeat_no * {self.folds} + fold_no"))
+        if any(spec.features.numeric for spec in self.specs):
+            return self._with_outcomes(cases).drop("fit")
         tested = self._counts.where("tested > 0").withColumnsRenamed({"fold": "fit", "tested": "cases"})
-        for spec in self.specs:
-            number = self._recipes.index(spec.recipe)
-            threshold = self._tuned_threshold(number) if spec.tune_threshold else F.lit(DEFAULT_THRESHOLD)
-            predicted = at_or_above(threshold) if spec.tune_threshold else above(threshold)
-            outcome = F.struct("score", threshold.alias("threshold"), predicted.cast("int").alias("prediction"))
-            scored = _score_cases(self._fitted[number], rows, tested)
-            rows = scored.withColumn(spec.name, outcome).drop("score")
-        return rows.drop("fit")
+        return _once_per_combination(self._with_outcomes, cases, tested, self._columns).drop("fit")
 
     def fold_metrics(self) -> DataFrame:
         """The threshold, confusion counts and metrics of every `model`, `repeat_no` and `fold_no`."""
@@ -161,7 +158,7 @@ class CrossValidation:
         metrics = cutoff_metrics(evaluated, place, F.expr("IF(is_tuned, tuned, untuned)"))
         return metrics.select(*place, "n", "threshold", *CELLS, *METRICS)
 
-    def _count_roles(self, columns: Sequence[str]) -> DataFrame:
+    def _count_roles(self) -> DataFrame:
         """Per `fold` (numbered across repeats), features and label: the cases tested, tuned on and fitted on."""
         assigned = self.assigned
         if "roles" not in assigned.columns:
@@ -169,9 +166,9 @@ class CrossValidation:
             assigned = assigned.withColumn("roles", F.expr(roles))
         letters = {"tested": splits.TESTED, "tuning": splits.TUNING, "fitting": splits.FITTING}
         return (
-            patterns(assigned, ["repeat_no", "roles", *columns, "label"])
+            patterns(assigned, ["repeat_no", "roles", *self._columns, "label"])
             .select("*", F.posexplode(F.split("roles", "")).alias("fold_no", "role"))
-            .groupBy(F.expr(f"repeat_no * {self.folds} + fold_no AS fold"), *columns, "label")
+            .groupBy(F.expr(f"repeat_no * {self.folds} + fold_no AS fold"), *self._columns, "label")
             .agg(*(F.expr(f"sum(IF(role = '{letter}', cases, 0)) AS {name}") for name, letter in letters.items()))
         )
 
@@ -195,6 +192,15 @@ class CrossValidation:
         scored = self._fitted[number].score(held_out)
         return scored.select(F.lit(number).alias("recipe"), "fold", "is_tuning", "label", "score", "cases")
 
+    def _with_outcomes(self, rows: DataFrame) -> DataFrame:
+        for spec in self.specs:
+            number = self._recipes.index(spec.recipe)
+            threshold = self._tuned_threshold(number) if spec.tune_threshold else F.lit(DEFAULT_THRESHOLD)
+            predicted = at_or_above(threshold) if spec.tune_threshold else above(threshold)
+            outcome = F.struct("score", threshold.alias("threshold"), predicted.cast("int").alias("prediction"))
+            rows = self._fitted[number].score(rows).withColumn(spec.name, outcome).drop("score")
+        return rows
+
     def _tuned_threshold(self, number: int) -> Column:
         """The threshold of the fold that a row's `fit` names."""
         tuned = tune_threshold(materialize(self._scored_counts(number, "is_tuning")), ["fold"], count="cases")
@@ -203,9 +209,9 @@ class CrossValidation:
         return F.lit([thresholds.get(fold) for fold in folds]).cast("array<double>")[F.col("fit")]
 
 
-def _score_cases(fitted: Fitted, cases: DataFrame, counts: DataFrame) -> DataFrame:
-    """Score `cases`. Without numbers they repeat, so only the distinct ones in their `counts` need the model."""
-    if fitted.features.numeric:
-        return fitted.score(cases)
-    key = ["fit", *fitted.features.columns]
-    return attach(cases, fitted.score(counts.groupBy(*key).agg(F.sum("cases").alias("uses"))), key)
+def _once_per_combination(
+    score: Callable[[DataFrame], DataFrame], cases: DataFrame, counts: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Apply `score` to the distinct combinations in the `counts` of `cases` only, and hand out the results."""
+    key = ["fit", *columns]
+    return attach(cases, score(counts.groupBy(*key).agg(F.sum("cases").alias("uses"))), key)

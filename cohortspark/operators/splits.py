@@ -188,6 +188,7 @@ def _tickets_at(tickets: DataFrame, wanted: dict[tuple[int, int, int], int]) ->
         low, high = (int((rank / size + side * margin) * _LAST_TICKET) for side in (-1, 1))
         bands.append((number, label, rank, max(low, -1), min(high, _LAST_TICKET)))
     band = ["_draw", "label", "rank"]
+    # The broadcast and the result both have one row per wanted cut, whatever the number of cases.
     table = local_frame(tickets.sparkSession, bands, "_draw int, label int, rank long, low long, high long")
     hits = (
         tickets.join(F.broadcast(table), ["_draw", "label"])

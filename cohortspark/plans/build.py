@@ -11,7 +11,7 @@ from cohortspark.domain import ATTRIBUTES, BINARY_ATTRIBUTES, KEY, OUTCOME, WIDE
 from cohortspark.functions.values import null_as_category
 from cohortspark.operators.merge import upsert, wide_table
 from cohortspark.operators.profile import null_counts, shape
-from cohortspark.runtime import materialize
+from cohortspark.runtime import materialize, materialize_columnar
 from cohortspark.sources.exports import Exports, read_export_lines
 from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import Output
@@ -75,7 +75,8 @@ def load_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> D
     if files.exists(table_path(input_folder, STORED_CASES)):
         return read_table(spark, input_folder, STORED_CASES)
     if files.exists(as_csv):
-        rows = materialize(scan_exports(read_export_lines(spark, as_csv), output_folder).where("NOT malformed"))
+        scanned = scan_exports(read_export_lines(spark, as_csv), output_folder)
+        rows = materialize_columnar(scanned.where("NOT malformed"))
         set_aside(rows.where(F.isnull(KEY)), output_folder, MISSING_KEYS)
         return rows.dropna(subset=[KEY]).select(*WIDE_COLUMNS)
     return load_or_build(spark, output_folder, lambda: read_release(spark, input_folder)).cohort
@@ -83,7 +84,7 @@ def load_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> D
 
 def build_report(cohort: DataFrame) -> DataFrame:
     """A first look at a built cohort as `section`, `item` and `n`: shape, null counts, outcomes and first keys."""
-    cohort = materialize(cohort)
+    cohort = materialize_columnar(cohort)
     first_keys = cohort.select(KEY).orderBy(KEY).limit(3).agg(F.sort_array(F.collect_list(KEY)).alias("keys"))
     sections = {
         "shape": shape(cohort).unpivot([], ["n_rows", "n_cols"], "item", "n"),

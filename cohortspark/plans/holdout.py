@@ -71,6 +71,7 @@ def run_holdout_study(cohort: DataFrame, output_folder: str) -> HoldoutStudy:
     for name, base in presets.TUNED_VARIANTS.items():
         variants.append((name, base, True, thresholds[base], models[base].iterations))
     variants = local_frame(spark, variants, "model string, base string, is_tuned boolean, threshold double, epochs int")
+    # The broadcast has one row per variant.
     variant_scores = scores.withColumnRenamed("model", "base").join(F.broadcast(variants), "base")
     predicted = F.when(F.col("is_tuned"), at_or_above(F.col("threshold"))).otherwise(above())
     blocks = metric_block(variant_scores, [*variants.columns, "split"], predicted, "cases")

@@ -32,6 +32,8 @@ def build_session(name: str = "cohortspark", settings: dict[str, str] | None = N
     """Start or join a session. Cluster size and memory are left to `spark-submit`."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # A study runs hundreds of small, similar stages; the default cache of 100 would compile them repeatedly.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

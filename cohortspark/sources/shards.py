@@ -38,6 +38,13 @@ class Release:
     manifest: Sequence[ShardFile]
     rows: DataFrame
 
+    def __post_init__(self):
+        places = {(shard.attribute, shard.file_rank) for shard in self.manifest}
+        if not 0 < len(self.manifest) <= MAX_MANIFEST_FILES:
+            raise ValueError(f"A manifest must list between 1 and {MAX_MANIFEST_FILES:,} files.")
+        if not len(self.manifest) == len(places) == len({shard.file_name for shard in self.manifest}):
+            raise ValueError("A manifest must list each file once, with a rank of its own within its attribute.")
+
     def manifest_table(self) -> DataFrame:
         """The manifest as a table of at most `MAX_MANIFEST_FILES` rows."""
         return local_frame(self.rows.sparkSession, map(astuple, self.manifest), SCHEMAS["shard_manifest"])

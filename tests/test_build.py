@@ -75,11 +75,13 @@ def test_quoted_line_breaks_can_be_read(spark, tmp_path):
     assert kras_calls(build.merge_release(release)) == {"A": "M"}
 
 
-def test_an_absent_file_or_column_is_an_error(spark, tmp_path):
+def test_an_absent_column_or_file_or_a_repeated_file_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="b.csv lacks the column label"):
         release_of(spark, tmp_path, {"a.csv": "case_id,label\n", "b.csv": "case_id,Label\nA,M\n"})
     with pytest.raises(FileNotFoundError, match="c.csv"):
         read_shard_files(spark, str(tmp_path), [ShardFile("c.csv", "kras_status", 1)])
+    with pytest.raises(ValueError, match="each file once"):
+        read_shard_files(spark, str(tmp_path), [ShardFile("a.csv", "kras_status", rank) for rank in (1, 2)])
 
 
 def test_a_stored_cohort_is_reused_unless_it_is_half_written(spark, tmp_path):

@@ -79,6 +79,11 @@ def test_an_identifier_is_not_accepted_as_a_category(spark):
         Preprocessor(Features(("id",), max_categories=5)).fit(spark.range(6))
 
 
+def test_a_feature_cannot_take_the_name_of_a_training_column():
+    with pytest.raises(ValueError, match="Rename weight"):
+        Features(numeric=("height", "weight"))
+
+
 def test_a_weight_of_two_equals_a_repeated_row(spark):
     cases = [("a", 0, 1.0), ("a", 1, 2.0), ("b", 0, 2.0), ("b", 1, 1.0)]
     rows = local_frame(spark, cases, "x string, label int, w double")
