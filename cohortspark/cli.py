@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from cohortspark.plans.crossval import run_cross_validation
 from cohortspark.plans.dropout import run_dropout_study
 from cohortspark.plans.experiment import run_experiment
 from cohortspark.plans.holdout import run_holdout_study
-from cohortspark.plans.inputs import load_saved_models, load_specs, screened_cohort
+from cohortspark.plans.inputs import load_saved_models, load_specs, run_screened
 from cohortspark.plans.intake import score_submissions
 from cohortspark.plans.logged import write_study_documents
 from cohortspark.plans.profile import run_profile
@@ -64,22 +65,21 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _regress(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit the class-balanced logistic regression and store its odds ratios."""
-    cohort = screened_cohort(spark, options.input, options.output).cohort
     name, fit = ("site_coefficients", site_coefficients) if options.per_site else ("coefficients", cohort_coefficients)
-    write_tables(spark, options.output, {name: fit(cohort)})
+    write_tables(spark, options.output, {name: run_screened(spark, options.input, options.output, fit)})
     _show_stored(spark, options, name)
 
 
 def _holdout(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the baseline network with its four improvements on held-out cases."""
-    run_holdout_study(screened_cohort(spark, options.input, options.output).cohort, options.output)
+    run_screened(spark, options.input, options.output, partial(run_holdout_study, output_folder=options.output))
     _show_stored(spark, options, "model_comparison")
 
 
 def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare all model configurations by repeated stratified cross-validation."""
-    cohort = screened_cohort(spark, options.input, options.output).cohort
-    run_cross_validation(cohort, load_specs(spark, options.input), options.output)
+    study = partial(run_cross_validation, specs=load_specs(spark, options.input), output_folder=options.output)
+    run_screened(spark, options.input, options.output, study)
     _show_stored(spark, options, "cv_leaderboard")
 
 

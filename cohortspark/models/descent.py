@@ -15,8 +15,8 @@ import numpy as np
 
 from cohortspark.models.blocks import Block
 
-# More replicas would hardly speed up an epoch, and each would learn less in it.
-MAX_REPLICAS = 16
+# With this many rows in a step, more replicas would hardly speed up an epoch, and each would learn less in it.
+ROWS_PER_STEP = 512
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _MASKS_PER_DRAW = 16
@@ -139,16 +139,19 @@ class Descent:
         return replicas.mean(axis=1), steps
 
     def batches(self, block: Block, random: np.random.Generator) -> Batches:
-        """Shuffle every training case of the block into one batch."""
+        """Shuffle every training case of the block into one batch.
+
+        Cases with equal inputs share a slot of their batch, unless dropout has to treat them differently.
+        """
         shuffled = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
-        replicas = min(max(1, len(shuffled) // (self.batch_size * self.min_steps)), MAX_REPLICAS)
+        slots = self.batch_size if self.dropout else len(set(block.row[shuffled[: self.batch_size]]))
+        replicas = max(1, min(len(shuffled) // (self.batch_size * self.min_steps), ROWS_PER_STEP // slots))
         # The last step is filled up with an extra example of weight 0.
         filler = len(block.cases)
         padded = np.pad(shuffled, (0, -len(shuffled) % (self.batch_size * replicas)), constant_values=filler)
         examples = np.ascontiguousarray(padded.reshape(-1, self.batch_size, replicas).mT, dtype=np.int32)
         examples.sort(axis=2)
         row, label, weight = (np.append(values, 0).take(examples) for values in (block.row, block.label, block.weight))
-        # Cases with equal inputs share a slot of the batch, unless dropout has to treat them differently.
         takes_slot = np.ones(examples.shape, dtype=bool)
         if not self.dropout:
             takes_slot[..., 1:] = row[..., 1:] != row[..., :-1]

@@ -121,8 +121,6 @@ class FittedModels:
     def collect(cls, features: Features, table: DataFrame) -> Self:
         """Fetch a table of `MODEL_SCHEMA`."""
         records = collect_bounded(table, MAX_SCORING_MODELS, "models to score with")
-        if not records:
-            raise ValueError("Training needs cases of both classes, but there are no cases.")
         return cls(features, {record["fit"]: Model.from_record(record) for record in records})
 
     @property

@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple, Self
 
 import numpy as np
 
-from cohortspark.functions.metrics import AUC_BINS, LOSS_CLIP
+from cohortspark.functions.metrics import AUC_BINS, DEFAULT_THRESHOLD, LOSS_CLIP
 from cohortspark.models.blocks import Block, Sums
 from cohortspark.models.descent import Descent
 from cohortspark.models.encoding import Encoder
@@ -50,11 +50,6 @@ class Tally(NamedTuple):
     weighted: np.ndarray
     bins: np.ndarray
 
-    @classmethod
-    def unpack(cls, packed: np.ndarray) -> Self:
-        """Split the single array in which the three travel and are added up."""
-        return cls(*np.split(packed, [3, 6], axis=1))
-
     @property
     def cases(self) -> float:
         """The size of the split."""
@@ -107,6 +102,7 @@ class Network(SummingLearner[NetworkState]):
     epochs_per_pass: int = 25
     seed: int = SEED
 
+    # An epoch visits every training case, and an example with validation cases only still takes up a row.
     size = "sum(greatest(cases, 1))"
 
     def prepare(self, block: Block) -> Block:
@@ -134,11 +130,13 @@ class Network(SummingLearner[NetworkState]):
             adam, steps = self.descent.run_epoch(adam, steps, block, random)
             trail[offset] = adam[0]
         sums = {"cases": cases, "adam": cases * adam, "steps": cases * steps, "trail": cases * trail}
-        return sums | {"tallies": self._tally(state.unmeasured, block)}
+        return sums | self._tally(state.unmeasured, block)
 
     def advance(self, state: NetworkState, sums: Sums) -> NetworkState:
-        for offset, (parameters, tallies) in enumerate(zip(state.unmeasured, sums["tallies"]), start=1):
-            state = self._record(state, state.epochs - len(state.unmeasured) + offset, parameters, tallies)
+        first = state.epochs - len(state.unmeasured) + 1
+        for offset, parameters in enumerate(state.unmeasured):
+            train, val = map(Tally, *(sums[name][offset] for name in Tally._fields))
+            state = self._record(state, first + offset, parameters, train, val)
         adam, trail = ((sums[name] / sums["cases"]).astype(np.float32) for name in ("adam", "trail"))
         return replace(
             state,
@@ -159,26 +157,25 @@ class Network(SummingLearner[NetworkState]):
         epochs = min(self.epochs_per_pass, self.max_epochs - state.epochs)
         return min(epochs, self.stopping.patience - state.stale - len(state.unmeasured)) if self.stopping else epochs
 
-    def _tally(self, trail: np.ndarray, block: Block) -> np.ndarray:
-        """The block's packed `Tally` by `[epoch][train or val]`."""
-        cases = [block.by_class(counts) for counts in (block.cases, block.val_cases)]
-        weights = [block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)]
-        tallies = []
+    def _tally(self, trail: np.ndarray, block: Block) -> Sums:
+        """The block's share of each field of `Tally`, by `[epoch][train or val]`."""
+        cases = np.stack([block.by_class(counts) for counts in (block.cases, block.val_cases)])
+        weights = np.stack([block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)])
+        sums = {name: [] for name in Tally._fields}
         for parameters in trail:
             chance = sigmoid(self.descent.logits(parameters, block.x).astype(float))
+            loss_by_label = -np.log(np.stack([1 - chance, chance]).clip(LOSS_CLIP, 1 - LOSS_CLIP))
+            per_case = np.stack(np.broadcast_arrays(1.0, chance > DEFAULT_THRESHOLD, loss_by_label), axis=1)
             bins = np.maximum(np.ceil(AUC_BINS * chance).astype(int), 1) - 1
-            loss = -np.log(np.stack([1 - chance, chance]).clip(LOSS_CLIP, 1 - LOSS_CLIP))
-            per_case = np.stack(np.broadcast_arrays(1.0, chance > 0.5, loss), axis=1)
-            splits = []
-            for amounts in zip(cases, weights):
-                sums = [np.vecdot(per_case, amount[:, None]) for amount in amounts]
-                splits.append(np.hstack([*sums, [np.bincount(bins, counts, AUC_BINS) for counts in amounts[0]]]))
-            tallies.append(splits)
-        return np.array(tallies)
-
-    def _record(self, state: NetworkState, epoch: int, parameters: np.ndarray, tallies: np.ndarray) -> NetworkState:
+            sums["counted"].append(np.vecdot(per_case, cases[:, :, None]))
+            sums["weighted"].append(np.vecdot(per_case, weights[:, :, None]))
+            sums["bins"].append([[np.bincount(bins, counts, AUC_BINS) for counts in split] for split in cases])
+        return {name: np.array(by_epoch) for name, by_epoch in sums.items()}
+
+    def _record(
+        self, state: NetworkState, epoch: int, parameters: np.ndarray, train: Tally, val: Tally
+    ) -> NetworkState:
         """Add one measured epoch to the history and apply the stopping rule to it."""
-        train, val = map(Tally.unpack, tallies)
         rates = self.descent.penalty_rates(state.inputs, min(self.descent.batch_size, train.cases))
         penalty = float(rates @ parameters.astype(float) ** 2)
         splits = {"train": train, "val": val} if val.cases else {"train": train}

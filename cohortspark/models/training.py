@@ -72,8 +72,10 @@ class TrainingSets:
             F.expr("any(label IS NULL OR label NOT IN (0, 1)) AS invalid"),
         )
         fits, largest, lopsided, invalid = per_fit.selectExpr(
-            "count(*)", "nvl(max(size), 0)", "min(IF(two_classes, NULL, fit))", "any(invalid)"
+            "count(*)", "max(size)", "min(IF(two_classes, NULL, fit))", "any(invalid)"
         ).first()
+        if not fits:
+            raise ValueError("Training needs cases of both classes, but there are no cases.")
         if invalid:
             raise ValueError("Every label must be 0 or 1.")
         if lopsided is not None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortspark.functions.values import finite, is_missing, row_count
-from cohortspark.operators.lookup import attach
+from cohortspark.operators.lookup import join_null_safe
 from cohortspark.operators.ranking import medians
 
 MAX_CATEGORIES = 2_000
@@ -64,15 +64,24 @@ def numeric_statistics(
 ) -> DataFrame:
     """The `median` of each column, and its `mean` and population `sd` once missing values are that median."""
     group = [*by, "column_name"]
-    middle = exact_medians(rows, columns, by, count).withColumnRenamed("observed", "uses")
-    # Moments about the median lose no precision, and are exactly 0 for a constant column.
+    # Spark's variance is stable but takes no weights, so rows that count equally are summarised together.
+    parts = (
+        _numbers(rows, columns, by, count)
+        .groupBy(*group, "cases")
+        .agg(
+            F.expr("cases * count(*) AS size"),
+            F.expr("cases * count(value) AS known"),
+            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS centre"),
+            F.expr("var_pop(value) AS variance"),
+        )
+    )
+    # Filled values add nothing to the moments about the median, and a constant column gives exactly 0.
     return (
-        attach(_numbers(rows, columns, by, count), middle, group, "inner")
-        .withColumn("offset", F.expr("coalesce(value - median, 0)"))
+        join_null_safe(parts, exact_medians(rows, columns, by, count), group, "inner")
         .groupBy(*group, "median")
         .agg(
-            F.expr("sum(cases * offset) / sum(cases) AS shift"),
-            F.expr("sum(cases * offset * offset) / sum(cases) AS square"),
+            F.expr("sum(known * (centre - median)) / sum(size) AS shift"),
+            F.expr("sum(known * (variance + pow(centre - median, 2))) / sum(size) AS square"),
         )
         .select(*group, "median", F.expr("median + shift AS mean"), F.expr("sqrt(square - shift * shift) AS sd"))
     )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.domain import OUTCOME
 from cohortspark.functions.metrics import CELLS, METRICS, at_or_above
 from cohortspark.models import presets
 from cohortspark.models.saved import saved_models_table
+from cohortspark.operators.labels import screen_labels
 from cohortspark.operators.metrics import metric_block
+from cohortspark.plans.build import load_cohort
 from cohortspark.plans.experiment import metric_entry
 from cohortspark.plans.holdout import history_table, split_cohort, train_class_weights
-from cohortspark.plans.inputs import screened_cohort
 from cohortspark.runtime import collect_bounded, local_frame, materialize
 from cohortspark.sources.outputs import Output, write_tables
 
@@ -19,7 +21,8 @@ RESULTS = "dropout_results"
 
 def run_dropout_study(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Return each network's test metrics. Writes `dropout_results`, `training_history` and `dropout_models`."""
-    cohort, invalid_labels = screened_cohort(spark, input_folder, output_folder)
+    cohort = load_cohort(spark, input_folder, output_folder)
+    invalid_labels = screen_labels(cohort, OUTCOME, output_folder)
     holdout = split_cohort(cohort)
     fitted = holdout.fit_all(NETWORKS)
     models = {name: result.model for name, result in fitted.items()}

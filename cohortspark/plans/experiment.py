@@ -4,14 +4,17 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.domain import OUTCOME
 from cohortspark.functions.metrics import METRICS
 from cohortspark.models import presets
+from cohortspark.operators.labels import screen_labels
 from cohortspark.operators.metrics import classification_report
 from cohortspark.operators.splits import SPLITS, split_summary
 from cohortspark.operators.summaries import cv_summary
+from cohortspark.plans.build import load_cohort
 from cohortspark.plans.crossval import FOLDS, REPEATS, run_cross_validation
 from cohortspark.plans.holdout import HoldoutStudy, run_holdout_study, train_class_weights
-from cohortspark.plans.inputs import load_specs, screened_cohort
+from cohortspark.plans.inputs import load_specs
 from cohortspark.plans.profile import run_profile
 from cohortspark.runtime import collect_bounded, local_frame, run_concurrently
 from cohortspark.sources.outputs import Output
@@ -23,13 +26,13 @@ _DETAILS = ("confusion_matrix", "report", "set_aside")
 
 def run_experiment(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Run the three studies side by side, write their tables and `results`, and return its headline figures."""
-    cohort, invalid_labels = screened_cohort(spark, input_folder, output_folder)
-    specs = load_specs(spark, input_folder)
-    folds, study, profile = run_concurrently(
+    cohort, specs = load_cohort(spark, input_folder, output_folder), load_specs(spark, input_folder)
+    folds, study, profile, invalid_labels = run_concurrently(
         spark,
         lambda: run_cross_validation(cohort, specs, output_folder),
         lambda: run_holdout_study(cohort, output_folder),
         lambda: run_profile(cohort, output_folder),
+        lambda: screen_labels(cohort, OUTCOME, output_folder),
     )
     output = Output(spark, f"{output_folder}/{RESULTS}")
     output.write_document(

@@ -1,7 +1,6 @@
 """What jobs start from: a screened cohort, the configurations to compare, and the models to score with."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +9,18 @@ from cohortspark.models.presets import DEFAULT_SPECS, specs_from_table
 from cohortspark.models.validation import ModelSpec
 from cohortspark.operators.labels import screen_labels
 from cohortspark.plans.build import load_cohort
+from cohortspark.runtime import Result, run_concurrently
 from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import Output
 from cohortspark.sources.tables import SCHEMAS, read_table, table_path
 
 
-class Screened(NamedTuple):
-    """A whole cohort, and how many of its cases no model can use."""
-
-    cohort: DataFrame
-    invalid_labels: int
-
-
-def screened_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> Screened:
-    """Load the cohort, building it if need be, and quarantine and count the cases without a valid label."""
+def run_screened(
+    spark: SparkSession, input_folder: str, output_folder: str, job: Callable[[DataFrame], Result]
+) -> Result:
+    """Run `job` on the cohort, while the cases without a valid label are quarantined and counted alongside."""
     cohort = load_cohort(spark, input_folder, output_folder)
-    return Screened(cohort, screen_labels(cohort, OUTCOME, output_folder))
+    return run_concurrently(spark, lambda: job(cohort), lambda: screen_labels(cohort, OUTCOME, output_folder))[0]
 
 
 def load_specs(spark: SparkSession, input_folder: str) -> Sequence[ModelSpec]:

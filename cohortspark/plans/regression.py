@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.domain import OUTCOME, SITE
+from cohortspark.models.fitted import MODEL_SCHEMA
 from cohortspark.models.learner import examples_of
 from cohortspark.models.logistic import coefficient_table
 from cohortspark.models.presets import BALANCED_LOGISTIC, MARKER_FEATURES
 from cohortspark.operators.labels import labelled
 from cohortspark.operators.lookup import attach
-from cohortspark.runtime import materialize
+from cohortspark.runtime import local_frame, materialize
 
 
 def cohort_coefficients(cohort: DataFrame) -> DataFrame:
     """The coefficient and odds ratio of every feature, fitted on all labelled cases. Fails if a class has none."""
-    examples = materialize(examples_of(labelled(cohort, OUTCOME), MARKER_FEATURES))
-    if examples.isEmpty():
-        raise ValueError("Training needs cases of both classes, but there are no cases.")
+    examples = examples_of(labelled(cohort, OUTCOME), MARKER_FEATURES)
     return coefficient_table(BALANCED_LOGISTIC.fit_table(examples, MARKER_FEATURES)).drop("fit")
 
 
@@ -25,4 +24,8 @@ def site_coefficients(cohort: DataFrame) -> DataFrame:
     examples = materialize(examples_of(labelled(cohort, OUTCOME).dropna(subset=[SITE]), MARKER_FEATURES, F.col(SITE)))
     sites = examples.groupBy("fit").agg(F.expr("count(*) AS uses"), F.expr("min(label) < max(label) AS two_classes"))
     usable = attach(examples, sites.where("two_classes").drop("two_classes"), ["fit"], "inner")
-    return coefficient_table(BALANCED_LOGISTIC.fit_table(usable, MARKER_FEATURES)).withColumnRenamed("fit", SITE)
+    if usable.isEmpty():
+        models = local_frame(cohort.sparkSession, [], MODEL_SCHEMA)
+    else:
+        models = BALANCED_LOGISTIC.fit_table(usable, MARKER_FEATURES)
+    return coefficient_table(models).withColumnRenamed("fit", SITE)

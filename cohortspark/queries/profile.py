@@ -43,6 +43,15 @@ def _rates_sql(name: str, conditions: dict[str, str], source: str) -> str:
     )
 
 
+def _null_counts_sql(group: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT {group} '{name}' AS column_name, count(*) AS n_rows,
+            count(*) FILTER ({name} IS NULL {f"OR isnan({name})" if name in NUMBERS else ""}) AS n_null
+        FROM cohort_cases GROUP BY {group} ()"""
+        for name in (*WIDE_COLUMNS, *NUMBERS)
+    )
+
+
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Count the cohort's rows and columns."""
     return profile.shape(_cohort(spark, folder))
@@ -56,12 +65,7 @@ def null_counts_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return profile.null_counts(_cohort(spark, folder), [*WIDE_COLUMNS, *NUMBERS], [SITE])
 
 
-NULL_COUNTS_BY_SITE_SQL = " UNION ALL ".join(
-    f"""SELECT site_id, '{name}' AS column_name, count(*) AS n_rows,
-        count(*) FILTER ({name} IS NULL {"OR isnan(age_years)" * (name == "age_years")}) AS n_null
-    FROM cohort_cases GROUP BY site_id"""
-    for name in (*WIDE_COLUMNS, *NUMBERS)
-)
+NULL_COUNTS_BY_SITE_SQL = _null_counts_sql("site_id,")
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +73,7 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.null_counts(_cohort(spark, folder), [*WIDE_COLUMNS, *NUMBERS])
 
 
-NULL_COUNTS_SQL = f"""
-SELECT column_name, sum(n_rows)::BIGINT AS n_rows, sum(n_null)::BIGINT AS n_null
-FROM ({NULL_COUNTS_BY_SITE_SQL}) GROUP BY ALL"""
+NULL_COUNTS_SQL = _null_counts_sql("")
 
 
 def missingness_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortspark.domain import KEY, MARKERS, OUTCOME, SITE
 from cohortspark.operators import splits, weights
 from cohortspark.operators.labels import labelled, select_for_modelling
-from cohortspark.plans.inputs import screened_cohort
+from cohortspark.plans.inputs import run_screened
 from cohortspark.runtime import work_folder
 from cohortspark.sources.tables import read_table, table_path
 
@@ -34,8 +34,11 @@ def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_val_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split the cohort 70/15/15 with exact stratified sizes, setting aside the cases without a valid label."""
-    cohort = screened_cohort(spark, folder, work_folder(spark, "split")).cohort
-    return splits.train_val_test_split(labelled(cohort, OUTCOME).select(KEY, "label"), KEY)
+
+    def split(cohort: DataFrame) -> DataFrame:
+        return splits.train_val_test_split(labelled(cohort, OUTCOME).select(KEY, "label"), KEY)
+
+    return run_screened(spark, folder, work_folder(spark, "split"), split)
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +50,9 @@ SPLIT_SUMMARY_SQL = f"""
 WITH sizes AS (
     SELECT count(*) AS cases, count(*) FILTER ({OUTCOME} = 0) AS alive FROM cohort_cases WHERE {OUTCOME} IN (0, 1)),
 drawn AS (
-    SELECT *, (3 * cases + 19) // 20 AS test, (2 * test * alive + cases) // (2 * cases) AS test_alive,
+    SELECT *, (3 * cases + 19) // 20 AS test, (2 * test * alive + cases) // greatest(2 * cases, 1) AS test_alive,
         cases - test AS rest, (3 * rest + 16) // 17 AS val,
-        (2 * val * (alive - test_alive) + rest) // (2 * rest) AS val_alive
+        (2 * val * (alive - test_alive) + rest) // greatest(2 * rest, 1) AS val_alive
     FROM sizes)
 SELECT split, n, n - survivors AS positives, positives / nullif(n, 0) AS pos_frac
 FROM drawn, LATERAL (VALUES ('test', test, test_alive), ('val', val, val_alive),

@@ -1,5 +1,6 @@
 """Single models fitted on the cohort. Each query first sets aside and counts the cases without a valid label."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.ml import Pipeline
@@ -10,17 +11,17 @@ from cohortspark.domain import KEY, MARKERS, NUMBERS, OUTCOME
 from cohortspark.functions.metrics import above, at_or_above
 from cohortspark.models import presets
 from cohortspark.models.fitted import Fitted, FittedModels
-from cohortspark.models.resumable import fit_resumably
+from cohortspark.models.resumable import TrainingRun, fit_resumably
 from cohortspark.models.stages import Classifier, ModeImputer
 from cohortspark.models.validation import Holdout, ModelSpec
 from cohortspark.operators.labels import labelled, screen_labels
 from cohortspark.operators.splits import train_val_test_split
 from cohortspark.plans import holdout as holdout_plan
 from cohortspark.plans.build import build_cohort
-from cohortspark.plans.inputs import screened_cohort
+from cohortspark.plans.inputs import run_screened
 from cohortspark.plans.intake import submissions
 from cohortspark.plans.regression import cohort_coefficients, site_coefficients
-from cohortspark.runtime import run_concurrently, work_folder
+from cohortspark.runtime import Result, run_concurrently, work_folder
 from cohortspark.sources.outputs import Output
 from cohortspark.sources.shards import read_release
 from cohortspark.sources.tables import read_table
@@ -28,12 +29,12 @@ from cohortspark.sources.tables import read_table
 INTERRUPTED_AFTER_EPOCH = 10
 
 
-def _screened(spark: SparkSession, folder: str) -> DataFrame:
-    return screened_cohort(spark, folder, work_folder(spark, "training")).cohort
+def _on_cohort(spark: SparkSession, folder: str, job: Callable[[DataFrame], Result]) -> Result:
+    return run_screened(spark, folder, work_folder(spark, "training"), job)
 
 
 def _fit_on_train(spark: SparkSession, folder: str, spec: ModelSpec) -> tuple[Holdout, Fitted]:
-    holdout = holdout_plan.split_cohort(_screened(spark, folder), spec.features.columns)
+    holdout = _on_cohort(spark, folder, lambda cohort: holdout_plan.split_cohort(cohort, spec.features.columns))
     return holdout, holdout.fit(spec)
 
 
@@ -48,12 +49,12 @@ def _network_scores(holdout: Holdout, fitted: FittedModels, predicted: Column) -
 
 def logreg_balanced(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the class-balanced logistic regression on all labelled cases and return its coefficients."""
-    return cohort_coefficients(_screened(spark, folder))
+    return _on_cohort(spark, folder, cohort_coefficients)
 
 
 def logreg_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one class-balanced logistic regression for every site, large or tiny, in one job."""
-    return site_coefficients(_screened(spark, folder))
+    return _on_cohort(spark, folder, site_coefficients)
 
 
 def build_and_fit_logreg(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,15 +67,15 @@ def build_and_fit_logreg(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_and_score_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Fit preprocessing and a balanced logistic regression on numbers and markers, then score the new cases."""
-    cases = labelled(_screened(spark, folder), OUTCOME)
-    model = Classifier(presets.BALANCED_LOGISTIC, presets.CLINICAL_FEATURES).fit(cases)
+    classifier = Classifier(presets.BALANCED_LOGISTIC, presets.CLINICAL_FEATURES)
+    model = _on_cohort(spark, folder, lambda cohort: classifier.fit(labelled(cohort, OUTCOME)))
     intake = submissions(read_table(spark, folder, "intake_cases"), [KEY, *MARKERS, *NUMBERS])
     return model.transform(intake).select("intake_id", KEY, "score", "prediction")
 
 
 def fit_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit filling and the balanced logistic regression as one `Pipeline` on the train split; score every case."""
-    cases = train_val_test_split(labelled(_screened(spark, folder), OUTCOME), KEY)
+    cases = _on_cohort(spark, folder, lambda cohort: train_val_test_split(labelled(cohort, OUTCOME), KEY))
     stages = [ModeImputer(MARKERS), Classifier(presets.BALANCED_LOGISTIC, presets.MARKER_FEATURES)]
     model = Pipeline(stages=stages).fit(cases.where("split = 'train'"))
     return model.transform(cases).select(KEY, "split", "label", "score", "prediction")
@@ -143,10 +144,10 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Score every case with an unbroken dropout fit, and with one that stopped after epoch 10 and was restarted."""
     network, features = replace(presets.DROPOUT_NETWORK, epochs_per_pass=1), presets.MARKER_FEATURES
-    holdout = holdout_plan.split_cohort(_screened(spark, folder))
+    holdout = _on_cohort(spark, folder, holdout_plan.split_cohort)
     examples, store = holdout.examples(features), work_folder(spark, "training-state")
 
-    def stop_and_restart():
+    def stop_and_restart() -> TrainingRun:
         fit_resumably(network, examples, features, f"{store}/resumed", stop_after=INTERRUPTED_AFTER_EPOCH)
         return fit_resumably(network, examples, features, f"{store}/resumed")
 
