@@ -1,6 +1,6 @@
 """Network fits that survive the loss of the whole application."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,7 +66,7 @@ def _fingerprint(examples: DataFrame) -> int:
 
 
 def _plain(state: NetworkState) -> dict:
-    return asdict(state) | {name: getattr(state, name).tolist() for name in _ARRAYS}
+    return vars(state) | {name: getattr(state, name).tolist() for name in _ARRAYS}
 
 
 def _read_state(plain: dict) -> NetworkState:

@@ -143,25 +143,24 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Score every case with an unbroken dropout fit, and with one that stopped after epoch 10 and was restarted."""
+    # One epoch per pass, so that the state is stored after every single epoch.
     network, features = replace(presets.DROPOUT_NETWORK, epochs_per_pass=1), presets.MARKER_FEATURES
     holdout = _on_cohort(spark, folder, holdout_plan.split_cohort)
     examples, store = holdout.examples(features), work_folder(spark, "training-state")
 
     def stop_and_restart() -> TrainingRun:
-        fit_resumably(network, examples, features, f"{store}/resumed", stop_after=INTERRUPTED_AFTER_EPOCH)
-        return fit_resumably(network, examples, features, f"{store}/resumed")
+        fit_resumably(network, examples, features, store, stop_after=INTERRUPTED_AFTER_EPOCH)
+        return fit_resumably(network, examples, features, store)
 
-    straight, resumed = run_concurrently(
-        spark, lambda: fit_resumably(network, examples, features, f"{store}/straight"), stop_and_restart
-    )
-    scored = resumed.fitted.score(straight.fitted.score(holdout.cases).withColumnRenamed("score", "score_straight"))
+    straight, resumed = run_concurrently(spark, lambda: network.fit(examples, features), stop_and_restart)
+    scored = resumed.fitted.score(straight.score(holdout.cases).withColumnRenamed("score", "score_straight"))
     return scored.select(
         KEY,
         "split",
         "label",
         "score_straight",
         F.col("score").alias("score_resumed"),
-        F.lit(straight.fitted.model.iterations).alias("epochs_straight"),
+        F.lit(straight.model.iterations).alias("epochs_straight"),
         F.lit(resumed.fitted.model.iterations).alias("epochs_resumed"),
         F.lit(resumed.first_epoch).alias("resumed_at"),
     )
