@@ -8,7 +8,7 @@ single epoch although the data is read far less often. No epoch is run unless th
 
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
-from typing import Literal, NamedTuple, Self
+from typing import Literal, NamedTuple
 
 import numpy as np
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,23 @@ class UpsertTable:
     wins on reading, which makes it harmless to apply a batch again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]):
-        self._spark, self._schema, self._keys = spark, schema, list(keys)
+    def __init__(self, spark: SparkSession, folder: str):
+        """Open the table that `create` made in `folder`."""
+        layout = Output(spark, f"{folder}/layout").read_document()
+        self._spark, self._schema, self._keys = spark, StructType.fromDDL(layout["columns"]), layout["keys"]
         self._output, self._files = Output(spark, folder), Files(spark, folder)
 
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> Self:
+        """Make an empty table, or open the one that is there if it has the same columns and keys."""
+        stored = Output(spark, f"{folder}/layout")
+        layout = {"columns": schema.toNullable().toDDL(), "keys": list(keys)}
+        if not stored.exists():
+            stored.write_document(layout)
+        elif stored.read_document() != layout:
+            raise ValueError(f"The table in {folder} has other columns or keys.")
+        return cls(spark, folder)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. Every so often, fold all changes into a snapshot."""
         self._output.publish(lambda path: rows.write.parquet(f"{path}/changes"))
@@ -47,9 +61,7 @@ class UpsertTable:
         reader, parts = self._spark.read.schema(self._schema), self._live_parts()
         if len(parts) <= 1:
             return reader.parquet(*parts)
-        aged = (
-            reader.parquet(path).selectExpr("struct(*) AS row", f"{age} AS age") for age, path in enumerate(parts)
-        )
+        aged = (reader.parquet(path).selectExpr("struct(*) AS row", f"{age} AS age") for age, path in enumerate(parts))
         keys = (F.col("row")[name] for name in self._keys)
         return reduce(DataFrame.union, aged).groupBy(*keys).agg(F.min_by("row", "age").alias("row")).select("row.*")
 
@@ -78,7 +90,7 @@ class Sinks:
 
     def upsert(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> tuple[StreamingQuery, UpsertTable]:
         """Write the rows of a streaming aggregate that each batch changes to the table `name`."""
-        table = UpsertTable(aggregate.sparkSession, self.path(name), aggregate.schema, keys)
+        table = UpsertTable.create(aggregate.sparkSession, self.path(name), aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
         return self._start(aggregate, writer, name), table
 

@@ -4,6 +4,8 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 from cohortspark.queries import streams
 from cohortspark.runtime import local_frame
@@ -67,11 +69,35 @@ def test_live_missingness_counts_utc_days_in_any_time_zone(spark, odd_tables, tm
 
 def test_an_upsert_table_keeps_the_newest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_CHANGE_SETS", 2)
-    schema, expected = "key string, value int", {}
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"])
+    schema, expected = StructType.fromDDL("key string, value int"), {}
+    table = UpsertTable.create(spark, str(tmp_path), schema, ["key"])
     assert table.read().collect() == []
     for changes in [{"a": 1, None: 1}, {"b": 2}, {"a": None}, {}, {None: 5, "c": 5}, {"b": 6}]:
         table.upsert(local_frame(spark, changes.items(), schema))
         expected |= changes
         assert rows_of(table.read()) == rows_of(local_frame(spark, expected.items(), schema))
     assert len(list(tmp_path.glob("*/snapshot"))) == 2
+    with pytest.raises(ValueError, match="other columns or keys"):
+        UpsertTable.create(spark, str(tmp_path), schema, ["value"])
+
+
+def test_a_running_stream_keeps_its_state_on_disk_and_its_table_readable(spark, tmp_path):
+    def deliver(part: int):
+        row = {"study_id": 1, "model": "m", "split": "test", "label": 1, "score": 0.9}
+        write_table(tmp_path / "new.parquet", "holdout_scores", [row] * 3)
+        (tmp_path / "new.parquet").rename(tmp_path / "holdout_scores.parquet" / f"{part}.parquet")
+
+    (tmp_path / "holdout_scores.parquet").mkdir()
+    settings = spark.conf.getAll
+    scores = stream_table(spark, str(tmp_path), "holdout_scores")
+    job = jobs.maintain_metrics(scores, Sinks(f"{tmp_path}/out", "1 second"))
+    try:
+        reader = UpsertTable(spark, f"{tmp_path}/out/live_metrics")
+        for part in (1, 2):
+            deliver(part)
+            job.queries[0].processAllAvailable()
+            assert [row.tp for row in reader.read().collect()] == [3 * part]
+        assert "rocksdb" in job.queries[0].lastProgress.json
+    finally:
+        job.stop()
+    assert spark.conf.getAll == settings
