@@ -1,6 +1,6 @@
 """The hold-out study: a baseline network against four improvements, on one train, val and test split."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +64,7 @@ def run_holdout_study(cohort: DataFrame, output_folder: str) -> HoldoutStudy:
     scores = holdout.held_out_scores(fitted)
     val_scores = scores.where("split = 'val'")
     points = materialize(operating_points(val_scores, ["model"], "cases"))
-    tuned = collect_bounded(points.where("point = 'tuned'"), len(models), "thresholds")
-    thresholds = {row["model"]: row["threshold"] for row in tuned}
-
-    variants = [(name, name, False, DEFAULT_THRESHOLD, model.iterations) for name, model in models.items()]
-    for name, base in presets.TUNED_VARIANTS.items():
-        variants.append((name, base, True, thresholds[base], models[base].iterations))
-    variants = local_frame(spark, variants, "model string, base string, is_tuned boolean, threshold double, epochs int")
-    # The broadcast has one row per variant.
-    variant_scores = scores.withColumnRenamed("model", "base").join(F.broadcast(variants), "base")
-    predicted = F.when(F.col("is_tuned"), at_or_above(F.col("threshold"))).otherwise(above())
-    blocks = metric_block(variant_scores, [*variants.columns, "split"], predicted, "cases")
-    metrics = materialize(
-        blocks.select("model", "split", "n", F.expr("tp + fn AS positives"), "threshold", *CELLS, *METRICS, "epochs")
-    )
+    metrics = materialize(_evaluate_variants(scores, models, points))
 
     is_regularised = F.col("model") == presets.REGULARISED.name
     tables = {
@@ -90,3 +77,20 @@ def run_holdout_study(cohort: DataFrame, output_folder: str) -> HoldoutStudy:
     }
     write_tables(spark, output_folder, tables)
     return HoldoutStudy(holdout, metrics)
+
+
+def _evaluate_variants(scores: DataFrame, models: Mapping[str, Model], points: DataFrame) -> DataFrame:
+    """The metrics of each model at the default threshold, and of each tuned variant at its base's tuned point."""
+    tuned = collect_bounded(points.where("point = 'tuned'"), len(models), "thresholds")
+    thresholds = {row["model"]: row["threshold"] for row in tuned}
+    rows = [(name, name, False, DEFAULT_THRESHOLD, model.iterations) for name, model in models.items()]
+    for name, base in presets.TUNED_VARIANTS.items():
+        rows.append((name, base, True, thresholds[base], models[base].iterations))
+    schema = "model string, base string, is_tuned boolean, threshold double, epochs int"
+    variants = local_frame(scores.sparkSession, rows, schema)
+
+    # The broadcast has one row per variant.
+    variant_scores = scores.withColumnRenamed("model", "base").join(F.broadcast(variants), "base")
+    predicted = F.when(F.col("is_tuned"), at_or_above(F.col("threshold"))).otherwise(above())
+    blocks = metric_block(variant_scores, [*variants.columns, "split"], predicted, "cases")
+    return blocks.select("model", "split", "n", F.expr("tp + fn AS positives"), "threshold", *CELLS, *METRICS, "epochs")

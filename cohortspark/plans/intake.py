@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from cohortspark.domain import INTERACTIONS, KEY, MARKERS, NUMBERS
 from cohortspark.functions.metrics import above
 from cohortspark.models.saved import score_with_saved_models
+from cohortspark.operators.copies import drop_copies
 
 
 def submissions(intake: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `intake_id` and `columns` of every submission once. Rows with the same id are copies."""
-    rows = intake.select("intake_id", *columns)
-    # A stream should remember ids only, whereas a table is deduplicated faster on whole rows.
-    return rows.dropDuplicates(["intake_id"]) if rows.isStreaming else rows.distinct()
+    return drop_copies(intake.select("intake_id", *columns), ["intake_id"])
 
 
 def score_submissions(intake: DataFrame, saved_models: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortspark.functions.values import NULL_WORDS
+from cohortspark.operators.copies import drop_copies
 from cohortspark.runtime import collect_bounded, local_frame, map_concurrently
 from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import CSV_READ_OPTIONS
@@ -63,7 +64,7 @@ class Release:
     def keyless_lines(self) -> DataFrame:
         """The lines of listed files that name no case, once each and as delivered."""
         keyless = self._listed().where("case_id IS NULL OR array_contains(null_values, case_id)")
-        return keyless.select("file_name", "line_no", "case_id", "label").distinct()
+        return drop_copies(keyless.select("file_name", "line_no", "case_id", "label"), ["file_name", "line_no"])
 
     def _listed(self) -> DataFrame:
         return self.rows.join(F.broadcast(self.manifest_table()), "file_name")

@@ -22,7 +22,7 @@ from cohortspark.functions.metrics import (
 )
 from cohortspark.operators.profile import null_counts
 from cohortspark.plans.build import MISSING_KEYS, merge_release
-from cohortspark.plans.intake import score_submissions
+from cohortspark.plans.intake import score_submissions, submissions
 from cohortspark.plans.logged import MODEL_SPLIT, usable
 from cohortspark.sources.shards import Release
 from cohortspark.streaming.sinks import Sinks
@@ -37,9 +37,10 @@ class RunningJob:
 
     def result(self) -> DataFrame:
         """Wait for the job to end and return its table. If one query fails, the others are stopped."""
+        running = self.queries
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()
@@ -81,7 +82,7 @@ def maintain_metrics(scores: DataFrame, sinks: Sinks) -> RunningJob:
 def track_missingness(intake: DataFrame, sinks: Sinks) -> RunningJob:
     """Keep each marker's null count by UTC day of sampling current in `live_missingness`."""
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(sampled_at) / 86400)))")
-    submissions = intake.dropDuplicates(["intake_id"]).withColumn("sampled_on", utc_day)
-    counts = null_counts(submissions, MARKERS, ["sampled_on"]).withColumnRenamed("n_rows", "n_cases")
+    cases = submissions(intake.withColumn("sampled_on", utc_day), ["sampled_on", *MARKERS])
+    counts = null_counts(cases, MARKERS, ["sampled_on"]).withColumnRenamed("n_rows", "n_cases")
     query, table = sinks.upsert(counts, "live_missingness", ["sampled_on", "column_name"])
     return RunningJob([query], table.read)
