@@ -6,30 +6,41 @@ only once. The ids are those that the library gives for the whole text.
 """
 
 import os
+import re
+import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from cohortspark.llm.batches import as_bytes, balanced_slices, buffers, offsets_of, spans
+from cohortspark.llm.batches import as_bytes, balanced_slices, buffers, offsets_of
 from cohortspark.sources.files import Files
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
-REMEMBERED_BYTES = 12 * 2**20
-LIBRARY_BATCH_BYTES = 2**16
-TEXT_BATCH_BYTES = 6 * 2**20
+REMEMBERED_SEGMENTS = 650_000
+REMEMBERED_ID_BYTES = 64
+LIBRARY_BATCH_BYTES = 2**12
+TEXT_BATCH_BYTES = 4 * 2**20
 
 # A tokenizer that encodes this text differently when it is cut gets its texts whole.
 _PROBE = " It's one of the  2 000 (or so) words,\tin a row \n\n as well as été à 東京 . <s> x "
 
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies spell each invisible byte with a character from U+0100 on, in order.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
+BatchEncoder = Callable[[list[str]], list[list[int]]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -67,31 +78,46 @@ def safe_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return safe
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark the points and commas after a small ASCII letter, and both sides of a line feed between visible ASCII."""
+    ends = np.zeros(len(data), bool)
+    ends[1:] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
+    feeds = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    feeds = feeds[(data[feeds - 1] - np.uint8(0x21) < 0x5E) & (data[feeds + 1] - np.uint8(0x21) < 0x5E)]
+    ends[feeds] = ends[feeds + 1] = True
+    return ends
+
+
 class Encoder:
-    """Encodes batches of texts without begin, end or padding tokens, remembering a bounded number of segments."""
+    """Encodes batches of texts without begin, end or padding tokens, remembering a bounded number of segments.
+
+    The libraries run on one thread, since Spark already runs a task per core.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode = _library_encoder(vocabulary)
         # SentencePiece puts a space before whatever it is given, so a segment must come without its own.
         self._drops_space = vocabulary.is_sentencepiece
-        self._known, self._ids, self._starts = pa.array([], pa.large_binary()), np.zeros(0, "<u4"), np.zeros(1, int)
+        self._encode, self._cuts_words = (_sentencepiece if self._drops_space else _tokenizers)(vocabulary.content)
+        self._known: dict[bytes, bytes] = {}
         self.cuts_texts = True
         self.cuts_texts = self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        numbers, bounds = self._segment_numbers(texts)
-        return np.diff(offsets_of(np.diff(self._starts)[numbers])[bounds])
+        encoded, numbers, bounds = self._encode_segments(texts)
+        return np.diff(offsets_of(pc.binary_length(encoded).to_numpy()[numbers])[bounds]) // 4
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
-        numbers, bounds = self._segment_numbers(texts)
-        sizes = np.diff(self._starts)[numbers]
-        return self._ids[spans(self._starts[numbers], sizes)], offsets_of(sizes)[bounds]
+        encoded, numbers, bounds = self._encode_segments(texts)
+        data, offsets = buffers(encoded.take(numbers))
+        return data.view("<u4"), offsets[bounds] // 4
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = buffers(texts)
         safe = safe_spaces(data, offsets) if self.cuts_texts else np.zeros(len(data), bool)
+        if self.cuts_texts and self._cuts_words:
+            safe |= word_ends(data)
         cuts = np.flatnonzero(safe)
         earlier_cuts = np.searchsorted(cuts, offsets)
         if self._drops_space:
@@ -100,31 +126,52 @@ class Encoder:
         parts = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, parts), earlier_cuts + np.arange(len(offsets))
 
-    def _segment_numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each segment's place among the known ones, after encoding those that are new."""
-        while self._known.nbytes - 8 * len(self._known) > REMEMBERED_BYTES:
-            # Frequent segments turn up early, so the older ones are those worth keeping.
-            kept = len(self._known) * 3 // 4
-            self._known, self._starts = self._known[:kept], self._starts[: kept + 1]
+    def _encode_segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The packed ids of the distinct segments, each segment's place among them, and the texts' offsets."""
         segments, bounds = self._segments(texts)
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        new, ids, sizes = coded.dictionary[known:], [self._ids[: self._starts[-1]]], [np.diff(self._starts)]
-        for rows in balanced_slices(new, LIBRARY_BATCH_BYTES):
-            encoded = self._encode([segment.decode(errors="replace") for segment in as_bytes(new[rows])])
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            sizes.append(np.fromiter(map(len, encoded), np.int64))
-        self._known, self._ids, self._starts = coded.dictionary, np.concatenate(ids), offsets_of(np.concatenate(sizes))
-        return coded.indices.to_numpy()[known:], bounds
-
-
-def _library_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[list[int]]]:
-    """The library's batch encoder on one thread, since Spark already runs a task per core."""
-    if vocabulary.is_sentencepiece:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.content)
-        return lambda texts: processor.encode(texts, num_threads=1)
+        coded = segments.dictionary_encode()
+        distinct = as_bytes(coded.dictionary).tolist()
+        encoded = list(map(self._known.get, distinct))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for rows in balanced_slices(coded.dictionary.take(pa.array(new, pa.int64())), LIBRARY_BATCH_BYTES):
+            found = self._encode([distinct[place].decode(errors="replace") for place in new[rows]])
+            for place, ids in zip(new[rows], found):
+                encoded[place] = packed = struct.pack(f"<{len(ids)}I", *ids)
+                if len(packed) <= REMEMBERED_ID_BYTES:
+                    self._known[distinct[place]] = packed
+        # Frequent segments turn up early, so the newest ones make room.
+        if len(self._known) > REMEMBERED_SEGMENTS:
+            for _ in range(len(self._known) - REMEMBERED_SEGMENTS * 3 // 4):
+                self._known.popitem()
+        return pa.array(encoded, pa.large_binary()), coded.indices.to_numpy(), bounds
+
+
+def _sentencepiece(content: bytes) -> tuple[BatchEncoder, bool]:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return lambda texts: processor.encode(texts, num_threads=1), False
+
+
+def _tokenizers(content: bytes) -> tuple[BatchEncoder, bool]:
+    """The encoder, and whether it is of the plain byte-level kind, which always splits at `word_ends` as well."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(vocabulary.content)
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
+    plain = all(re.fullmatch(r"<[^.,\s]*>", token.content) and not (token.lstrip or token.rstrip) for token in added)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if not (byte_level and plain and splitter.use_regex and not splitter.add_prefix_space):
+        return encode, False
+    merge = tokenizer.model.tokenize
+
+    def encode_segment(text: str) -> list[int]:
+        # The splitter would leave a lone word as it is, and takes longer to find that out than the merges do.
+        if _LATIN_WORD.fullmatch(text):
+            return [token.id for token in merge(text.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        return encode([text])[0]
+
+    return lambda texts: list(map(encode_segment, texts)), True
