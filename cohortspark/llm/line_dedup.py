@@ -1,30 +1,32 @@
 """Deleting blocks of lines that an earlier document already holds, by aligning pairs of documents.
 
-Every line is hashed and counted over the corpus. A document's partners are the first holders of its shared lines,
-so there are never more pairs than lines, however many documents share one. The partner of the rarest line is
-aligned first, since it is the likeliest source; those of commoner lines are aligned only if their lines are still
-left. No frequency is too high, so passages and copies that thousands of documents share are found as well.
+Every line is hashed and counted over the corpus; a line too short to be a block by itself is also hashed together
+with as many of the next as make one. A document's partners are the first holders of these anchors, so there are
+never more pairs than lines, however many documents share one. The partner of the rarest anchor is aligned first,
+since it is the likeliest source; the others are aligned only if their lines are still left. No frequency is too
+high, so passages and copies that thousands of documents share are found as well.
 """
 
+import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortspark.llm.batches import as_bytes
+from cohortspark.llm.batches import BATCH_BYTES, as_bytes, balanced_slices
 from cohortspark.llm.frames import column, salted_join, sieve, text_of, with_group_totals
 from cohortspark.llm.patience import common_blocks
 from cohortspark.operators.lookup import join_null_safe
 from cohortspark.runtime import materialize_columnar, ship_package
 
 MIN_BLOCK_CHARS = 32
-WHITE_SPACE = " \t\n\x0b\x0c\r"
 ROWS_PER_STEP = 256
 
 
@@ -42,10 +44,13 @@ def drop_repeated_blocks(
     as they are. Rows with equal ids do not count against each other, so repeated rows are treated alike. Columns
     named like the results are replaced, and all others are kept.
     """
+    if min_block_chars < 1:
+        raise ValueError("A block needs at least one character.")
     ship_package(docs.sparkSession)
     identity, own = ["id", "content"], [column(id_col), F.xxhash64(text_of(text_col))]
     texts = docs.select(*own, text_of(text_col)).toDF(*identity, "text").where("id IS NOT NULL")
-    edits = materialize_columnar(_aligned(materialize_columnar(_shared_lines(texts)), min_block_chars))
+    shared = materialize_columnar(_shared_lines(texts, min_block_chars))
+    edits = materialize_columnar(_aligned(shared, min_block_chars))
 
     suspects, untouched = sieve(docs, F.xxhash64(*own), edits.select(F.xxhash64(*identity).alias("key")))
     joined = join_null_safe(suspects.select(F.struct("*"), *own).toDF("row", *identity), edits, identity)
@@ -61,15 +66,34 @@ def _with_blocks(row: Column, blocks: Column) -> Column:
     return row.withField("n_removed_lines", removed).withField("removed_blocks", blocks).alias("row")
 
 
-def _shared_lines(texts: DataFrame) -> DataFrame:
-    """Per document, its `lines` that other documents hold too, each with its `first` holder and its `uses`."""
-    lines = texts.select("id", "content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    chars = F.length(F.btrim("line", F.lit(WHITE_SPACE))).alias("chars")
-    lines = materialize_columnar(lines.select("id", "content", "at", F.unhex(F.md5("line")).alias("hash"), chars))
+def _hashed_lines(text: bytes, min_block_chars: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each line, and the shortest block from each short one, as its place, `span` of lines, characters and hash."""
+    lines = text.split(b"\n")
+    chars = [len(line.strip().decode(errors="replace")) for line in lines]
+    before = [0, *accumulate(chars)]
+    for at, line in enumerate(lines):
+        yield at, 1, chars[at], xxhash.xxh3_128_digest(line)
+        if 0 < chars[at] < min_block_chars <= before[-1] - before[at]:
+            stop = bisect.bisect_left(before, before[at] + min_block_chars)
+            yield at, stop - at, before[stop] - before[at], xxhash.xxh3_128_digest(b"\n".join(lines[at:stop]))
+
+
+def _shared_lines(texts: DataFrame, min_block_chars: int) -> DataFrame:
+    """Per document, its hashed `lines` that other documents hold too, each with its `first` holder and `uses`."""
+    fields = "at int, span int, chars int, hash binary"
+    kind = pa.struct(to_arrow_schema(StructType.fromDDL(fields)))
+
+    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in balanced_slices(batch["text"], BATCH_BYTES)):
+            hashed = [list(_hashed_lines(text, min_block_chars)) for text in as_bytes(part["text"])]
+            yield part.drop_columns("text").append_column("lines", pa.array(hashed, pa.list_(kind)))
+
+    hashed = texts.mapInArrow(hash_lines, f"id {texts.dtypes[0][1]}, content long, lines array<struct<{fields}>>")
+    lines = materialize_columnar(hashed.select("id", "content", F.inline("lines")))
     totals = {"first": (F.min, "id"), "last": (F.max, "id"), "uses": (F.sum, F.lit(1))}
     shared = with_group_totals(lines, "hash", "id", totals).where("first < last")
     return shared.groupBy("id", "content").agg(
-        F.expr("sort_array(collect_set(struct(at, hash, chars, first, uses))) AS lines")
+        F.expr("sort_array(collect_set(struct(at, span, chars, hash, first, uses))) AS lines")
     )
 
 
@@ -77,7 +101,7 @@ def _aligned(shared: DataFrame, min_block_chars: int) -> DataFrame:
     """The `blocks` to delete from each document that has any. Its partners stream past it one by one."""
     pairs = (
         shared.select("id", "content", F.inline("lines"))
-        .where("first < id AND chars > 0")
+        .where(f"first < id AND chars >= {min_block_chars}")
         .groupBy("id", "content", F.col("first").alias("partner"))
         .agg(F.min("uses").alias("uses"))
     )
@@ -105,21 +129,30 @@ def _aligned(shared: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 def _blocks_to_delete(lines: list[dict], partners: Iterable[dict], min_block_chars: int) -> list[dict]:
-    by_hash, by_holder, sources = defaultdict(list), defaultdict(list), {}
+    by_hash, anchors, sources = defaultdict(list), defaultdict(list), {}
     for line in lines:
-        by_hash[line["hash"]].append(line)
-        by_holder[line["first"]].append(line["at"])
+        if line["span"] == 1:
+            by_hash[line["hash"]].append(line)
+        if line["chars"] >= min_block_chars:
+            anchors[line["first"]].append(line)
     for partner in partners:
-        if all(at in sources for at in by_holder[partner["partner"]]):
+        own_anchors = anchors[partner["partner"]]
+        if all(line["at"] + step in sources for line in own_anchors for step in range(line["span"])):
             continue
-        common = by_hash.keys() & {line["hash"] for line in partner["lines"]}
+        places = {line["hash"]: line["at"] for line in partner["lines"]}
+        common = by_hash.keys() & places.keys()
         ours = _with_breaks(sorted((line for key in common for line in by_hash[key]), key=itemgetter("at")))
         theirs = _with_breaks(line for line in partner["lines"] if line["hash"] in common)
-        for start, their_start, size in common_blocks(*([line["hash"] for line in side] for side in (ours, theirs))):
-            block = ours[start : start + size]
-            if sum(line["chars"] for line in block) >= min_block_chars:
-                for line, match in zip(block, theirs[their_start : their_start + size]):
-                    sources.setdefault(line["at"], (partner["partner"], match["at"] - line["at"]))
+        found = [
+            (ours[start]["at"], theirs[other]["at"], size)
+            for start, other, size in common_blocks(*([line["hash"] for line in side] for side in (ours, theirs)))
+            if sum(line["chars"] for line in ours[start : start + size]) >= min_block_chars
+        ]
+        # Where short lines repeat within a document, the diff may have paired those of an anchor elsewhere.
+        found += [(line["at"], places[line["hash"]], line["span"]) for line in own_anchors if line["hash"] in places]
+        for start, their_start, size in found:
+            for at in range(start, start + size):
+                sources.setdefault(at, (partner["partner"], their_start - start))
 
     blocks = []
     for at, (source, shift) in sorted(sources.items()):
