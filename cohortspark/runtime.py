@@ -1,7 +1,6 @@
 """Sessions, shared storage, and the few ways in which data moves between Python and the cluster."""
 
 import io
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -42,15 +41,13 @@ def build_session(name: str = "cohortspark", settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A session without that setting uses a folder in its warehouse, which Spark also expects to be shared.
     """
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortspark-"))
+            context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/cohortspark-checkpoints")
     return context.getCheckpointDir()
 
 
@@ -65,11 +62,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_columnar(frame: DataFrame) -> DataFrame:
+def materialize_columnar(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """`materialize` as Parquet: a little slower to write, and much faster for a large table that is read often."""
     folder = work_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return stored.select(frame.columns) if partition_by else stored
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's guess at a table's size, which takes no job. Good for dividing work, never for results."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,18 +5,17 @@ import pytest
 from cohortspark.runtime import collect_bounded, map_concurrently, shared_folder
 
 
-def session_on(master: str, settings: dict) -> SimpleNamespace:
+def session_on(settings: dict) -> SimpleNamespace:
     """A stand-in for a session that has no checkpoint folder yet."""
     folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context = SimpleNamespace(getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_only_a_local_session_may_do_without_a_shared_folder():
-    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
-    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
+def test_the_shared_folder_is_the_configured_one_or_else_in_the_warehouse():
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_folder(session_on(settings | {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(session_on(settings)) == "hdfs:///warehouse/cohortspark-checkpoints"
 
 
 def test_fetching_more_than_expected_is_an_error_not_a_cut(spark):
