@@ -6,6 +6,7 @@ earlier ranges are added back. The sample only balances the work; results never
 """
 
 import math
+import random
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,13 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators.lookup import attach, join_null_safe
-from cohortspark.runtime import collect_bounded, local_frame, parallelism
+from cohortspark.runtime import collect_bounded, estimated_bytes, local_frame, parallelism
 
 MIN_RANGE_ROWS = 1_000
 MAX_RANGE_ROWS = 100_000
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 20
 
+# A first sample is drawn at a rate guessed from the table's bytes, and so much more densely to allow for the guess.
+_GUESSED_ROW_BYTES = 2
+_OVERSAMPLING = 8
+
 
 def small_running_totals(rows: DataFrame, by: Sequence[str], order: str | Column, amounts: Sequence[str]) -> DataFrame:
     """Add `<amount>_running` and `<amount>_total` with a plain window, for groups that are known to be small."""
@@ -61,15 +66,10 @@ class Ranges:
     @classmethod
     def sample(cls, rows: DataFrame, by: Sequence[str], order: str, per_core: int = 2) -> Self:
         """Choose cuts as if dividing `rows` into at least `per_core` ranges per core. `order` must hold no nulls."""
-        total = rows.count()
-        wanted = max(per_core * parallelism(rows.sparkSession), math.ceil(total / MAX_RANGE_ROWS))
-        size = min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES) * SAMPLES_PER_RANGE
         sampled = defaultdict(list)
-        if size > SAMPLES_PER_RANGE:
-            sample = rows.select(*by, order).sample(min(1.0, size / total), seed=0)
-            for row in collect_bounded(sample, 2 * size + 100, "sampled sort keys"):
-                key = tuple(row[order].values()) if isinstance(row[order], dict) else row[order]
-                sampled[tuple(row[name] for name in by)].append(key)
+        for row in _sample(rows.select(*by, order), per_core):
+            key = tuple(row[order].values()) if isinstance(row[order], dict) else row[order]
+            sampled[tuple(row[name] for name in by)].append(key)
 
         cuts = {group: sorted(keys)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE] for group, keys in sampled.items()}
         records = [(*group, number, keys) for number, (group, keys) in enumerate(cuts.items()) if keys]
@@ -121,6 +121,26 @@ class Ranges:
         return joined.withColumns(corrected).drop("_range", "_before", "_overall")
 
 
+def _sample(rows: DataFrame, per_core: int) -> list[dict]:
+    """`SAMPLES_PER_RANGE` rows for each range. The sample itself tells the row count, so one scan usually does."""
+
+    def size_for(total: float) -> int:
+        wanted = max(per_core * parallelism(rows.sparkSession), math.ceil(total / MAX_RANGE_ROWS))
+        return int(min(wanted, total // MIN_RANGE_ROWS, MAX_RANGES)) * SAMPLES_PER_RANGE
+
+    guess = min(max(estimated_bytes(rows) // _GUESSED_ROW_BYTES, MIN_RANGE_ROWS), 2**63)
+    most = 2 * MAX_RANGES * SAMPLES_PER_RANGE
+    rate = min(1.0, min(_OVERSAMPLING * size_for(guess), most / 4) / guess)
+    drawn = rows.sample(rate, seed=0).limit(most).toArrow()
+    size = size_for(len(drawn) / rate)
+    if len(drawn) < most and 4 * len(drawn) >= size_for((len(drawn) + 3) / rate) - SAMPLES_PER_RANGE:
+        chosen = random.Random(0).sample(range(len(drawn)), min(size, len(drawn)))
+        return drawn.take(chosen).to_pylist() if chosen else []
+    total = rows.count()
+    sample = rows.sample(min(1.0, size_for(total) / max(total, 1)), seed=0)
+    return collect_bounded(sample, most, "sampled sort keys") if size_for(total) > SAMPLES_PER_RANGE else []
+
+
 def row_numbers(
     rows: DataFrame, by: Sequence[str], order: Column, name: str, start: int = 0, like: DataFrame | None = None
 ) -> DataFrame:

@@ -60,3 +60,16 @@ def test_weighted_medians(spark, request, cut):
         group: statistics.median(value for value, cases in entries for _ in range(cases))
         for group, entries in groups.items()
     }
+
+
+@pytest.mark.parametrize("size", [10, 300_000])
+def test_choosing_ranges_reads_a_table_once(spark, size):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    ranges = Ranges.sample(spark.range(size).mapInArrow(counting, "id long"), [], "id")
+    assert (read.value, ranges.most_cuts > 0) == (size, size > 10)
