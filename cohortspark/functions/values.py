@@ -1,5 +1,8 @@
 """Reading raw values: what counts as missing, and how text becomes a 0/1 code."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -51,6 +54,17 @@ def null_as_category(name: str, category: str = "missing") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(category))
 
 
+def indicators(text: Column, categories: Sequence[str], kind: str) -> Column:
+    """An array of the SQL type `kind` with 1 at the text's place among `categories`, and 0 everywhere else.
+
+    It takes one lookup and one slice of a constant, so the expression is as small for any number of categories.
+    """
+    size = len(categories)
+    place = F.coalesce(F.array_position(F.from_json(F.lit(json.dumps(categories)), "array<string>"), text), F.lit(0))
+    pattern = F.expr(f"CAST(concat(array_repeat(0, {size}), array(1), array_repeat(0, {size})) AS array<{kind}>)")
+    return F.slice(pattern, (size + 2 - place).cast("int"), size)
+
+
 def row_count(count: str | None) -> Column:
     """How many cases a row stands for: the column `count` of pre-aggregated rows, otherwise one."""
     return F.col(count) if count else F.lit(1)

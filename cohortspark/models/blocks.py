@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any, NamedTuple, Self
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.models.encoding import Encoder
+from cohortspark.models.inputs import Inputs
+from cohortspark.operators.copies import repeat_rows
 from cohortspark.runtime import local_frame, materialize, parallelism
 
 COUNTS = ("cases", "val_cases")
 
-# A task reads its blocks one after the other. This limits what the loss of one costs.
-MAX_BLOCKS_PER_TASK = 64
+# This limits what the loss of one task costs. A task opens about `MAX_OPEN_BYTES` of its blocks at a time.
+MAX_BLOCKS_PER_TASK = 256
+MAX_OPEN_BYTES = 16 * 2**20
 
 # At most this many partial sums per fit are fetched; more are first added up on the executors.
 MAX_PARTIAL_SUMS = 16
@@ -32,7 +35,7 @@ class Block(NamedTuple):
     """Some examples of one fit, encoded. `x` holds the distinct inputs, and example i has those of `x[row[i]]`."""
 
     number: int
-    x: np.ndarray
+    x: Inputs
     row: np.ndarray
     label: np.ndarray
     weight: np.ndarray
@@ -45,12 +48,13 @@ class Block(NamedTuple):
 
         Examples with equal inputs end up next to each other.
         """
-        x = np.ascontiguousarray(encoder.matrix(examples))
-        keys = x.view(f"V{x.itemsize * x.shape[1]}").ravel() if x.size else np.zeros(len(x))
+        x = encoder.inputs(examples)
+        values = np.ascontiguousarray(np.hstack([x.numbers, x.places]))
+        keys = values.view(f"V{values.itemsize * values.shape[1]}").ravel() if values.size else np.zeros(len(x))
         _, first, row = np.unique(keys, return_index=True, return_inverse=True)
         columns = [row, *(examples[name].to_numpy() for name in ("label", "weight", *COUNTS))]
         order = np.lexsort(columns[::-1])
-        return cls(number, x[first], *(column[order] for column in columns))
+        return cls(number, x.take(first), *(column[order] for column in columns))
 
     def by_class(self, amounts: np.ndarray) -> np.ndarray:
         """Add up one amount per example into `[label][row of x]`."""
@@ -74,19 +78,17 @@ class StoredBlocks:
         is a fair sample, even if one example stands for a third of the cohort.
         """
         spark, total = examples.sparkSession, sum(block_counts.values())
-        tasks = max(min(total, 2 * parallelism(spark)), math.ceil(total / MAX_BLOCKS_PER_TASK))
+        tasks = max(min(total, parallelism(spark)), math.ceil(total / MAX_BLOCKS_PER_TASK))
         firsts = accumulate(block_counts.values(), initial=0)
         # The broadcast plan has one row per fit.
         plan = [(fit, blocks, first) for (fit, blocks), first in zip(block_counts.items(), firsts)]
-        identity = [name for name in examples.columns if name not in COUNTS]
+        identity = [name for name in examples.columns if name not in ("fit", *COUNTS)]
         pieces = (
-            examples.repartition(tasks, *identity)
-            .join(F.broadcast(local_frame(spark, plan, "fit bigint, _blocks int, _first bigint")), "fit")
-            .withColumn("_start", F.pmod(F.xxhash64(*identity), "_blocks"))
-            .withColumn("_piece", F.expr("explode(sequence(0, int(least(greatest(cases, val_cases), _blocks)) - 1))"))
+            examples.join(F.broadcast(local_frame(spark, plan, "fit bigint, _blocks bigint, _first bigint")), "fit")
+            .transform(repeat_rows, "least(greatest(cases, val_cases), _blocks)", "_piece", tasks)
             .withColumns({name: F.expr(f"{name} DIV _blocks + int(_piece < {name} % _blocks)") for name in COUNTS})
-            .withColumn("_block", F.expr("(_start + _piece) % _blocks"))
-            .select(F.expr(f"int((_first + _block) % {tasks}) AS _task"), "_block", *examples.columns)
+            .withColumn("_block", (F.pmod(F.xxhash64(*identity), "_blocks") + F.col("_piece")) % F.col("_blocks"))
+            .select(F.expr(f"int((_first + _block) * {tasks} DIV {total}) AS _task"), "_block", *examples.columns)
         )
 
         def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -96,16 +98,20 @@ class StoredBlocks:
         blocks = pieces.repartitionById(tasks, "_task").groupBy("_task", "fit", "_block")
         return cls(materialize(blocks.applyInArrow(pack, _PAYLOAD_SCHEMA)), tasks)
 
-    def sum_by_fit(self, fits: Collection[int], summarise: Callable[[int, Block], Sums]) -> dict[int, Sums]:
-        """For each of `fits`, the sum of `summarise(fit, block)` over its blocks, added up as a tree."""
+    def sum_by_fit(
+        self, fits: Collection[int], summarise: Callable[[Sequence[int], Sequence[Block]], Iterable[Sums]]
+    ) -> dict[int, Sums]:
+        """For each of `fits`, the sum over its blocks of what `summarise(their fits, some blocks)` gives for each."""
 
         def summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _pack(_add_up((fit, summarise(fit, block)) for fit, block in _unpack(batches))).to_batches()
+            summaries = (pair for own, blocks in _opened(batches) for pair in zip(own, summarise(own, blocks)))
+            yield from _pack(_add_up(summaries)).to_batches()
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _pack(_add_up(_unpack(batches))).to_batches()
 
-        sums = self.table.where(F.col("fit").isin(*fits)).mapInArrow(summarise_blocks, _PAYLOAD_SCHEMA)
+        wanted = self.table.where(f"fit IN ({', '.join(map(str, fits))})")
+        sums = wanted.mapInArrow(summarise_blocks, _PAYLOAD_SCHEMA)
         tasks = self.tasks
         while tasks > MAX_PARTIAL_SUMS:
             tasks = math.isqrt(tasks)
@@ -129,3 +135,10 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
     for batch in batches:
         for fit, payload in zip(batch["fit"], batch["payload"]):
             yield fit.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Sequence[int], Sequence[Block]]]:
+    for batch in filter(len, batches):
+        step = max(1, len(batch) * MAX_OPEN_BYTES // batch.nbytes)
+        for start in range(0, len(batch), step):
+            yield tuple(zip(*_unpack([batch.slice(start, step)])))

@@ -1,48 +1,46 @@
-"""One epoch of mini-batch Adam (Kingma and Ba 2015) over one block of a network's training cases.
+"""One epoch of mini-batch Adam (Kingma and Ba 2015) on each of a task's blocks of training cases.
 
-A single small batch leaves NumPy mostly idle. So the block's shuffled cases are shared among several
-replicas of the network, which each take their own batches of the configured size, step together as one
-stacked array, and are averaged at the end of the epoch.
+A single small batch leaves NumPy mostly idle. So blocks of the same shape, from whichever fits, step together as
+one stacked array. Each has its own parameters and batches, and ends exactly where it would alone.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, zip_longest
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 
 from cohortspark.models.blocks import Block
+from cohortspark.models.inputs import MAX_DENSE_CELLS, Inputs
 
-# With this many rows in a step, more replicas would hardly speed up an epoch, and each would learn less in it.
-ROWS_PER_STEP = 512
+# A stack with more rows in a step than this would no longer fit the processor's cache.
+ROWS_PER_STEP = 1_024
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _MASKS_PER_DRAW = 16
+_NEGLIGIBLE = np.float32([1e-12, 1e-15, 1e-30])[:, None, None]
+
+
+class Adam(NamedTuple):
+    """The optimiser's `values` (parameters, mean gradient, mean squared gradient) after some `steps`."""
+
+    values: np.ndarray
+    steps: int
 
 
 class Batches(NamedTuple):
-    """One epoch's batches.
+    """One epoch's batches of one block.
 
-    `rows[step][replica][slot]` is a row of the block's inputs, `shares[step][label][replica][slot][0]` the
-    weight of the cases there over the size of their batch, and `sizes[step]` that size.
+    `rows[step][slot]` is a row of the block's inputs, and `shares[step][label][slot][0]` the weight of the cases
+    there over the size of their batch. Only the last batch, of `last_size`, may be short.
     """
 
     rows: np.ndarray
     shares: np.ndarray
-    sizes: list[int]
-
-    @classmethod
-    def gather(cls, slot: np.ndarray, row: np.ndarray, label: np.ndarray, weight: np.ndarray, size: np.ndarray) -> Self:
-        """Add up cases, given by `[step][replica][case]`, in their slots."""
-        shape = (*size.shape, slot.max() + 1)
-        places = (np.arange(size.size).reshape(*size.shape, 1) * shape[2] + slot).ravel()
-        rows = np.zeros(math.prod(shape), dtype=np.intp)
-        rows[places] = row.ravel()
-        weights = np.bincount(label.ravel() * len(rows) + places, weight.ravel(), 2 * len(rows)).reshape(2, *shape)
-        shares = (weights / size[..., None]).astype(np.float32)
-        return cls(rows.reshape(shape), shares.swapaxes(0, 1)[..., None], size[:, 0].tolist())
+    last_size: int
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,6 @@ class Descent:
 
     A batch's summed loss gains `batch_l2` / 2 times all squared weights, and its mean loss gains
     `hidden_l2` times those of the hidden layers. `dropout` holds a rate for each hidden layer.
-    A block uses only as many replicas as leave each `min_steps` batches per epoch.
     Parameters are flat float32 vectors.
     """
 
@@ -63,7 +60,6 @@ class Descent:
     learning_rate: float = 0.001
     epsilon: float = 1e-8
     random_bias: bool = True
-    min_steps: int = 40
 
     def __post_init__(self):
         if self.dropout and len(self.dropout) != len(self.hidden):
@@ -96,9 +92,10 @@ class Descent:
             parts += [np.full(fan_in * fan_out, rate), np.zeros(fan_out)]
         return np.concatenate(parts).astype(np.float32)
 
-    def logits(self, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The output before the sigmoid for each row of `x`, without dropout."""
-        return _forward(self.layers(parameters, x.shape[1]), x, ())[-1][:, 0]
+    def logits(self, parameters: np.ndarray, x: Inputs) -> np.ndarray:
+        """The output before the sigmoid for each row of `x` under each of a stack of parameters, without dropout."""
+        layers = self.layers(parameters, x.width)
+        return np.concatenate([_forward(layers, x.dense(rows), ())[-1][..., 0] for rows in x.slabs()], axis=-1)
 
     def gradient(self, layers: Sequence, slopes: Sequence, x: np.ndarray, shares: np.ndarray, masks: Sequence) -> None:
         """Write the log loss's gradient into `slopes`. `shares[label]` is each row's weight over the batch size."""
@@ -117,26 +114,20 @@ class Descent:
                     error *= masks[number - 1]
 
     def run_epoch(
-        self, adam: np.ndarray, steps: float, block: Block, random: np.random.Generator
-    ) -> tuple[np.ndarray, float]:
-        """Return the new `adam` (parameters, mean gradient, mean squared gradient) and number of steps."""
-        inputs, batches = block.x.shape[1], self.batches(block, random)
-        parameters, mean, square = replicas = np.repeat(adam[:, None], batches.rows.shape[1], axis=1)
-        slope = np.empty_like(parameters)
-        layers, slopes = self.layers(parameters, inputs), self.layers(slope, inputs)
-        decay = {size: 2 * self.penalty_rates(inputs, size) for size in set(batches.sizes)}
-        batch_shape = batches.rows.shape[1:]
-        dropped = [_masks(random, (*batch_shape, units), rate) for units, rate in zip(self.hidden, self.dropout)]
-        for rows, shares, size, *masks in zip(*batches, *dropped):
-            self.gradient(layers, slopes, block.x.take(rows, axis=0), shares, masks)
-            if self.batch_l2 or self.hidden_l2:
-                slope += decay[size] * parameters
-            steps += 1
-            mean += (1 - _MEAN_DECAY) * (slope - mean)
-            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
-            step_size = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MEAN_DECAY**steps)
-            parameters -= step_size * mean / (np.sqrt(square) + self.epsilon)
-        return replicas.mean(axis=1), steps
+        self, starts: Sequence[Adam], blocks: Sequence[Block], randoms: Sequence[np.random.Generator]
+    ) -> list[Adam]:
+        """Where one epoch takes each block from its start, shuffled and dropped out by its own generator."""
+        batches, by_shape, ends = list(map(self.batches, blocks, randoms)), defaultdict(list), list(starts)
+        for number, (block, own) in enumerate(zip(blocks, batches)):
+            if len(own.rows):
+                by_shape[(*own.rows.shape, *block.x.shape)].append(number)
+        for (_, slots, *_, width), numbers in by_shape.items():
+            size = max(1, min(ROWS_PER_STEP, MAX_DENSE_CELLS // (width + 1)) // slots)
+            for stack in np.array_split(numbers, math.ceil(len(numbers) / size)):
+                members = ([values[number] for number in stack] for values in (starts, blocks, batches, randoms))
+                for number, end in zip(stack, self._run_stack(*members)):
+                    ends[number] = end
+        return ends
 
     def batches(self, block: Block, random: np.random.Generator) -> Batches:
         """Shuffle every training case of the block into one batch.
@@ -144,19 +135,52 @@ class Descent:
         Cases with equal inputs share a slot of their batch, unless dropout has to treat them differently.
         """
         shuffled = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
-        slots = self.batch_size if self.dropout else len(set(block.row[shuffled[: self.batch_size]]))
-        replicas = max(1, min(len(shuffled) // (self.batch_size * self.min_steps), ROWS_PER_STEP // slots))
-        # The last step is filled up with an extra example of weight 0.
-        filler = len(block.cases)
-        padded = np.pad(shuffled, (0, -len(shuffled) % (self.batch_size * replicas)), constant_values=filler)
-        examples = np.ascontiguousarray(padded.reshape(-1, self.batch_size, replicas).mT, dtype=np.int32)
-        examples.sort(axis=2)
+        steps, last_size = math.ceil(len(shuffled) / self.batch_size), (len(shuffled) - 1) % self.batch_size + 1
+        # The last batch is filled up with an extra example of weight 0.
+        examples = np.full((steps, self.batch_size), len(block.cases), np.int32)
+        examples.ravel()[: len(shuffled)] = shuffled
+        examples.sort(axis=1)
         row, label, weight = (np.append(values, 0).take(examples) for values in (block.row, block.label, block.weight))
+        weight[-1:] *= self.batch_size / last_size
         takes_slot = np.ones(examples.shape, dtype=bool)
         if not self.dropout:
-            takes_slot[..., 1:] = row[..., 1:] != row[..., :-1]
-        sizes = np.maximum(np.count_nonzero(examples != filler, axis=2), 1)
-        return Batches.gather(takes_slot.cumsum(axis=2) - 1, row, label, weight, sizes)
+            takes_slot[:, 1:] = row[:, 1:] != row[:, :-1]
+        slot = takes_slot.cumsum(axis=1) - 1
+        # Rounding the number of slots up gives more blocks the same shape.
+        slots = (slot[:, -1].max(initial=0) // 8 + 1) * 8
+        place = slot + slots * np.arange(steps)[:, None]
+        rows = np.zeros((steps, slots), np.intp)
+        rows.put(place, row)
+        shares = np.bincount((place + label * rows.size).ravel(), weight.ravel(), 2 * rows.size) / self.batch_size
+        return Batches(rows, shares.astype(np.float32).reshape(2, steps, slots, 1).swapaxes(0, 1), last_size)
+
+    def _run_stack(self, starts: list[Adam], blocks: list[Block], batches: list[Batches], randoms: list) -> list[Adam]:
+        x, (steps, slots) = Inputs.concatenate([block.x for block in blocks]), batches[0].rows.shape
+        firsts = np.cumsum([0, *(len(block.x) for block in blocks)])
+        all_rows = np.stack([own.rows + first for own, first in zip(batches, firsts)], axis=1)
+        all_shares = np.stack([own.shares for own in batches], axis=2)
+        rates = np.stack([self._step_sizes(start.steps, steps) for start in starts], axis=1)
+        last_decay = np.stack([2 * self.penalty_rates(x.width, own.last_size) for own in batches])
+        decays = [2 * self.penalty_rates(x.width, self.batch_size)] * (steps - 1) + [last_decay]
+        dropped = [_masks(randoms, (slots, units), rate) for units, rate in zip(self.hidden, self.dropout)]
+
+        parameters, mean, square = stacked = np.stack([start.values for start in starts], axis=1)
+        slope = np.empty_like(parameters)
+        layers, slopes = self.layers(parameters, x.width), self.layers(slope, x.width)
+        for rows, shares, rate, decay, *masks in zip(all_rows, all_shares, rates, decays, *dropped):
+            self.gradient(layers, slopes, x.dense(rows), shares, masks)
+            if self.batch_l2 or self.hidden_l2:
+                slope += decay * parameters
+            mean += (1 - _MEAN_DECAY) * (slope - mean)
+            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+            parameters -= rate * mean / (np.sqrt(square) + self.epsilon)
+        # Unused weights decay towards 0, and arithmetic on subnormal numbers is many times slower.
+        stacked[np.abs(stacked) < _NEGLIGIBLE] = 0
+        return [Adam(stacked[:, number], start.steps + steps) for number, start in enumerate(starts)]
+
+    def _step_sizes(self, taken: int, steps: int) -> np.ndarray:
+        counts = taken + np.arange(1, steps + 1)[:, None]
+        return (self.learning_rate * np.sqrt(1 - _SQUARE_DECAY**counts) / (1 - _MEAN_DECAY**counts)).astype(np.float32)
 
 
 def _forward(layers: Sequence, x: np.ndarray, masks: Sequence) -> list[np.ndarray]:
@@ -173,8 +197,8 @@ def _forward(layers: Sequence, x: np.ndarray, masks: Sequence) -> list[np.ndarra
     return values
 
 
-def _masks(random: np.random.Generator, shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:
+def _masks(randoms: Sequence[np.random.Generator], shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:
     """Endless dropout masks, drawn several at a time. Kept units are scaled up, so scoring needs no correction."""
     while True:
-        kept = random.random((_MASKS_PER_DRAW, *shape), dtype=np.float32) >= rate
+        kept = np.stack([random.random((_MASKS_PER_DRAW, *shape), np.float32) for random in randoms], axis=1) >= rate
         yield from kept * np.float32(1 / (1 - rate))

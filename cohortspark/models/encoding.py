@@ -1,7 +1,9 @@
 """From raw columns to model inputs: filled and scaled numbers, then indicators, then interaction flags."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -11,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.flags import Flag, with_flags
-from cohortspark.functions.values import finite, is_missing
+from cohortspark.functions.values import finite, indicators, is_missing
+from cohortspark.models.inputs import Inputs
 from cohortspark.operators.labels import require_columns
-from cohortspark.operators.statistics import MAX_CATEGORIES, category_statistics, numeric_statistics
+from cohortspark.operators.statistics import category_statistics, numeric_statistics
 
 # Columns that training and validation put next to the features.
 RESERVED_NAMES = frozenset(
@@ -24,12 +27,12 @@ RESERVED_NAMES = frozenset(
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model reads, by role."""
+    """The columns that a model reads, by role. `max_categories` makes a column with more values an error."""
 
     categorical: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()
     flags: tuple[Flag, ...] = ()
-    max_categories: int = MAX_CATEGORIES
+    max_categories: int | None = None
 
     def __post_init__(self):
         if not self.categorical and not self.numeric:
@@ -38,6 +41,12 @@ class Features:
         if clashes:
             raise ValueError(f"Rename {', '.join(sorted(clashes))}: training uses such a column itself.")
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> Self:
+        """Read back what `dataclasses.asdict` gave."""
+        flags = (Flag(flag["name"], tuple(map(tuple, flag["terms"])), flag["needs_all"]) for flag in record["flags"])
+        return cls(tuple(record["categorical"]), tuple(record["numeric"]), tuple(flags), record["max_categories"])
+
     @property
     def columns(self) -> list[str]:
         """The raw columns behind the features, each once."""
@@ -55,7 +64,7 @@ class Features:
         return learned
 
     def readable(self, rows: DataFrame) -> list[Column]:
-        """The features of `rows` as `Encoder.matrix` reads them: numbers as doubles, the rest as text."""
+        """The features of `rows` as `Encoder.inputs` reads them: numbers as doubles, the rest as text."""
         categories = rows.select(*self.categorical).schema
         return [
             *(finite(name).alias(name) for name in self.numeric),
@@ -87,10 +96,14 @@ class CategoryInput(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoder:
-    """The inputs of a model, in order. A value unseen in training sets none of its column's indicators."""
+    """The inputs of a model, in order. A value unseen in training sets none of its column's indicators.
+
+    `edges` holds each number's bin edges while a learner that bins them is being trained.
+    """
 
     numeric_inputs: tuple[NumericInput, ...]
     category_inputs: tuple[CategoryInput, ...]
+    edges: tuple[Sequence[float], ...] = ()
 
     @classmethod
     def from_statistics(cls, features: Features, statistics: Iterable[Mapping]) -> Self:
@@ -101,13 +114,14 @@ class Encoder:
             for name in features.numeric
             if name in learned
         ]
-        indicators = [
+        categories = [
             CategoryInput(name, learned[name]["mode"], category)
             for name in features.categorical
             if name in learned
             for category in learned[name]["categories"]
         ]
-        return cls(tuple(numbers), (*indicators, *(CategoryInput(flag.name, "0", "1") for flag in features.flags)))
+        categories += [CategoryInput(flag.name, "0", "1") for flag in features.flags]
+        return cls(tuple(numbers), tuple(categories), tuple(learned[entry.name].get("edges", ()) for entry in numbers))
 
     @classmethod
     def from_record(cls, record: Mapping) -> Self:
@@ -127,27 +141,41 @@ class Encoder:
     @property
     def names(self) -> list[str]:
         """A name for each input: the column for a number, `column=category` for an indicator."""
-        indicators = (f"{entry.name}={entry.category}" for entry in self.category_inputs)
-        return [*(entry.name for entry in self.numeric_inputs), *indicators]
+        categories = (f"{entry.name}={entry.category}" for entry in self.category_inputs)
+        return [*(entry.name for entry in self.numeric_inputs), *categories]
+
+    @cached_property
+    def groups(self) -> np.ndarray:
+        """For each input, its group of indicators that exclude each other, or -1 if it is a number."""
+        groups = np.full(len(self.numeric_inputs) + len(self.category_inputs), -1)
+        for group, (_, _, places) in enumerate(self._lookups):
+            groups[list(places.values())] = group
+        return groups
 
     def with_vector(self, rows: DataFrame, features: Features, name: str = "features") -> DataFrame:
         """Add the flags of `features`, and all inputs as an array of doubles, without leaving the JVM."""
-        filled = {
-            column: F.coalesce(F.col("_readable")[column], F.lit(fill))
-            for column, fill in {(entry.name, entry.fill) for entry in self.category_inputs}
-        }
-        numbers = F.array(*(entry.column() for entry in self.numeric_inputs))
-        indicators = F.array(*(filled[entry.name] == entry.category for entry in self.category_inputs))
+        parts = [F.array(*(entry.column() for entry in self.numeric_inputs)).cast("array<double>")]
+        for column, fill, places in self._lookups:
+            parts.append(indicators(F.coalesce(F.col("_readable")[column], F.lit(fill)), list(places), "double"))
         readable = with_flags(rows, features.flags).withColumn("_readable", F.struct(*features.readable(rows)))
-        vector = F.concat(numbers.cast("array<double>"), indicators.cast("array<double>"))
-        return readable.withColumn(name, vector).drop("_readable")
+        return readable.withColumn(name, F.concat(*parts)).drop("_readable")
 
-    def matrix(self, readable: pa.Table) -> np.ndarray:
-        """The inputs of a task's rows, one row each."""
-        inputs = np.empty((len(self.names), readable.num_rows))
+    def inputs(self, readable: pa.Table) -> Inputs:
+        """The inputs of a task's rows."""
+        numbers = np.empty((readable.num_rows, len(self.numeric_inputs)))
         for place, entry in enumerate(self.numeric_inputs):
-            inputs[place] = (readable[entry.name].fill_null(entry.fill).to_numpy() - entry.mean) / entry.sd
+            numbers[:, place] = (readable[entry.name].fill_null(entry.fill).to_numpy() - entry.mean) / entry.sd
+        places = np.empty((readable.num_rows, len(self._lookups)), np.int32)
+        for group, (column, fill, known) in enumerate(self._lookups):
+            found = pc.index_in(readable[column].fill_null(fill), pa.array(list(known))).fill_null(len(known))
+            places[:, group] = np.array([*known.values(), len(self.groups)])[found.to_numpy()]
+        return Inputs(numbers, places, self.groups)
+
+    @cached_property
+    def _lookups(self) -> list[tuple[str, str, dict[str, int]]]:
+        """Each group's column, fill and input by category. An indicator that a model repeats opens a new group."""
+        lookups, seen = defaultdict(dict), Counter()
         for place, entry in enumerate(self.category_inputs, start=len(self.numeric_inputs)):
-            matches = pc.equal(readable[entry.name], entry.category)
-            inputs[place] = matches.fill_null(entry.fill == entry.category).to_numpy()
-        return inputs.T
+            lookups[entry.name, entry.fill, seen[entry]][entry.category] = place
+            seen[entry] += 1
+        return [(column, fill, places) for (column, fill, _), places in lookups.items()]

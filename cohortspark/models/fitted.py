@@ -9,22 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortspark.models.encoding import Encoder, Features
-from cohortspark.runtime import collect_bounded, ship_package
+from cohortspark.models.inputs import Inputs
+from cohortspark.operators.lookup import attach
+from cohortspark.runtime import collect_bounded, materialize, parallelism, ship_package
 from cohortspark.sources.tables import MODEL_PARAMETERS
 
 HISTORY_SCHEMA = (
     "epoch int, split string, loss double, accuracy double, precision double, recall double, auc double, stale int"
 )
-MODEL_SCHEMA = (
-    f"fit bigint, {MODEL_PARAMETERS}, "
-    "trees array<struct<inputs: array<int>, cuts: array<double>, leaves: array<double>>>, "
-    f"iterations int, history array<struct<{HISTORY_SCHEMA}>>"
-)
+PARAMETERS = f"{MODEL_PARAMETERS}, trees array<struct<inputs: array<int>, cuts: array<double>, leaves: array<double>>>"
+MODEL_SCHEMA = f"fit bigint, {PARAMETERS}, iterations int, history array<struct<{HISTORY_SCHEMA}>>"
 
-# Scoring sends every model to every task.
+# Up to this many models are sent to every task. More are joined to their rows, so many rows at a time.
 MAX_SCORING_MODELS = 2_000
+ROWS_PER_MODEL_COPY = 100_000
 
 
 class Layer(NamedTuple):
@@ -34,11 +35,7 @@ class Layer(NamedTuple):
     bias: np.ndarray
 
     def apply(self, values: np.ndarray) -> np.ndarray:
-        """The units' sums for `values[input][case]`.
-
-        The last bits of a matrix product depend on the place of a case in its batch. Adding
-        one input at a time gives equal cases exactly equal scores, which ranking metrics rely on.
-        """
+        """The units' sums for `values[input][case]`, added one input at a time as in `Inputs.times`."""
         sums = np.repeat(self.bias[:, None], values.shape[1], axis=1)
         for weights, value in zip(self.weights.T, values, strict=True):
             sums += weights[:, None] * value
@@ -52,12 +49,18 @@ class Tree(NamedTuple):
     cuts: np.ndarray
     leaves: np.ndarray
 
-    def apply(self, x: np.ndarray) -> np.ndarray:
+    def apply(self, x: Inputs) -> np.ndarray:
         """The leaf value of each row of `x`."""
-        cases, node = np.arange(len(x)), np.zeros(len(x), dtype=np.intp)
-        for _ in range(len(self.inputs).bit_length()):
-            node = 2 * node + 1 + (x[cases, self.inputs[node]] > self.cuts[node])
-        return self.leaves[node - len(self.inputs)]
+        return self.leaves[descend(x, self.inputs, self.cuts)]
+
+
+def descend(x: Inputs, inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Where each row ends up below the complete levels of a `Tree` with these splits, counted from the left."""
+    goes_right = np.array([x.exceeds(place, cut) for place, cut in zip(inputs, cuts)]).ravel()
+    rows, node = np.arange(len(x)), np.zeros(len(x), dtype=np.intp)
+    for _ in range(len(inputs).bit_length()):
+        node = 2 * node + 1 + goes_right.take(node * len(x) + rows)
+    return node - len(inputs)
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ class Model:
         return cls(
             Encoder.from_record(record),
             [Layer(*(np.array(layer[name], dtype=float) for name in Layer._fields)) for layer in record["layers"]],
-            [Tree(*(np.array(tree[name]) for name in Tree._fields)) for tree in record.get("trees", ())],
+            [Tree(*(np.array(tree[name]) for name in Tree._fields)) for tree in record.get("trees") or ()],
             record.get("iterations", 0),
             record.get("history", ()),
         )
@@ -92,13 +95,14 @@ class Model:
 
     def score(self, readable: pa.Table) -> np.ndarray:
         """The chance of outcome 1 for each of a task's rows."""
-        x = self.encoder.matrix(readable)
+        x = self.encoder.inputs(readable)
         if self.trees:
             return sigmoid(sum(tree.apply(x) for tree in self.trees))
-        values = x.T
-        for layer in self.layers[:-1]:
-            values = np.maximum(layer.apply(values), 0)
-        return sigmoid(self.layers[-1].apply(values)[0])
+        first, *others = self.layers
+        sums = np.ascontiguousarray((x.times(first.weights.T) + first.bias).T)
+        for layer in others:
+            sums = layer.apply(np.maximum(sums, 0))
+        return sigmoid(sums[0])
 
 
 class Fitted(Protocol):
@@ -158,6 +162,38 @@ class FittedModels:
         return rows.withColumn("scores", chances(F.struct(*self.features.readable(rows))))
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """Any number of models in a stored `table` with their `fit` and `PARAMETERS`."""
+
+    features: Features
+    table: DataFrame
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `score`, which is null where the `fit` has no model. A large fit's rows are shared among many tasks."""
+        spark = rows.sparkSession
+        ship_package(spark)
+        sizes = materialize(rows.groupBy("fit").agg(F.expr("count(*) AS uses")))
+        sizes = sizes.withColumn("copies", F.ceil(F.col("uses") / ROWS_PER_MODEL_COPY))
+        tasks = max(parallelism(spark), (sizes.agg(F.sum("uses")).first()[0] or 0) // (10 * ROWS_PER_MODEL_COPY))
+        packed = rows.select("fit", F.struct("*").alias("row"), F.struct(*self.features.readable(rows)).alias("x"))
+        cases = attach(packed, sizes, ["fit"]).withColumn("copy", F.expr("pmod(xxhash64(row), copies)"))
+        models = self.table.join(sizes, "fit").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+
+        def score_part(own: pa.Table, model: pa.Table) -> pa.Table:
+            scores = pa.nulls(len(own), pa.float64())
+            if len(own) and len(model):
+                scores = Model.from_record(model.to_pylist()[0]).score(pa.Table.from_struct_array(own["x"]))
+            return pa.table({"row": own["row"], "score": scores})
+
+        cases, models = (
+            side.withColumn("fit", F.col("fit").cast("long")).repartition(tasks, "fit", "copy").groupBy("fit", "copy")
+            for side in (cases, models)
+        )
+        schema = StructType([packed.schema["row"], StructField("score", DoubleType())])
+        return cases.cogroup(models).applyInArrow(score_part, schema).select("row.*", "score")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """1 / (1 + e^-x), which correctly gives 0 where the power overflows."""
     with np.errstate(over="ignore"):

@@ -3,6 +3,9 @@
 With one indicator per value, rare values make the problem so ill-conditioned that first-order solvers
 need hundreds of passes over the data. Newton's method needs under ten, and the gradient and Hessian
 that it uses are plain sums over blocks.
+
+The indicators of one column exclude each other, so their part of the Hessian is diagonal. The column with the most
+values is kept that way and eliminated first, which makes time and memory linear in its number of values.
 """
 
 from dataclasses import dataclass, replace
@@ -23,8 +26,12 @@ _ROUNDING = 1e-13
 
 
 class NewtonState(NamedTuple):
-    """The best coefficients so far (intercept last), their objective, and the step to try from there."""
+    """The best coefficients so far (intercept last), their objective, and the step to try from there.
+
+    `wide` marks the coefficients of the column with the most values.
+    """
 
+    wide: np.ndarray
     coefficients: np.ndarray
     objective: float
     step: np.ndarray
@@ -48,19 +55,29 @@ class LogisticRegression(SummingLearner[NewtonState]):
         sets = TrainingSets.prepare(examples, features)
         return replace(sets, examples=balance_classes(sets.examples)) if self.balanced else sets
 
-    def start(self, inputs: int) -> NewtonState:
-        return NewtonState(np.zeros(inputs + 1), np.inf, np.zeros(inputs + 1))
+    def start(self, encoder: Encoder) -> NewtonState:
+        groups = np.append(encoder.groups, -1)
+        wide = groups == np.bincount(groups[groups >= 0], minlength=1).argmax()
+        return NewtonState(wide, np.zeros(len(wide)), np.inf, np.zeros(len(wide)))
 
     def summarise(self, state: NewtonState, block: Block) -> Sums:
-        x = np.column_stack([block.x, np.ones(len(block.x))])
+        tried, wide = state.coefficients + state.step, state.wide[:-1]
         negatives, positives = block.by_class(block.cases * block.weight)
-        logits = x @ (state.coefficients + state.step)
+        logits = block.x.times(tried[:-1, None])[:, 0] + tried[-1]
         chance, against = sigmoid(logits), sigmoid(-logits)
-        return {
-            "loss": negatives @ np.logaddexp(0, logits) + positives @ np.logaddexp(0, -logits),
-            "gradient": (negatives * chance - positives * against) @ x,
-            "hessian": (x.T * ((negatives + positives) * chance * against)) @ x,
-        }
+        error, curvature = negatives * chance - positives * against, (negatives + positives) * chance * against
+
+        # Both tables hold rows of the Hessian at the narrow coefficients, each followed by its gradient.
+        narrow_rows = wide_rows = 0
+        narrow = block.x.without(wide)
+        wide_place = block.x.places[:, block.x.groups[wide][0]] if wide.any() else np.zeros(len(narrow), int)
+        for rows in narrow.slabs():
+            x = np.column_stack([narrow.dense(rows), np.ones(len(rows))])
+            terms = np.vstack([x.T * curvature[rows], error[rows]])
+            narrow_rows += (terms @ x).T
+            wide_rows += np.array([np.bincount(wide_place[rows], term, len(tried)) for term in terms]).T[state.wide]
+        loss = negatives @ np.logaddexp(0, logits) + positives @ np.logaddexp(0, -logits)
+        return {"loss": loss, "narrow": narrow_rows, "wide": wide_rows}
 
     def advance(self, state: NewtonState, sums: Sums) -> NewtonState:
         tried, iterations = state.coefficients + state.step, state.iterations + 1
@@ -69,17 +86,30 @@ class LogisticRegression(SummingLearner[NewtonState]):
         exhausted = iterations >= self.max_iterations
         if objective > state.objective * (1 + _ROUNDING):
             return state._replace(step=state.step / 2, iterations=iterations, finished=exhausted)
-        step = -np.linalg.solve(sums["hessian"] + np.diag(penalty), sums["gradient"] + penalty * tried)
+        step = _newton_step(sums, state.wide, penalty, tried)
         length = np.abs(step).max()
         # On very large cohorts, rounding in the sums keeps the step from ever getting below the tolerance.
         stalled = objective >= state.objective * (1 - _ROUNDING) and length >= np.abs(state.step).max()
-        return NewtonState(tried, objective, step, iterations, exhausted or stalled or length < self.tolerance)
+        finished = exhausted or stalled or length < self.tolerance
+        return NewtonState(state.wide, tried, objective, step, iterations, finished)
 
     def model(self, state: NewtonState, encoder: Encoder) -> Model:
         solution = state.coefficients + state.step
         return Model(encoder, [Layer(solution[None, :-1], solution[-1:])], iterations=state.iterations)
 
 
+def _newton_step(sums: Sums, wide: np.ndarray, penalty: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Solve for the step through the Schur complement of the wide column's diagonal."""
+    cross, wide_gradient = sums["wide"][:, :-1], sums["wide"][:, -1] + (penalty * at)[wide]
+    hessian, gradient = sums["narrow"][:, :-1] + np.diag(penalty[~wide]), sums["narrow"][:, -1] + (penalty * at)[~wide]
+    # An indicator equals its square, so its diagonal entry is its entry with the intercept.
+    diagonal = cross[:, -1] + penalty[wide]
+    scaled, step = cross.T / diagonal, np.empty(len(at))
+    step[~wide] = -np.linalg.solve(hessian - scaled @ cross, gradient - scaled @ wide_gradient)
+    step[wide] = -(wide_gradient + cross @ step[~wide]) / diagonal
+    return step
+
+
 def coefficient_table(models: DataFrame) -> DataFrame:
     """One row per `fit` and `feature` of a table of logistic models, with its coefficient and odds ratio."""
     indicators = "transform(category_inputs, input -> input.name || '=' || input.category)"

@@ -1,24 +1,29 @@
 """Feed-forward networks, trained by averaging over blocks (Zinkevich et al. 2010; McMahan et al. 2017).
 
-In a pass, every block starts from the same parameters, runs a few epochs of mini-batch Adam on its own
-cases, and reports its parameters after each. Their averages are the network's parameters at the end of
-those epochs. The next pass measures these on all cases, so the history and the stopping rule see every
-single epoch although the data is read far less often. No epoch is run unless the rule is sure to need it.
+The procedure is the same at every size. A fit's cases are dealt evenly into as few blocks as hold `block_cases`
+each, and every block trains one replica of the network. In a pass, all replicas start from the same parameters and
+run `epochs_per_pass` epochs of mini-batch Adam on their own cases. Their average after each epoch is the network of
+that epoch, and the last average is where the next pass starts. That pass also measures these networks on all cases,
+so the history and the stopping rule see every epoch. Epochs beyond the stop are discarded.
 """
 
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from typing import Literal, NamedTuple
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.functions.metrics import AUC_BINS, DEFAULT_THRESHOLD, LOSS_CLIP
-from cohortspark.models.blocks import Block, Sums
-from cohortspark.models.descent import Descent
-from cohortspark.models.encoding import Encoder
+from cohortspark.models.blocks import COUNTS, Block, StoredBlocks, Sums
+from cohortspark.models.descent import Adam, Descent
+from cohortspark.models.encoding import Encoder, Features
 from cohortspark.models.fitted import Layer, Model, sigmoid
-from cohortspark.models.training import SummingLearner
-from cohortspark.operators.splits import SEED, quotas
+from cohortspark.models.training import BlockLearner, TrainingSets
+from cohortspark.operators.ranking import Ranges
+from cohortspark.operators.splits import SEED
 
 # Independent random streams of a seed.
 _INITIAL, _HOLDOUT, _EPOCH = range(3)
@@ -29,7 +34,8 @@ class Stopping:
     """Stop after `patience` straight epochs that do not beat the best value by `min_gain`.
 
     'val_loss' is unweighted and uses the examples' validation cases. 'holdout_accuracy' is weighted and
-    uses a stratified `holdout` share of the training cases, which is then not trained on.
+    uses a stratified `holdout` share of the training cases, which is then not trained on. Accuracy often stays
+    flat while the ranking still improves, so of equally good epochs `keep_best` keeps the latest.
     """
 
     monitor: Literal["train_loss", "val_loss", "holdout_accuracy"]
@@ -84,7 +90,7 @@ class NetworkState:
     adam: np.ndarray
     kept: np.ndarray
     unmeasured: np.ndarray
-    steps: float = 0.0
+    steps: int = 0
     epochs: int = 0
     best: float | None = None
     stale: int = 0
@@ -93,84 +99,110 @@ class NetworkState:
 
 
 @dataclass(frozen=True)
-class Network(SummingLearner[NetworkState]):
-    """A learner that runs `descent` for `max_epochs`, or until `stopping` says so."""
+class Network(BlockLearner[NetworkState]):
+    """A learner that runs `descent` for `max_epochs`, or until `stopping` says so.
+
+    `block_cases` sets the cases per replica and `epochs_per_pass` the interval at which replicas are averaged. Both
+    are part of the procedure, like the batch size. Raising them gives fewer and longer tasks and jobs.
+    """
 
     descent: Descent = Descent()
     max_epochs: int = 200
     stopping: Stopping | None = None
-    epochs_per_pass: int = 25
+    epochs_per_pass: int = 5
+    block_cases: int = 8_192
     seed: int = SEED
 
-    # An epoch visits every training case, and an example with validation cases only still takes up a row.
-    size = "sum(greatest(cases, 1))"
+    def __post_init__(self):
+        if min(self.max_epochs, self.epochs_per_pass, self.block_cases, getattr(self.stopping, "patience", 1)) < 1:
+            raise ValueError("Epochs, cases per block and patience must be at least 1.")
+
+    def blocks(self, features: Features) -> Column:
+        return F.ceil(F.sum("cases") / self.block_cases)
+
+    def deal(self, sets: TrainingSets, counts: Mapping[int, int], encoders: Mapping[int, Encoder]) -> StoredBlocks:
+        if self._holds_out:
+            sets = replace(sets, examples=_with_holdout_quotas(sets.examples, self.stopping.holdout, self.seed))
+        return super().deal(sets, counts, encoders)
 
-    def prepare(self, block: Block) -> Block:
-        block = block._replace(x=block.x.astype(np.float32))
-        if not self.stopping or self.stopping.monitor != "holdout_accuracy":
+    def prepare(self, block: Block, encoder: Encoder) -> Block:
+        block = block._replace(x=replace(block.x, numbers=block.x.numbers.astype(np.float32)))
+        if not self._holds_out:
             return block
-        random = np.random.default_rng([self.seed, _HOLDOUT, block.number])
-        classes = [(block.label == label) & (block.cases > 0) for label in (0, 1)]
-        held = np.zeros_like(block.cases)
-        sizes = [int(block.cases[members].sum()) for members in classes]
-        for members, quota in zip(classes, quotas(sizes, self.stopping.holdout)):
-            held[members] = random.multivariate_hypergeometric(block.cases[members], quota)
-        return block._replace(cases=block.cases - held, val_cases=held)
-
-    def start(self, inputs: int) -> NetworkState:
+        # The block was dealt its part of the fit's quotas. Which of its cases fill them is drawn here.
+        random, pool = np.random.default_rng([self.seed, _HOLDOUT, block.number]), block.cases + block.val_cases
+        held = np.zeros_like(pool)
+        for members in (block.label == 0, block.label == 1):
+            held[members] = random.multivariate_hypergeometric(pool[members], block.val_cases[members].sum())
+        return block._replace(cases=pool - held, val_cases=held)
+
+    def start(self, encoder: Encoder) -> NetworkState:
+        inputs = len(encoder.groups)
         parameters = self.descent.initial_parameters(inputs, np.random.default_rng([self.seed, _INITIAL]))
         adam = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
         return NetworkState(inputs, adam, kept=parameters, unmeasured=adam[:0])
 
-    def summarise(self, state: NetworkState, block: Block) -> Sums:
-        cases, adam, steps = np.float64(block.cases.sum()), state.adam, state.steps
-        trail = np.zeros((self._epochs_to_run(state), adam.shape[1]))
-        for offset in range(len(trail) if cases else 0):
-            random = np.random.default_rng([self.seed, _EPOCH, block.number, state.epochs + offset])
-            adam, steps = self.descent.run_epoch(adam, steps, block, random)
-            trail[offset] = adam[0]
-        sums = {"cases": cases, "adam": cases * adam, "steps": cases * steps, "trail": cases * trail}
-        return sums | self._tally(state.unmeasured, block)
+    def summarise_all(self, states: Sequence[NetworkState], blocks: Sequence[Block]) -> Iterator[Sums]:
+        replicas = [Adam(state.adam, state.steps) for state in states]
+        trails = [np.zeros((self._epochs_to_run(state), state.adam.shape[1])) for state in states]
+        for offset in range(max(map(len, trails))):
+            running = [place for place, trail in enumerate(trails) if offset < len(trail)]
+            seeds = ([self.seed, _EPOCH, blocks[place].number, states[place].epochs + offset] for place in running)
+            starts, own_blocks = ([values[place] for place in running] for values in (replicas, blocks))
+            ends = self.descent.run_epoch(starts, own_blocks, list(map(np.random.default_rng, seeds)))
+            for place, end in zip(running, ends):
+                replicas[place], trails[place][offset] = end, end.values[0]
+        for state, block, (adam, steps), trail in zip(states, blocks, replicas, trails):
+            cases = np.float64(block.cases.sum())
+            sums = {"cases": cases, "adam": cases * adam, "steps": cases * steps, "trail": cases * trail}
+            yield sums | self._tally(state.unmeasured, block)
 
     def advance(self, state: NetworkState, sums: Sums) -> NetworkState:
-        first = state.epochs - len(state.unmeasured) + 1
-        for offset, parameters in enumerate(state.unmeasured):
-            train, val = map(Tally, *(sums[name][offset] for name in Tally._fields))
-            state = self._record(state, first + offset, parameters, train, val)
+        first, nothing = state.epochs - len(state.unmeasured) + 1, state.adam[:0]
+        for epoch, parameters in enumerate(state.unmeasured, start=first):
+            train, val = map(Tally, *(sums[name][epoch - first] for name in Tally._fields))
+            state = self._record(state, epoch, parameters, train, val)
+            if epoch == self.max_epochs or self._out_of_patience(state.stale):
+                return replace(state, epochs=epoch, unmeasured=nothing, finished=True)
         adam, trail = ((sums[name] / sums["cases"]).astype(np.float32) for name in ("adam", "trail"))
-        return replace(
-            state,
-            adam=adam,
-            steps=float(sums["steps"] / sums["cases"]),
-            epochs=state.epochs + len(trail),
-            unmeasured=trail,
-            finished=not len(trail) and self._epochs_to_run(replace(state, unmeasured=trail)) == 0,
-        )
+        steps = round(sums["steps"] / sums["cases"])
+        return replace(state, adam=adam, steps=steps, epochs=state.epochs + len(trail), unmeasured=trail)
 
     def model(self, state: NetworkState, encoder: Encoder) -> Model:
         views = self.descent.layers(state.kept.astype(float), state.inputs)
         layers = [Layer(weights.T, bias[0]) for weights, bias in views]
         return Model(encoder, layers, iterations=state.epochs, history=state.history)
 
+    @property
+    def _holds_out(self) -> bool:
+        return bool(self.stopping) and self.stopping.monitor == "holdout_accuracy"
+
+    def _out_of_patience(self, stale: int) -> bool:
+        return bool(self.stopping) and stale >= self.stopping.patience
+
     def _epochs_to_run(self, state: NetworkState) -> int:
-        """How many more epochs are needed even if none of the unmeasured ones improves, up to a pass's worth."""
-        epochs = min(self.epochs_per_pass, self.max_epochs - state.epochs)
-        return min(epochs, self.stopping.patience - state.stale - len(state.unmeasured)) if self.stopping else epochs
+        """A pass's worth, or none if measuring the last pass's epochs may end the fit."""
+        if self._out_of_patience(state.stale + len(state.unmeasured)):
+            return 0
+        return min(self.epochs_per_pass, self.max_epochs - state.epochs)
 
     def _tally(self, trail: np.ndarray, block: Block) -> Sums:
         """The block's share of each field of `Tally`, by `[epoch][train or val]`."""
+        if not len(trail):
+            return {}
         cases = np.stack([block.by_class(counts) for counts in (block.cases, block.val_cases)])
         weights = np.stack([block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)])
-        sums = {name: [] for name in Tally._fields}
-        for parameters in trail:
-            chance = sigmoid(self.descent.logits(parameters, block.x).astype(float))
-            loss_by_label = -np.log(np.stack([1 - chance, chance]).clip(LOSS_CLIP, 1 - LOSS_CLIP))
-            per_case = np.stack(np.broadcast_arrays(1.0, chance > DEFAULT_THRESHOLD, loss_by_label), axis=1)
-            bins = np.maximum(np.ceil(AUC_BINS * chance).astype(int), 1) - 1
-            sums["counted"].append(np.vecdot(per_case, cases[:, :, None]))
-            sums["weighted"].append(np.vecdot(per_case, weights[:, :, None]))
-            sums["bins"].append([[np.bincount(bins, counts, AUC_BINS) for counts in split] for split in cases])
-        return {name: np.array(by_epoch) for name, by_epoch in sums.items()}
+        chance = sigmoid(self.descent.logits(trail, block.x).astype(float))[:, None]
+        loss_by_label = -np.log(np.concatenate([1 - chance, chance], axis=1).clip(LOSS_CLIP, 1 - LOSS_CLIP))
+        per_case = np.stack(np.broadcast_arrays(1.0, chance > DEFAULT_THRESHOLD, loss_by_label), axis=2)[:, None]
+        histogram = np.arange(len(trail) * 4).reshape(-1, 2, 2, 1)
+        bins = histogram * AUC_BINS + np.maximum(np.ceil(AUC_BINS * chance).astype(int), 1)[:, None] - 1
+        filled = np.bincount(bins.ravel(), np.broadcast_to(cases, bins.shape).ravel(), histogram.size * AUC_BINS)
+        return {
+            "counted": np.vecdot(per_case, cases[:, :, None]),
+            "weighted": np.vecdot(per_case, weights[:, :, None]),
+            "bins": filled.reshape(-1, 2, 2, AUC_BINS),
+        }
 
     def _record(
         self, state: NetworkState, epoch: int, parameters: np.ndarray, train: Tally, val: Tally
@@ -189,8 +221,10 @@ class Network(SummingLearner[NetworkState]):
                 "val_loss": losses.get("val", losses["train"]),
                 "holdout_accuracy": -splits.get("val", train).accuracy(weighted=True),
             }[self.stopping.monitor]
-            is_best = state.best is None or value < state.best
-            gained = is_best and (state.best is None or value <= state.best - self.stopping.min_gain)
+            # The last bits of a sum depend on how its blocks were spread over tasks.
+            value = round(value, 12)
+            gained = state.best is None or (value < state.best and value <= state.best - self.stopping.min_gain)
+            is_best = state.best is None or value <= state.best
             best, stale = value if is_best else state.best, 0 if gained else state.stale + 1
             kept = parameters if is_best or not self.stopping.keep_best else state.kept
 
@@ -199,3 +233,21 @@ class Network(SummingLearner[NetworkState]):
             for split, tally in splits.items()
         ]
         return replace(state, best=best, stale=stale, kept=kept, history=[*state.history, *entries])
+
+
+def _with_holdout_quotas(examples: DataFrame, share: Fraction, seed: int) -> DataFrame:
+    """Move `share` of each fit's cases, rounded up, to `val_cases`, in proportion among its classes and examples.
+
+    An example's part is the step in the rounded running share, so the parts add up exactly, also within a class.
+    """
+    training = examples.where("cases > 0")
+    identity = F.to_json(F.struct(*(name for name in examples.columns if name not in ("fit", *COUNTS))))
+    ordered = training.withColumn("_order", F.struct("label", F.md5(F.concat(F.lit(seed), identity)).alias("draw")))
+    counted = Ranges.sample(ordered, ["fit"], "_order").running_totals(ordered, ["cases"])
+    quota = f"CAST((cases_total * {share.numerator} + {share.denominator - 1}) DIV {share.denominator} AS DECIMAL(18))"
+
+    def rounded_share(cases: str) -> Column:
+        return F.expr(f"(2 * ({cases}) * {quota} + cases_total) DIV (2 * cases_total)")
+
+    held = rounded_share("cases_running") - rounded_share("cases_running - cases")
+    return counted.withColumns({"val_cases": held, "cases": F.col("cases") - held}).select(*examples.columns)

@@ -30,9 +30,8 @@ L2_NETWORK = Network(
     stopping=Stopping("holdout_accuracy", patience=21, min_gain=0.0001),
 )
 FIXED_EPOCHS_NETWORK = Network(Descent(hidden=(16,), batch_size=32, epsilon=1e-7, random_bias=False), max_epochs=200)
-# Any gain at all resets this one's patience, so it needs many steps per epoch to settle in few epochs.
 DROPOUT_NETWORK = Network(
-    replace(FIXED_EPOCHS_NETWORK.descent, hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001, min_steps=1_000),
+    replace(FIXED_EPOCHS_NETWORK.descent, hidden=(32, 16), dropout=(0.3, 0.2), hidden_l2=0.001),
     max_epochs=400,
     stopping=Stopping("val_loss", patience=20),
 )
@@ -51,10 +50,14 @@ BASELINE = ModelSpec("baseline", BASELINE_NETWORK, MARKER_FEATURES)
 REGULARISED = ModelSpec("imp1_l2", L2_NETWORK, MARKER_FEATURES)
 CLASS_WEIGHTED = ModelSpec("imp2_cw", L2_NETWORK, MARKER_FEATURES, use_class_weight=True)
 WITH_INTERACTIONS = ModelSpec("interact_cw", L2_NETWORK, INTERACTION_FEATURES, use_class_weight=True)
-WITH_NUMBERS = ModelSpec("with_numbers", BASELINE_NETWORK, CLINICAL_FEATURES)
 LOGISTIC = ModelSpec("logreg_cw", BALANCED_LOGISTIC, MARKER_FEATURES, class_weight_in_model=True)
 BOOSTED = ModelSpec("gbt", BOOSTED_TREES, MARKER_FEATURES)
 
+# One model of each kind on the numbers as well as the markers.
+CLINICAL_LOGISTIC = ModelSpec("logreg", BALANCED_LOGISTIC, CLINICAL_FEATURES, class_weight_in_model=True)
+CLINICAL_BOOSTED = ModelSpec("gbt", BOOSTED_TREES, CLINICAL_FEATURES)
+CLINICAL_NETWORK = ModelSpec("mlp", BASELINE_NETWORK, CLINICAL_FEATURES)
+
 FIXED_EPOCHS = ModelSpec("baseline", FIXED_EPOCHS_NETWORK, MARKER_FEATURES)
 DROPOUT = ModelSpec("imp1_l2_dropout", DROPOUT_NETWORK, MARKER_FEATURES)
 DROPOUT_WEIGHTED = ModelSpec("imp2_classweighted", DROPOUT_NETWORK, MARKER_FEATURES, use_class_weight=True)

@@ -42,9 +42,10 @@ def fit_resumably(
         encoders = {entry["fit"]: Encoder.from_record(entry["encoder"]) for entry in document["fits"]}
         states = {entry["fit"]: _read_state(entry["state"]) for entry in document["fits"]}
     else:
-        block_counts = network.plan_blocks(sets, sets.measure(network.size))
+        sets.measure(network.blocks(features))
+        block_counts = {fit: blocks for wave in network.waves(sets) for fit, blocks in wave.items()}
         encoders = sets.encoders(block_counts)
-        states = {fit: network.start(len(encoder.names)) for fit, encoder in encoders.items()}
+        states = {fit: network.start(encoder) for fit, encoder in encoders.items()}
 
     first_epoch = max(state.epochs for state in states.values()) + 1
     blocks = network.deal(sets, block_counts, encoders)

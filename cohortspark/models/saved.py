@@ -1,4 +1,4 @@
-"""Tables of saved models: dense layers with their preprocessing, one row per `model_name`."""
+"""Tables of saved models: dense layers or trees with their preprocessing, one row per `model_name`."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.flags import Flag
 from cohortspark.models.encoding import Features
-from cohortspark.models.fitted import MAX_SCORING_MODELS, FittedModels, Model
+from cohortspark.models.fitted import MAX_SCORING_MODELS, PARAMETERS, FittedModels, Model
 from cohortspark.runtime import collect_bounded, local_frame
-from cohortspark.sources.tables import SCHEMAS
+
+SAVED_MODELS = f"model_name string, {PARAMETERS}"
 
 
 def saved_models_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """Networks and logistic regressions by name, as a table to store and score with later."""
-    if any(model.trees for model in models.values()):
-        raise ValueError("A table of saved models holds dense layers only, not trees.")
+    """Models by name, as a table to store and score with later."""
     records = [{"model_name": name, **model.to_record()} for name, model in models.items()]
-    return local_frame(spark, records, SCHEMAS["saved_models"])
+    return local_frame(spark, records, SAVED_MODELS)
 
 
 def score_with_saved_models(rows: DataFrame, saved_models: DataFrame, flags: Sequence[Flag] = ()) -> DataFrame:

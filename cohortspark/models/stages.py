@@ -1,33 +1,41 @@
 """Preprocessing and classification as `pyspark.ml` stages, to use alone or in a `Pipeline`.
 
-Each estimator learns from the rows given to `fit` only. The fitted preprocessing stages are plain
-column expressions, so they need no shuffle and also transform streams.
+Each estimator learns from the rows given to `fit` only. The fitted preprocessing stages are plain column
+expressions, so they need no shuffle and also transform streams. Fitted stages can be saved and loaded.
 """
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark import ml
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.metrics import above
-from cohortspark.functions.values import finite, is_missing
-from cohortspark.models.encoding import Encoder, Features
-from cohortspark.models.fitted import Fitted
+from cohortspark.functions.values import finite, indicators, is_missing
+from cohortspark.models.encoding import Encoder, Features, NumericInput
+from cohortspark.models.fitted import Fitted, FittedModels, Model
 from cohortspark.models.learner import ONLY_FIT, Learner, examples_of
 from cohortspark.operators.statistics import approximate_medians, category_statistics, exact_medians, modes
 from cohortspark.runtime import collect_bounded
 
 
-class ExpressionModel(ml.Model):
-    """A fitted stage that sets some columns; `learned` shows what it learned for each input column."""
+class FittedStage(ml.Model, DefaultParamsWritable, DefaultParamsReadable):
+    """A stage that keeps all that it has `learned` in one parameter, which is what `save` writes."""
 
-    def __init__(self, learned: Mapping[str, object], columns: Mapping[str, Column]):
+    state = Param(Params._dummy(), "state", "what the stage has learned, as JSON")
+
+    def __init__(self, learned: Mapping | None = None):
         super().__init__()
-        self.learned, self._columns = dict(learned), dict(columns)
+        self.set(self.state, json.dumps(learned))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(self._columns)
+    @property
+    def learned(self) -> dict:
+        """The learned values as plain lists and dictionaries."""
+        return json.loads(self.getOrDefault(self.state))
 
 
 class ColumnEstimator(ml.Estimator):
@@ -42,18 +50,30 @@ class ColumnEstimator(ml.Estimator):
         return dict.fromkeys(self.columns) | {row["column_name"]: row[name] for row in rows}
 
 
+class ModeImputerModel(FittedStage):
+    """A fitted `ModeImputer`, which has learned each column's mode as text."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = {}
+        for name, mode in self.learned.items():
+            field = dataset.schema[name]
+            filled[name] = F.when(is_missing(field), F.lit(mode).cast(field.dataType)).otherwise(F.col(name))
+        return dataset.withColumns(filled)
+
+
 class ModeImputer(ColumnEstimator):
     """Fills nulls with the most frequent value, the smallest on a tie. A column without values keeps its nulls."""
 
-    def _fit(self, dataset: DataFrame) -> ExpressionModel:
-        fills = self._fetch(modes(dataset, self.columns), "mode")
-        filled = {
-            field.name: F.when(is_missing(field), F.lit(fills[field.name]).cast(field.dataType)).otherwise(
-                F.col(field.name)
-            )
-            for field in dataset.select(*self.columns).schema
-        }
-        return ExpressionModel(fills, filled)
+    def _fit(self, dataset: DataFrame) -> ModeImputerModel:
+        return ModeImputerModel(self._fetch(modes(dataset, self.columns), "mode"))
+
+
+class MedianImputerModel(FittedStage):
+    """A fitted `MedianImputer`, which has learned each column's median."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in self.learned.items()}
+        return dataset.withColumns(filled | {f"{name}_filled": finite(name).isNull() for name in filled})
 
 
 class MedianImputer(ColumnEstimator):
@@ -66,45 +86,56 @@ class MedianImputer(ColumnEstimator):
         super().__init__(columns)
         self.approximate = approximate
 
-    def _fit(self, dataset: DataFrame) -> ExpressionModel:
+    def _fit(self, dataset: DataFrame) -> MedianImputerModel:
         medians = approximate_medians if self.approximate else exact_medians
-        fills = self._fetch(medians(dataset, self.columns), "median")
-        filled = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in fills.items()}
-        return ExpressionModel(fills, filled | {f"{name}_filled": finite(name).isNull() for name in fills})
+        return MedianImputerModel(self._fetch(medians(dataset, self.columns), "median"))
+
+
+class StandardScalerModel(FittedStage):
+    """A fitted `StandardScaler`, which has learned the fields of a `NumericInput` for each column with values."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        unknown = F.lit(None).cast("double")
+        scaled = {name: NumericInput(*entry).column() if entry else unknown for name, entry in self.learned.items()}
+        return dataset.withColumns(scaled)
 
 
 class StandardScaler(ColumnEstimator):
     """Fills with the median, then centres and divides by the population sd (1 for a constant column)."""
 
-    def _fit(self, dataset: DataFrame) -> ExpressionModel:
-        encoder = Preprocessor(Features(numeric=self.columns)).fit(dataset).encoder
-        inputs = {entry.name: entry for entry in encoder.numeric_inputs}
-        unknown = dict.fromkeys(self.columns, F.lit(None).cast("double"))
-        return ExpressionModel(inputs, unknown | {name: entry.column() for name, entry in inputs.items()})
+    def _fit(self, dataset: DataFrame) -> StandardScalerModel:
+        inputs = Preprocessor(Features(numeric=self.columns)).fit(dataset).encoder.numeric_inputs
+        return StandardScalerModel(dict.fromkeys(self.columns) | {entry.name: entry for entry in inputs})
+
+
+class OneHotEncoderModel(FittedStage):
+    """A fitted `OneHotEncoder`, which has learned each column's categories."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        learned = self.learned
+        blocks = (indicators(F.col(name).cast("string"), known or [], "int") for name, known in learned.items())
+        present = sum(F.col(name).isNotNull().cast("int") for name in learned)
+        encoded = dataset.withColumn("indicators", F.concat(*blocks))
+        return encoded.withColumn("n_unseen", present - F.size(F.array_remove("indicators", 0)))
 
 
 class OneHotEncoder(ColumnEstimator):
     """Adds `indicators`, with a place for every fitted value, and `n_unseen`. Nothing is filled or dropped."""
 
-    def _fit(self, dataset: DataFrame) -> ExpressionModel:
-        categories = self._fetch(category_statistics(dataset, self.columns), "categories")
-        places, unseen = [], F.lit(0)
-        for name, known in categories.items():
-            text = F.col(name).cast("string")
-            places += [text.eqNullSafe(category) for category in known or ()]
-            unseen += (text.isNotNull() & ~text.isin(known or [])).cast("int")
-        return ExpressionModel(categories, {"indicators": F.array(*places).cast("array<int>"), "n_unseen": unseen})
+    def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
+        return OneHotEncoderModel(self._fetch(category_statistics(dataset, self.columns), "categories"))
 
 
-class PreprocessorModel(ml.Model):
+class PreprocessorModel(FittedStage):
     """Adds the array `features`; `encoder.names` says what each place holds."""
 
-    def __init__(self, features: Features, encoder: Encoder):
-        super().__init__()
-        self.features, self.encoder = features, encoder
+    @property
+    def encoder(self) -> Encoder:
+        """The fitted inputs."""
+        return Encoder.from_record(self.learned)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encoder.with_vector(dataset, self.features)
+        return self.encoder.with_vector(dataset, Features.from_record(self.learned["features"]))
 
 
 class Preprocessor(ml.Estimator):
@@ -116,15 +147,30 @@ class Preprocessor(ml.Estimator):
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         statistics = collect_bounded(self.features.statistics(dataset), len(self.features.columns), "column statistics")
-        return PreprocessorModel(self.features, Encoder.from_statistics(self.features, statistics))
+        encoder = Encoder.from_statistics(self.features, statistics)
+        return PreprocessorModel({"features": asdict(self.features), **encoder.to_record()})
 
 
-class ClassifierModel(ml.Model):
-    """Adds `score` and `prediction` (1 above 0.5) to raw rows."""
+class ClassifierModel(FittedStage):
+    """Adds `score` and `prediction` (1 above 0.5) to raw rows. Regressions, trees and networks can be saved."""
 
-    def __init__(self, fitted: Fitted):
+    def __init__(self, fitted: Fitted | None = None):
         super().__init__()
-        self.fitted = fitted
+        self._fitted = fitted
+
+    @property
+    def fitted(self) -> Fitted:
+        """What the learner returned."""
+        if self._fitted is None:
+            features = Features.from_record(self.learned["features"])
+            self._fitted = FittedModels(features, {ONLY_FIT: Model.from_record(self.learned)})
+        return self._fitted
+
+    def write(self) -> MLWriter:
+        if not isinstance(self.fitted, FittedModels):
+            raise ValueError(f"{type(self.fitted).__name__} cannot be saved as a stage.")
+        self.set(self.state, json.dumps({"features": asdict(self.fitted.features), **self.fitted.model.to_record()}))
+        return super().write()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.fitted.score(dataset.withColumn("fit", F.lit(ONLY_FIT))).drop("fit")

@@ -1,19 +1,18 @@
 """Spreading the training of many models over the cluster.
 
-No task ever holds more than one block of bounded size. A fit that is no larger than a block runs to its
-end inside a task, next to the other small fits. A larger one is dealt into blocks and trained in passes:
-every block summarises itself under the current parameters, Spark adds the summaries up, and the
-parameters are updated from the sums. All large fits share each pass.
+A fit is dealt into blocks of bounded size and trained in passes: every block summarises itself under the current
+parameters, Spark adds the summaries up, and the parameters are updated from the sums. Many fits share each pass.
+A fit's blocks depend on its own examples alone, never on the cluster or on the other fits.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Generic, NamedTuple, Self, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,32 +20,26 @@ from pyspark.sql.types import StructType
 from cohortspark import runtime
 from cohortspark.models.blocks import COUNTS, Block, StoredBlocks, Sums
 from cohortspark.models.encoding import Encoder, Features
-from cohortspark.models.fitted import MAX_SCORING_MODELS, MODEL_SCHEMA, FittedModels, Model
+from cohortspark.models.fitted import MAX_SCORING_MODELS, MODEL_SCHEMA, FittedModels, Model, ModelTable
+from cohortspark.operators.lookup import Lookup
 
+# A block holds no more examples than this, nor more than this many values of their columns.
 MAX_BLOCK_SIZE = 262_144
+MAX_BLOCK_VALUES = 2**23
 
-# To keep several cores busy, a few fits are cut into smaller blocks, down to this size or up to this number.
-MIN_BLOCK_SIZE = 8_192
-WANTED_BLOCKS = 16
-
+# Fits that share passes keep their states in memory, so more than this many take turns.
+FITS_PER_WAVE = 500
 MAX_FITS_PER_TASK = 2_000
 
 State = TypeVar("State")
 
 
 class FitSizes(NamedTuple):
-    """The number of fits in a table of examples, and the size of the largest."""
+    """The number of fits in a table of examples, and the fewest and the most blocks that one has."""
 
     fits: int
-    largest: int
-
-    @property
-    def block_size(self) -> int:
-        """The size of the blocks to train these fits in."""
-        parts = 1
-        while 2 * parts * MIN_BLOCK_SIZE <= self.largest and 2 * parts * self.fits <= WANTED_BLOCKS:
-            parts *= 2
-        return min(math.ceil(self.largest / parts), MAX_BLOCK_SIZE)
+    fewest_blocks: int
+    most_blocks: int
 
 
 @dataclass(frozen=True)
@@ -64,23 +57,23 @@ class TrainingSets:
         examples = runtime.materialize_columnar(examples) if features.numeric else runtime.materialize(examples)
         return cls(examples, features, features.statistics(examples.where("cases > 0"), ["fit"], "cases"))
 
-    def measure(self, size: str) -> FitSizes:
-        """Measure the fits by the SQL aggregate `size`, and check that each has both classes and no other label."""
+    def measure(self, blocks: Column) -> FitSizes:
+        """Measure the fits by the aggregate `blocks`, and check that each has both classes and no other label."""
         per_fit = self.examples.groupBy("fit").agg(
-            F.expr(f"{size} AS size"),
+            blocks.alias("blocks"),
             F.expr("any(cases > 0 AND label = 0) AND any(cases > 0 AND label = 1) AS two_classes"),
             F.expr("any(label IS NULL OR label NOT IN (0, 1)) AS invalid"),
         )
-        fits, largest, lopsided, invalid = per_fit.selectExpr(
-            "count(*)", "max(size)", "min(IF(two_classes, NULL, fit))", "any(invalid)"
+        *sizes, lopsided, invalid = per_fit.selectExpr(
+            "count(*)", "min(blocks)", "max(blocks)", "min(IF(two_classes, NULL, fit))", "any(invalid)"
         ).first()
-        if not fits:
+        if not sizes[0]:
             raise ValueError("Training needs cases of both classes, but there are no cases.")
         if invalid:
             raise ValueError("Every label must be 0 or 1.")
         if lopsided is not None:
             raise ValueError(f"Training needs cases of both classes, but fit {lopsided} lacks one.")
-        return FitSizes(fits, largest)
+        return FitSizes(*sizes)
 
     def readable(self) -> DataFrame:
         """The examples as `Block.encode` reads them."""
@@ -94,10 +87,8 @@ class TrainingSets:
             learned[row["fit"]].append(row)
         return {fit: Encoder.from_statistics(self.features, rows) for fit, rows in learned.items()}
 
-    def train_in_tasks(
-        self, train: Callable[[Block, Encoder], Model], fits: int, skip: Collection[int] = ()
-    ) -> DataFrame:
-        """A table of the models of all `fits` but those to `skip`. Each must have been measured to fit one block."""
+    def train_in_tasks(self, train: Callable[[Block, Encoder], Model], fits: int) -> DataFrame:
+        """A table of the models of about so many `fits`, each of which has been measured to be a single block."""
         features, schema = self.features, to_arrow_schema(StructType.fromDDL(MODEL_SCHEMA))
 
         def fit_one(key: tuple, examples: pa.Table, statistics: pa.Table) -> pa.Table:
@@ -108,33 +99,34 @@ class TrainingSets:
         # Examples are small but slow to train on, so Spark must not merge their partitions by size.
         tasks = max(min(fits, 2 * runtime.parallelism(self.examples.sparkSession)), fits // MAX_FITS_PER_TASK + 1)
         examples, statistics = (
-            table.where(~F.col("fit").isin(list(skip))).toDF(*table.columns).repartition(tasks, "fit").groupBy("fit")
+            table.toDF(*table.columns).repartition(tasks, "fit").groupBy("fit")
             for table in (self.readable(), self.statistics)
         )
         return examples.cogroup(statistics).applyInArrow(fit_one, MODEL_SCHEMA)
 
 
-class SummingLearner(ABC, Generic[State]):
-    """A learner whose every step needs only sums over blocks. Its states have a boolean `finished`."""
+class BlockLearner(ABC, Generic[State]):
+    """A learner that trains in passes over blocks. Its states have a boolean `finished`."""
 
-    # The SQL aggregate of a fit's examples that the work and memory of a pass grow with.
-    size = "count(*)"
+    @abstractmethod
+    def blocks(self, features: Features) -> Column:
+        """The aggregate of a fit's examples that gives its number of blocks."""
 
     def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
         """Store the examples and learn their preprocessing."""
         return TrainingSets.prepare(examples, features)
 
-    def prepare(self, block: Block) -> Block:
+    def prepare(self, block: Block, encoder: Encoder) -> Block:
         """Change a block once, before training starts."""
         return block
 
     @abstractmethod
-    def start(self, inputs: int) -> State:
+    def start(self, encoder: Encoder) -> State:
         """The state before the first pass."""
 
     @abstractmethod
-    def summarise(self, state: State, block: Block) -> Sums:
-        """What one block adds to a pass."""
+    def summarise_all(self, states: Sequence[State], blocks: Sequence[Block]) -> Iterable[Sums]:
+        """What each of a task's blocks adds to a pass, given the state of its fit."""
 
     @abstractmethod
     def advance(self, state: State, sums: Sums) -> State:
@@ -144,51 +136,90 @@ class SummingLearner(ABC, Generic[State]):
     def model(self, state: State, encoder: Encoder) -> Model:
         """The model of a finished state."""
 
-    def fit(self, examples: DataFrame, features: Features) -> FittedModels:
-        """Train one model per fit and fetch them for scoring."""
-        return FittedModels.collect(features, self.fit_table(examples, features))
+    def fit(self, examples: DataFrame, features: Features) -> FittedModels | ModelTable:
+        """Train one model per fit. A few are fetched for scoring; many stay in a table, and score the same."""
+        sets = self.training_sets(examples, features)
+        sizes = sets.measure(self.blocks(features))
+        if sizes.fits <= MAX_SCORING_MODELS:
+            return FittedModels.collect(features, self.train(sets, sizes))
+        return ModelTable(features, runtime.materialize_columnar(self.train(sets, sizes)))
 
     def fit_table(self, examples: DataFrame, features: Features) -> DataFrame:
-        """Train one model per fit and leave them in a table of `MODEL_SCHEMA`, for any number of fits."""
+        """Train one model per fit and leave them in a table of `MODEL_SCHEMA`."""
         sets = self.training_sets(examples, features)
-        sizes = sets.measure(self.size)
-        if sizes.largest <= sizes.block_size:
-            return sets.train_in_tasks(self._train_block, sizes.fits)
-
-        block_counts = self.plan_blocks(sets, sizes, at_least=2)
-        encoders = sets.encoders(block_counts)
-        blocks = self.deal(sets, block_counts, encoders)
-        states = {fit: self.start(len(encoder.names)) for fit, encoder in encoders.items()}
+        return self.train(sets, sets.measure(self.blocks(features)))
+
+    def train(self, sets: TrainingSets, sizes: FitSizes) -> DataFrame:
+        """The table of the models of all fits."""
+        return reduce(DataFrame.union, (self.train_wave(sets, wave) for wave in self.waves(sets)))
+
+    def waves(self, sets: TrainingSets, at_least: int = 1) -> Iterator[dict[int, int]]:
+        """The number of blocks of each fit that has `at_least` some, for `FITS_PER_WAVE` fits at a time."""
+        counts = sets.examples.groupBy("fit").agg(self.blocks(sets.features).alias("blocks"))
+        wanted = pending = F.col("blocks") >= at_least
+        while wave := dict(counts.where(pending).orderBy("fit").limit(FITS_PER_WAVE).collect()):
+            yield wave
+            if len(wave) < FITS_PER_WAVE:
+                return
+            pending = wanted & (F.col("fit") > max(wave))
+
+    def train_wave(self, sets: TrainingSets, counts: Mapping[int, int]) -> DataFrame:
+        """The table of the models of the fits in `counts`, which share their passes."""
+        encoders = sets.encoders(counts)
+        blocks = self.deal(sets, counts, encoders)
+        states = {fit: self.start(encoder) for fit, encoder in encoders.items()}
         while not all(state.finished for state in states.values()):
             states = self.run_pass(blocks, states)
         records = [{"fit": fit, **self.model(state, encoders[fit]).to_record()} for fit, state in states.items()]
-        models = runtime.local_frame(examples.sparkSession, records, MODEL_SCHEMA)
-        if len(states) == sizes.fits:
-            return models
-        return models.unionByName(sets.train_in_tasks(self._train_block, sizes.fits, skip=states))
-
-    def plan_blocks(self, sets: TrainingSets, sizes: FitSizes, at_least: int = 1) -> dict[int, int]:
-        """The number of blocks of each fit that needs `at_least` some. It depends on the data, not on the cluster."""
-        counts = sets.examples.groupBy("fit").agg(F.expr(f"ceil({self.size} / {sizes.block_size}) AS blocks"))
-        rows = runtime.collect_bounded(counts.where(F.col("blocks") >= at_least), MAX_SCORING_MODELS, "large fits")
-        return dict(sorted((row["fit"], row["blocks"]) for row in rows))
+        models = runtime.local_frame(sets.examples.sparkSession, records, MODEL_SCHEMA)
+        # Another wave may follow a full one, and needs the memory.
+        return runtime.materialize(models) if len(counts) == FITS_PER_WAVE else models
 
     def deal(self, sets: TrainingSets, counts: Mapping[int, int], encoders: Mapping[int, Encoder]) -> StoredBlocks:
         """Deal, encode and store the given number of blocks of each fit."""
 
         def encode(fit: int, number: int, examples: pa.Table) -> Block:
-            return self.prepare(Block.encode(number, examples, encoders[fit]))
+            return self.prepare(Block.encode(number, examples, encoders[fit]), encoders[fit])
 
         return StoredBlocks.deal(sets.readable(), counts, encode)
 
     def run_pass(self, blocks: StoredBlocks, states: Mapping[int, State]) -> dict[int, State]:
         """Advance every unfinished fit with one Spark job."""
         active = {fit: state for fit, state in states.items() if not state.finished}
-        totals = blocks.sum_by_fit(active, lambda fit, block: self.summarise(active[fit], block))
+        totals = blocks.sum_by_fit(active, lambda fits, own: self.summarise_all([active[fit] for fit in fits], own))
         return {**states, **{fit: self.advance(state, totals[fit]) for fit, state in active.items()}}
 
+
+class SummingLearner(BlockLearner[State]):
+    """A learner whose summaries are plain sums over examples, so that the blocks have no bearing on its models.
+
+    A fit of one block has nothing to add up. Its passes run back to back in a task, without a job for each.
+    """
+
+    @abstractmethod
+    def summarise(self, state: State, block: Block) -> Sums:
+        """What one block adds to a pass."""
+
+    def summarise_all(self, states: Sequence[State], blocks: Sequence[Block]) -> Iterable[Sums]:
+        return map(self.summarise, states, blocks)
+
+    def blocks(self, features: Features) -> Column:
+        return F.ceil(F.count("*") / min(MAX_BLOCK_SIZE, MAX_BLOCK_VALUES // len(features.columns)))
+
+    def train(self, sets: TrainingSets, sizes: FitSizes) -> DataFrame:
+        if sizes.most_blocks == 1:
+            return sets.train_in_tasks(self._train_block, sizes.fits)
+        models = [self.train_wave(sets, wave) for wave in self.waves(sets, at_least=2)]
+        if sizes.fewest_blocks == 1:
+            counts = sets.examples.groupBy("fit").agg(self.blocks(sets.features).alias("n"), F.expr("count(*) AS uses"))
+            small = Lookup.store(counts.where("n = 1").drop("n"), ["fit"])
+            examples, statistics = (small.attach_to(table, "inner") for table in (sets.examples, sets.statistics))
+            others = replace(sets, examples=examples, statistics=statistics)
+            models.append(others.train_in_tasks(self._train_block, sizes.fits))
+        return reduce(DataFrame.union, models)
+
     def _train_block(self, block: Block, encoder: Encoder) -> Model:
-        block, state = self.prepare(block), self.start(len(encoder.names))
+        block, state = self.prepare(block, encoder), self.start(encoder)
         while not state.finished:
             state = self.advance(state, self.summarise(state, block))
         return self.model(state, encoder)

@@ -1,31 +1,65 @@
-"""Gradient-boosted trees with log loss (Friedman 2001).
+"""Gradient-boosted trees with log loss (Friedman 2001), grown on histograms that are summed over blocks.
 
-Boosting reads its data once for every level of every tree. Categorical cases collapse into a few hundred
-examples, so the cohort is scanned once, and each fit is then boosted on its counts inside a task. Fits
-with too many distinct examples for that go to Spark's own distributed booster.
+Boosting reads its data once for every level of every tree. So each number is first rounded up to one of its exact
+quantiles, which are the only places where a tree may cut it, and the cases are counted again. What is left grows
+with the combinations of bins and categories, not with the cohort.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortspark.models.blocks import Block
+from cohortspark.functions.values import finite
+from cohortspark.models.blocks import Block, Sums
 from cohortspark.models.encoding import Encoder, Features
-from cohortspark.models.fitted import Fitted, FittedModels, Model, Tree, sigmoid
-from cohortspark.models.mllib import EstimatorLearner
-from cohortspark.models.training import TrainingSets
+from cohortspark.models.fitted import Model, Tree, descend, sigmoid
+from cohortspark.models.learner import examples_of
+from cohortspark.models.training import SummingLearner, TrainingSets
+from cohortspark.operators.lookup import attach
 from cohortspark.operators.splits import SEED
+from cohortspark.operators.statistics import quantile_edges
+from cohortspark.runtime import materialize
 
-MAX_EXAMPLES_PER_TASK = 100_000
+# What a case adds to a histogram is a multiple of this. Sums over up to 10^8 cases are then exact in any order.
+_GRAIN = 2.0**-26
 
-_TINY = 1e-12
+
+class Candidates(NamedTuple):
+    """The splits to choose from. Each sends the histogram cells from `low` up to `high` to the right."""
+
+    inputs: np.ndarray
+    cuts: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+class BoostingState(NamedTuple):
+    """The log odds before any tree, the finished `trees`, and the candidates chosen so far for the next one."""
+
+    candidates: Candidates
+    prior: float | None = None
+    trees: tuple[Tree, ...] = ()
+    splits: np.ndarray = np.zeros(0, int)
+    finished: bool = False
+
+
+@dataclass
+class BinnedBlock:
+    """A block with each row's histogram `cells`, one per column, and its sum over the first `applied` trees."""
+
+    block: Block
+    cells: np.ndarray
+    cell_count: int
+    logits: np.ndarray
+    applied: int = 0
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """`trees` regression trees of `depth` levels on the residuals, each input cut in at most `bins` places."""
+class BoostedTrees(SummingLearner[BoostingState]):
+    """`trees` regression trees of `depth` levels on the residuals, each number cut into at most `bins` bins."""
 
     trees: int = 200
     depth: int = 3
@@ -33,60 +67,84 @@ class BoostedTrees:
     bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, features: Features) -> Fitted:
-        """Train one ensemble per fit."""
+    def training_sets(self, examples: DataFrame, features: Features) -> TrainingSets:
         sets = TrainingSets.prepare(examples, features)
-        sizes = sets.measure("count(*)")
-        if sizes.largest <= MAX_EXAMPLES_PER_TASK:
-            return FittedModels.collect(features, sets.train_in_tasks(self._boost, sizes.fits))
-        booster = GBTClassifier(
-            maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, maxBins=self.bins, seed=self.seed
+        if not features.numeric:
+            return sets
+        training = sets.examples.where("cases > 0")
+        edges = materialize(quantile_edges(training, features.numeric, self.bins, ["fit"], "cases"))
+        per_fit = edges.groupBy("fit").agg(
+            F.expr("map_from_entries(collect_list(struct(column_name, edges))) AS _edges"),
+            F.expr("max(observed) AS uses"),
         )
-        return EstimatorLearner(booster).fit_prepared(sets)
-
-    def _boost(self, block: Block, encoder: Encoder) -> Model:
-        negatives, positives = block.by_class(block.cases * block.weight)
-        weight, prior = negatives + positives, np.log(positives.sum() / negatives.sum())
-        inputs, cuts = self._candidate_splits(block.x[weight > 0])
-        goes_right = (block.x[:, inputs] > cuts).astype(float)
-        depth = self.depth if len(cuts) else 0
-        logits, trees = np.full(len(weight), prior), []
-        for _ in range(self.trees):
-            chance = sigmoid(logits)
-            residual = positives - weight * chance
-            splits, leaf = _grow(goes_right, weight, residual, depth)
-            curvature = np.bincount(leaf, weight * chance * (1 - chance), 2**depth)
-            steps = self.learning_rate * np.bincount(leaf, residual, 2**depth) / np.maximum(curvature, _TINY)
-            logits += steps[leaf]
-            trees.append(Tree(inputs[splits], cuts[splits], steps if trees else steps + prior))
-        return Model(encoder, trees=trees, iterations=self.trees)
-
-    def _candidate_splits(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and cuts halfway between values, in a seeded order that settles equally good splits."""
-        inputs, cuts = [], []
-        for number, column in enumerate(x.T):
-            values = np.unique(column)
-            between = (values[:-1] + values[1:]) / 2
-            if len(between) > self.bins:
-                between = np.quantile(between, np.arange(1, self.bins + 1) / (self.bins + 1), method="nearest")
-            inputs += [number] * len(between)
-            cuts += list(between)
-        order = np.random.default_rng(self.seed).permutation(len(cuts))
-        return np.array(inputs, dtype=int)[order], np.array(cuts)[order]
-
-
-def _grow(goes_right: np.ndarray, weight: np.ndarray, residual: np.ndarray, depth: int) -> tuple[list, np.ndarray]:
-    """Choose, level by level, each node's split with the least squared error. Also return every row's leaf."""
-    rows, node, splits = np.arange(len(weight)), np.zeros(len(weight), dtype=int), []
-    for level in range(depth):
-        in_node = node == np.arange(2**level)[:, None]
-        amounts = np.stack([in_node * weight, in_node * residual])
-        right = amounts @ goes_right
-        weights, residuals = np.stack([amounts.sum(axis=2, keepdims=True) - right, right], axis=1)
-        # Subtraction leaves rounding residue on an empty side, which must not count as explained error.
-        floor = _TINY * weight.sum()
-        explained = np.where(weights > floor, residuals**2 / np.maximum(weights, floor), 0).sum(axis=0)
-        best = explained.argmax(axis=1)
-        splits += list(best)
-        node = 2 * node + goes_right[rows, best[node]].astype(int)
-    return splits, node
+        binned = attach(training, per_fit, ["fit"]).withColumns({name: finite(name) for name in features.numeric})
+        for name in features.numeric:
+            binned = binned.withColumn(name, F.expr(f"get(filter(_edges['{name}'], _edge -> _edge >= `{name}`), 0)"))
+        counted = examples_of(binned, features, F.col("fit"), F.col("cases"), weight=F.col("weight"))
+        statistics = sets.statistics.join(edges, ["fit", "column_name"], "left")
+        return replace(sets, examples=materialize(counted), statistics=statistics)
+
+    def prepare(self, block: Block, encoder: Encoder) -> BinnedBlock:
+        cuts, firsts = _numeric_cells(encoder)
+        bins = [first + np.searchsorted(own, column) for own, first, column in zip(cuts, firsts, block.x.numbers.T)]
+        return BinnedBlock(block, np.vstack([block.x.places.T, *bins]), firsts[-1], np.zeros(len(block.x)))
+
+    def start(self, encoder: Encoder) -> BoostingState:
+        cuts, firsts = _numeric_cells(encoder)
+        splits = [(place, 0.5, place, place + 1) for place in range(len(cuts), len(encoder.groups))]
+        for place, own in enumerate(cuts):
+            splits += [(place, cut, cell, firsts[place + 1]) for cell, cut in enumerate(own, firsts[place] + 1)]
+        # A seeded order settles equally good splits.
+        inputs, cuts, low, high = np.random.default_rng(self.seed).permutation(np.reshape(splits, (-1, 4))).T
+        return BoostingState(Candidates(inputs.astype(int), cuts, low.astype(int), high.astype(int)))
+
+    def summarise(self, state: BoostingState, binned: BinnedBlock) -> Sums:
+        """Weight, residual and curvature in each node of the growing tree's last level, in all and by cell."""
+        block = binned.block
+        for tree in state.trees[binned.applied :]:
+            binned.logits += tree.apply(block.x)
+        binned.applied = len(state.trees)
+        chance = sigmoid(binned.logits + (state.prior or 0.0))[block.row]
+        per_case = block.weight * np.stack([np.ones_like(chance), block.label - chance, chance * (1 - chance)])
+        amounts = [np.bincount(block.row, amount) for amount in np.rint(per_case / _GRAIN) * _GRAIN * block.cases]
+
+        nodes = len(state.splits) + 1
+        node = descend(block.x, state.candidates.inputs[state.splits], state.candidates.cuts[state.splits])
+        cells, size = (binned.cells + node * binned.cell_count).ravel(), nodes * binned.cell_count
+        by_cell = [np.bincount(cells, np.tile(amount, len(binned.cells)), size) for amount in amounts]
+        return {
+            "totals": np.array([np.bincount(node, amount, nodes) for amount in amounts]),
+            "histograms": np.reshape(by_cell, (len(amounts), nodes, binned.cell_count)),
+        }
+
+    def advance(self, state: BoostingState, sums: Sums) -> BoostingState:
+        candidates = state.candidates
+        if state.prior is None:
+            weight, residual, _ = sums["totals"][:, 0]
+            prior = float(np.log((weight / 2 + residual) / (weight / 2 - residual)))
+            return state._replace(prior=prior, finished=not (len(candidates.cuts) and self.trees and self.depth))
+
+        below = np.cumulative_sum(sums["histograms"], axis=2, include_initial=True)
+        right = below[..., candidates.high] - below[..., candidates.low]
+        sides = np.stack([sums["totals"][..., None] - right, right], axis=-1)
+        weight, residual, _ = sides
+        best = np.where(weight > 0, residual**2 / np.maximum(weight, _GRAIN), 0).sum(axis=-1).argmax(axis=1)
+        splits = np.concatenate([state.splits, best])
+        if len(splits) < 2**self.depth - 1:
+            return state._replace(splits=splits)
+
+        weight, residual, curvature = sides[:, np.arange(len(best)), best].reshape(3, -1)
+        steps = np.where(weight > 0, self.learning_rate * residual / np.maximum(curvature, _GRAIN), 0)
+        trees = (*state.trees, Tree(candidates.inputs[splits], candidates.cuts[splits], steps))
+        return state._replace(trees=trees, splits=splits[:0], finished=len(trees) == self.trees)
+
+    def model(self, state: BoostingState, encoder: Encoder) -> Model:
+        constant = Tree(np.zeros(0, int), np.zeros(0), np.array([state.prior]))
+        return Model(encoder, trees=[constant, *state.trees], iterations=len(state.trees))
+
+
+def _numeric_cells(encoder: Encoder) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each number's scaled cuts, and where its bins start among the cells, after those of the indicators."""
+    numbers = zip(encoder.numeric_inputs, encoder.edges)
+    cuts = [(np.array(edges[:-1]) - number.mean) / number.sd for number, edges in numbers]
+    return cuts, np.cumsum([len(encoder.groups) + 1, *(len(own) + 1 for own in cuts)])

@@ -1,9 +1,12 @@
-"""Dropping repeated deliveries from a table or a stream."""
+"""Dropping repeated deliveries from a table or a stream, and making copies of counted rows."""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+COPIES_PER_RUN = 2**14
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,3 +23,13 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable()).dropDuplicates(list(keys))
+
+
+def repeat_rows(rows: DataFrame, times: str, number: str, tasks: int) -> DataFrame:
+    """Each row as often as the SQL term `times` says, at least once, with the copies counted from 0 in `number`.
+
+    The copies are made in runs that are dealt to `tasks` tasks, so one row may stand for most of the result.
+    """
+    runs = rows.withColumn("_run", F.expr(f"explode(sequence(0L, {times} - 1, {COPIES_PER_RUN}L))"))
+    copies = F.expr(f"explode(sequence(_run, least(_run + {COPIES_PER_RUN}, {times}) - 1))")
+    return runs.repartition(tasks, *runs.columns).withColumn(number, copies).drop("_run")

@@ -6,15 +6,13 @@ Every function gives one row per group and `column_name`, and none for a column
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortspark.functions.values import finite, is_missing, row_count
 from cohortspark.operators.lookup import join_null_safe
-from cohortspark.operators.ranking import medians
-
-MAX_CATEGORIES = 2_000
+from cohortspark.operators.ranking import Ranges, medians
 
 _MODE = "min(struct(-cases, number, text)).text AS mode"
 
@@ -24,21 +22,21 @@ def category_statistics(
     columns: Sequence[str],
     by: Sequence[str] = (),
     count: str | None = None,
-    max_categories: int = MAX_CATEGORIES,
+    max_categories: int | None = None,
 ) -> DataFrame:
     """The ascending `categories` and the `mode` of each column, as text. Numbers are ordered as numbers.
 
-    A column with more than `max_categories` values is an error: it is an identifier, not a category.
+    Set `max_categories` to be told of a column that is an identifier rather than a category.
     """
-    group = [*by, "column_name"]
-    complaint = F.concat(F.col("column_name"), F.lit(f" has more than {max_categories:,} categories."))
-    within_limit = F.row_number().over(Window.partitionBy(*group).orderBy("number", "text")) <= max_categories
-    return (
+    learned = (
         _category_counts(rows, columns, by, count)
-        .withColumn("text", F.when(within_limit, F.col("text")).otherwise(F.raise_error(complaint)))
-        .groupBy(*group)
+        .groupBy(*by, "column_name")
         .agg(F.expr("sort_array(collect_list(struct(number, text))).text AS categories"), F.expr(_MODE))
     )
+    if max_categories is None:
+        return learned
+    complaint = F.concat(F.col("column_name"), F.lit(f" has more than {max_categories:,} categories."))
+    return learned.where(F.assert_true(F.size("categories") <= max_categories, complaint).isNull())
 
 
 def modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,6 +51,22 @@ def exact_medians(
     return medians(_numbers(rows, columns, by, count).where("value IS NOT NULL"), [*by, "column_name"])
 
 
+def quantile_edges(
+    rows: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = (), count: str | None = None
+) -> DataFrame:
+    """The exact upper `edges` of up to `bins` equally filled bins of each column's `observed` finite values."""
+    group = [*by, "column_name"]
+    numbers = _numbers(rows, columns, by, count).where("value IS NOT NULL")
+    values = numbers.groupBy(*group, "value").agg(F.sum("cases").alias("cases"))
+    return (
+        Ranges.sample(numbers, group, "value")
+        .running_totals(values, ["cases"], unreduced=numbers)
+        .where(f"{bins} * cases_running DIV cases_total > {bins} * (cases_running - cases) DIV cases_total")
+        .groupBy(*group)
+        .agg(F.expr("sort_array(collect_list(value)) AS edges"), F.expr("max(cases_total) AS observed"))
+    )
+
+
 def approximate_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """A `median` of each column's finite values whose rank is off by 1 / `accuracy` at most, in one scan."""
     numbers = _numbers(rows, columns, (), None).where("value IS NOT NULL")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.domain import OUTCOME
 from cohortspark.models.presets import DEFAULT_SPECS, specs_from_table
+from cohortspark.models.saved import SAVED_MODELS
 from cohortspark.models.validation import ModelSpec
 from cohortspark.operators.labels import screen_labels
 from cohortspark.plans.build import load_cohort
 from cohortspark.runtime import Result, run_concurrently
 from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import Output
-from cohortspark.sources.tables import SCHEMAS, read_table, table_path
+from cohortspark.sources.tables import read_table, table_path
 
 
 def run_screened(
@@ -33,5 +34,5 @@ def load_specs(spark: SparkSession, input_folder: str) -> Sequence[ModelSpec]:
 def load_saved_models(spark: SparkSession, input_folder: str, study_output: str | None = None) -> DataFrame:
     """The models in one of a study's outputs, if one is named, or else the input's `saved_models`."""
     if study_output:
-        return Output(spark, study_output).read_parquet(SCHEMAS["saved_models"])
+        return Output(spark, study_output).read_parquet(SAVED_MODELS)
     return read_table(spark, input_folder, "saved_models")

@@ -81,16 +81,31 @@ def design(train: pd.DataFrame, cases: pd.DataFrame, numbers: tuple[str, ...] =
     return pd.DataFrame(columns)
 
 
+def combination_scores(train: pd.DataFrame, cases: pd.DataFrame, numbers: tuple[str, ...]) -> np.ndarray:
+    """An unweighted logistic regression on the numbers and one indicator per filled marker combination."""
+    known = sorted(set(combinations(fill_markers(train, train))))
+
+    def inputs(rows: pd.DataFrame) -> np.ndarray:
+        indicators = pd.get_dummies(pd.Series(combinations(fill_markers(train, rows))))
+        plain = design(train, rows, numbers)[["intercept", *numbers]]
+        return np.hstack([plain, indicators.reindex(columns=known, fill_value=False)])
+
+    return 1 / (1 + np.exp(-inputs(cases) @ optimum(inputs(train), train["label"].to_numpy(), 1.0)))
+
+
 def balanced_logistic(train: pd.DataFrame, numbers: tuple[str, ...] = ()) -> pd.Series:
-    """The penalised optimum, found case by case and accepted only if the gradient vanishes there."""
     inputs, y = design(train, train, numbers), train["label"].to_numpy()
-    x, weight = inputs.to_numpy(), len(y) / (2 * np.bincount(y)[y])
+    return pd.Series(optimum(inputs.to_numpy(), y, len(y) / (2 * np.bincount(y)[y])), inputs.columns)
+
+
+def optimum(x: np.ndarray, y: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+    """The penalised optimum, found case by case and accepted only if the gradient vanishes there."""
     penalty, beta = np.diag([0.0] + [1.0] * (x.shape[1] - 1)), np.zeros(x.shape[1])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-x @ beta))
         gradient = x.T @ (weight * (chance - y)) + penalty @ beta
         if np.abs(gradient).max() < 1e-8:
-            return pd.Series(beta, inputs.columns)
+            return beta
         beta -= np.linalg.solve(x.T @ (x * (weight * chance * (1 - chance))[:, None]) + penalty, gradient)
     raise AssertionError("no optimum found")
 

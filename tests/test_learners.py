@@ -9,12 +9,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cohortspark.models import blocks, training, trees
+from cohortspark.models import blocks, training
 from cohortspark.models.blocks import Block
 from cohortspark.models.descent import Descent
 from cohortspark.models.encoding import Features
+from cohortspark.models.inputs import Inputs
 from cohortspark.models.learner import balance_classes, examples_of
-from cohortspark.models.mllib import FittedEstimators
 from cohortspark.models.network import Network, Stopping
 from cohortspark.models.resumable import fit_resumably
 from cohortspark.models.saved import saved_models_table, score_with_saved_models
@@ -41,11 +41,15 @@ def examples(xor):
 
 
 @pytest.fixture
-def small_blocks(monkeypatch):
-    monkeypatch.setattr(training, "MAX_BLOCK_SIZE", 300)
+def summed_as_a_tree(monkeypatch):
     monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 2)
 
 
+def dealt_blocks(network: Network, examples, count: int) -> list[Block]:
+    sets = TrainingSets.prepare(examples, FEATURES)
+    return [pickle.loads(row.payload) for row in network.deal(sets, {0: count}, sets.encoders([0])).table.collect()]
+
+
 def assert_learned_xor(fitted, xor):
     for row in fitted.score(xor).collect():
         assert row.score == pytest.approx(0.9 if row.a ^ row.b else 0.1, abs=0.05)
@@ -73,20 +77,19 @@ def test_the_gradient_matches_finite_differences():
 @pytest.mark.parametrize("dropout", [(), (0.5,)])
 def test_an_epoch_puts_every_case_into_one_batch_of_the_configured_size(dropout):
     cases = np.array([700, 0, 301, 1, 250])
-    block = Block(0, np.eye(3), np.array([0, 0, 1, 2, 2]), np.array([0, 1, 1, 0, 1]), np.full(5, 2.0), cases, 0 * cases)
-    rows, shares, sizes = Descent(batch_size=10, dropout=dropout, min_steps=30).batches(block, np.random.default_rng(0))
-    weights = shares[..., 0] * np.array(sizes)[:, None, None, None]
+    x = Inputs(np.zeros((3, 0)), np.arange(3)[:, None], np.zeros(3, int))
+    block = Block(0, x, np.array([0, 0, 1, 2, 2]), np.array([0, 1, 1, 0, 1]), np.full(5, 2.0), cases, 0 * cases)
+    rows, shares, last_size = Descent(batch_size=10, dropout=dropout).batches(block, np.random.default_rng(0))
+    weights = shares[..., 0] * np.array([10] * 125 + [2])[:, None, None]
 
-    assert rows.shape[:2] == (32, 4) and sizes == [10] * 31 + [3]
-    np.testing.assert_allclose(shares.sum(axis=(1, 3, 4)), 2.0, rtol=1e-6)
+    assert (len(rows), last_size) == (126, 2)
+    np.testing.assert_allclose(shares.sum(axis=(1, 2, 3)), 2.0, rtol=1e-6)
     seen = [np.bincount(rows.ravel(), weights[:, label].ravel()) for label in (0, 1)]
     np.testing.assert_allclose(seen, block.by_class(2.0 * cases), rtol=1e-6)
 
 
 def test_dealing_shares_out_every_case_evenly(examples):
-    sets = TrainingSets.prepare(examples, FEATURES)
-    stored = Network().deal(sets, {0: 7}, sets.encoders([0]))
-    dealt = [pickle.loads(row.payload) for row in stored.table.collect()]
+    dealt = dealt_blocks(Network(), examples, 7)
     sizes = [block.cases.sum() for block in dealt]
 
     assert sorted(block.number for block in dealt) == list(range(7))
@@ -94,11 +97,20 @@ def test_dealing_shares_out_every_case_evenly(examples):
     assert max(sizes) - min(sizes) <= 8
 
 
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_a_network_learns_xor(request, xor, examples, in_blocks):
-    if in_blocks:
-        request.getfixturevalue("small_blocks")
-    assert_learned_xor(Network(QUICK, max_epochs=40, epochs_per_pass=10).fit(examples, FEATURES), xor)
+@pytest.mark.parametrize("block_cases", [8_192, 250])
+def test_a_network_learns_xor(xor, examples, summed_as_a_tree, block_cases):
+    network = Network(QUICK, max_epochs=40, epochs_per_pass=10, block_cases=block_cases)
+    assert_learned_xor(network.fit(examples, FEATURES), xor)
+
+
+@pytest.mark.parametrize("descent", [replace(QUICK, batch_l2=0.01), replace(QUICK, hidden=(8, 4), dropout=(0.2, 0.1))])
+def test_a_fit_ends_with_the_same_weights_alone_and_beside_others(examples, descent):
+    network = Network(descent, 12, Stopping("holdout_accuracy", patience=4), epochs_per_pass=3, block_cases=250)
+    others = examples.withColumn("fit", F.expr("explode(sequence(0L, 24L))"))
+    others = others.withColumn("cases", F.expr("cases + (fit - 7) * (1 + 3 * a)"))
+    assert network.fit(others, FEATURES).models[7].to_record()["layers"] == (
+        network.fit(examples, FEATURES).model.to_record()["layers"]
+    )
 
 
 def test_validation_cases_and_row_order_do_not_change_the_weights(xor, examples):
@@ -107,15 +119,14 @@ def test_validation_cases_and_row_order_do_not_change_the_weights(xor, examples)
     assert rows_of(network.fit(examples, FEATURES).score(xor)) == rows_of(network.fit(other, FEATURES).score(xor))
 
 
-def test_lost_tasks_do_not_change_the_weights(xor, examples, small_blocks):
+def test_lost_tasks_do_not_change_the_weights(xor, examples, summed_as_a_tree):
     class LosesTasks(Network):
-        def summarise(self, state, block):
-            sums = super().summarise(state, block)
-            if block.number % 2 and TaskContext.get().attemptNumber() == 0:
+        def summarise_all(self, states, blocks):
+            yield from super().summarise_all(states, blocks)
+            if blocks[0].number % 2 and TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("This task is lost on purpose.")
-            return sums
 
-    settings = {"descent": replace(QUICK, dropout=(0.2,)), "max_epochs": 4, "epochs_per_pass": 2}
+    settings = {"descent": replace(QUICK, dropout=(0.2,)), "max_epochs": 4, "epochs_per_pass": 2, "block_cases": 300}
     steady, shaken = (kind(**settings).fit(examples, FEATURES).score(xor) for kind in (Network, LosesTasks))
     assert rows_of(shaken) == rows_of(steady)
 
@@ -131,13 +142,23 @@ def test_early_stopping_keeps_the_best_epoch(xor, examples, epochs_per_pass):
     assert brute_force.log_loss(val.label, val.score) == pytest.approx(min(losses), abs=1e-6)
 
 
-def test_the_inner_holdout_is_a_stratified_share_of_the_training_cases():
-    cases = np.array([100, 30, 0, 71])
-    block = Block(0, np.eye(2), np.array([0, 1, 0, 1]), np.array([0, 0, 1, 1]), np.ones(4), cases, np.full(4, 9))
-    prepared = Network(stopping=Stopping("holdout_accuracy", patience=1)).prepare(block)
+@pytest.mark.parametrize("count", [1, 9])
+def test_the_inner_holdout_is_one_stratified_share_of_the_fit_however_many_blocks(spark, count):
+    rows = local_frame(spark, [(0, 0, 0, 100), (1, 0, 0, 30), (1, 0, 1, 71)], "a int, b int, label int, n long")
+    examples = examples_of(rows, FEATURES, cases=F.col("n"), val_cases=F.lit(9))
+    dealt = dealt_blocks(Network(stopping=Stopping("holdout_accuracy", patience=1)), examples, count)
 
-    assert prepared.by_class(prepared.val_cases).sum(axis=1).tolist() == [20, 11]
-    assert (prepared.by_class(prepared.cases + prepared.val_cases) == block.by_class(cases)).all()
+    assert sum(block.by_class(block.val_cases).sum(axis=1) for block in dealt).tolist() == [20, 11]
+    assert sum(block.by_class(block.cases).sum(axis=1) for block in dealt).tolist() == [110, 60]
+
+
+def test_a_flat_accuracy_does_not_leave_the_first_weights_in_place(xor):
+    rare = examples_of(xor, FEATURES, cases=F.expr("IF(label = 1, n DIV 25, 450)"))
+    rules = (Stopping("holdout_accuracy", patience=4, keep_best=keep) for keep in (True, False))
+    best, last = (Network(QUICK, 200, rule).fit(rare, FEATURES).model for rule in rules)
+
+    assert len({entry["accuracy"] for entry in best.history if entry["split"] == "val"}) == 1
+    assert best.iterations == 5 and best.to_record()["layers"] == last.to_record()["layers"]
 
 
 def test_class_weights_lift_a_rare_class_and_cannot_be_applied_twice(xor):
@@ -150,8 +171,8 @@ def test_class_weights_lift_a_rare_class_and_cannot_be_applied_twice(xor):
     assert dict(twice.collect()) == pytest.approx({0: 520, 1: 520})
 
 
-def test_a_restart_skips_a_half_written_state_and_rejects_other_settings(xor, examples, small_blocks, tmp_path):
-    network = Network(replace(QUICK, dropout=(0.2,)), 8, Stopping("val_loss", patience=20), epochs_per_pass=2)
+def test_a_restart_skips_a_half_written_state_and_rejects_other_settings(xor, examples, tmp_path):
+    network = Network(replace(QUICK, dropout=(0.2,)), 8, Stopping("val_loss", 20), epochs_per_pass=2, block_cases=300)
     assert fit_resumably(network, examples, FEATURES, str(tmp_path), stop_after=4).fitted is None
     # A state that was cut off in the middle of being written.
     Path(tmp_path, "v000003").mkdir()
@@ -165,8 +186,9 @@ def test_a_restart_skips_a_half_written_state_and_rejects_other_settings(xor, ex
             fit_resumably(other_network, other_examples, FEATURES, str(tmp_path))
 
 
-def test_a_saved_network_scores_like_the_fitted_one(spark, xor, examples):
-    fitted = Network(QUICK, max_epochs=3).fit(examples, FEATURES)
+@pytest.mark.parametrize("learner", [Network(QUICK, max_epochs=3), BoostedTrees(trees=3)])
+def test_a_saved_model_scores_like_the_fitted_one(spark, xor, examples, learner):
+    fitted = learner.fit(examples, FEATURES)
     saved = score_with_saved_models(xor, saved_models_table(spark, {"net": fitted.model}))
     assert rows_of(saved.drop("model_name")) == rows_of(fitted.score(xor))
 
@@ -181,15 +203,23 @@ def test_one_stump_takes_a_newton_step_from_the_prior(spark):
         assert logits[x] == pytest.approx(np.log(0.4 / 0.6) + 0.5 * (rate - 0.4) / 0.24)
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_boosted_trees_learn_xor(xor, examples, monkeypatch, distributed):
-    if distributed:
-        monkeypatch.setattr(trees, "MAX_EXAMPLES_PER_TASK", 4)
+def test_boosted_trees_learn_xor(xor, examples):
     # Greedy trees need a first split that helps a little.
     tilted = examples.withColumn("cases", F.expr("cases * (1 + a * b)"))
-    fitted = BoostedTrees(trees=12, depth=2, learning_rate=0.3).fit(tilted, FEATURES)
-    assert isinstance(fitted, FittedEstimators) == distributed
-    assert_learned_xor(fitted, xor)
+    assert_learned_xor(BoostedTrees(trees=12, depth=2, learning_rate=0.3).fit(tilted, FEATURES), xor)
+
+
+def test_boosting_gives_the_same_scores_in_one_block_and_in_many(spark, monkeypatch):
+    rows = spark.range(120_000).selectExpr("0L AS fit", "rand(1) AS x", "randn(2) AS y", "id % 5 AS c")
+    rows = rows.selectExpr("*", "int(rand(3) < IF(x > 0.5 AND c != 2, 0.8, IF(y > 1, 0.6, 0.1))) AS label")
+    features, booster = Features(("c",), ("x", "y")), BoostedTrees(trees=4, learning_rate=0.5)
+    whole = booster.fit(examples_of(rows, features), features)
+    monkeypatch.setattr(training, "MAX_BLOCK_SIZE", 1_000)
+    dealt = booster.fit(examples_of(rows, features), features)
+    scored = dealt.score(rows).toPandas()
+
+    assert dealt.model.to_record()["trees"] == whole.model.to_record()["trees"]
+    assert brute_force.auc(scored.label, scored.score) > 0.84
 
 
 def test_boosted_trees_cut_numbers_and_tolerate_constant_inputs(spark):

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
 from cohortspark.domain import INTERACTIONS, MARKERS, NUMBERS
 from cohortspark.models.encoding import Features
@@ -14,6 +15,7 @@ from cohortspark.models.stages import (
     Preprocessor,
     StandardScaler,
 )
+from cohortspark.models.trees import BoostedTrees
 from cohortspark.queries.features import impute_median_approx
 from cohortspark.runtime import local_frame
 from cohortspark.sources.tables import read_table
@@ -71,7 +73,25 @@ def test_tasks_encode_exactly_as_the_jvm_does(spark, odd_tables):
     features, intake = Features(MARKERS, NUMBERS, INTERACTIONS), read_table(spark, odd_tables, "intake_cases")
     fitted = Preprocessor(features).fit(read_table(spark, odd_tables, "cohort_cases"))
     table = fitted.transform(intake).select("features", *features.readable(intake)).toArrow()
-    assert fitted.encoder.matrix(table).tolist() == table["features"].to_pylist()
+    assert fitted.encoder.inputs(table).dense(np.arange(len(table))).tolist() == table["features"].to_pylist()
+
+
+def test_thousands_of_categories_each_get_their_place(spark):
+    rows = spark.range(5_000).selectExpr("id", "string(id % 2) AS parity")
+    some = rows.where("id % 499 = 0 OR id = 4999")
+    encoded = OneHotEncoder(rows.columns).fit(rows).transform(some)
+    for row in Preprocessor(Features(("id", "parity"))).fit(rows).transform(encoded).collect():
+        assert row.indicators == row.features and (len(row.features), row.n_unseen) == (5_002, 0)
+        assert np.flatnonzero(row.features).tolist() == [row.id, 5_000 + row.id % 2]
+
+
+def test_a_fitted_pipeline_is_the_same_after_saving_and_loading(train, new, tmp_path):
+    features = Features(CATEGORIES, SIZES)
+    stages = [ModeImputer(CATEGORIES), MedianImputer(SIZES), StandardScaler(SIZES), OneHotEncoder(CATEGORIES)]
+    stages += [Preprocessor(features), Classifier(BoostedTrees(trees=3), features)]
+    fitted = Pipeline(stages=stages).fit(train.selectExpr("*", "int(size > 2) AS label"))
+    fitted.save(f"{tmp_path}/pipeline")
+    assert PipelineModel.load(f"{tmp_path}/pipeline").transform(new).collect() == fitted.transform(new).collect()
 
 
 def test_an_identifier_is_not_accepted_as_a_category(spark):
