@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _INTEGER = r"\A[+-]?+[0-9]{1,18}+\z"
 _DECIMAL = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 
@@ -30,11 +29,6 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_records(text: Column) -> Column:
-    """The records of a well-formed file, each without its line end. Quoted line breaks stay inside."""
-    return F.regexp_extract_all(text, F.lit(_RECORD))
-
-
 def value_type(value: Column) -> Column:
     """The position in `VALUE_TYPES` of the narrowest type that holds the text."""
     return F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)

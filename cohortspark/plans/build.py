@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.domain import ATTRIBUTES, BINARY_ATTRIBUTES, KEY, OUTCOME, WIDE_COLUMNS, WIDE_SCHEMA
+from cohortspark.domain import ATTRIBUTES, BINARY_ATTRIBUTES, KEY, OUTCOME, WIDE_SCHEMA
 from cohortspark.functions.values import null_as_category
+from cohortspark.models.encoding import RESERVED_NAMES
+from cohortspark.operators.lookup import attach
 from cohortspark.operators.merge import upsert, wide_table
 from cohortspark.operators.profile import null_counts, shape
-from cohortspark.runtime import materialize, materialize_columnar
+from cohortspark.runtime import materialize_columnar, run_concurrently
 from cohortspark.sources.exports import Exports, read_export_lines
 from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import Output
@@ -21,8 +23,10 @@ from cohortspark.sources.tables import read_table, table_path
 
 COHORT = "cohort"
 STORED_CASES = "cohort_cases"
+LOADED_CASES = "loaded_cases"
 MISSING_KEYS = "missing_keys"
 MALFORMED_LINES = "malformed_lines"
+REPEATED_KEYS = "repeated_keys"
 
 
 class Loaded(NamedTuple):
@@ -40,11 +44,14 @@ def merge_release(release: Release) -> DataFrame:
 def build_cohort(release: Release, output_folder: str) -> DataFrame:
     """Merge a release, store it as CSV sorted by key, and return the stored table.
 
-    Lines that name no case go to the quarantine.
+    Lines that are malformed or name no case go to the quarantine.
     """
-    set_aside(release.keyless_lines(), output_folder, MISSING_KEYS)
     output = Output(release.rows.sparkSession, f"{output_folder}/{COHORT}")
-    output.write_csv(merge_release(release).orderBy(KEY), quote_empty_text=True)
+    run_concurrently(
+        output.spark,
+        lambda: _screen_lines(release, output_folder),
+        lambda: output.write_csv(merge_release(release).orderBy(KEY), quote_empty_text=True),
+    )
     return output.read_csv(WIDE_SCHEMA)
 
 
@@ -63,10 +70,35 @@ def scan_exports(lines: DataFrame, output_folder: str) -> DataFrame:
     return exports.rows(WIDE_SCHEMA, BINARY_ATTRIBUTES)
 
 
+def load_exports(lines: DataFrame, output_folder: str, name: str = STORED_CASES) -> DataFrame:
+    """Store wide CSV exports as the output `name`, with every column in its inferred type, and return that table.
+
+    A case's first line, by file name and then line number, wins whole. Its later lines, lines without a case and
+    malformed lines are quarantined.
+    """
+    spark, exports, place = lines.sparkSession, Exports(lines), F.struct("file_name", "line_no")
+    typed = exports.all_columns(WIDE_SCHEMA, BINARY_ATTRIBUTES, {*RESERVED_NAMES, "_first", "_row"})
+    rows = materialize_columnar(typed.where("NOT malformed").drop("malformed"))
+    keyed, values = rows.dropna(subset=[KEY]), rows.drop("file_name", "line_no").columns
+    firsts = keyed.groupBy(KEY).agg(
+        F.min(place).alias("_first"), F.min_by(F.struct(*values), place).alias("_row"), F.count("*").alias("uses")
+    )
+    firsts, output = materialize_columnar(firsts), Output(spark, f"{output_folder}/{name}")
+    repeated = attach(keyed, firsts.where("uses > 1").drop("_row"), [KEY], "inner")
+    run_concurrently(
+        spark,
+        lambda: output.write_parquet(firsts.select("_row.*").to(rows.select(*values).schema)),
+        lambda: set_aside(exports.malformed_lines(), output_folder, MALFORMED_LINES),
+        lambda: set_aside(rows.where(F.isnull(KEY)), output_folder, MISSING_KEYS),
+        lambda: set_aside(repeated.where(place != F.col("_first")).drop("_first"), output_folder, REPEATED_KEYS),
+    )
+    return output.read_parquet()
+
+
 def load_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """The cohort for a study: the input's `cohort_cases`, or else the table that is built once from its shards.
 
-    `cohort_cases` may be the output of `apply_release`, a Parquet table or a wide CSV file.
+    `cohort_cases` may be the output of `apply_release` or `load_exports`, a Parquet table or a wide CSV file.
     """
     files, as_csv = Files(spark, input_folder), f"{input_folder}/{STORED_CASES}.csv"
     maintained = Output(spark, f"{input_folder}/{STORED_CASES}")
@@ -75,10 +107,7 @@ def load_cohort(spark: SparkSession, input_folder: str, output_folder: str) -> D
     if files.exists(table_path(input_folder, STORED_CASES)):
         return read_table(spark, input_folder, STORED_CASES)
     if files.exists(as_csv):
-        scanned = scan_exports(read_export_lines(spark, as_csv), output_folder)
-        rows = materialize_columnar(scanned.where("NOT malformed"))
-        set_aside(rows.where(F.isnull(KEY)), output_folder, MISSING_KEYS)
-        return rows.dropna(subset=[KEY]).select(*WIDE_COLUMNS)
+        return load_exports(read_export_lines(spark, as_csv), output_folder, LOADED_CASES)
     return load_or_build(spark, output_folder, lambda: read_release(spark, input_folder)).cohort
 
 
@@ -101,7 +130,14 @@ def apply_release(release: Release, table: Output, output_folder: str) -> DataFr
 
     The result becomes the table's next version, so a stop leaves the old or the new table, never a mix.
     """
+    merged = upsert(table.read_parquet(), release.lines(), ATTRIBUTES, BINARY_ATTRIBUTES)
+    # The action is kept in folder names only, so one write serves both the table and the report.
+    write = merged.write.partitionBy("action").parquet
+    run_concurrently(table.spark, lambda: _screen_lines(release, output_folder), lambda: table.publish(write))
+    return table.spark.read.schema(merged.schema).parquet(table.path())
+
+
+def _screen_lines(release: Release, output_folder: str) -> None:
     set_aside(release.keyless_lines(), output_folder, MISSING_KEYS)
-    merged = materialize(upsert(table.read_parquet(), release.lines(), ATTRIBUTES, BINARY_ATTRIBUTES))
-    table.write_parquet(merged.drop("action"))
-    return merged
+    if release.malformed is not None:
+        set_aside(release.malformed, output_folder, MALFORMED_LINES)

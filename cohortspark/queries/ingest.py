@@ -2,17 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cohortspark.domain import ALLOWED_LABELS, ATTRIBUTES, BINARY_ATTRIBUTES, KEY, OUTCOME, WIDE_COLUMNS
-from cohortspark.functions.csv_text import split_fields, unquote
+from cohortspark.functions.csv_text import VALUE_TYPES, split_fields, unquote
 from cohortspark.functions.values import NULL_WORDS
 from cohortspark.operators import merge
 from cohortspark.operators.ranking import row_numbers
 from cohortspark.plans import build
 from cohortspark.runtime import materialize, work_folder
-from cohortspark.sources.exports import Exports
+from cohortspark.sources.exports import SPARK_TYPES, Exports
 from cohortspark.sources.outputs import Output
 from cohortspark.sources.shards import read_release
 from cohortspark.sources.tables import read_table
@@ -276,3 +277,37 @@ SELECT file_name, column_no, column_name,
          ELSE 'text' END AS inferred_type,
     count(value) AS n_values, count(line_no) - count(value) AS n_missing
 FROM cells GROUP BY ALL"""
+
+
+def load_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the CSV exports as one cohort with all their columns, and list each stored value by case and column."""
+    stored = build.load_exports(read_table(spark, folder, "export_lines"), work_folder(spark, "exports"))
+
+    def cell(field: StructField) -> Column:
+        header, kind = field.metadata["header"], field.metadata["value_type"]
+        values = (
+            (F.col(field.name) if kind == name else F.lit(None)).cast(SPARK_TYPES[name]).alias(f"{name}_value")
+            for name in ("integer", "decimal", "text")
+        )
+        return F.struct(F.lit(header).alias("column_name"), F.lit(kind).alias("column_type"), *values)
+
+    return stored.select(KEY, F.inline(F.array(*map(cell, stored.drop(KEY).schema))))
+
+
+LOAD_WIDE_CSV_SQL = f"""
+WITH {_EXPORTS},
+kinds AS (
+    SELECT column_name,
+        CASE WHEN column_name IN {BINARY_ATTRIBUTES} THEN 'integer' WHEN column_name IN {ATTRIBUTES} THEN 'text'
+             ELSE arg_max(inferred_type, list_position({list(VALUE_TYPES)}, inferred_type)) END AS column_type
+    FROM ({CSV_INFER_TYPES_SQL}) WHERE column_name <> '{KEY}' GROUP BY column_name),
+winners AS (
+    SELECT header, present, present[list_position(header, '{KEY}')] AS {KEY} FROM data
+    WHERE NOT malformed AND header IS NOT NULL AND {KEY} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_name, line_no) = 1)
+SELECT {KEY}, column_name, column_type,
+    CASE WHEN column_name IN {BINARY_ATTRIBUTES} THEN {_typed_sql("field", OUTCOME)}
+         WHEN column_type = 'integer' THEN field::BIGINT END AS integer_value,
+    CASE WHEN column_type = 'decimal' THEN field::DOUBLE END AS decimal_value,
+    CASE WHEN column_type = 'text' THEN field END AS text_value
+FROM (SELECT *, present[list_position(header, column_name)] AS field FROM winners, kinds)"""

@@ -4,16 +4,21 @@ The input is a table of `file_name`, `line_no` and `line_text`, in which a file'
 header. Lines are parsed where they lie, so one huge file is no more work than many small ones.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from cohortspark.functions.csv_text import VALUE_TYPES, split_fields, unquote, value_type
 from cohortspark.functions.values import NULL_WORDS, binary_code
 from cohortspark.operators.lookup import attach
 from cohortspark.operators.ranking import row_numbers
+from cohortspark.runtime import collect_bounded
+
+MAX_COLUMNS = 10_000
+SPARK_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,19 +61,31 @@ class Exports:
         Absent fields, missing-value words, values of the wrong type and all columns of a `malformed`
         line are null. The `binary` columns accept only the spellings of 0 and 1.
         """
-        columns = StructType.fromDDL(schema)
-        typed = {
-            field.name: binary_code(F.col(field.name))
-            if field.name in binary
-            else self._present(F.col(field.name)).try_cast(field.dataType)
-            for field in columns
-        }
-        return (
-            self._lines.where("is_data")
-            .select("file_name", "line_no", "malformed", *map(_field, columns.names))
-            .withColumns({name: unquote(F.col(name)) for name in columns.names})
-            .withColumns(typed)
-        )
+        return self._typed([(field.name, field.name, field.dataType) for field in StructType.fromDDL(schema)], binary)
+
+    def all_columns(self, schema: str, binary: Sequence[str] = (), reserved: Collection[str] = ()) -> DataFrame:
+        """`rows` with every further column that a header names, in the narrowest type that holds all its values.
+
+        A name that Spark could not address, or that is `reserved`, is changed with underscores. Each column's
+        metadata keeps its `header` name and its `value_type`.
+        """
+        declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        kinds = {name: "integer" if name in binary else "text" for name in declared}
+        widest = F.max_by("inferred_type", F.array_position(F.lit(list(VALUE_TYPES)), F.col("inferred_type")))
+        inferred = self.column_types().groupBy("column_name").agg(widest.alias("kind"))
+        columns = [(name, name, kind) for name, kind in declared.items()]
+        taken = {name.lower() for name in (*declared, *reserved, "file_name", "line_no", "malformed")}
+        for header, kind in sorted(tuple(row.values()) for row in collect_bounded(inferred, MAX_COLUMNS, "columns")):
+            if header not in declared:
+                name = re.sub(r"\W", "_", header) or "_"
+                while name.lower() in taken:
+                    name += "_"
+                taken.add(name.lower())
+                columns.append((name, header, SPARK_TYPES[kind]))
+                kinds[name] = kind
+        notes = {name: {"header": header, "value_type": kinds[name]} for name, header, _ in columns}
+        described = (F.col(name).alias(name, metadata=note) for name, note in notes.items())
+        return self._typed(columns, binary).select("file_name", "line_no", "malformed", *described)
 
     def malformed_lines(self) -> DataFrame:
         """The file, number and raw text of every malformed data line."""
@@ -89,10 +106,23 @@ class Exports:
             F.expr("count_if(is_data AND value IS NULL) AS n_missing"),
         )
 
+    def _typed(self, columns: Sequence[tuple[str, str, DataType | str]], binary: Sequence[str]) -> DataFrame:
+        """The data lines with the given columns, each as its name, its name in the headers and its type."""
+        typed = {
+            name: binary_code(F.col(name)) if name in binary else self._present(F.col(name)).try_cast(kind)
+            for name, _, kind in columns
+        }
+        return (
+            self._lines.where("is_data")
+            .select("file_name", "line_no", "malformed", *(_field(header).alias(name) for name, header, _ in columns))
+            .withColumns({name: unquote(F.col(name)) for name in typed})
+            .withColumns(typed)
+        )
+
     def _present(self, text: Column) -> Column:
         return F.when(~text.isin(self._null_words), text)
 
 
 def _field(name: str) -> Column:
     position = (F.array_position("header", name) - 1).cast("int")
-    return F.when(~F.col("malformed"), F.get("fields", position)).alias(name)
+    return F.when(~F.col("malformed"), F.get("fields", position))

@@ -46,9 +46,9 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, content: bytes = b"") -> None:
-        """Write a new, small file; fail if it exists."""
-        stream = self._system.create(self._path(path), False)
+    def create(self, path: str, content: bytes = b"", replace: bool = False) -> None:
+        """Write a small file. Unless its content is to be replaced, fail if it exists."""
+        stream = self._system.create(self._path(path), replace)
         try:
             stream.write(content)
         finally:

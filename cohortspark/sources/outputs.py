@@ -3,6 +3,7 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, so a stop loses both, and
 a job cannot replace a table that it is reading. An output here is a folder of numbered versions
 instead. A version counts once its marker file exists, and readers take the newest one that counts.
+Programs that do not use this class find that version's name in the file `_CURRENT`.
 Nothing is ever deleted: expiring old versions is left to the storage's retention rules.
 """
 
@@ -12,16 +13,16 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortspark.functions.csv_text import split_records
 from cohortspark.runtime import map_concurrently
 from cohortspark.sources.files import Files
+from cohortspark.sources.records import join_records, read_lines
 
 logger = logging.getLogger(__name__)
 
 MARKER = "_COMPLETE"
+POINTER = "_CURRENT"
 DOCUMENT = "document.json"
 
 _VERSION = re.compile("v[0-9]{6,}")
@@ -75,6 +76,7 @@ class Output:
         path = self._version_path(max(self._numbers(), default=0) + 1)
         write(path)
         self._files.create(f"{path}/{MARKER}")
+        self._files.create(f"{self.folder}/{POINTER}", path.rpartition("/")[2].encode(), replace=True)
         logger.info("Wrote %s", path)
 
     def write_parquet(self, rows: DataFrame) -> None:
@@ -83,7 +85,7 @@ class Output:
 
     def read_parquet(self, schema: StructType | str | None = None) -> DataFrame:
         """Read the current Parquet files."""
-        return self.spark.read.load(self.path(), "parquet", schema)
+        return self.spark.read.load(self.path(), "parquet", schema, recursiveFileLookup=True)
 
     def write_csv(self, rows: DataFrame, quote_empty_text: bool = False) -> None:
         """Replace the output with headed CSV that keeps spaces, quotes and line breaks.
@@ -100,9 +102,7 @@ class Output:
 
     def read_csv_records(self) -> DataFrame:
         """The raw text of every `record` in the current CSV files, without the headers."""
-        files = self.spark.read.text(self.path(), wholetext=True)
-        records = files.select(F.posexplode(split_records(F.col("value"))).alias("position", "record"))
-        return records.where("position > 0").select("record")
+        return join_records(read_lines(self.spark, self.path())).where("NOT is_header").selectExpr("text AS record")
 
     def write_json(self, rows: DataFrame) -> None:
         """Replace the output with one JSON document per row."""

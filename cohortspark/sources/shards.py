@@ -7,13 +7,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortspark.functions.csv_text import split_fields, unquote
 from cohortspark.functions.values import NULL_WORDS
 from cohortspark.operators.copies import drop_copies
 from cohortspark.runtime import collect_bounded, local_frame, map_concurrently
 from cohortspark.sources.files import Files
-from cohortspark.sources.outputs import CSV_READ_OPTIONS
+from cohortspark.sources.records import join_records, read_lines
 from cohortspark.sources.tables import SCHEMAS, read_table, stream_table, table_path
 
 MAX_MANIFEST_FILES = 10_000
@@ -34,10 +34,12 @@ class Release:
     """A manifest and the delivered rows (`file_name`, `line_no`, `case_id`, `label`), as a table or a stream.
 
     `line_no` may be of any type that sorts in file order. A line may have been delivered more than once.
+    `malformed` holds the records of CSV files that are not among the rows because they break the grammar.
     """
 
     manifest: Sequence[ShardFile]
     rows: DataFrame
+    malformed: DataFrame | None = None
 
     def __post_init__(self):
         places = {(shard.attribute, shard.file_rank) for shard in self.manifest}
@@ -81,12 +83,12 @@ def read_manifest(spark: SparkSession, folder: str) -> list[ShardFile]:
     return [ShardFile(**{name: value for name, value in entry.items() if value is not None}) for entry in entries]
 
 
-def read_release(spark: SparkSession, folder: str, multiline: bool = False) -> Release:
+def read_release(spark: SparkSession, folder: str) -> Release:
     """Open the release in `folder`: its `shard_rows` table if there is one, or else its CSV files."""
     manifest = read_manifest(spark, folder)
     if Files(spark, folder).exists(table_path(folder, "shard_rows")):
         return Release(manifest, read_table(spark, folder, "shard_rows"))
-    return read_shard_files(spark, folder, manifest, multiline)
+    return read_shard_files(spark, folder, manifest)
 
 
 def stream_release(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Release:
@@ -94,33 +96,36 @@ def stream_release(spark: SparkSession, folder: str, files_per_batch: int | None
     return Release(read_manifest(spark, folder), stream_table(spark, folder, "shard_rows", files_per_batch))
 
 
-def read_shard_files(
-    spark: SparkSession, folder: str, manifest: Sequence[ShardFile], multiline: bool = False
-) -> Release:
-    """Open the CSV files that `manifest` names, with every column declared as text.
+def read_shard_files(spark: SparkSession, folder: str, manifest: Sequence[ShardFile]) -> Release:
+    """Parse the CSV files that `manifest` names, once, with every column declared as text.
 
-    A name may also be a folder of headed parts, which are read in name order. Set `multiline` if
-    quoted fields hold line breaks; Spark then cannot share one file among several tasks.
+    A name may also be a folder of parts with the same header, which are read in name order. Quoted fields may hold
+    line breaks. A record with misplaced quotes or surplus fields is `malformed`; see `join_records` for stray ones.
     """
     files = Files(spark, folder)
 
     def scan(shard: ShardFile) -> DataFrame:
         path = f"{folder}/{shard.file_name}"
-        header = _shard_header(files, path)
-        # Spark needs distinct names, and can check the headers of further parts only against the true ones.
-        names = [name if name and name not in header[:place] else f"_c{place}" for place, name in enumerate(header)]
-        reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline, enforceSchema=names != header)
-        return reader.csv(path, StructType([StructField(name, StringType()) for name in names])).select(
-            F.lit(shard.file_name).alias("file_name"),
-            F.expr(
-                "struct(_metadata.file_name AS part, _metadata.file_block_start AS block, "
-                "monotonically_increasing_id() AS position) AS line_no"
-            ),
-            "case_id",
-            "label",
-        )
-
-    return Release(manifest, reduce(DataFrame.union, map_concurrently(spark, scan, manifest)))
+        known = {"file_name": F.lit(shard.file_name), "header": F.lit(_shard_header(files, path))}
+        return read_lines(spark, path).withColumns(known)
+
+    records = join_records(reduce(DataFrame.union, map_concurrently(spark, scan, manifest)), _with_key_and_label)
+    other_header = "raise_error(part || ' has another header than the first part.')"
+    data = records.where(f"IF(is_header, IF(equals_header, false, {other_header}), NOT is_empty)")
+    data = data.withColumn("line_no", F.expr("struct(substring_index(part, '/', -1) AS part, block, position)"))
+    rows = data.where("NOT malformed").select("file_name", "line_no", "case_id", "label")
+    return Release(manifest, rows, data.where("malformed").selectExpr("file_name", "line_no", "text AS line_text"))
+
+
+def _with_key_and_label(records: DataFrame) -> DataFrame:
+    columns = {
+        "is_empty": F.expr("record = ''"),
+        "malformed": F.expr("fields IS NULL OR size(fields) > size(header)"),
+        "equals_header": F.expr("""replace(record, '"') = replace(array_join(header, ','), '"')"""),
+    }
+    for name in ("case_id", "label"):
+        columns[name] = unquote(F.expr(f"nullif(get(fields, int(array_position(header, '{name}')) - 1), '')"))
+    return records.withColumn("fields", split_fields(F.col("record"))).withColumns(columns).drop("fields")
 
 
 def _shard_header(files: Files, path: str) -> list[str]:

@@ -9,19 +9,20 @@ from cohortspark.domain import ATTRIBUTES, MARKERS, OUTCOME
 from cohortspark.operators.labels import select_for_modelling
 from cohortspark.plans import build
 from cohortspark.queries.ingest import CSV_SCAN_SQL
+from cohortspark.sources.exports import read_export_lines
 from cohortspark.sources.outputs import MARKER, Output
 from cohortspark.sources.shards import ShardFile, read_release, read_shard_files
 from cohortspark.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-def release_of(spark, folder: Path, files: dict[str, str], attribute: str = "kras_status", multiline: bool = False):
+def release_of(spark, folder: Path, files: dict[str, str], attribute: str = "kras_status"):
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text, newline="")
     names = dict.fromkeys(name.split("/")[0] for name in files)
     manifest = [ShardFile(name, attribute, rank) for rank, name in enumerate(names)]
-    return read_shard_files(spark, str(folder), manifest, multiline)
+    return read_shard_files(spark, str(folder), manifest)
 
 
 def kras_calls(cohort) -> dict:
@@ -70,9 +71,48 @@ def test_a_later_part_with_another_header_is_an_error(spark, tmp_path):
         build.merge_release(release).collect()
 
 
-def test_quoted_line_breaks_can_be_read(spark, tmp_path):
-    release = release_of(spark, tmp_path, {"a.csv": 'case_id,remark,label\nA,"two\nlines",M\n'}, multiline=True)
-    assert kras_calls(build.merge_release(release)) == {"A": "M"}
+def test_quoted_line_breaks_can_be_read_across_the_splits_of_many_tasks(spark, tmp_path):
+    labels = {f"PT-{n}": "M" if n % 400 > 60 else f'x\r\n\nGHOST,"{n}"\n' for n in range(1_200)}
+    labels["PT-700"] = "GHOST,M\n" * 600
+    quoted = (f'{key},"{label.replace(chr(34), 2 * chr(34))}"\r\n' for key, label in labels.items())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        release = release_of(spark, tmp_path, {"large.csv": "case_id,label\r\n" + "".join(quoted)})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert release.rows.select("line_no.block").distinct().count() > 8
+    assert kras_calls(build.merge_release(release)) == labels
+
+
+def test_malformed_records_are_quarantined_and_stray_quotes_are_an_error(spark, tmp_path):
+    release = release_of(spark, tmp_path, {"a.csv": 'case_id,label\nA,M,surplus\nB,"M"x\n\nC\nD,WT'})
+    assert kras_calls(build.build_cohort(release, str(tmp_path))) == {"C": None, "D": "WT"}
+    malformed = quarantined(spark, tmp_path, build.MALFORMED_LINES)
+    assert rows_of(malformed.select("line_text")) == [("A,M,surplus",), ('B,"M"x',)]
+    with pytest.raises(ValueError, match="b.csv has a stray quote"):
+        release_of(spark, tmp_path, {"b.csv": 'case_id,label\nA,5"\nB,M\nC,6"\n'})
+
+
+def test_wide_exports_keep_every_column_and_each_case_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("case_id,n,size.cm,Size_cm,label,none\nA,+1,2,x,1,NA\nB,2,2.5,3,,\n,9\nA,7\n")
+    (tmp_path / "b.csv").write_text('n,case_id,msi_status\n8,B,1\n3,C,1.0\n"\n')
+    stored = build.load_exports(read_export_lines(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/out")
+    further = stored.drop(*ATTRIBUTES)
+
+    assert further.dtypes[1:] == [
+        ("Size_cm", "string"),
+        ("label_", "bigint"),
+        ("n", "bigint"),
+        ("none", "string"),
+        ("size_cm_", "double"),
+    ]
+    assert rows_of(further) == [
+        ("A", "x", 1, 1, None, 2.0),
+        ("B", "3", None, 2, None, 2.5),
+        ("C", None, None, 3, None, None),
+    ]
+    for reason, lines in {build.REPEATED_KEYS: [2, 5], build.MISSING_KEYS: [4], build.MALFORMED_LINES: [4]}.items():
+        assert rows_of(quarantined(spark, tmp_path / "out", reason).select("line_no")) == list(zip(lines))
 
 
 def test_an_absent_column_or_file_or_a_repeated_file_is_an_error(spark, tmp_path):

@@ -24,6 +24,13 @@ def test_a_rerun_replaces_the_rows_and_leaves_other_files_alone(spark, output):
     assert bystander.read_text() == "not ours"
 
 
+def test_other_programs_find_the_current_version_by_its_pointer(spark, output):
+    output.write_csv(spark.range(5))
+    output.write_csv(spark.range(3))
+    current = Path(output.folder, Path(output.folder, "_CURRENT").read_text())
+    assert rows_of(spark.read.csv(str(current), "id long", header=True)) == [(0,), (1,), (2,)]
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, output):
     output.write_parquet(spark.range(3))
     output.write_parquet(output.read_parquet().selectExpr("id * 2 AS id"))
