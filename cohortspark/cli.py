@@ -19,11 +19,14 @@ from cohortspark.plans.inputs import load_saved_models, load_specs, run_screened
 from cohortspark.plans.intake import score_submissions
 from cohortspark.plans.logged import write_study_documents
 from cohortspark.plans.profile import run_profile
-from cohortspark.plans.regression import cohort_coefficients, site_coefficients
+from cohortspark.plans.regression import cohort_coefficients, score_per_site, site_coefficients, store_site_models
+from cohortspark.plans.training import train_clinical_models
 from cohortspark.runtime import build_session
+from cohortspark.sources.exports import read_export_lines
+from cohortspark.sources.files import Files
 from cohortspark.sources.outputs import Output, write_tables
 from cohortspark.sources.shards import read_release, stream_release
-from cohortspark.sources.tables import read_table, stream_table
+from cohortspark.sources.tables import read_table, stream_table, table_path
 from cohortspark.streaming import jobs
 from cohortspark.streaming.sinks import Sinks
 
@@ -32,7 +35,7 @@ SHOWN_ROWS = 50
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a release of shard files: counts per file, conflicting lines and overlap of the attributes."""
-    release = read_release(spark, options.input, options.multiline)
+    release = read_release(spark, options.input)
     tables = {
         "shard_validation": merge.validate_files(release.rows, release.manifest_table(), ALLOWED_LABELS),
         "shard_conflicts": merge.conflicts(release.lines(), BINARY_ATTRIBUTES),
@@ -44,16 +47,25 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a release of shard files into the wide cohort table, stored as sorted CSV."""
-    cohort = build.build_cohort(read_release(spark, options.input, options.multiline), options.output)
+    cohort = build.build_cohort(read_release(spark, options.input), options.output)
     _show(build.build_report(cohort))
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load wide CSV exports into one typed cohort table that keeps every column and holds each case once."""
+    if Files(spark, options.input).exists(table_path(options.input, "export_lines")):
+        lines = read_table(spark, options.input, "export_lines")
+    else:
+        lines = read_export_lines(spark, f"{options.input}/*.csv")
+    build.load_exports(lines, options.output).printSchema()
+
+
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a release into the output's copy of the cohort, which starts as the input's cohort."""
     table = Output(spark, f"{options.output}/{build.STORED_CASES}")
     if not table.exists():
         table.write_parquet(build.load_cohort(spark, options.input, options.output))
-    merged = build.apply_release(read_release(spark, options.input, options.multiline), table, options.output)
+    merged = build.apply_release(read_release(spark, options.input), table, options.output)
     _show(merged.groupBy("action").count())
 
 
@@ -70,6 +82,12 @@ def _regress(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_stored(spark, options, name)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit and store a regression, boosted trees and a network on the numbers and markers, for later scoring."""
+    job = store_site_models if options.per_site else train_clinical_models
+    run_screened(spark, options.input, options.output, partial(job, output_folder=options.output))
+
+
 def _holdout(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the baseline network with its four improvements on held-out cases."""
     run_screened(spark, options.input, options.output, partial(run_holdout_study, output_folder=options.output))
@@ -98,7 +116,10 @@ def _dropout(spark: SparkSession, options: argparse.Namespace) -> None:
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the new cases with saved models."""
     intake = read_table(spark, options.input, "intake_cases")
-    scores = score_submissions(intake, load_saved_models(spark, options.input, options.models))
+    if options.site_models:
+        scores = score_per_site(intake, Output(spark, options.site_models).read_parquet())
+    else:
+        scores = score_submissions(intake, load_saved_models(spark, options.input, options.models))
     write_tables(spark, options.output, {"intake_scores": scores})
 
 
@@ -135,9 +156,11 @@ def build_parser() -> argparse.ArgumentParser:
     runners = {
         "audit": _audit,
         "build": _build,
+        "load": _load,
         "upsert": _upsert,
         "profile": _profile,
         "regress": _regress,
+        "train": _train,
         "holdout": _holdout,
         "cross-validate": _cross_validate,
         "experiment": _experiment,
@@ -152,11 +175,11 @@ def build_parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--input", required=True, help="folder of input tables or shard files")
         commands[name].add_argument("--output", required=True, help="folder for results; a rerun replaces them")
         commands[name].set_defaults(run=run)
-    for name in ("audit", "build", "upsert"):
-        commands[name].add_argument("--multiline", action="store_true", help="quoted CSV fields hold line breaks")
     for name in ("score", "stream"):
         commands[name].add_argument("--models", help="a study's output of models, in place of the input's")
-    commands["regress"].add_argument("--per-site", action="store_true", help="fit one model for every site")
+    for name in ("regress", "train"):
+        commands[name].add_argument("--per-site", action="store_true", help="fit one regression for every site")
+    commands["score"].add_argument("--site-models", help="the output of 'train --per-site', in place of other models")
     commands["stream"].add_argument("table", choices=["cohort", "scores", "metrics", "missingness"])
     commands["stream"].add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     commands["stream"].add_argument("--files-per-batch", type=int, help="the most new files that a batch reads")

@@ -71,8 +71,12 @@ def metric_block(
 ) -> DataFrame:
     """Per group, the confusion counts with accuracy, precision, recall, F1 and the exact ROC area.
 
-    `more` names further aggregates of the group's `score_curve` to compute on the way.
+    `more` names further aggregates of the group's `score_curve` to compute on the way. Rows without a `score`
+    column are judged by `predicted` or their 0/1 `prediction`, and have a null ROC area.
     """
+    if "score" not in scores.columns:
+        counts = confusion_matrix(scores, by, F.col("prediction") == 1 if predicted is None else predicted, count)
+        return counts.withColumns(confusion_ratios() | {"roc_auc": F.lit(None).cast("double")})
     aggregates = {"roc_auc": area_under_curve(), **more}
     return (
         score_curve(scores, by, class_counts(count))

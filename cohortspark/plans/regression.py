@@ -1,31 +1,62 @@
-"""The recommended model, a class-balanced logistic regression on the markers, as tables of coefficients."""
+"""The recommended model, a class-balanced logistic regression on the markers, for the cohort and for each site."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.domain import OUTCOME, SITE
-from cohortspark.models.fitted import MODEL_SCHEMA
-from cohortspark.models.learner import examples_of
+from cohortspark.domain import KEY, MARKERS, OUTCOME, SITE
+from cohortspark.functions.metrics import above
+from cohortspark.models.fitted import MODEL_SCHEMA, FittedModels, ModelTable
+from cohortspark.models.learner import ONLY_FIT, examples_of
 from cohortspark.models.logistic import coefficient_table
 from cohortspark.models.presets import BALANCED_LOGISTIC, MARKER_FEATURES
 from cohortspark.operators.labels import labelled
 from cohortspark.operators.lookup import attach
-from cohortspark.runtime import local_frame, materialize
+from cohortspark.plans.intake import submissions
+from cohortspark.runtime import local_frame, materialize, run_concurrently
+from cohortspark.sources.outputs import Output
+
+SITE_MODELS = "site_models"
 
 
 def cohort_coefficients(cohort: DataFrame) -> DataFrame:
     """The coefficient and odds ratio of every feature, fitted on all labelled cases. Fails if a class has none."""
-    examples = examples_of(labelled(cohort, OUTCOME), MARKER_FEATURES)
-    return coefficient_table(BALANCED_LOGISTIC.fit_table(examples, MARKER_FEATURES)).drop("fit")
+    return coefficient_table(_cohort_model(cohort)).drop("fit")
 
 
 def site_coefficients(cohort: DataFrame) -> DataFrame:
     """The same for every site that has both classes, each with its own filling, encoding and class weights."""
+    return coefficient_table(_site_models(cohort)).withColumnRenamed("fit", SITE)
+
+
+def store_site_models(cohort: DataFrame, output_folder: str) -> DataFrame:
+    """Write every site's model, and the whole cohort's under a null site, as `site_models`. Returns that table."""
+    spark = cohort.sparkSession
+    sites, overall = run_concurrently(spark, lambda: _site_models(cohort), lambda: _cohort_model(cohort))
+    output = Output(spark, f"{output_folder}/{SITE_MODELS}")
+    output.write_parquet(sites.union(overall.withColumn("fit", F.lit(None))).withColumnRenamed("fit", SITE))
+    return output.read_parquet()
+
+
+def score_per_site(intake: DataFrame, site_models: DataFrame) -> DataFrame:
+    """Score each submission with its site's stored model, or else the cohort's; `model` says which it was."""
+    models, only = site_models.withColumnRenamed(SITE, "fit"), F.lit(ONLY_FIT)
+    sites = ModelTable(MARKER_FEATURES, models.where("fit IS NOT NULL"))
+    overall = FittedModels.collect(MARKER_FEATURES, models.where("fit IS NULL").withColumn("fit", only))
+    by_site = sites.score(submissions(intake, [KEY, SITE, *MARKERS]).withColumn("fit", F.col(SITE)))
+    by_both = overall.score(by_site.withColumnRenamed("score", "site_score").withColumn("fit", only))
+    model = F.expr("IF(site_score IS NULL, 'cohort', 'site') AS model")
+    chosen = by_both.select("intake_id", KEY, SITE, model, F.coalesce("site_score", "score").alias("score"))
+    return chosen.withColumn("prediction", above().cast("int"))
+
+
+def _cohort_model(cohort: DataFrame) -> DataFrame:
+    return BALANCED_LOGISTIC.fit_table(examples_of(labelled(cohort, OUTCOME), MARKER_FEATURES), MARKER_FEATURES)
+
+
+def _site_models(cohort: DataFrame) -> DataFrame:
     examples = materialize(examples_of(labelled(cohort, OUTCOME).dropna(subset=[SITE]), MARKER_FEATURES, F.col(SITE)))
     sites = examples.groupBy("fit").agg(F.expr("count(*) AS uses"), F.expr("min(label) < max(label) AS two_classes"))
     usable = attach(examples, sites.where("two_classes").drop("two_classes"), ["fit"], "inner")
     if usable.isEmpty():
-        models = local_frame(cohort.sparkSession, [], MODEL_SCHEMA)
-    else:
-        models = BALANCED_LOGISTIC.fit_table(usable, MARKER_FEATURES)
-    return coefficient_table(models).withColumnRenamed("fit", SITE)
+        return local_frame(cohort.sparkSession, [], MODEL_SCHEMA)
+    return BALANCED_LOGISTIC.fit_table(usable, MARKER_FEATURES)

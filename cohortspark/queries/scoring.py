@@ -1,17 +1,19 @@
-"""Applying saved models to new cases and to the cohort."""
+"""Applying saved models and fixed rules to new cases and to the cohort."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.domain import INTERACTIONS, MARKERS, NUMBERS, OUTCOME
 from cohortspark.functions.metrics import CELLS, at_or_above
 from cohortspark.models.saved import score_with_saved_models
 from cohortspark.operators.labels import labelled
-from cohortspark.operators.metrics import metric_block
+from cohortspark.operators.metrics import classification_report, metric_block
 from cohortspark.operators.profile import patterns
 from cohortspark.plans.intake import score_submissions
 from cohortspark.queries.evaluation import metric_block_sql
-from cohortspark.queries.profile import LABELLED_CASES_SQL
-from cohortspark.runtime import materialize_columnar
+from cohortspark.queries.profile import FLAG_COLUMNS_SQL, LABELLED_CASES_SQL
+from cohortspark.runtime import local_frame, materialize, materialize_columnar, work_folder
+from cohortspark.sources.outputs import Output
 from cohortspark.sources.tables import read_table
 
 
@@ -69,3 +71,24 @@ _SCORED_COHORT = _scored_sql(LABELLED_CASES_SQL, "case_id, label")
 EVALUATE_SAVED_MODELS_SQL = f"""
 SELECT * EXCLUDE (accuracy, precision, recall)
 FROM ({metric_block_sql(f"({_SCORED_COHORT})", "model_name", "score >= 0.5")})"""
+
+
+def metrics_from_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each interaction flag as a rule that predicts death, against always predicting survival."""
+    rules = {"always_survives": F.lit(False)} | {flag.name: flag.condition() for flag in INTERACTIONS}
+    counts = patterns(labelled(read_table(spark, folder, "cohort_cases"), OUTCOME), [*MARKERS, "label"])
+    # A row of no cases gives every rule its metrics even in a cohort without labels.
+    counts = counts.union(local_frame(spark, [{"label": 0, "cases": 0}], counts.schema))
+    flagged = counts.withColumns({name: rule.cast("int") for name, rule in rules.items()})
+    predictions = flagged.unpivot(["label", "cases"], list(rules), "model", "prediction")
+    blocks = materialize(metric_block(predictions, ["model"], count="cases"))
+    Output(spark, work_folder(spark, "reports")).write_parquet(classification_report(blocks.where("n > 0"), ["model"]))
+    return blocks
+
+
+_RULE_PREDICTIONS = f"""(
+    UNPIVOT (SELECT {OUTCOME} AS label, 0 AS always_survives, {FLAG_COLUMNS_SQL}
+             FROM cohort_cases WHERE label IN (0, 1))
+    ON COLUMNS(* EXCLUDE label) INTO NAME model VALUE score)"""
+METRICS_FROM_PREDICTIONS_SQL = f"""
+SELECT * REPLACE (NULL::DOUBLE AS roc_auc) FROM ({metric_block_sql(_RULE_PREDICTIONS, "model")})"""

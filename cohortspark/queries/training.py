@@ -1,7 +1,6 @@
 """Single models fitted on the cohort. Each query first sets aside and counts the cases without a valid label."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +11,17 @@ from cohortspark.functions.metrics import above, at_or_above
 from cohortspark.models import presets
 from cohortspark.models.fitted import Fitted, FittedModels
 from cohortspark.models.resumable import TrainingRun, fit_resumably
+from cohortspark.models.saved import score_with_saved_models
 from cohortspark.models.stages import Classifier, ModeImputer
 from cohortspark.models.validation import Holdout, ModelSpec
-from cohortspark.operators.labels import labelled, screen_labels
+from cohortspark.operators.labels import labelled, screen_labels, with_label_problems
 from cohortspark.operators.splits import train_val_test_split
 from cohortspark.plans import holdout as holdout_plan
 from cohortspark.plans.build import build_cohort
-from cohortspark.plans.inputs import run_screened
+from cohortspark.plans.inputs import load_saved_models, run_screened
 from cohortspark.plans.intake import submissions
-from cohortspark.plans.regression import cohort_coefficients, site_coefficients
+from cohortspark.plans.regression import cohort_coefficients, score_per_site, site_coefficients, store_site_models
+from cohortspark.plans.training import CLINICAL_MODELS, train_clinical_models
 from cohortspark.runtime import Result, run_concurrently, work_folder
 from cohortspark.sources.outputs import Output
 from cohortspark.sources.shards import read_release
@@ -57,6 +58,12 @@ def logreg_per_site(spark: SparkSession, folder: str) -> DataFrame:
     return _on_cohort(spark, folder, site_coefficients)
 
 
+def score_intake_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a model for every site, then score each new case with its own site's, or else with the cohort's."""
+    models = _on_cohort(spark, folder, lambda cohort: store_site_models(cohort, work_folder(spark, "models")))
+    return score_per_site(read_table(spark, folder, "intake_cases"), models)
+
+
 def build_and_fit_logreg(spark: SparkSession, folder: str) -> DataFrame:
     """Merge and store the release, then fit the class-balanced logistic regression on the stored table."""
     store = work_folder(spark, "cohort")
@@ -86,6 +93,31 @@ def gbt(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_cases(*_fit_on_train(spark, folder, presets.BOOSTED), above())
 
 
+def gbt_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the boosted trees on age and node count as well as the markers, and score every case."""
+    return _scored_cases(*_fit_on_train(spark, folder, presets.CLINICAL_BOOSTED), above())
+
+
+def save_and_reload_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the whole cohort with a model of each kind, both as it was fitted and as it is loaded from its files."""
+    store = work_folder(spark, "models")
+    cohort, holdout, fitted = _on_cohort(spark, folder, lambda cohort: (cohort, *train_clinical_models(cohort, store)))
+    unlabelled = with_label_problems(cohort, OUTCOME).where("label IS NULL")
+    cases = holdout.cases.unionByName(unlabelled, allowMissingColumns=True)
+    in_memory = FittedModels(presets.CLINICAL_FEATURES, dict(enumerate(result.model for result in fitted.values())))
+    loaded = load_saved_models(spark, folder, f"{store}/{CLINICAL_MODELS}")
+    scored = in_memory.score_with_all(cases).withColumnRenamed("scores", "before")
+    return score_with_saved_models(scored, loaded).select(
+        F.col("model_name").alias("model"),
+        KEY,
+        "split",
+        "label",
+        F.map_from_arrays(F.lit(list(fitted)), "before")[F.col("model_name")].alias("score_fitted"),
+        F.col("score").alias("score_loaded"),
+        above().cast("int").alias("prediction"),
+    )
+
+
 def mlp_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Train the network with one hidden layer until its training loss flattens, and score every case."""
     return _network_scores(*_fit_on_train(spark, folder, presets.BASELINE), above())
@@ -109,7 +141,7 @@ def mlp_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def mlp_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Train the baseline network on age and node count as well as the markers, and score every case."""
-    return _network_scores(*_fit_on_train(spark, folder, presets.WITH_NUMBERS), above())
+    return _network_scores(*_fit_on_train(spark, folder, presets.CLINICAL_NETWORK), above())
 
 
 def mlp_fixed_epochs(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +175,7 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, folder: str) -> DataFrame:
     """Score every case with an unbroken dropout fit, and with one that stopped after epoch 10 and was restarted."""
-    # One epoch per pass, so that the state is stored after every single epoch.
-    network, features = replace(presets.DROPOUT_NETWORK, epochs_per_pass=1), presets.MARKER_FEATURES
+    network, features = presets.DROPOUT_NETWORK, presets.MARKER_FEATURES
     holdout = _on_cohort(spark, folder, holdout_plan.split_cohort)
     examples, store = holdout.examples(features), work_folder(spark, "training-state")
 

@@ -45,6 +45,34 @@ def test_build_from_csv_files(spark, shard_folder, cases, tmp_path, capsys):
     assert "n_rows" in capsys.readouterr().out
 
 
+def test_a_quoted_line_break_invents_no_case_and_an_unclosed_quote_stops_the_build(spark, shard_folder, tmp_path):
+    shard = shard_folder / "kras_status-0.csv"
+    shard.write_text('case_id,label,remark\nA,M,"line one\nline two,WT"\n')
+    run("build", source=shard_folder, target=tmp_path)
+    built = Output(spark, f"{tmp_path}/cohort").read_csv(WIDE_SCHEMA).where("case_id NOT LIKE 'PT-%'")
+    assert rows_of(built.select("case_id", "kras_status")) == [("A", "M")]
+
+    shard.write_text('case_id,label\nA,"M\nB,WT\nC,M\n')
+    with pytest.raises(ValueError, match="kras_status-0.csv has a quote that is never closed"):
+        run("build", source=shard_folder, target=tmp_path)
+
+
+def test_sites_and_numbers_of_a_wide_csv_file_can_be_modelled(spark, cases, odd_tables, tmp_path):
+    lines = [(*WIDE_COLUMNS, "age_years", "node_count", "site_id")]
+    lines += [(*case, 40.5 + number % 37, number % 5, number % 2) for number, case in enumerate(cases + cases[:10])]
+    (tmp_path / "cohort_cases.csv").write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
+    run("regress", "--per-site", source=tmp_path, target=tmp_path)
+    run("train", source=tmp_path, target=tmp_path)
+    run("score", "--models", f"{tmp_path}/clinical_models", source=odd_tables, target=tmp_path)
+
+    def stored(name):
+        return Output(spark, f"{tmp_path}/{name}").read_parquet()
+
+    assert (stored("loaded_cases").count(), stored("quarantine/repeated_keys").count()) == (80, 10)
+    assert rows_of(stored("site_coefficients").select("site_id").distinct()) == [(0,), (1,)]
+    assert stored("intake_scores").where("score BETWEEN 0 AND 1").count() == 3 * 80
+
+
 def test_a_study_builds_the_cohort_once_and_its_models_score_new_cases(spark, shard_folder, odd_tables, tmp_path):
     run("dropout", source=shard_folder, target=tmp_path)
     run("dropout", source=shard_folder, target=tmp_path)
@@ -69,6 +97,8 @@ def test_an_experiment_runs_on_one_wide_csv_file(spark, cases, tmp_path):
     ("job", "written"),
     [
         (["audit"], "shard_conflicts"),
+        (["load"], "cohort_cases"),
+        (["train", "--per-site"], "site_models"),
         (["upsert"], "cohort_cases"),
         (["profile"], "profile_summary"),
         (["regress"], "coefficients"),

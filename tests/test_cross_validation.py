@@ -4,13 +4,17 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from cohortspark.domain import OUTCOME
+from cohortspark.domain import NUMBERS, OUTCOME
 from cohortspark.models.group_rate import GroupRate
+from cohortspark.models.learner import balance_classes, examples_of
 from cohortspark.models.mllib import EstimatorLearner
 from cohortspark.models.presets import DEFAULT_SPECS, LOGISTIC, MARKER_FEATURES, specs_from_table
+from cohortspark.models.stages import Classifier, Preprocessor
 from cohortspark.models.validation import CrossValidation, ModelSpec
 from cohortspark.operators.labels import labelled
 from cohortspark.queries import sampling, studies
@@ -109,6 +113,43 @@ def test_fold_metrics_agree_with_the_out_of_fold_scores(cases):
         assert metrics.loc[model].roc_auc.mean() > 0.55
 
 
+def test_a_forest_agrees_with_a_direct_fit_to_within_seed_noise(spark, tables):
+    cases = labelled(read_table(spark, tables, "cohort_cases"), OUTCOME)
+    vectors = Preprocessor(MARKER_FEATURES).fit(cases).transform(cases)
+    vectors = vectors.withColumn("features", array_to_vector(F.col("features")))
+    forests = [RandomForestClassifier(minInstancesPerNode=20, seed=seed) for seed in (1, 2)]
+    score = vector_to_array(F.col("probability"))[1]
+    results = [forest.fit(vectors).transform(vectors).withColumn("score", score) for forest in forests]
+    results.append(Classifier(EstimatorLearner(forests[0]), MARKER_FEATURES).fit(cases).transform(cases))
+    direct, reseeded, wrapped = (rows.orderBy("case_id").select("score").toPandas().score for rows in results)
+    assert (wrapped - direct).abs().mean() < 2 * (reseeded - direct).abs().mean()
+
+
+def test_weights_reach_a_pipelines_classifier_only_if_there_are_any(cases):
+    tree, examples = DecisionTreeClassifier(maxDepth=0), examples_of(cases, MARKER_FEATURES)
+    rate, balanced = cases.agg(F.avg("label")).first()[0], balance_classes(examples)
+    for given, counted, expected in [(examples, False, rate), (examples, True, rate), (balanced, False, 0.5)]:
+        fitted = EstimatorLearner(Pipeline(stages=[tree]), counted=counted).fit(given, MARKER_FEATURES)
+        assert fitted.score(examples).first().score == pytest.approx(expected)
+    assert not tree.isSet("weightCol")
+    with pytest.raises(ValueError, match="takes no weights"):
+        EstimatorLearner(MultilayerPerceptronClassifier()).fit(balanced, MARKER_FEATURES)
+
+
+def test_outside_models_are_fitted_on_the_cases_of_the_other_folds(spark, learnable):
+    shortfalls = []
+    for _, train, tested in each_fold(studies.cross_validate_outside_models(spark, learnable), learnable):
+        known, given = (rows[list(NUMBERS)].astype(float).where(np.isfinite) for rows in (train, tested))
+        x, new = (np.column_stack([np.ones(len(rows)), rows.fillna(known.mean())]) for rows in (known, given))
+        expected = 1 / (1 + np.exp(-new @ brute_force.optimum(x, train.label.to_numpy(), 1.0)))
+        rates = brute_force.rate_scores(train, tested)
+        shortfalls.append(brute_force.auc(tested.label, rates) - brute_force.auc(tested.label, tested.score_forest))
+
+        np.testing.assert_allclose(tested.score_staged, expected, rtol=1e-4)
+        assert np.abs(tested.score_forest - rates).mean() < 0.06
+    assert np.mean(shortfalls) < 0.02
+
+
 def test_tested_cases_influence_neither_the_fit_nor_the_threshold(cases):
     def fold_zero(rows):
         learner = RecordingLearner()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.domain import NUMBERS, OUTCOME
-from cohortspark.models import blocks
+from cohortspark.models import blocks, fitted
 from cohortspark.models import training as block_training
 from cohortspark.models.encoding import Features
 from cohortspark.models.learner import examples_of
@@ -48,6 +48,7 @@ def test_every_site_with_both_classes_gets_its_own_optimum(spark, folder):
 
 def test_sites_too_large_for_one_task_get_the_same_optimum(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(block_training, "MAX_BLOCK_SIZE", 12)
+    monkeypatch.setattr(block_training, "FITS_PER_WAVE", 2)
     monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 2)
     assert_optimal_per_site(training.logreg_per_site(spark, odd_tables).toPandas(), odd_tables)
 
@@ -67,6 +68,39 @@ def test_new_cases_are_scored_by_the_optimal_model(spark, folder):
     assert (scored.prediction == (scored.score > 0.5)).all()
 
 
+def test_new_cases_are_scored_by_their_own_site_or_else_by_the_cohort(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(fitted, "ROWS_PER_MODEL_COPY", 5)
+    cases, intake = brute_force.labelled_cases(odd_tables), brute_force.read_cases(odd_tables, "intake_cases")
+    result = training.score_intake_per_site(spark, odd_tables).drop("site_id", "case_id").toPandas()
+    scored = intake.drop_duplicates("intake_id").merge(result, "left", validate="1:1")
+
+    assert set(scored.model) == {"site", "cohort"}
+    for site, rows in scored.groupby("site_id", dropna=False):
+        own = cases[cases.site_id == site]
+        model, train = ("site", own) if own.label.nunique() == 2 else ("cohort", cases)
+        assert set(rows.model) == {model}
+        np.testing.assert_allclose(rows.score, brute_force.logistic_scores(train, rows), rtol=1e-7)
+
+
+def test_thousands_of_models_score_their_own_cases(spark):
+    rows = spark.range(10_000).selectExpr("id DIV 2 AS fit", "id % 2 AS x", "int((id + id DIV 2) % 2) AS label")
+    features = Features(("x",))
+    scored = LogisticRegression().fit(examples_of(rows, features, F.col("fit")), features).score(rows).toPandas()
+    # At the optimum, the log odds of a case's own label equal the chance of the other one.
+    own = np.where(scored.label == 1, scored.score, 1 - scored.score)
+    assert len(scored) == 10_000
+    np.testing.assert_allclose(np.log(own / (1 - own)), 1 - own)
+
+
+def test_a_column_with_thousands_of_values_reaches_the_optimum(spark):
+    rows = spark.range(20_000).selectExpr("0L AS fit", "id % 5000 AS wide", "id % 3 AS few", "int(id % 7 < 3) AS label")
+    features = Features(("few", "wide"))
+    result = LogisticRegression().fit(examples_of(rows, features), features)
+    scored = result.score(rows).toPandas()
+    residuals = [(scored.label - scored.score).groupby(scored[name]).sum() for name in features.categorical]
+    np.testing.assert_allclose(result.model.layers[0].weights[0], np.concatenate(residuals), atol=1e-7)
+
+
 def test_a_rare_value_among_a_hundred_billion_cases_converges(spark):
     counts = [("a", 0, 60 * 10**9), ("a", 1, 20 * 10**9), ("b", 0, 10 * 10**9), ("b", 1, 30 * 10**9), ("rare", 1, 2)]
     features = Features(categorical=("x",))

@@ -5,14 +5,30 @@ import pandas as pd
 import pytest
 
 from cohortspark.domain import MARKERS, NUMBERS
+from cohortspark.models.network import Network
 from cohortspark.queries import sampling, training
 from tests import brute_force
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="module")
 def cases(spark, learnable):
-    split = sampling.train_val_test_split(spark, learnable).toPandas()
-    cases = brute_force.labelled_cases(learnable).merge(split, on=["case_id", "label"])
+    return _split_cases(spark, learnable)
+
+
+@pytest.fixture(scope="module", params=["one block", "many blocks"])
+def cohort(request, spark, learnable, cases):
+    """A folder and its cases."""
+    if request.param == "one block":
+        return learnable, cases
+    large = _split_cases(spark, data_folder("sf0.1"))
+    assert (large.split == "train").sum() > 8 * Network().block_cases
+    return data_folder("sf0.1"), large
+
+
+def _split_cases(spark, folder) -> pd.DataFrame:
+    split = sampling.train_val_test_split(spark, folder).toPandas()
+    cases = brute_force.labelled_cases(folder).merge(split, on=["case_id", "label"])
     return cases.assign(rate=brute_force.rate_scores(cases[cases.split == "train"], cases))
 
 
@@ -36,10 +52,8 @@ def _scored(spark, learnable, cases, query) -> pd.DataFrame:
         (training.mlp_dropout_weighted, 0.02, range(21, 401), "balanced"),
     ],
 )
-def test_marker_models_rank_about_as_well_as_the_death_rates(
-    spark, learnable, cases, query, auc_margin, epochs, calibration
-):
-    scored = _scored(spark, learnable, cases, query)
+def test_marker_models_rank_about_as_well_as_the_death_rates(spark, cohort, query, auc_margin, epochs, calibration):
+    scored = _scored(spark, *cohort, query)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
 
     assert brute_force.auc(test.label, test.score) >= brute_force.auc(test.label, test.rate) - auc_margin
@@ -66,6 +80,28 @@ def test_the_numeric_network_uses_the_numbers(spark, learnable, cases):
     assert scored.epochs.between(12, 400).all()
 
 
+@pytest.mark.parametrize(("query", "rate_margin"), [(training.mlp_numeric, 0.06), (training.gbt_numeric, 0.02)])
+def test_numeric_models_keep_up_with_a_regression_on_every_combination(spark, cohort, query, rate_margin):
+    scored = _scored(spark, *cohort, query)
+    scored["best"] = brute_force.combination_scores(scored[scored.split == "train"], scored, NUMBERS)
+    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+
+    assert brute_force.auc(test.label, test.score) >= brute_force.auc(test.label, test.best) - 0.025
+    assert brute_force.log_loss(train.label, train.score) <= brute_force.log_loss(train.label, train.best) + 0.01
+    assert train.score.mean() == pytest.approx(train.label.mean(), abs=rate_margin)
+
+
+def test_reloaded_models_score_the_whole_cohort_like_the_fitted_ones(spark, odd_tables):
+    cohort = brute_force.read_cases(odd_tables)
+    scored = cohort.merge(training.save_and_reload_models(spark, odd_tables).toPandas(), on="case_id")
+    linear = scored[scored.model == "logreg"]
+    expected = brute_force.logistic_scores(linear[linear.split == "train"].astype({"label": int}), linear, NUMBERS)
+
+    assert scored.groupby("model").size().to_dict() == dict.fromkeys(["logreg", "gbt", "mlp"], len(cohort))
+    assert (scored.score_fitted == scored.score_loaded).all() and (scored.split.isna() == scored.label.isna()).all()
+    np.testing.assert_allclose(linear.score_loaded, expected, rtol=1e-7)
+
+
 def test_a_pipeline_is_fitted_on_the_train_split_only(spark, learnable, cases):
     scored = _scored(spark, learnable, cases, training.fit_pipeline)
     expected = brute_force.logistic_scores(scored[scored.split == "train"], scored)
