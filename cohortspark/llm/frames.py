@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.runtime import parallelism
+from cohortspark.runtime import estimated_bytes, parallelism
 
 SMALL_BYTES_PER_CORE = 4 * 2**20
 SIEVE_WORDS = 2**19
@@ -29,7 +29,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table that is too small to be read by every core to all of them, keeping its order within tasks."""
     tasks = parallelism(rows.sparkSession)
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > tasks * SMALL_BYTES_PER_CORE:
+    if estimated_bytes(rows) > tasks * SMALL_BYTES_PER_CORE:
         return rows
     numbered = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
     return numbered.repartition(tasks, "number").sortWithinPartitions("number").select("row.*")

@@ -64,7 +64,8 @@ def drop_near_copies(
     """
     identity = ["id", "content"]
     grouped = _components(docs, shingle_words, max_distance, id_col, text_col).where("component_size > 1")
-    grouped = materialize_columnar(grouped.selectExpr(*identity, "id <=> first.id AND content = first.content AS stays"))
+    stays = F.expr("id <=> first.id AND content = first.content AS stays")
+    grouped = materialize_columnar(grouped.select(*identity, stays))
     own = [column(id_col), F.xxhash64(text_of(text_col))]
     suspects, singles = sieve(docs, F.xxhash64(*own), grouped.select(F.xxhash64(*identity).alias("key")))
     rows = suspects.select(F.struct("*"), *own).toDF("row", *identity)

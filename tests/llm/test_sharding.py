@@ -39,9 +39,8 @@ def test_a_slot_too_heavy_to_move_does_not_stop_the_others():
 
 def test_the_map_gets_a_new_version_only_when_it_changes(spark, tmp_path):
     docs, folder = documents(spark, [(key, "x" * (key % 50)) for key in range(4_000)]), f"{tmp_path}/map"
-    first, again, grown = (
-        assign_shards(docs, shards, map_folder=folder).toPandas().set_index("doc_id").sort_index() for shards in (4, 4, 5)
-    )
+    runs = (assign_shards(docs, shards, map_folder=folder) for shards in (4, 4, 5))
+    first, again, grown = (placed.toPandas().set_index("doc_id").sort_index() for placed in runs)
     assert first.equals(again) and set(first.map_version) == {1} and set(grown.map_version) == {2}
     assert (first.virtual_slot == grown.virtual_slot).all() and (first.shard != grown.shard).mean() < 0.22
     assert imbalance(grown) < 1.01

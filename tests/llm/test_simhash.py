@@ -28,7 +28,8 @@ def components_of(values: list[int], distance: int) -> dict[int, int]:
         reached = [] if start in roots else [start]
         while reached:
             value = reached.pop()
-            found = [other for other in values if other not in roots and ((value ^ other) % 2**64).bit_count() <= distance]
+            close = (other for other in values if ((value ^ other) % 2**64).bit_count() <= distance)
+            found = [other for other in close if other not in roots]
             roots |= dict.fromkeys(found, start)
             reached += found
     return roots
