@@ -31,7 +31,8 @@ def sketched_curve(scores: DataFrame, by: Sequence[str], steps: int, among: Colu
     """The rows of `score_curve` at the lowest score and at `steps` quantiles of the scores, up to the highest.
 
     Only the choice of scores is approximate; all counts are exact. With `among`, the quantiles are those
-    of the rows that meet it. A group sends a bounded amount through each shuffle, however large it is.
+    of the rows that meet it. A large group sends a bounded amount through each shuffle. With more groups than
+    a broadcast of their cuts can hold, the rows of the smaller ones are shuffled once; see `Lookup`.
     """
     sketched = F.col("score") if among is None else F.when(among, F.col("score"))
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")

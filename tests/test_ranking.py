@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.operators.metrics import metric_block
 from cohortspark.operators.ranking import Ranges, medians, row_numbers
 from cohortspark.runtime import local_frame
 
@@ -62,8 +63,8 @@ def test_weighted_medians(spark, request, cut):
     }
 
 
-@pytest.mark.parametrize("size", [10, 300_000])
-def test_choosing_ranges_reads_a_table_once(spark, size):
+@pytest.mark.parametrize(("size", "scans"), [(10, 2), (300_000, 3)])
+def test_choosing_ranges_takes_one_of_a_metric_blocks_scans(spark, size, scans):
     read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -71,5 +72,8 @@ def test_choosing_ranges_reads_a_table_once(spark, size):
             read.add(len(batch))
             yield batch
 
-    ranges = Ranges.sample(spark.range(size).mapInArrow(counting, "id long"), [], "id")
-    assert (read.value, ranges.most_cuts > 0) == (size, size > 10)
+    scores = spark.range(size).selectExpr("id % 2 AS model", "int(id % 3 = 0) AS label", f"id / {size} AS score")
+    scores = scores.mapInArrow(counting, scores.schema)
+    assert (Ranges.sample(scores, ["model"], "score").most_cuts > 0, read.value) == (size > 10, size)
+    metric_block(scores, ["model"]).collect()
+    assert read.value == size + scans * size
