@@ -33,14 +33,14 @@ def small_tables():
 
 
 @pytest.fixture(scope="session")
-def odd_tables(tmp_path_factory):
+def odd_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def learnable(tmp_path_factory):
+def learnable(spark, tmp_path_factory):
     """A folder with enough cases for a model's quality to be measured."""
     folder = tmp_path_factory.mktemp("learnable")
     write_learnable_cohort(folder)
