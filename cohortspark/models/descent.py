@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ ROWS_PER_STEP = 1_024
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _MASKS_PER_DRAW = 16
+_SHARING_ROWS = 4
 _NEGLIGIBLE = np.float32([1e-12, 1e-15, 1e-30])[:, None, None]
 
 
@@ -132,27 +134,28 @@ class Descent:
     def batches(self, block: Block, random: np.random.Generator) -> Batches:
         """Shuffle every training case of the block into one batch.
 
-        Cases with equal inputs share a slot of their batch, unless dropout has to treat them differently.
+        Where inputs repeat a lot, cases with equal ones share a slot of their batch. That gives the same gradient
+        with less work, unless dropout has to treat them differently.
         """
-        shuffled = random.permutation(np.repeat(np.arange(len(block.cases)), block.cases))
-        steps, last_size = math.ceil(len(shuffled) / self.batch_size), (len(shuffled) - 1) % self.batch_size + 1
-        # The last batch is filled up with an extra example of weight 0.
-        examples = np.full((steps, self.batch_size), len(block.cases), np.int32)
-        examples.ravel()[: len(shuffled)] = shuffled
-        examples.sort(axis=1)
-        row, label, weight = (np.append(values, 0).take(examples) for values in (block.row, block.label, block.weight))
-        weight[-1:] *= self.batch_size / last_size
-        takes_slot = np.ones(examples.shape, dtype=bool)
-        if not self.dropout:
-            takes_slot[:, 1:] = row[:, 1:] != row[:, :-1]
-        slot = takes_slot.cumsum(axis=1) - 1
+        example = np.repeat(np.arange(len(block.cases)), block.cases)
+        random.shuffle(example)
+        steps, last_size = math.ceil(len(example) / self.batch_size), (len(example) - 1) % self.batch_size + 1
+        step = np.repeat(np.arange(steps), self.batch_size)[: len(example)]
+        if self.dropout or len(block.x) > _SHARING_ROWS * self.batch_size:
+            row, weights = block.row[example], (block.weight * [1 - block.label, block.label]).take(example, axis=1)
+        else:
+            cells = steps * len(block.x)
+            cell = (block.label * cells + block.row)[example] + step * len(block.x)
+            weights = np.bincount(cell, block.weight[example], 2 * cells).reshape(2, cells)
+            used = np.flatnonzero(weights.any(axis=0))
+            (step, row), weights = np.divmod(used, len(block.x)), weights[:, used]
+        slot = np.arange(len(step)) - np.searchsorted(step, np.arange(steps))[step]
         # Rounding the number of slots up gives more blocks the same shape.
-        slots = (slot[:, -1].max(initial=0) // 8 + 1) * 8
-        place = slot + slots * np.arange(steps)[:, None]
-        rows = np.zeros((steps, slots), np.intp)
-        rows.put(place, row)
-        shares = np.bincount((place + label * rows.size).ravel(), weight.ravel(), 2 * rows.size) / self.batch_size
-        return Batches(rows, shares.astype(np.float32).reshape(2, steps, slots, 1).swapaxes(0, 1), last_size)
+        shape = (steps, (slot.max(initial=0) // 8 + 1) * 8)
+        rows, shares = np.zeros(shape, np.intp), np.zeros((2, *shape), np.float32)
+        rows[step, slot], shares[:, step, slot] = row, weights / self.batch_size
+        shares[:, -1:] *= self.batch_size / last_size
+        return Batches(rows, shares.swapaxes(0, 1)[..., None], last_size)
 
     def _run_stack(self, starts: list[Adam], blocks: list[Block], batches: list[Batches], randoms: list) -> list[Adam]:
         x, (steps, slots) = Inputs.concatenate([block.x for block in blocks]), batches[0].rows.shape
@@ -167,13 +170,19 @@ class Descent:
         parameters, mean, square = stacked = np.stack([start.values for start in starts], axis=1)
         slope = np.empty_like(parameters)
         layers, slopes = self.layers(parameters, x.width), self.layers(slope, x.width)
+        gather = x.dense
+        if len(x) * x.width <= MAX_DENSE_CELLS:
+            gather = partial(x.dense(np.arange(len(x))).take, axis=0)
         for rows, shares, rate, decay, *masks in zip(all_rows, all_shares, rates, decays, *dropped):
-            self.gradient(layers, slopes, x.dense(rows), shares, masks)
+            self.gradient(layers, slopes, gather(rows), shares, masks)
             if self.batch_l2 or self.hidden_l2:
                 slope += decay * parameters
-            mean += (1 - _MEAN_DECAY) * (slope - mean)
-            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
-            parameters -= rate * mean / (np.sqrt(square) + self.epsilon)
+            mean *= _MEAN_DECAY
+            mean += (1 - _MEAN_DECAY) * slope
+            square *= _SQUARE_DECAY
+            square += (1 - _SQUARE_DECAY) * np.square(slope, out=slope)
+            spread = np.add(np.sqrt(square, out=slope), self.epsilon, out=slope)
+            parameters -= rate * np.divide(mean, spread, out=slope)
         # Unused weights decay towards 0, and arithmetic on subnormal numbers is many times slower.
         stacked[np.abs(stacked) < _NEGLIGIBLE] = 0
         return [Adam(stacked[:, number], start.steps + steps) for number, start in enumerate(starts)]

@@ -56,7 +56,7 @@ class Inputs:
         x = np.zeros((len(flat), stride), self.numbers.dtype)
         x.put(self.places.take(flat, axis=0) + np.arange(0, x.size, stride)[:, None], 1)
         x[:, : self.numbers.shape[1]] = self.numbers.take(flat, axis=0)
-        return x.reshape(*rows.shape, stride)[..., :-1]
+        return np.ascontiguousarray(x.reshape(*rows.shape, stride)[..., :-1])
 
     def slabs(self) -> Iterator[np.ndarray]:
         """All row numbers, so few at a time that their `dense` form is of bounded size."""
