@@ -13,11 +13,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from cohortspark.llm.batches import ODD_MULTIPLIER, offsets_of, scramble
+from cohortspark.llm.batches import ODD_MULTIPLIER, offsets_of, scramble, sort_order
 
 END = 0
 ROOT = 0
-LANE_TOKENS = 256
+LANE_TOKENS = 32
 
 
 class Ngrams(NamedTuple):
@@ -41,14 +41,16 @@ def ngrams_of(tokens: np.ndarray, hashes: np.ndarray, training: np.ndarray, orde
     # The stream ends with END, so rolling it by one gives the first text its history as well.
     ending_here, fits, inside_text = tokens, np.ones(len(tokens), bool), np.roll(tokens, 1) != END
     for _ in range(1, order):
-        codes = np.roll(ending_here, 1)[fits].astype(np.int64) << 32 | tokens[fits]
-        codes, places = np.unique(codes, return_inverse=True)
-        prefix, token, suffix = (codes >> 32).astype(np.int32), codes.astype(np.int32), np.empty(len(codes), np.int32)
-        suffix[places] = ending_here[fits]
+        at = np.flatnonzero(fits)
+        codes = np.roll(ending_here, 1)[at].astype(np.int64) * len(hashes) + tokens[at]
+        by_code = sort_order(codes)
+        at, is_new = at[by_code], np.diff(codes[by_code], prepend=-1) != 0
+        first, places = at[is_new], np.cumsum(is_new, dtype=np.int32) - 1
+        prefix, suffix, token = ending_here[first - 1], ending_here[first], tokens[first]
         key = scramble(tables[-1].key[prefix] * ODD_MULTIPLIER + hashes[token])
-        tables.append(Ngrams(prefix, suffix, token, key, np.bincount(places[training[fits]], minlength=len(codes))))
+        tables.append(Ngrams(prefix, suffix, token, key, np.bincount(places[training[at]], minlength=len(first))))
         ending_here = np.zeros(len(tokens), np.int32)
-        ending_here[fits] = places
+        ending_here[at] = places
         fits = np.roll(fits, 1) & inside_text
     return tables
 
@@ -116,7 +118,8 @@ class Automaton:
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, failing over until an arc takes it: the new states and the weights paid."""
-        states, paid, waiting = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        # Looking arcs up in ascending order keeps the searches in the processor's cache.
+        states, paid, waiting = states.copy(), np.zeros(len(states)), sort_order(states << 32 | tokens)
         while len(waiting):
             wanted = states[waiting] << 32 | tokens[waiting]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)

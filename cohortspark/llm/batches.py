@@ -90,6 +90,20 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return indexes
 
 
+def sort_order(numbers: np.ndarray) -> np.ndarray:
+    """`np.argsort` for numbers that are not negative. Sorting each with its index in its low bits is much faster."""
+    index_bits = len(numbers).bit_length()
+    lost_bits = max(0, int(numbers.max(initial=0)).bit_length() + index_bits - 64)
+    packed = numbers.astype(np.uint64)
+    packed >>= lost_bits
+    packed <<= index_bits
+    packed |= np.arange(len(numbers), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**index_bits - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(numbers[order], kind="stable")] if lost_bits else order
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Each text as a Python `bytes`."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

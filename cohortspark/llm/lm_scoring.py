@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cohortspark.llm.automaton import END, Automaton, Ngrams, Smoothing, ngrams_of
-from cohortspark.llm.batches import balanced_slices, offsets_of, split_words, xxh64
+from cohortspark.llm.batches import balanced_slices, offsets_of, sort_order, split_words, xxh64
 from cohortspark.llm.count_exchange import MAX_FAN_OUT, REQUESTS, CountExchange, pack, totals_in, unpack
 from cohortspark.llm.frames import column, spread, text_of
 from cohortspark.runtime import materialize_columnar, ship_package
@@ -153,7 +153,7 @@ def _corpus_counts(blocks: DataFrame, exchange: CountExchange, lengths: range, k
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_Block.at(batch, row) for batch in batches for row in range(len(batch))):
             for n, table in zip(lengths, block.ngrams(lengths[-1], key_bits)[lengths[0] - 1 :]):
-                by_key = np.argsort(table.key)
+                by_key = sort_order(table.key)
                 yield from exchange.requests(block.node, n, table.key[by_key], table.count[by_key]).to_batches()
 
     return exchange.answer(blocks.select("node", "documents", "tokens", "hashes").mapInArrow(ask, REQUESTS))
@@ -163,7 +163,7 @@ def _totals(tables: list[Ngrams], replies: pa.Table) -> list[np.ndarray]:
     counts = []
     for n, table in enumerate(tables, start=1):
         totals = np.zeros(len(table.key))
-        totals[np.argsort(table.key)] = totals_in(replies.filter(pc.equal(replies["topic"], n)))
+        totals[sort_order(table.key)] = totals_in(replies.filter(pc.equal(replies["topic"], n)))
         # No n-gram outnumbers its prefix, which keeps probabilities below 1 even where two hashes collide.
         counts.append(np.minimum(totals, counts[-1][table.prefix]) if counts else totals)
     return counts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import queries
 from cohortspark.llm.automaton import END, Automaton, Smoothing, ngrams_of
-from cohortspark.llm.batches import scramble
+from cohortspark.llm.batches import scramble, sort_order
 from cohortspark.llm.count_exchange import CountExchange, pack, unpack
 from cohortspark.llm.lm_scoring import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, words_of
@@ -56,6 +56,11 @@ def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
 
 
+@pytest.mark.parametrize("numbers", [[], [3, 1, 3, 0], [2**64 - 1, 2**64 - 3, 5, 2**64 - 2, 4]])
+def test_the_sort_order_is_exact_even_where_only_the_low_bits_differ(numbers):
+    assert sort_order(np.array(numbers, np.uint64)).tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
+
+
 def test_the_network_deepens_instead_of_widening():
     shapes = [CountExchange.among(senders) for senders in (0, 1, 200, 257, 10**7)]
     assert [(shape.fan_out, shape.levels) for shape in shapes] == [(1, 1), (1, 1), (200, 1), (17, 2), (216, 3)]
