@@ -69,6 +69,11 @@ def plan_mix(
     document that stands for `rows` rows, which are taken together; a null id is an id like any other. Other
     columns are ignored, and an empty table gives an empty plan.
     """
+    return _plan(docs, recipe, id_col, text_col, source_col)[0]
+
+
+def _plan(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, int]:
+    """The plan and its number of shards."""
     measures = docs.select(
         *_identity(id_col, text_col, source_col),
         column(source_col).cast("string").alias("source"),
@@ -92,7 +97,8 @@ def plan_mix(
     )
     order = F.xxhash64("draw", "epoch").alias("order")
     placed = uses.join(blocks, ["source_no", "block"], "left")
-    return placed.select("id", "content", "rows", "size", "source", "source_size", "target", "epoch", "shard", order)
+    columns = ["id", "content", "rows", "size", "source", "source_size", "target", "epoch", "shard"]
+    return placed.select(*columns, order), shards
 
 
 def mix_sources(
@@ -104,17 +110,17 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """The rows of `docs`, each as often as `plan_mix` takes it, shard by shard and shuffled within each shard.
+    """The rows of `docs`, each as often as `plan_mix` takes it, in one shuffled partition per shard.
 
     All columns stay unchanged, whatever they are named. `shard_col` adds or replaces one with the row's shard.
     """
-    plan = plan_mix(docs, recipe, id_col=id_col, text_col=text_col, source_col=source_col)
+    plan, shards = _plan(docs, recipe, id_col, text_col, source_col)
     taken = plan.where("shard IS NOT NULL").select("id", "content", "shard", "order")
     rows = docs.select(F.struct("*").alias("row"), *_identity(id_col, text_col, source_col))
     mixed = join_null_safe(rows, taken, ["id", "content"], "inner")
     if shard_col:
         mixed = mixed.withColumn("row", F.col("row").withField(f"`{shard_col}`", F.col("shard")))
-    return mixed.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")
+    return mixed.repartitionById(shards, "shard").sortWithinPartitions("order").select("row.*")
 
 
 def source_targets(documents: DataFrame, recipe: Recipe) -> DataFrame:
