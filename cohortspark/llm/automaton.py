@@ -94,27 +94,31 @@ class Automaton:
         cls, tables: Sequence[Ngrams], counts: Sequence[np.ndarray], unigram: np.ndarray, smoothing: Smoothing
     ) -> Self:
         """Build it from a stream's n-grams, their `counts` in the whole corpus and the tokens' own probabilities."""
-        # The n-grams of each length but the last become states, numbered from here.
-        first_state = ROOT + 1 + offsets_of([len(table.key) for table in tables])
+        # The n-grams of each length but the last become states, numbered from here. Their arcs start here.
+        first_state = ROOT + 1 + offsets_of([len(table.token) for table in tables])
+        first_arc = offsets_of([len(unigram), *map(np.count_nonzero, counts[1:])])
+        arcs, weights, targets = (np.empty(first_arc[-1], kind) for kind in (np.int64, float, np.int32))
+        failure_targets, failure_weights = np.full(first_state[-2], ROOT, np.int32), np.zeros(first_state[-2])
+
         chances, words = unigram, tables[0].token
         target = np.where((counts[0] > 0) & (len(tables) > 1), first_state[0] + words, ROOT).astype(np.int32)
-        arcs, weights, targets = [words.astype(np.int64)], [np.log10(chances)], [target]
-        failure_targets, failure_weights = [np.array([ROOT])], [np.zeros(1)]
+        arcs[words], weights[words], targets[words] = words, np.log10(chances), target
         for n, (histories, table) in enumerate(zip(tables, tables[1:])):
             backoff, seen = smoothing.backoff(counts[n]), counts[n + 1] > 0
-            failure_targets.append(histories.suffix + (first_state[n - 1] if n else ROOT))
-            failure_weights.append(np.log10(backoff))
+            states, own_arcs = slice(*first_state[n : n + 2]), slice(*first_arc[n + 1 : n + 3])
+            failure_targets[states] = histories.suffix + (first_state[n - 1] if n else ROOT)
+            np.log10(backoff, out=failure_weights[states])
 
-            per_occurrence = (1 - backoff) / np.maximum(counts[n], 1)
-            chances = counts[n + 1] * per_occurrence[table.prefix] + backoff[table.prefix] * chances[table.suffix]
+            chances = chances[table.suffix] * backoff[table.prefix]
+            chances += ((1 - backoff) / np.maximum(counts[n], 1))[table.prefix] * counts[n + 1]
             target = target[table.suffix]
             if n + 2 < len(tables):
-                extended = np.flatnonzero(seen & (table.token != END))
-                target[extended] = first_state[n + 1] + extended
-            arcs.append((first_state[n] + table.prefix[seen]) << 32 | table.token[seen])
-            weights.append(np.log10(chances[seen]))
-            targets.append(target[seen])
-        return cls(len(tables), *map(np.concatenate, (arcs, weights, targets, failure_targets, failure_weights)))
+                extended = seen & (table.token != END)
+                target[extended] = first_state[n + 1] + np.flatnonzero(extended)
+            arcs[own_arcs] = (first_state[n] + table.prefix[seen]) << 32 | table.token[seen]
+            np.log10(chances[seen], out=weights[own_arcs])
+            targets[own_arcs] = target[seen]
+        return cls(len(tables), arcs, weights, targets, failure_targets, failure_weights)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, failing over until an arc takes it: the new states and the weights paid."""

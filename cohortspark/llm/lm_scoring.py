@@ -96,6 +96,8 @@ def score_documents(
         block = _Block.at(stored, 0)
         tables = block.ngrams(order, key_bits)
         counts = _totals(tables, answers)
+        # The keys and the block's own counts have served, and would take over half of the tables' memory.
+        tables = [table._replace(key=None, count=None) for table in tables]
         unigram = smoothing.unigram(counts[0], train_tokens, vocabulary)
         weights = Automaton.compile(tables, counts, unigram, smoothing).read(block.tokens)
         starts = offsets_of(block.lengths)[:-1]
