@@ -34,6 +34,7 @@ def measured(spark: SparkSession, text_col: str, measure: Measure, schema: str,
             found = measure(texts[rows])
             arrays = [pa.array(found[field.name]).cast(field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(measure_batch, kind)(text_of(text_col))
@@ -45,6 +46,11 @@ def with_measures(docs: DataFrame, text_col: str, measure: Measure, schema: str,
     return spread(docs).withColumns({name: found[name] for name in StructType.fromDDL(schema).names})
 
 
+def release_memory() -> None:
+    """Hand freed Arrow memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

@@ -25,10 +25,10 @@ from cohortspark.llm.batches import as_bytes, balanced_slices, buffers, offsets_
 from cohortspark.sources.files import Files
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
-REMEMBERED_SEGMENTS = 650_000
+REMEMBERED_SEGMENTS = 300_000
 REMEMBERED_ID_BYTES = 64
 LIBRARY_BATCH_BYTES = 2**12
-TEXT_BATCH_BYTES = 4 * 2**20
+TEXT_BATCH_BYTES = 2 * 2**20
 
 # A tokenizer that encodes this text differently when it is cut gets its texts whole.
 _PROBE = " It's one of the  2 000 (or so) words,\tin a row \n\n as well as été à 東京 . <s> x "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortspark.llm.batches import balanced_slices
+from cohortspark.llm.batches import balanced_slices, release_memory
 from cohortspark.llm.encoders import TEXT_BATCH_BYTES, Encoder, Vocabulary, encoder_of
 from cohortspark.llm.frames import column, spread, text_of
 from cohortspark.runtime import ship_package
@@ -150,6 +150,7 @@ def pack_sequences(
         sequences = (_sequence(number, window, padding) for number, window in numbered)
         while rows := list(islice(sequences, OUTPUT_BATCH_TOKENS // length + 1)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        release_memory()
 
     return texts.mapInArrow(pack, schema)
 
@@ -165,6 +166,7 @@ def _tokenised(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int)
     for batch in batches:
         for rows in balanced_slices(batch["text"], TEXT_BATCH_BYTES):
             ids, bounds = encoder.ids(batch["text"][rows])
+            release_memory()
             for document, start, stop in zip(batch["id"][rows].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
                 yield Piece(document, 0, stop - start + 1, ids[start:stop].tobytes() + end)
 
