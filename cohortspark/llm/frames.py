@@ -1,11 +1,12 @@
 """DataFrame steps that keep a corpus out of shuffles, and large groups out of single tasks. None runs Python."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.runtime import estimated_bytes, parallelism
+from cohortspark.runtime import estimated_bytes, parallelism, work_folder
 
 SMALL_BYTES_PER_CORE = 4 * 2**20
 SIEVE_WORDS = 2**19
@@ -35,6 +36,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return numbered.repartition(tasks, "number").sortWithinPartitions("number").select("row.*")
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store a table of large rows on shared storage so that grouping or joining it by `key` takes no shuffle.
+
+    A task writes a file for each bucket that it has rows of. The catalog lists the table only while it is opened.
+    """
+    spark, name = rows.sparkSession, f"cohortspark_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=work_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, without a shuffle, into those whose 64-bit hash `key` may be in `wanted.key`, and the others.
 

@@ -2,7 +2,8 @@
 
 The model grows with the corpus, so it is never broadcast or held in one place. Documents are stored as blocks of
 tokens. Each block counts its own n-grams and trades those counts for their totals over all blocks. That is all it
-takes to build the part of the backoff automaton that the block's texts can reach, and to read them with it.
+takes to build the part of the backoff automaton that the block's texts can reach, and to read them with it. The
+totals come to the stored blocks, so no token is shuffled.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cohortspark.llm.automaton import END, Automaton, Ngrams, Smoothing, ngrams_of
 from cohortspark.llm.batches import balanced_slices, offsets_of, sort_order, split_words, xxh64
 from cohortspark.llm.count_exchange import MAX_FAN_OUT, REQUESTS, CountExchange, pack, totals_in, unpack
-from cohortspark.llm.frames import column, spread, text_of
+from cohortspark.llm.frames import column, materialize_bucketed, spread, text_of
 from cohortspark.runtime import materialize_columnar, ship_package
 
 BLOCK_BYTES = 8 * 2**20
@@ -81,7 +82,7 @@ def score_documents(
     ship_package(docs.sparkSession)
     document = F.struct(column(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"))
     texts = docs.select(document.alias("document"), text_of(text_col).alias("text"))
-    blocks = materialize_columnar(_blocks(spread(texts), block_bytes))
+    blocks = materialize_bucketed(_blocks(spread(texts), block_bytes), "node")
     sizes = (F.zeroifnull(F.sum(name)) for name in ("n_tokens", "train_tokens"))
     n_blocks, all_tokens, train_tokens = blocks.agg(F.count("*"), *sizes).first()
     exchange = CountExchange.among(n_blocks, max_fan_out)

@@ -89,6 +89,13 @@ def test_many_blocks_and_levels_change_no_score(spark):
     assert_scores(result, brute_force(rows, lambda key: key < 80, 3))
 
 
+def test_the_blocks_are_read_in_place_and_leave_no_table_behind(spark, odd_docs, capsys):
+    score_documents(odd_docs, F.lit(True), order=1).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert spark.catalog.listTables(pattern="cohortspark_*") == []
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, no_docs):
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False))
     assert_scores(untrained, [(1, True, 3, 0, 0, 0.0, 0.0)])
