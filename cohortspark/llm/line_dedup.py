@@ -28,6 +28,7 @@ from cohortspark.runtime import materialize_columnar, ship_package
 
 MIN_BLOCK_CHARS = 32
 ROWS_PER_STEP = 256
+SIGNATURE_WORDS = 8
 
 
 def drop_repeated_blocks(
@@ -79,7 +80,10 @@ def _hashed_lines(text: bytes, min_block_chars: int) -> Iterator[tuple[int, int,
 
 
 def _shared_lines(texts: DataFrame, min_block_chars: int) -> DataFrame:
-    """Per document, its hashed `lines` that other documents hold too, each with its `first` holder and `uses`."""
+    """Per document, its hashed `lines` that other documents hold too, each with its `first` holder and `uses`.
+
+    Each of them sets a bit in the document's `signature`.
+    """
     fields = "at int, span int, chars int, hash binary"
     kind = pa.struct(to_arrow_schema(StructType.fromDDL(fields)))
 
@@ -92,20 +96,44 @@ def _shared_lines(texts: DataFrame, min_block_chars: int) -> DataFrame:
     lines = materialize_columnar(hashed.select("id", "content", F.inline("lines")))
     totals = {"first": (F.min, "id"), "last": (F.max, "id"), "uses": (F.sum, F.lit(1))}
     shared = with_group_totals(lines, "hash", "id", totals).where("first < last")
+    word, bit = _signature_place(F.col("hash"))
+    signature = F.array(*(F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(SIGNATURE_WORDS)))
     return shared.groupBy("id", "content").agg(
-        F.expr("sort_array(collect_set(struct(at, span, chars, hash, first, uses))) AS lines")
+        F.expr("sort_array(collect_set(struct(at, span, chars, hash, first, uses))) AS lines"),
+        signature.alias("signature"),
     )
 
 
-def _aligned(shared: DataFrame, min_block_chars: int) -> DataFrame:
-    """The `blocks` to delete from each document that has any. Its partners stream past it one by one."""
+def _signature_place(line_hash: Column) -> tuple[Column, Column]:
+    """The word of a signature that a line marks, and the mask of its bit there."""
+    number = F.hash(line_hash)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+    return F.pmod(F.shiftright(number, 6), F.lit(SIGNATURE_WORDS)), bit
+
+
+def _partners(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document's partners, with the `uses` of their rarest anchor and those of their `lines` that may match.
+
+    The signature keeps a long first holder of a frequent line from being sent whole to every other holder.
+    """
     pairs = (
-        shared.select("id", "content", F.inline("lines"))
+        shared.select("id", "content", "signature", F.inline("lines"))
         .where(f"first < id AND chars >= {min_block_chars}")
-        .groupBy("id", "content", F.col("first").alias("partner"))
+        .groupBy("id", "content", "signature", F.col("first").alias("partner"))
         .agg(F.min("uses").alias("uses"))
     )
+
+    def may_match(line: Column) -> Column:
+        word, bit = _signature_place(line["hash"])
+        return F.get("signature", word).bitwiseAND(bit) != 0
+
     partners = salted_join(pairs, shared.selectExpr("id AS partner", "lines"), "partner", "id")
+    return partners.withColumn("lines", F.filter("lines", may_match)).drop("signature")
+
+
+def _aligned(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """The `blocks` to delete from each document that has any. Its partners stream past it one by one."""
+    partners = _partners(shared, min_block_chars)
     selves = shared.selectExpr("id", "content", "id AS partner", "0L AS uses", "lines")
     ordered = selves.unionByName(partners).repartition("id").sortWithinPartitions("id", "content", "uses", "partner")
     id_type = dict(shared.dtypes)["id"]

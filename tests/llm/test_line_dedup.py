@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from cohortspark.llm import queries
-from cohortspark.llm.line_dedup import MIN_BLOCK_CHARS, drop_repeated_blocks
+from cohortspark.llm.line_dedup import MIN_BLOCK_CHARS, _partners, _shared_lines, drop_repeated_blocks
 from cohortspark.llm.patience import common_blocks, patience_diff
 from tests.llm.corpus import ODD_ROWS, counted, documents, prose
 
@@ -65,6 +65,15 @@ def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
     assert counted(drop_repeated_blocks(documents(spark, rows)), "doc_id", "text") == Counter(expected)
 
 
+def test_a_long_first_holder_of_a_frequent_line_is_not_sent_whole_to_the_other_holders(spark):
+    notice, book = prose(0, 12), prose(1, 12_000)
+    rows = [(key, f"{book if key < 2 else key}\n{notice}") for key in range(100)]
+    shared = _shared_lines(documents(spark, rows).selectExpr("doc_id AS id", "0L AS content", "text"), MIN_BLOCK_CHARS)
+    sent = dict(_partners(shared, MIN_BLOCK_CHARS).selectExpr("id", "size(lines)").collect())
+    assert sent.pop(1) == 1_001
+    assert len(sent) == 98 and all(1 <= lines < 20 for lines in sent.values())
+
+
 def test_odd_rows_are_all_returned(odd_docs):
     expected = [(key, "" if key == 8 else text, 17 * (key == 8), "my blocks") for key, text, _ in ODD_ROWS]
     assert counted(drop_repeated_blocks(odd_docs), "doc_id", "text", "n_removed_lines", "blocks") == Counter(expected)
