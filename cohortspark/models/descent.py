@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, zip_longest
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,8 @@ from cohortspark.models.inputs import MAX_DENSE_CELLS, Inputs
 ROWS_PER_STEP = 1_024
 
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+# Within an epoch the two means are held as decaying sums, which saves scaling every gradient by these shares.
+_NEWEST_SHARES = np.float32([1, 1 - _MEAN_DECAY, 1 - _SQUARE_DECAY])[:, None, None]
 _MASKS_PER_DRAW = 16
 _SHARING_ROWS = 4
 _NEGLIGIBLE = np.float32([1e-12, 1e-15, 1e-30])[:, None, None]
@@ -45,6 +47,40 @@ class Batches(NamedTuple):
     last_size: int
 
 
+class Propagation:
+    """Sends batches of so many `rows` through the `layers` of `Descent.matrices`, in arrays that every batch reuses.
+
+    Each layer's input ends in a column of ones, so that one matrix product also adds the bias or gives its slope.
+    """
+
+    def __init__(self, layers: Sequence[np.ndarray], rows: int):
+        self._layers = layers
+        self._hidden = [np.ones((*layer.shape[:-2], rows, layer.shape[-2]), layer.dtype) for layer in layers[1:]]
+        # NumPy takes the maximum of two arrays several times faster than that of an array and a number.
+        self._zeros = list(map(np.zeros_like, self._hidden))
+
+    def logits(self, x: np.ndarray, masks: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """The output before the sigmoid. `masks` scale each hidden layer's units, if given."""
+        for number, (layer, values, zeros) in enumerate(zip(self._layers, self._hidden, self._zeros)):
+            sums = np.matmul(x, layer, out=values[..., :-1])
+            x = np.maximum(values, zeros, out=values)
+            if masks:
+                sums *= masks[number]
+        return x @ self._layers[-1]
+
+    def gradient(self, slopes: Sequence[np.ndarray], x: np.ndarray, shares: np.ndarray, masks: Sequence) -> None:
+        """Write the log loss's gradient into `slopes`. `shares[label]` is each row's weight over the batch size."""
+        chance = 0.5 + 0.5 * np.tanh(0.5 * self.logits(x, masks))
+        error = chance * (shares[0] + shares[1]) - shares[1]
+        for number, values in reversed(list(enumerate(self._hidden))):
+            np.matmul(values.mT, error, out=slopes[number + 1])
+            weights = self._layers[number + 1].mT
+            error = error * weights if weights.shape[-2] == 1 else error @ weights
+            error *= (values > 0).astype(error.dtype)
+            error = error[..., :-1] * masks[number] if masks else error[..., :-1]
+        np.matmul(x.mT, error, out=slopes[0])
+
+
 @dataclass(frozen=True)
 class Descent:
     """A ReLU network with one sigmoid output, its penalised log loss, and the step that lowers it.
@@ -76,16 +112,19 @@ class Descent:
             parts.append(random.uniform(-bound, bound, fan_out) * self.random_bias)
         return np.concatenate(parts).astype(np.float32)
 
-    def layers(self, parameters: np.ndarray, inputs: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Views `weights[..., input, unit]` and `bias[..., 1, unit]` into one or a stack of parameter vectors."""
+    def matrices(self, parameters: np.ndarray, inputs: int) -> list[np.ndarray]:
+        """Each layer as a view `[..., input, unit]` into one or a stack of parameter vectors, with the bias last."""
         views, start = [], 0
         for fan_in, fan_out in pairwise((inputs, *self.hidden, 1)):
             end = start + (fan_in + 1) * fan_out
-            layer = parameters[..., start:end].reshape(*parameters.shape[:-1], fan_in + 1, fan_out)
-            views.append((layer[..., :-1, :], layer[..., -1:, :]))
+            views.append(parameters[..., start:end].reshape(*parameters.shape[:-1], fan_in + 1, fan_out))
             start = end
         return views
 
+    def layers(self, parameters: np.ndarray, inputs: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The `matrices` as views `weights[..., input, unit]` and `bias[..., 1, unit]`."""
+        return [(layer[..., :-1, :], layer[..., -1:, :]) for layer in self.matrices(parameters, inputs)]
+
     def penalty_rates(self, inputs: int, batch_size: int) -> np.ndarray:
         """What each squared parameter adds to the mean loss of a batch of that size."""
         parts = []
@@ -96,24 +135,9 @@ class Descent:
 
     def logits(self, parameters: np.ndarray, x: Inputs) -> np.ndarray:
         """The output before the sigmoid for each row of `x` under each of a stack of parameters, without dropout."""
-        layers = self.layers(parameters, x.width)
-        return np.concatenate([_forward(layers, x.dense(rows), ())[-1][..., 0] for rows in x.slabs()], axis=-1)
-
-    def gradient(self, layers: Sequence, slopes: Sequence, x: np.ndarray, shares: np.ndarray, masks: Sequence) -> None:
-        """Write the log loss's gradient into `slopes`. `shares[label]` is each row's weight over the batch size."""
-        values = _forward(layers, x, masks)
-        chance = 0.5 + 0.5 * np.tanh(0.5 * values.pop())
-        error = chance * (shares[0] + shares[1]) - shares[1]
-        ones = np.ones((1, x.shape[-2]), x.dtype)
-        for number in reversed(range(len(layers))):
-            np.matmul(values[number].mT, error, out=slopes[number][0])
-            np.matmul(ones, error, out=slopes[number][1])
-            if number:
-                weights = layers[number][0].mT
-                error = error * weights if weights.shape[-2] == 1 else error @ weights
-                error *= values[number] > 0
-                if masks:
-                    error *= masks[number - 1]
+        layers = self.matrices(parameters, x.width)
+        slabs = (Propagation(layers, len(rows)).logits(x.dense_with_ones(rows)) for rows in x.slabs())
+        return np.concatenate([slab[..., 0] for slab in slabs], axis=-1)
 
     def run_epoch(
         self, starts: Sequence[Adam], blocks: Sequence[Block], randoms: Sequence[np.random.Generator]
@@ -148,12 +172,15 @@ class Descent:
             cell = (block.label * cells + block.row)[example] + step * len(block.x)
             weights = np.bincount(cell, block.weight[example], 2 * cells).reshape(2, cells)
             used = np.flatnonzero(weights.any(axis=0))
-            (step, row), weights = np.divmod(used, len(block.x)), weights[:, used]
+            step, weights = used // len(block.x), weights.take(used, axis=1)
+            row = used - step * len(block.x)
         slot = np.arange(len(step)) - np.searchsorted(step, np.arange(steps))[step]
         # Rounding the number of slots up gives more blocks the same shape.
         shape = (steps, (slot.max(initial=0) // 8 + 1) * 8)
         rows, shares = np.zeros(shape, np.intp), np.zeros((2, *shape), np.float32)
-        rows[step, slot], shares[:, step, slot] = row, weights / self.batch_size
+        place = step * shape[1] + slot
+        for table, values in zip((rows, *shares), (row, *(weights / self.batch_size))):
+            table.put(place, values)
         shares[:, -1:] *= self.batch_size / last_size
         return Batches(rows, shares.swapaxes(0, 1)[..., None], last_size)
 
@@ -162,48 +189,39 @@ class Descent:
         firsts = np.cumsum([0, *(len(block.x) for block in blocks)])
         all_rows = np.stack([own.rows + first for own, first in zip(batches, firsts)], axis=1)
         all_shares = np.stack([own.shares for own in batches], axis=2)
-        rates = np.stack([self._step_sizes(start.steps, steps) for start in starts], axis=1)
-        last_decay = np.stack([2 * self.penalty_rates(x.width, own.last_size) for own in batches])
-        decays = [2 * self.penalty_rates(x.width, self.batch_size)] * (steps - 1) + [last_decay]
+        rates = self._step_sizes(np.array([start.steps for start in starts]), steps)
+        sizes = [own.last_size for own in batches]
+        decay_of = {size: 2 * self.penalty_rates(x.width, size) for size in {self.batch_size, *sizes}}
+        decays = [np.tile(decay_of[self.batch_size], (len(sizes), 1))] * (steps - 1)
+        decays.append(np.stack([decay_of[size] for size in sizes]))
         dropped = [_masks(randoms, (slots, units), rate) for units, rate in zip(self.hidden, self.dropout)]
 
-        parameters, mean, square = stacked = np.stack([start.values for start in starts], axis=1)
-        slope = np.empty_like(parameters)
-        layers, slopes = self.layers(parameters, x.width), self.layers(slope, x.width)
-        gather = x.dense
+        parameters, mean, square = stacked = np.stack([start.values for start in starts], axis=1) / _NEWEST_SHARES
+        slope, spare = np.empty_like(parameters), np.empty_like(parameters)
+        network, slopes = Propagation(self.matrices(parameters, x.width), slots), self.matrices(slope, x.width)
+        gather, epsilon = x.dense_with_ones, self.epsilon / math.sqrt(1 - _SQUARE_DECAY)
         if len(x) * x.width <= MAX_DENSE_CELLS:
-            gather = partial(x.dense(np.arange(len(x))).take, axis=0)
+            gather = partial(gather(np.arange(len(x))).take, axis=0)
         for rows, shares, rate, decay, *masks in zip(all_rows, all_shares, rates, decays, *dropped):
-            self.gradient(layers, slopes, gather(rows), shares, masks)
+            network.gradient(slopes, gather(rows), shares, masks)
             if self.batch_l2 or self.hidden_l2:
-                slope += decay * parameters
+                slope += np.multiply(decay, parameters, out=spare)
             mean *= _MEAN_DECAY
-            mean += (1 - _MEAN_DECAY) * slope
+            mean += slope
             square *= _SQUARE_DECAY
-            square += (1 - _SQUARE_DECAY) * np.square(slope, out=slope)
-            spread = np.add(np.sqrt(square, out=slope), self.epsilon, out=slope)
-            parameters -= rate * np.divide(mean, spread, out=slope)
+            square += np.square(slope, out=slope)
+            spread = np.add(np.sqrt(square, out=slope), epsilon, out=slope)
+            parameters -= np.multiply(np.divide(mean, spread, out=slope), rate, out=slope)
+        stacked *= _NEWEST_SHARES
         # Unused weights decay towards 0, and arithmetic on subnormal numbers is many times slower.
         stacked[np.abs(stacked) < _NEGLIGIBLE] = 0
         return [Adam(stacked[:, number], start.steps + steps) for number, start in enumerate(starts)]
 
-    def _step_sizes(self, taken: int, steps: int) -> np.ndarray:
-        counts = taken + np.arange(1, steps + 1)[:, None]
-        return (self.learning_rate * np.sqrt(1 - _SQUARE_DECAY**counts) / (1 - _MEAN_DECAY**counts)).astype(np.float32)
-
-
-def _forward(layers: Sequence, x: np.ndarray, masks: Sequence) -> list[np.ndarray]:
-    """The inputs of every layer, followed by the logits."""
-    values = [x]
-    for (weights, bias), mask in zip_longest(layers, masks):
-        sums = values[-1] @ weights
-        sums += bias
-        if len(values) < len(layers):
-            np.maximum(sums, 0, out=sums)
-        if mask is not None:
-            sums *= mask
-        values.append(sums)
-    return values
+    def _step_sizes(self, taken: np.ndarray, steps: int) -> np.ndarray:
+        """By step and block, the learning rate times what turns the decaying sums into means."""
+        counts = taken[:, None] + np.arange(1, steps + 1)[:, None, None]
+        mean_terms, square_terms = ((1 - decay**counts) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        return (self.learning_rate * np.sqrt(square_terms) / mean_terms).astype(np.float32)
 
 
 def _masks(randoms: Sequence[np.random.Generator], shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:

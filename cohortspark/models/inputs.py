@@ -52,11 +52,16 @@ class Inputs:
 
     def dense(self, rows: np.ndarray) -> np.ndarray:
         """All inputs of the given rows, along a further axis."""
+        return np.ascontiguousarray(self.dense_with_ones(rows)[..., :-1])
+
+    def dense_with_ones(self, rows: np.ndarray) -> np.ndarray:
+        """`dense`, with a last input that is always 1."""
         flat, stride = rows.ravel(), self.width + 1
         x = np.zeros((len(flat), stride), self.numbers.dtype)
         x.put(self.places.take(flat, axis=0) + np.arange(0, x.size, stride)[:, None], 1)
         x[:, : self.numbers.shape[1]] = self.numbers.take(flat, axis=0)
-        return np.ascontiguousarray(x.reshape(*rows.shape, stride)[..., :-1])
+        x[:, -1] = 1
+        return x.reshape(*rows.shape, stride)
 
     def slabs(self) -> Iterator[np.ndarray]:
         """All row numbers, so few at a time that their `dense` form is of bounded size."""

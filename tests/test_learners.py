@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.models import blocks, training
 from cohortspark.models.blocks import Block
-from cohortspark.models.descent import Descent
+from cohortspark.models.descent import Descent, Propagation
 from cohortspark.models.encoding import Features
 from cohortspark.models.inputs import Inputs
 from cohortspark.models.learner import balance_classes, examples_of
@@ -69,7 +69,8 @@ def test_the_gradient_matches_finite_differences():
         return (shares[0] * np.logaddexp(0, logits) + shares[1] * np.logaddexp(0, -logits)).sum() + penalty
 
     slope = np.empty_like(parameters)
-    descent.gradient(descent.layers(parameters, 3), descent.layers(slope, 3), x, shares, masks)
+    network = Propagation(descent.matrices(parameters, 3), len(x))
+    network.gradient(descent.matrices(slope, 3), np.column_stack([x, np.ones(len(x))]), shares, masks)
     numeric = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
     np.testing.assert_allclose(slope + 2 * descent.penalty_rates(3, 6) * parameters, numeric, atol=1e-6)
 
