@@ -4,6 +4,9 @@ Each source's documents are laid end to end in a seeded order, epoch after epoch
 that stream is cut into blocks of equal words. A binary tree over the output shards then splits the sources' block
 quotas: every node hands an exact number of blocks to its left half by drawing them without replacement. Each shard
 takes its own range of each source's permuted blocks, and shuffles their documents.
+
+A block is a range of its source's seeded order, so a document can tell its shards from its own hash and the blocks'
+bounds. Its text is therefore shuffled only once, straight to those shards.
 """
 
 import math
@@ -22,6 +25,10 @@ SHARD_WORDS = 2**22
 MIN_SHARDS = 16
 MAX_SHARDS = 2**16
 
+# The blocks' bounds are broadcast up to this size, which holds those of `MAX_SHARDS` shards and some twenty sources.
+MAX_ROUTE_BYTES = 256 * 2**20
+_ROUTE_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -69,11 +76,12 @@ def plan_mix(
     document that stands for `rows` rows, which are taken together; a null id is an id like any other. Other
     columns are ignored, and an empty table gives an empty plan.
     """
-    return _plan(docs, recipe, id_col, text_col, source_col)[0]
+    plan, _ = _plan(docs, recipe, id_col, text_col, source_col)
+    return plan.withColumn("order", _order()).drop("draw", "block")
 
 
 def _plan(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_col: str) -> tuple[DataFrame, int]:
-    """The plan and its number of shards."""
+    """The plan, with each row's `draw` and `block` in place of its `order`, and the number of shards."""
     measures = docs.select(
         *_identity(id_col, text_col, source_col),
         column(source_col).cast("string").alias("source"),
@@ -88,17 +96,16 @@ def _plan(docs: DataFrame, recipe: Recipe, id_col: str, text_col: str, source_co
     quotas = sources.select("source_no", F.ceil(F.col("target") / block_words).alias("blocks")).where("blocks > 0")
     blocks = _drawn_blocks(quotas, split_quotas(quotas, shards, recipe.seed), recipe.seed)
     # An epoch takes a document if the document's middle comes before the target.
-    epochs = "IF(size = 0, 0, int(ceil((target - start - rows * size / 2) / source_size)))"
+    epochs = "IF(size = 0, 0, int(ceil((target - start - words / 2) / source_size)))"
     uses = (
         _laid_out(documents, sources, recipe.seed)
         .withColumn("epoch", F.explode_outer(F.expr(f"IF({epochs} > 0, sequence(0, {epochs} - 1), NULL)")))
         # A document that is left out matches no block, and its key is spread so as not to skew the join.
         .withColumn("block", F.expr(f"coalesce((epoch * source_size + start) DIV {block_words}, -1 - (draw >>> 1))"))
     )
-    order = F.xxhash64("draw", "epoch").alias("order")
     placed = uses.join(blocks, ["source_no", "block"], "left")
     columns = ["id", "content", "rows", "size", "source", "source_size", "target", "epoch", "shard"]
-    return placed.select(*columns, order), shards
+    return placed.select(*columns, "draw", "block"), shards
 
 
 def mix_sources(
@@ -115,12 +122,34 @@ def mix_sources(
     All columns stay unchanged, whatever they are named. `shard_col` adds or replaces one with the row's shard.
     """
     plan, shards = _plan(docs, recipe, id_col, text_col, source_col)
-    taken = plan.where("shard IS NOT NULL").select("id", "content", "shard", "order")
-    rows = docs.select(F.struct("*").alias("row"), *_identity(id_col, text_col, source_col))
-    mixed = join_null_safe(rows, taken, ["id", "content"], "inner")
+    rows = docs.where(text_of(text_col).rlike(WORD)).select(
+        F.struct("*").alias("row"),
+        column(source_col).cast("string").alias("source"),
+        _draw(recipe.seed, *_identity(id_col, text_col, source_col)).alias("draw"),
+    )
+    mixed = _routed(rows, plan.where("shard IS NOT NULL"), shards)
     if shard_col:
         mixed = mixed.withColumn("row", F.col("row").withField(f"`{shard_col}`", F.col("shard")))
-    return mixed.repartitionById(shards, "shard").sortWithinPartitions("order").select("row.*")
+    return mixed.repartitionById(shards, "shard").sortWithinPartitions(_order()).select("row.*")
+
+
+def _routed(rows: DataFrame, taken: DataFrame, shards: int) -> DataFrame:
+    """Repeat each row for every `epoch` and `shard` in which the plan takes its `source` and `draw`.
+
+    The draws are cut into cells, so that a row searches only a few shards' worth of blocks. If there are so many
+    sources that the bounds exceed `MAX_ROUTE_BYTES`, the rows are joined to the plan instead, with the same result.
+    """
+    cell = F.shiftright("draw", 64 - max(1, shards.bit_length() - 3)).alias("cell")
+    bounds = taken.groupBy("source", cell, "epoch", "block", "shard").agg(
+        F.expr("struct(min(draw) AS low, max(draw) AS high, epoch, shard) AS route")
+    )
+    cells = materialize_columnar(bounds.groupBy("source", "cell").agg(F.collect_list("route").alias("routes")))
+    size = cells.selectExpr(f"sum({_ROUTE_BYTES}L * (size(routes) + 1) + zeroifnull(octet_length(source)))").first()[0]
+    if (size or 0) > MAX_ROUTE_BYTES:
+        uses = taken.select("source", "draw", "epoch", "shard").distinct()
+        return join_null_safe(rows, uses, ["source", "draw"], "inner")
+    found = join_null_safe(rows.select("*", cell), F.broadcast(cells), ["source", "cell"], "inner")
+    return found.selectExpr("row", "draw", "inline(filter(routes, route -> route.low <= draw AND draw <= route.high))")
 
 
 def source_targets(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -181,17 +210,27 @@ def _drawn_blocks(quotas: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
 def _laid_out(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add the source's columns, a seeded `draw`, and `start`: the source's words in documents with lower draws.
 
-    A source is summed in many ranges of draws at once, so that no task gets more than a sliver of it.
+    A source is summed in many ranges of draws at once, so that no task gets more than a sliver of it. Documents
+    whose draws collide are laid out as one of so many `words`, so the draw alone decides where a document goes.
     """
     range_bits = (4 * shuffle_partitions(documents)).bit_length()
-    drawn = documents.withColumn("draw", F.xxhash64(F.lit(seed), "id", "content"))
+    drawn = documents.withColumn("draw", _draw(seed, F.col("id"), F.col("content")))
     ranged = drawn.withColumns({"range": F.shiftright("draw", 64 - range_bits), "words": F.expr("rows * size")})
     sums = ranged.groupBy("source", "range").agg(F.sum("words").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
     ranges = join_null_safe(sums.select("source", "range", earlier.alias("earlier")), sources, ["source"], "inner")
-    within = F.sum("words").over(Window.partitionBy("source", "range").orderBy("draw", "id", "content"))
+    by_draw = Window.partitionBy("source", "range").orderBy("draw")
+    within, tied = (F.sum("words").over(frame) for frame in (by_draw, by_draw.rangeBetween(0, 0)))
     joined = join_null_safe(ranged, ranges, ["source", "range"], "inner")
-    return joined.withColumn("start", F.col("earlier") + within - F.col("words"))
+    return joined.withColumns({"start": F.col("earlier") + within - tied, "words": tied})
+
+
+def _draw(seed: int, own_id: Column, content: Column) -> Column:
+    return F.xxhash64(F.lit(seed), own_id, content)
+
+
+def _order() -> Column:
+    return F.xxhash64("draw", "epoch")
 
 
 def _identity(id_col: str, text_col: str, source_col: str) -> tuple[Column, Column]:

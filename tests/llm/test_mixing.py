@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.llm import queries
+from cohortspark.llm import mixing, queries
 from cohortspark.llm.mixing import Recipe, mix_sources, plan_mix, split_quotas
 from cohortspark.runtime import local_frame
 from tests.llm.corpus import ODD_ROWS, assert_keeps_clashing_columns, counted, documents, words_of
@@ -72,6 +73,24 @@ def test_named_weights_fill_even_shuffled_shards(spark, share):
         assert np.mean([one.source != other.source for one, other in zip(shard, shard[1:])]) > 0.3
 
 
+@pytest.mark.parametrize(("route_bytes", "draw_bits"), [(mixing.MAX_ROUTE_BYTES, 64), (2**20, 6), (0, 6)])
+def test_the_mix_follows_the_plan_on_either_route_even_if_draws_collide(spark, monkeypatch, route_bytes, draw_bits):
+    draw = mixing._draw
+    monkeypatch.setattr(mixing, "MAX_ROUTE_BYTES", route_bytes)
+    monkeypatch.setattr(mixing, "_draw", lambda *identity: F.shiftleft(draw(*identity), 64 - draw_bits))
+    rows = [(key, "w " * (key % 9), ["hot", "hot", "hot", "cold", None][key % 5]) for key in range(600)]
+    docs, recipe = documents(spark, rows), Recipe((1, 2, 3), shards=2, blocks_per_shard=16)
+    planned = counted(plan_mix(docs, recipe).where("shard IS NOT NULL"), "id", "shard")
+    assert counted(mix_sources(docs, recipe, shard_col="shard"), "doc_id", "shard") == planned != Counter()
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "repeat('w ', 1 + id % 5) AS text", "string(id % 3) AS source")
+    plan = mix_sources(docs, Recipe((1, 2), shards=2))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+    assert "Python" not in plan
+
+
 def test_the_plan_depends_on_the_seed_but_not_on_partitions(spark):
     docs = documents(spark, [(key, "w " * (key % 9), f"s{key % 4}") for key in range(300)])
     first, shuffled, reseeded = (
