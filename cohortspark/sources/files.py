@@ -1,5 +1,7 @@
 """Small reads and writes on any file system that the Spark session can reach."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,9 @@ class Files:
     """The Hadoop file system behind a folder, for listings, markers, header lines and small documents."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._java, self._hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
-        self._settings, self._path = spark._jsc.hadoopConfiguration(), self._hadoop.fs.Path
+        # A class is asked for by its full name, because every step through a package searches the class path.
+        self._class = partial(getattr, spark._jvm)
+        self._settings, self._path = spark._jsc.hadoopConfiguration(), self._class("org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
@@ -28,12 +31,13 @@ class Files:
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, which may be compressed, without a byte order mark; empty if it has none."""
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(self._path(path))
+        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec = codecs.getCodec(self._path(path))
         stream = self._system.open(self._path(path))
         try:
             if codec:
                 stream = codec.createInputStream(stream)
-            reader = self._java.io.BufferedReader(self._java.io.InputStreamReader(stream, "UTF-8"))
+            reader = self._class("java.io.BufferedReader")(self._class("java.io.InputStreamReader")(stream, "UTF-8"))
             return (reader.readLine() or "").removeprefix("\ufeff")
         finally:
             stream.close()
