@@ -1,15 +1,18 @@
+import time
 from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cohortspark.domain import NUMBERS, OUTCOME
+from cohortspark.models import mllib
+from cohortspark.models.encoding import Features
 from cohortspark.models.group_rate import GroupRate
 from cohortspark.models.learner import balance_classes, examples_of
 from cohortspark.models.mllib import EstimatorLearner
@@ -18,6 +21,7 @@ from cohortspark.models.stages import Classifier, Preprocessor
 from cohortspark.models.validation import CrossValidation, ModelSpec
 from cohortspark.operators.labels import labelled
 from cohortspark.queries import sampling, studies
+from cohortspark.runtime import local_frame
 from cohortspark.sources.tables import read_table
 from tests import brute_force
 from tests.support import rows_of
@@ -150,6 +154,58 @@ def test_outside_models_are_fitted_on_the_cases_of_the_other_folds(spark, learna
     assert np.mean(shortfalls) < 0.02
 
 
+def test_large_outside_fits_take_turns_and_hold_their_cases_only_while_they_run(spark, monkeypatch):
+    monkeypatch.setattr(mllib, "CASES_PER_TASK", 10)
+    monkeypatch.setattr(mllib, "parallelism", lambda _: 2)
+    given, spans, orders = [], [], []
+
+    def is_held(rows) -> bool:
+        return "InMemoryRelation" in rows.select("label")._jdf.queryExecution().optimizedPlan().toString()
+
+    class Watching(Estimator):
+        def _fit(self, dataset):
+            start = time.monotonic()
+            assert is_held(dataset)
+            orders.append([tuple(row) for row in dataset.select("a", "b", "label").collect()])
+            given.append(dataset)
+            spans.append((start, time.monotonic()))
+
+    counts = [("x", None, 0, 3), (None, "x", 0, 17), ("y", "y", 1, 20)]
+    rows = [(fit, *row) for fit in range(3) for row in counts[fit:] + counts[:fit]]
+    rows, features = local_frame(spark, rows, "fit long, a string, b string, label int, n long"), Features(("a", "b"))
+    EstimatorLearner(Watching(), raw=True).fit(examples_of(rows, features, F.col("fit"), F.col("n")), features)
+
+    moments = [moment for span in sorted(spans) for moment in span]
+    assert len(spans) == 3 and moments == sorted(moments)
+    assert not any(map(is_held, given))
+    assert orders[0] == orders[1] == orders[2]
+    assert sorted(orders[0], key=repr) == sorted((row[:3] for row in counts for _ in range(row[3])), key=repr)
+
+
+def test_a_marker_model_scores_each_combination_once_beside_a_numeric_model(spark):
+    scored = {}
+
+    @dataclass
+    class Constant:
+        features: Features | None = None
+
+        def fit(self, examples, features):
+            return Constant(features)
+
+        def score(self, rows):
+            scored.setdefault(self.features, []).append(rows.count())
+            return rows.withColumn("score", F.lit(0.5))
+
+    rows = spark.range(400).selectExpr("id", "id / 7 AS x", "id % 3 AS c", "int(id % 2) AS label")
+    numeric, markers = Features(numeric=("x",)), Features(("c",))
+    specs = [ModelSpec("numeric", Constant(), numeric), ModelSpec("markers", Constant(), markers)]
+    validation = CrossValidation(rows, "id", specs, folds=2, repeats=1)
+
+    assert validation.scores().where("numeric.score = 0.5 AND markers.score = 0.5").count() == 400
+    assert [row.n for row in validation.fold_metrics().collect()] == [200] * 4
+    assert scored == {numeric: [400, 400], markers: [2 * 3, 2 * 3 * 2]}
+
+
 def test_tested_cases_influence_neither_the_fit_nor_the_threshold(cases):
     def fold_zero(rows):
         learner = RecordingLearner()
