@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -143,6 +143,7 @@ class Descent:
         self, starts: Sequence[Adam], blocks: Sequence[Block], randoms: Sequence[np.random.Generator]
     ) -> list[Adam]:
         """Where one epoch takes each block from its start, shuffled and dropped out by its own generator."""
+        _map_blas_buffer()
         batches, by_shape, ends = list(map(self.batches, blocks, randoms)), defaultdict(list), list(starts)
         for number, (block, own) in enumerate(zip(blocks, batches)):
             if len(own.rows):
@@ -224,6 +225,15 @@ class Descent:
         return (self.learning_rate * np.sqrt(square_terms) / mean_terms).astype(np.float32)
 
 
+@cache
+def _map_blas_buffer() -> None:
+    """Run one larger product in this process, after which the small ones take about half as long on some machines.
+
+    The likely cause is that BLAS kernels prefetch beyond their operands, which is slow on pages never yet written.
+    """
+    np.matmul(*np.ones((2, 256, 256), np.float32))
+
+
 def _masks(randoms: Sequence[np.random.Generator], shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:
     """Endless dropout masks, drawn several at a time. Kept units are scaled up, so scoring needs no correction."""
     while True:
