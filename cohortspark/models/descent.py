@@ -56,16 +56,19 @@ class Propagation:
     def __init__(self, layers: Sequence[np.ndarray], rows: int):
         self._layers = layers
         self._hidden = [np.ones((*layer.shape[:-2], rows, layer.shape[-2]), layer.dtype) for layer in layers[1:]]
-        # NumPy takes the maximum of two arrays several times faster than that of an array and a number.
-        self._zeros = list(map(np.zeros_like, self._hidden))
+        # A layer's sums make room for its errors on the way back. Its gates are the slope of ReLU and dropout in one.
+        self._sums = [np.empty(values[..., :-1].shape, values.dtype) for values in self._hidden]
+        self._gates = list(map(np.empty_like, self._sums))
 
     def logits(self, x: np.ndarray, masks: Sequence[np.ndarray] = ()) -> np.ndarray:
         """The output before the sigmoid. `masks` scale each hidden layer's units, if given."""
-        for number, (layer, values, zeros) in enumerate(zip(self._layers, self._hidden, self._zeros)):
-            sums = np.matmul(x, layer, out=values[..., :-1])
-            x = np.maximum(values, zeros, out=values)
+        for number, (layer, values, sums, gates) in enumerate(zip(self._layers, self._hidden, self._sums, self._gates)):
+            np.copyto(gates, np.matmul(x, layer, out=sums) > 0)
             if masks:
-                sums *= masks[number]
+                gates *= masks[number]
+            sums *= gates
+            values[..., :-1] = sums
+            x = values
         return x @ self._layers[-1]
 
     def gradient(self, slopes: Sequence[np.ndarray], x: np.ndarray, shares: np.ndarray, masks: Sequence) -> None:
@@ -74,10 +77,9 @@ class Propagation:
         error = chance * (shares[0] + shares[1]) - shares[1]
         for number, values in reversed(list(enumerate(self._hidden))):
             np.matmul(values.mT, error, out=slopes[number + 1])
-            weights = self._layers[number + 1].mT
-            error = error * weights if weights.shape[-2] == 1 else error @ weights
-            error *= (values > 0).astype(error.dtype)
-            error = error[..., :-1] * masks[number] if masks else error[..., :-1]
+            weights = self._layers[number + 1][..., :-1, :].mT
+            error = (np.multiply if weights.shape[-2] == 1 else np.matmul)(error, weights, out=self._sums[number])
+            error *= self._gates[number]
         np.matmul(x.mT, error, out=slopes[0])
 
 

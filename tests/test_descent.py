@@ -1,10 +1,12 @@
 """What a step of training costs besides its arithmetic."""
 
+import tracemalloc
+
 import numpy as np
 
 from cohortspark.models import descent
 from cohortspark.models.blocks import Block
-from cohortspark.models.descent import Adam, Descent
+from cohortspark.models.descent import Adam, Descent, Propagation
 from cohortspark.models.inputs import Inputs
 
 
@@ -17,3 +19,21 @@ def test_the_blas_buffer_is_mapped_before_the_first_epoch_and_only_then():
 
     assert descent._map_blas_buffer.cache_info().misses == 1
     np.testing.assert_array_equal(first.values, second.values)
+
+
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_gradient_with_dropout_allocates_no_array_as_large_as_a_layer():
+    network = Descent(hidden=(32, 16), dropout=(0.3, 0.2))
+    parameters = np.tile(network.initial_parameters(18, np.random.default_rng(0)), (64, 1))
+    x, shares = np.ones((64, 32, 19), np.float32), np.ones((2, 64, 32, 1), np.float32)
+    masks = [np.ones((64, 32, units), np.float32) for units in network.hidden]
+    step, slopes = Propagation(network.matrices(parameters, 18), 32), network.matrices(np.empty_like(parameters), 18)
+    assert peak_bytes(lambda: step.gradient(slopes, x, shares, masks)) < masks[0].nbytes
