@@ -237,7 +237,15 @@ def _map_blas_buffer() -> None:
 
 
 def _masks(randoms: Sequence[np.random.Generator], shape: tuple[int, ...], rate: float) -> Iterator[np.ndarray]:
-    """Endless dropout masks, drawn several at a time. Kept units are scaled up, so scoring needs no correction."""
+    """Endless dropout masks, drawn several at a time. Kept units are scaled up, so scoring needs no correction.
+
+    Each step's masks overwrite the last ones, so that they stay in the processor's cache.
+    """
+    draws, masks = np.empty((_MASKS_PER_DRAW, *shape), np.float32), np.empty((len(randoms), *shape), np.float32)
+    kept, scale = np.empty((len(randoms), *draws.shape), bool), np.float32(1 / (1 - rate))
     while True:
-        kept = np.stack([random.random((_MASKS_PER_DRAW, *shape), np.float32) for random in randoms], axis=1) >= rate
-        yield from kept * np.float32(1 / (1 - rate))
+        for random, own in zip(randoms, kept):
+            np.greater_equal(random.random(dtype=np.float32, out=draws), rate, out=own)
+        for step in range(_MASKS_PER_DRAW):
+            np.copyto(masks, kept[:, step])
+            yield np.multiply(masks, scale, out=masks)

@@ -37,3 +37,11 @@ def test_a_gradient_with_dropout_allocates_no_array_as_large_as_a_layer():
     masks = [np.ones((64, 32, units), np.float32) for units in network.hidden]
     step, slopes = Propagation(network.matrices(parameters, 18), 32), network.matrices(np.empty_like(parameters), 18)
     assert peak_bytes(lambda: step.gradient(slopes, x, shares, masks)) < masks[0].nbytes
+
+
+def test_dropout_masks_follow_each_blocks_generator_and_reuse_their_memory():
+    masks = descent._masks(list(map(np.random.default_rng, range(16))), (32, 32), 0.3)
+    draws = np.stack([np.random.default_rng(seed).random((40, 32, 32), np.float32) for seed in range(16)], axis=1)
+    for drawn, mask in zip(draws, masks):
+        np.testing.assert_array_equal(mask, (drawn >= 0.3) * np.float32(1 / 0.7))
+    assert peak_bytes(lambda: [len(next(masks)) for _ in range(40)]) < draws[0].nbytes
