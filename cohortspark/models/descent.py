@@ -164,27 +164,27 @@ class Descent:
         Where inputs repeat a lot, cases with equal ones share a slot of their batch. That gives the same gradient
         with less work, unless dropout has to treat them differently.
         """
-        example = np.repeat(np.arange(len(block.cases)), block.cases)
+        example, size, distinct = np.arange(len(block.cases)).repeat(block.cases), self.batch_size, len(block.x)
         random.shuffle(example)
-        steps, last_size = math.ceil(len(example) / self.batch_size), (len(example) - 1) % self.batch_size + 1
-        step = np.repeat(np.arange(steps), self.batch_size)[: len(example)]
-        if self.dropout or len(block.x) > _SHARING_ROWS * self.batch_size:
-            row, weights = block.row[example], (block.weight * [1 - block.label, block.label]).take(example, axis=1)
+        steps, last_size = math.ceil(len(example) / size), (len(example) - 1) % size + 1
+        if self.dropout or distinct > _SHARING_ROWS * size:
+            filled = np.minimum(len(example) - size * np.arange(steps), size)
+            row = block.row.take(example)
+            weights = np.float32(block.weight * [1 - block.label, block.label] / size).take(example, axis=1)
         else:
-            cells = steps * len(block.x)
-            cell = (block.label * cells + block.row)[example] + step * len(block.x)
-            weights = np.bincount(cell, block.weight[example], 2 * cells).reshape(2, cells)
-            used = np.flatnonzero(weights.any(axis=0))
-            step, weights = used // len(block.x), weights.take(used, axis=1)
-            row = used - step * len(block.x)
-        slot = np.arange(len(step)) - np.searchsorted(step, np.arange(steps))[step]
+            cells = steps * distinct
+            cell = (block.label * cells + block.row).take(example)
+            cell += (distinct * np.arange(steps)).repeat(size)[: len(example)]
+            weights = np.bincount(cell, block.weight.take(example), 2 * cells).reshape(2, cells)
+            (used,) = np.logical_or(weights[0] != 0, weights[1] != 0).nonzero()
+            step = used // distinct
+            filled, row = np.bincount(step, minlength=steps), used - step * distinct
+            weights = np.float32(weights.take(used, axis=1) / size)
         # Rounding the number of slots up gives more blocks the same shape.
-        shape = (steps, (slot.max(initial=0) // 8 + 1) * 8)
-        rows, shares = np.zeros(shape, np.intp), np.zeros((2, *shape), np.float32)
-        place = step * shape[1] + slot
-        for table, values in zip((rows, *shares), (row, *(weights / self.batch_size))):
-            table.put(place, values)
-        shares[:, -1:] *= self.batch_size / last_size
+        taken = np.arange(math.ceil(filled.max(initial=1) / 8) * 8) < filled[:, None]
+        rows, shares = np.zeros(taken.shape, np.intp), np.zeros((2, *taken.shape), np.float32)
+        rows[taken], shares[0][taken], shares[1][taken] = row, weights[0], weights[1]
+        shares[:, -1:] *= size / last_size
         return Batches(rows, shares.swapaxes(0, 1)[..., None], last_size)
 
     def _run_stack(self, starts: list[Adam], blocks: list[Block], batches: list[Batches], randoms: list) -> list[Adam]:
@@ -222,6 +222,8 @@ class Descent:
 
     def _step_sizes(self, taken: np.ndarray, steps: int) -> np.ndarray:
         """By step and block, the learning rate times what turns the decaying sums into means."""
+        # Blocks that are equally far along share one number a step, which is faster to multiply by.
+        taken = taken[:1] if (taken == taken[0]).all() else taken
         counts = taken[:, None] + np.arange(1, steps + 1)[:, None, None]
         mean_terms, square_terms = ((1 - decay**counts) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
         return (self.learning_rate * np.sqrt(square_terms) / mean_terms).astype(np.float32)

@@ -4,7 +4,8 @@ The procedure is the same at every size. A fit's cases are dealt evenly into as
 each, and every block trains one replica of the network. In a pass, all replicas start from the same parameters and
 run `epochs_per_pass` epochs of mini-batch Adam on their own cases. Their average after each epoch is the network of
 that epoch, and the last average is where the next pass starts. That pass also measures these networks on all cases,
-so the history and the stopping rule see every epoch. Epochs beyond the stop are discarded.
+so the history and the stopping rule see every epoch. Epochs beyond the stop are discarded, so a pass pauses where a
+stop is near. If the fit goes on after all, the pass is repeated from its start, and ends as if it had never paused.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -84,7 +85,10 @@ class Tally(NamedTuple):
 
 @dataclass(frozen=True)
 class NetworkState:
-    """Everything needed to continue a fit. `unmeasured` holds the parameters of the latest `epochs`."""
+    """Everything needed to continue a fit. `unmeasured` holds the parameters of the latest `epochs`.
+
+    `adam` and `steps` are those after the last whole pass.
+    """
 
     inputs: int
     adam: np.ndarray
@@ -144,10 +148,11 @@ class Network(BlockLearner[NetworkState]):
 
     def summarise_all(self, states: Sequence[NetworkState], blocks: Sequence[Block]) -> Iterator[Sums]:
         replicas = [Adam(state.adam, state.steps) for state in states]
-        trails = [np.zeros((self._epochs_to_run(state), state.adam.shape[1])) for state in states]
+        epochs = list(map(self._epochs_to_run, states))
+        trails = [np.zeros((len(own), state.adam.shape[1])) for state, own in zip(states, epochs)]
         for offset in range(max(map(len, trails))):
             running = [place for place, trail in enumerate(trails) if offset < len(trail)]
-            seeds = ([self.seed, _EPOCH, blocks[place].number, states[place].epochs + offset] for place in running)
+            seeds = ([self.seed, _EPOCH, blocks[place].number, epochs[place][offset]] for place in running)
             starts, own_blocks = ([values[place] for place in running] for values in (replicas, blocks))
             ends = self.descent.run_epoch(starts, own_blocks, list(map(np.random.default_rng, seeds)))
             for place, end in zip(running, ends):
@@ -165,8 +170,11 @@ class Network(BlockLearner[NetworkState]):
             if epoch == self.max_epochs or self._out_of_patience(state.stale):
                 return replace(state, epochs=epoch, unmeasured=nothing, finished=True)
         adam, trail = ((sums[name] / sums["cases"]).astype(np.float32) for name in ("adam", "trail"))
-        steps = round(sums["steps"] / sums["cases"])
-        return replace(state, adam=adam, steps=steps, epochs=state.epochs + len(trail), unmeasured=trail)
+        fresh = trail[state.epochs % self.epochs_per_pass :]
+        state = replace(state, epochs=state.epochs + len(fresh), unmeasured=fresh)
+        if state.epochs % self.epochs_per_pass:
+            return state
+        return replace(state, adam=adam, steps=round(sums["steps"] / sums["cases"]))
 
     def model(self, state: NetworkState, encoder: Encoder) -> Model:
         views = self.descent.layers(state.kept.astype(float), state.inputs)
@@ -180,21 +188,29 @@ class Network(BlockLearner[NetworkState]):
     def _out_of_patience(self, stale: int) -> bool:
         return bool(self.stopping) and stale >= self.stopping.patience
 
-    def _epochs_to_run(self, state: NetworkState) -> int:
-        """A pass's worth, or none if measuring the last pass's epochs may end the fit."""
-        if self._out_of_patience(state.stale + len(state.unmeasured)):
-            return 0
-        return min(self.epochs_per_pass, self.max_epochs - state.epochs)
+    def _epochs_to_run(self, state: NetworkState) -> range:
+        """The epochs of the next pass, counted from 0, or none if measuring the last pass's epochs may end the fit.
+
+        A pause is wasted if the fit recovers. So a pass pauses only once, on a plateau, and by its middle epoch.
+        """
+        waited, begun = state.stale + len(state.unmeasured), state.epochs % self.epochs_per_pass
+        if state.epochs == self.max_epochs or self._out_of_patience(waited):
+            return range(0)
+        whole = range(state.epochs - begun, self.max_epochs)[: self.epochs_per_pass]
+        if state.stale and not begun and self._out_of_patience(waited + (len(whole) + 1) // 2):
+            return whole[: self.stopping.patience - waited]
+        return whole
 
     def _tally(self, trail: np.ndarray, block: Block) -> Sums:
         """The block's share of each field of `Tally`, by `[epoch][train or val]`."""
         if not len(trail):
             return {}
-        cases = np.stack([block.by_class(counts) for counts in (block.cases, block.val_cases)])
-        weights = np.stack([block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)])
+        cases = np.array([block.by_class(counts) for counts in (block.cases, block.val_cases)])
+        weights = np.array([block.by_class(counts * block.weight) for counts in (block.cases, block.val_cases)])
         chance = sigmoid(self.descent.logits(trail, block.x).astype(float))[:, None]
         loss_by_label = -np.log(np.concatenate([1 - chance, chance], axis=1).clip(LOSS_CLIP, 1 - LOSS_CLIP))
-        per_case = np.stack(np.broadcast_arrays(1.0, chance > DEFAULT_THRESHOLD, loss_by_label), axis=2)[:, None]
+        per_case = np.ones((len(trail), 1, 2, 3, len(block.x)))
+        per_case[:, 0, :, 1], per_case[:, 0, :, 2] = chance > DEFAULT_THRESHOLD, loss_by_label
         histogram = np.arange(len(trail) * 4).reshape(-1, 2, 2, 1)
         bins = histogram * AUC_BINS + np.maximum(np.ceil(AUC_BINS * chance).astype(int), 1)[:, None] - 1
         filled = np.bincount(bins.ravel(), np.broadcast_to(cases, bins.shape).ravel(), histogram.size * AUC_BINS)

@@ -45,3 +45,9 @@ def test_dropout_masks_follow_each_blocks_generator_and_reuse_their_memory():
     for drawn, mask in zip(draws, masks):
         np.testing.assert_array_equal(mask, (drawn >= 0.3) * np.float32(1 / 0.7))
     assert peak_bytes(lambda: [len(next(masks)) for _ in range(40)]) < draws[0].nbytes
+
+
+def test_batches_of_repeated_inputs_need_no_more_than_four_numbers_a_case():
+    x, cases = Inputs(np.zeros((2, 0), np.float32), np.arange(2)[:, None], np.zeros(2, int)), np.array([5_000, 3_000])
+    block, random = Block(0, x, np.arange(2), np.arange(2), np.ones(2), cases, 0 * cases), np.random.default_rng(0)
+    assert peak_bytes(lambda: Descent().batches(block, random)) < 4 * 8 * cases.sum()
