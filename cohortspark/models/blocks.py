@@ -78,7 +78,9 @@ class StoredBlocks:
         is a fair sample, even if one example stands for a third of the cohort.
         """
         spark, total = examples.sparkSession, sum(block_counts.values())
-        tasks = max(min(total, parallelism(spark)), math.ceil(total / MAX_BLOCKS_PER_TASK))
+        # Every pass waits for its last task, so each core gets equally many.
+        cores = parallelism(spark)
+        tasks = min(total, cores * math.ceil(total / (cores * MAX_BLOCKS_PER_TASK)))
         firsts = accumulate(block_counts.values(), initial=0)
         # The broadcast plan has one row per fit.
         plan = [(fit, blocks, first) for (fit, blocks), first in zip(block_counts.items(), firsts)]

@@ -24,6 +24,7 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 # Within an epoch the two means are held as decaying sums, which saves scaling every gradient by these shares.
 _NEWEST_SHARES = np.float32([1, 1 - _MEAN_DECAY, 1 - _SQUARE_DECAY])[:, None, None]
 _MASKS_PER_DRAW = 16
+_UNITS_PER_DRAW = 8_192
 _SHARING_ROWS = 4
 _NEGLIGIBLE = np.float32([1e-12, 1e-15, 1e-30])[:, None, None]
 
@@ -243,11 +244,27 @@ def _masks(randoms: Sequence[np.random.Generator], shape: tuple[int, ...], rate:
 
     Each step's masks overwrite the last ones, so that they stay in the processor's cache.
     """
-    draws, masks = np.empty((_MASKS_PER_DRAW, *shape), np.float32), np.empty((len(randoms), *shape), np.float32)
-    kept, scale = np.empty((len(randoms), *draws.shape), bool), np.float32(1 / (1 - rate))
+    kept, masks = np.empty((len(randoms), _MASKS_PER_DRAW, *shape), bool), np.empty((len(randoms), *shape), np.float32)
+    halves, scale = [random.bit_generator.state["has_uint32"] for random in randoms], np.float32(1 / (1 - rate))
     while True:
-        for random, own in zip(randoms, kept):
-            np.greater_equal(random.random(dtype=np.float32, out=draws), rate, out=own)
+        for random, holds_half, own in zip(randoms, halves, kept.reshape(len(randoms), -1)):
+            _draw_kept(random, holds_half, np.float32(rate), own)
         for step in range(_MASKS_PER_DRAW):
             np.copyto(masks, kept[:, step])
             yield np.multiply(masks, scale, out=masks)
+
+
+def _draw_kept(random: np.random.Generator, holds_half: bool, rate: np.float32, out: np.ndarray) -> None:
+    """Write `random.random(len(out), np.float32) >= rate` into `out`, of even length, without making the floats.
+
+    Each float is the top 24 bits of one half of a 64-bit word, the lower half first. A generator that `holds_half`
+    of an earlier word gives that out first, and is left holding a half again.
+    """
+    least, paired = math.ceil(rate * 2**24) << 8, out[1:-1] if holds_half else out
+    if holds_half:
+        out[0] = random.random(dtype=np.float32) >= rate
+    for start in range(0, len(paired), _UNITS_PER_DRAW):
+        part = paired[start : start + _UNITS_PER_DRAW]
+        np.greater_equal(np.asarray(random.bit_generator.random_raw(len(part) // 2), "<u8").view("<u4"), least, part)
+    if holds_half:
+        out[-1] = random.random(dtype=np.float32) >= rate

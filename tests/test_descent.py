@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from cohortspark.models import descent
 from cohortspark.models.blocks import Block
@@ -51,3 +52,25 @@ def test_batches_of_repeated_inputs_need_no_more_than_four_numbers_a_case():
     x, cases = Inputs(np.zeros((2, 0), np.float32), np.arange(2)[:, None], np.zeros(2, int)), np.array([5_000, 3_000])
     block, random = Block(0, x, np.arange(2), np.arange(2), np.ones(2), cases, 0 * cases), np.random.default_rng(0)
     assert peak_bytes(lambda: Descent().batches(block, random)) < 4 * 8 * cases.sum()
+
+
+@pytest.mark.parametrize("drawn_before", [0, 1])
+def test_the_layers_masks_continue_one_generator_without_making_a_float_for_every_unit(drawn_before):
+    class CountsFloats(np.random.Generator):
+        floats = 0
+
+        def random(self, *arguments, **options):
+            drawn = super().random(*arguments, **options)
+            self.floats += np.size(drawn)
+            return drawn
+
+    counting, plain = CountsFloats(np.random.PCG64(5)), np.random.default_rng(5)
+    for random in (counting, plain):
+        random.random(drawn_before, np.float32)
+    layers = [(shape, rate, descent._masks([counting], shape, rate)) for shape, rate in [((9, 99), 0.3), ((3, 1), 0.7)]]
+    for shape, rate, masks in layers * 3:
+        for drawn in plain.random((descent._MASKS_PER_DRAW, *shape), np.float32):
+            np.testing.assert_array_equal(next(masks)[0] > 0, drawn >= rate)
+
+    assert counting.floats <= drawn_before + 2 * 3 * len(layers)
+    assert counting.random(dtype=np.float32) == plain.random(dtype=np.float32)

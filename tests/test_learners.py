@@ -98,6 +98,14 @@ def test_dealing_shares_out_every_case_evenly(examples):
     assert max(sizes) - min(sizes) <= 8
 
 
+def test_every_core_is_dealt_equally_many_tasks(examples, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCKS_PER_TASK", 3)
+    monkeypatch.setattr(blocks, "parallelism", lambda spark: 3)
+    sets = TrainingSets.prepare(examples, FEATURES)
+    dealt = Network().deal(sets, {0: 12}, sets.encoders([0])).table
+    assert dict(dealt.groupBy(F.spark_partition_id()).count().collect()) == dict.fromkeys(range(6), 2)
+
+
 @pytest.mark.parametrize("block_cases", [8_192, 250])
 def test_a_network_learns_xor(xor, examples, summed_as_a_tree, block_cases):
     network = Network(QUICK, max_epochs=40, epochs_per_pass=10, block_cases=block_cases)
